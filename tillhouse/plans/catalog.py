@@ -1,0 +1,58 @@
+"""Finding the named queries, and the plain SQL that states what they should return."""
+
+import inspect
+import re
+from collections.abc import Callable
+from importlib.resources import files
+
+from pyspark.sql import DataFrame
+
+from tillhouse.plans import (
+    hypotheses,
+    ingestion,
+    modelling,
+    quality,
+    sales,
+    steps,
+    streams,
+    warehousing,
+)
+
+_MODULES = (warehousing, ingestion, hypotheses, sales, quality, modelling, streams, steps)
+_SQL_FOLDER = files("tillhouse.plans") / "sql"
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the query modules, by name."""
+    return {
+        name: member
+        for module in _MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def has_expected_sql(name: str) -> bool:
+    """Whether SQL can state the query's result; it cannot for models, sketches and draws."""
+    return (_SQL_FOLDER / f"{name}.sql").is_file()
+
+
+def expected_sql(name: str) -> str:
+    """DuckDB SQL, over views named like the input tables, that the tests compare a query with.
+
+    A file's first line may be `-- uses: a, b`. Those files then become the subqueries `a` and `b`.
+    """
+    parts: dict[str, str] = {}
+
+    def add(part: str) -> None:
+        text = (_SQL_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
+        uses = re.match(r"-- uses: (.+)", text)
+        for used in uses[1].split(", ") if uses else ():
+            add(used)
+        parts.setdefault(part, text)
+
+    add(name)
+    subqueries = ",\n".join(f'"{part}" AS (\n{text})' for part, text in parts.items())
+    return f'WITH {subqueries}\nSELECT * FROM "{name}"'
