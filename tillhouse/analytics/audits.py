@@ -12,10 +12,10 @@ from tillhouse.functions.conditions import conditional_value, differs, differs_f
 from tillhouse.functions.statistics import content_fingerprint
 from tillhouse.functions.text import fold
 from tillhouse.operators.joins import summarise_orders
-from tillhouse.operators.keys import DUPLICATE_KEY, mark_existence
+from tillhouse.operators.keys import mark_existence
 from tillhouse.operators.numbering import with_maxima_before
 from tillhouse.operators.reports import union_all
-from tillhouse.schemas import ORDER_LINES, SALES_FACT
+from tillhouse.schemas import SALES_FACT
 
 
 def integrity_audit(
@@ -27,18 +27,6 @@ def integrity_audit(
     )
 
 
-def resend_report(kept: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Every line of a feed with its key status, telling harmless resends from `conflicting` ones.
-
-    Takes the two results of `enforce_primary_key`, with the line's values carried in `kept`.
-    """
-    conflicting = (F.col("reason") == DUPLICATE_KEY) & differs_from("kept", ORDER_LINES.values)
-    winners = kept.select("arrival_id", "line_id", F.lit("kept"), "arrival_id", F.lit(False))
-    losers = rejected.select("arrival_id", "line_id", "reason", "kept.arrival_id", conflicting)
-    names = ("arrival_id", "line_id", "status", "kept_arrival_id", "conflicting")
-    return union_all([winners.toDF(*names), losers.toDF(*names)])
-
-
 def unknown_product_report(
     lines: DataFrame, incoming: DataFrame, requests: DataFrame, products: DataFrame
 ) -> DataFrame:

@@ -1,16 +1,16 @@
 """The command line: list the named queries, run one, or load a warehouse from CSV files."""
 
-import argparse
 import datetime as dt
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.revenue import control_totals
 from tillhouse.etl.loading import rebuild_warehouse
-from tillhouse.plans.catalog import named_queries
+from tillhouse.plans.registry import named_queries
 from tillhouse.schemas import OPERATIONAL_TABLES, SALES_FACT
 from tillhouse.session import build_session
 from tillhouse.sources.deliveries import dialect_of, read_delivery
@@ -29,27 +29,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run a command, then write its result to `--output` or show its first rows."""
     parser = _build_parser()
     options = parser.parse_args(argv)
-    if options.location and not options.namespace:
-        parser.error("--location needs --namespace")
+    if not options.namespace and (options.location or not options.folder):
+        parser.error("--namespace is required with --location, and when no folder is given")
     logging.basicConfig()
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
     # A named warehouse has to outlive the run, which takes a metastore.
     lasting = {"spark.sql.catalogImplementation": "hive"} if options.namespace else {}
     spark = SparkSession.getActiveSession() or build_session(lasting)
-    result = options.run(spark, options)
+    warehouse = Warehouse(spark, options.namespace, options.location) if options.namespace else None
+    result = options.run(spark, warehouse, options)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=False)
 
 
-def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse")
-    parser.set_defaults(namespace=None, location=None)
+def _build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(metavar="command", required=True)
 
-    def add_command(name: str, summary: str) -> argparse.ArgumentParser:
+    def add_command(name: str, summary: str) -> ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=30, help="rows to show without --output")
@@ -66,29 +66,28 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _describe_query(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+def _describe_query(command: ArgumentParser, query: Callable[..., DataFrame]) -> None:
     """Give a command one option for each of the query's parameters."""
     parameters = inspect.signature(query).parameters
     defaults = {name: p.default for name, p in parameters.items() if type(p.default) in _PARSERS}
-    command.add_argument("data_dir", help="the folder of Parquet tables")
+    command.add_argument("folder", nargs="?", help="Parquet tables to read; default: the warehouse")
+    _add_warehouse_options(command, required=False)
     for name, default in defaults.items():
         command.add_argument(
             _option(name), type=_PARSERS[type(default)], default=default, help=f"default: {default}"
         )
-    if "warehouse" in parameters:
-        _add_warehouse_options(command, required=False)
 
-    def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    def run(spark: SparkSession, warehouse: Warehouse | None, options: Namespace) -> DataFrame:
         arguments = {name: getattr(options, name) for name in defaults}
-        if options.namespace:
-            arguments["warehouse"] = Warehouse(spark, options.namespace, options.location)
-        return query(spark, options.data_dir, **arguments)
+        if "warehouse" in parameters:
+            arguments["warehouse"] = warehouse
+        return query(spark, options.folder or warehouse, **arguments)
 
     command.set_defaults(run=run)
 
 
-def _add_warehouse_options(command: argparse.ArgumentParser, required: bool) -> None:
-    command.add_argument("--namespace", required=required, help="the warehouse to store tables in")
+def _add_warehouse_options(command: ArgumentParser, required: bool) -> None:
+    command.add_argument("--namespace", required=required, help="the warehouse to work in")
     command.add_argument("--location", help="where a new namespace keeps its files")
 
 
@@ -96,9 +95,8 @@ def _option(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def _load_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _load_files(spark: SparkSession, warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Rebuild tables, fact and marts from CSV files on storage; return monthly totals."""
-    warehouse = Warehouse(spark, options.namespace, options.location)
     deliveries = {
         table: read_delivery(spark, getattr(options, table.name), dialect_of(table))
         for table in OPERATIONAL_TABLES

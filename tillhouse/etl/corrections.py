@@ -5,12 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.etl.fact import fresh_fact
+from tillhouse.etl.fact import fact_to_store, narrow_to_month
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.conditions import differs
 from tillhouse.functions.dates import YEAR_MONTH, month_number, year_month
-from tillhouse.operators.reports import add_up, filter_month, money_as_double
-from tillhouse.schemas import SALES_FACT
+from tillhouse.operators.reports import add_up, money_as_double
+from tillhouse.schemas import CATALOG_TABLES, ORDER_TABLES, SALES_FACT
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,8 +20,11 @@ def rebuild_fact_month(warehouse: Warehouse, month: int, year: int) -> DataFrame
 
     Returns, for every month, its line count before and after and its revenue afterwards.
     """
+    if not 1 <= month <= 12:
+        raise ValueError(f"There is no month {month}.")
     before = warehouse.read(SALES_FACT)
-    rebuilt = filter_month(fresh_fact(warehouse), month, year)
+    orders = narrow_to_month(*map(warehouse.read, ORDER_TABLES), month, year)
+    rebuilt = fact_to_store(*orders, *map(warehouse.read, CATALOG_TABLES))
     warehouse.replace({SALES_FACT: rebuilt}, months=[month_number(month, year)])
 
     old = before.groupBy(*year_month()).agg(F.count("*").alias("lines_before"))

@@ -11,8 +11,10 @@ from tillhouse.functions.clock import parse_time, working_hours_flag
 from tillhouse.functions.dates import season
 from tillhouse.functions.text import KEYWORD, keyword_flag
 from tillhouse.operators.joins import join_order_lines, join_product_types, join_products
+from tillhouse.operators.keys import in_key_range
+from tillhouse.operators.reports import filter_month
 from tillhouse.schemas import OPERATIONAL_TABLES, SALES_FACT
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, cluster_by_month
 
 ORDER_ATTRIBUTES = ("order_date", "order_time")
 PRODUCT_ATTRIBUTES = ("product_type_id", "size", "price", "name", "category", "ingredients")
@@ -51,6 +53,14 @@ def sales_fact(
     return fact_rows(dated, products, product_types, keyword)
 
 
+def fact_to_store(
+    headers: DataFrame, lines: DataFrame, products: DataFrame, product_types: DataFrame
+) -> DataFrame:
+    """The fact, clustered by month while its rows still lack the long text columns."""
+    dated = join_order_lines(normalize_order_times(headers), lines)
+    return fact_rows(cluster_by_month(dated, "order_date"), products, product_types)
+
+
 def fact_rows(
     dated_lines: DataFrame, products: DataFrame, product_types: DataFrame, keyword: str = KEYWORD
 ) -> DataFrame:
@@ -82,6 +92,14 @@ def described_lines(
     return joined.withColumn("has_keyword", F.zeroifnull("has_keyword"))
 
 
+def narrow_to_month(
+    headers: DataFrame, lines: DataFrame, month: int, year: int
+) -> tuple[DataFrame, DataFrame]:
+    """A month's headers, and the lines that may belong to them."""
+    headers = filter_month(headers, month, year)
+    return headers, in_key_range(lines, headers, "order_id")
+
+
 def lookup_attributes(
     new_lines: DataFrame, headers: DataFrame, products: DataFrame, product_types: DataFrame
 ) -> DataFrame:
@@ -93,12 +111,12 @@ def lookup_attributes(
 
 def fresh_fact(warehouse: Warehouse) -> DataFrame:
     """The fact as the warehouse's operational tables give it now."""
-    return sales_fact(*(warehouse.read(table) for table in OPERATIONAL_TABLES))
+    return sales_fact(*map(warehouse.read, OPERATIONAL_TABLES))
 
 
 def rebuild_fact(warehouse: Warehouse) -> None:
     """Replace the stored fact with a fresh one."""
-    warehouse.replace({SALES_FACT: fresh_fact(warehouse)})
+    warehouse.replace({SALES_FACT: fact_to_store(*map(warehouse.read, OPERATIONAL_TABLES))})
 
 
 def _with_timing(dated: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.etl.fact import fresh_fact
 from tillhouse.etl.merging import INSERTED, UNCHANGED, UPDATED
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.dates import YEAR_MONTH, month_number_of, year_month
 from tillhouse.operators.keys import upsert
 from tillhouse.operators.reports import add_up, money_as_double
-from tillhouse.schemas import Table
-from tillhouse.sources.warehouse import Batch, Warehouse
+from tillhouse.schemas import ORDER_LINES, Table
+from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
 
 CATEGORY_MONTHS = Table(
     "category_months",
@@ -32,7 +33,7 @@ def upsert_by_month(warehouse: Warehouse, table: Table, changed: DataFrame, batc
     """Upsert rows into a table partitioned by month, rewriting only the months that they touch."""
     months = months_of(table, changed)
     merged = upsert(warehouse.read(table, months), table.conform(changed), table.key)
-    warehouse.replace({table: merged}, batch, months)
+    warehouse.replace({table: cluster_by_month(merged, table.month_of)}, batch, months)
 
 
 def months_of(table: Table, rows: DataFrame) -> list[int]:
@@ -50,6 +51,16 @@ def category_months(fact: DataFrame) -> DataFrame:
     )
 
 
+def start_monthly_mart(warehouse: Warehouse, upcoming: Batch) -> None:
+    """Summarise the stored lines, unless the summary exists already.
+
+    If they include the upcoming batch, the summary notes that, so as not to add it again.
+    """
+    if not warehouse.holds(CATEGORY_MONTHS):
+        included = upcoming if warehouse.has_taken(ORDER_LINES, upcoming) else None
+        warehouse.replace({CATEGORY_MONTHS: category_months(fresh_fact(warehouse))}, included)
+
+
 def refresh_monthly_mart(warehouse: Warehouse, new_fact_rows: DataFrame, batch: Batch) -> DataFrame:
     """Merge new fact rows, however old their dates, into the summary by month and category.
 

@@ -47,8 +47,6 @@ def in_month(date: ColumnOrName, month: int, year: int) -> Column:
 
 def month_number(month: int, year: int) -> int:
     """A calendar month as the number `yyyyMM`."""
-    if not 1 <= month <= 12:
-        raise ValueError(f"There is no month {month}.")
     return year * 100 + month
 
 

@@ -11,7 +11,7 @@ from tillhouse.etl.fact import ORDER_ATTRIBUTES, normalize_order_times
 from tillhouse.functions.clock import in_working_hours
 from tillhouse.intake import checks
 from tillhouse.intake.checks import ACCEPTED, OUTSIDE_HOURS, UNKNOWN_PRODUCT
-from tillhouse.intake.posting import declined, postings
+from tillhouse.intake.posting import LINE_JOURNAL, declined, postings, record_verdicts
 from tillhouse.operators.keys import (
     NULL_KEY,
     mark_existence,
@@ -24,11 +24,6 @@ from tillhouse.schemas import INCOMING_LINES, ORDER_HEADERS, ORDER_LINES, PRODUC
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse
 
-LINE_JOURNAL = Table(
-    "line_journal",
-    f"{INCOMING_LINES.ddl}, status STRING, created_header BOOLEAN, "
-    "order_date DATE, order_time STRING",
-)
 LINE_QUARANTINE = Table("line_quarantine", f"{INCOMING_LINES.ddl}, reason STRING")
 
 VERDICT = ("arrival_id", "line_id", "order_id", "status", "created_header", *ORDER_ATTRIBUTES)
@@ -62,14 +57,14 @@ def ingest_lines(
     `BatchRefused` before any table is written. Applying a batch again adds nothing twice.
     """
 
-    def decide() -> DataFrame:
+    def judge() -> DataFrame:
         verdicts = _judge_against(warehouse, incoming, batch.feed)
         if checks.must_raise(on_error):
             verdicts = stage(verdicts)
             checks.refuse_if_any(declined(verdicts), "arrival_id")
         return verdicts
 
-    verdicts = warehouse.journal(LINE_JOURNAL, batch, decide)
+    verdicts = record_verdicts(warehouse, LINE_JOURNAL, batch, judge)
     warehouse.append({LINE_QUARANTINE: declined(verdicts), **postings(warehouse, verdicts)}, batch)
     return verdicts
 
@@ -83,8 +78,8 @@ def replay_quarantined_lines(warehouse: Warehouse, batch: Batch) -> DataFrame:
     quarantine = warehouse.read(LINE_QUARANTINE)
     retried = F.col("reason") == UNKNOWN_PRODUCT
     offered = INCOMING_LINES.conform(quarantine.where(retried))
-    verdicts = warehouse.journal(
-        LINE_JOURNAL, batch, lambda: _judge_against(warehouse, offered, batch.feed)
+    verdicts = record_verdicts(
+        warehouse, LINE_JOURNAL, batch, lambda: _judge_against(warehouse, offered, batch.feed)
     )
     warehouse.append(postings(warehouse, verdicts), batch)
     remaining = quarantine.where(~retried).unionByName(LINE_QUARANTINE.conform(declined(verdicts)))

@@ -8,18 +8,13 @@ from tillhouse.functions.clock import in_working_hours
 from tillhouse.functions.draws import SEED, random_below, random_quantity
 from tillhouse.intake import checks
 from tillhouse.intake.checks import ACCEPTED, OUTSIDE_HOURS, UNKNOWN_PRODUCT
-from tillhouse.intake.posting import declined, postings
-from tillhouse.operators.keys import mark_existence, not_yet_stored
+from tillhouse.intake.posting import REQUEST_JOURNAL, declined, postings, record_verdicts
+from tillhouse.operators.keys import in_key_range, mark_existence, not_yet_stored
 from tillhouse.operators.numbering import nth_free_id, number_rows
-from tillhouse.schemas import ORDER_HEADERS, ORDER_LINES, ORDER_REQUESTS, PRODUCTS, Table
+from tillhouse.schemas import ORDER_REQUESTS, ORDER_TABLES, PRODUCTS, Table
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse
 
-REQUEST_JOURNAL = Table(
-    "request_journal",
-    "request_id BIGINT, status STRING, order_id BIGINT, line_id BIGINT, order_date DATE, "
-    "order_time STRING, product_id STRING, quantity INT, requested_at TIMESTAMP_NTZ",
-)
 REQUEST_QUARANTINE = Table("request_quarantine", f"{ORDER_REQUESTS.ddl}, reason STRING")
 
 
@@ -72,13 +67,13 @@ def add_orders(
     one. All tables are written from the stored verdicts, so they agree on every id and time.
     """
 
-    def decide() -> DataFrame:
+    def judge() -> DataFrame:
         answered = warehouse.read_feed(REQUEST_JOURNAL, batch.feed)
-        fresh = not_yet_stored(requests.dropDuplicates(["request_id"]), answered, "request_id")
-        stored = (warehouse.read(table) for table in (ORDER_HEADERS, ORDER_LINES, PRODUCTS))
-        return judge_requests(fresh, *stored, lowest_id)
+        nearby = in_key_range(answered, requests, "request_id")
+        fresh = not_yet_stored(requests.dropDuplicates(["request_id"]), nearby, "request_id")
+        return judge_requests(fresh, *map(warehouse.read, (*ORDER_TABLES, PRODUCTS)), lowest_id)
 
-    verdicts = warehouse.journal(REQUEST_JOURNAL, batch, decide)
+    verdicts = record_verdicts(warehouse, REQUEST_JOURNAL, batch, judge)
     orders = postings(warehouse, verdicts.withColumn("created_header", F.lit(True)))
     warehouse.append({REQUEST_QUARANTINE: declined(verdicts), **orders}, batch)
     return verdicts

@@ -1,12 +1,55 @@
-"""Turning the verdicts on a batch into rows of the warehouse's tables."""
+"""Recording the verdicts on a batch, and turning them into rows of the warehouse's tables."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.etl.fact import fact_rows
 from tillhouse.intake.checks import ACCEPTED
-from tillhouse.schemas import ORDER_HEADERS, ORDER_LINES, PRODUCT_TYPES, PRODUCTS, SALES_FACT, Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.schemas import (
+    CATALOG_TABLES,
+    INCOMING_LINES,
+    ORDER_HEADERS,
+    ORDER_LINES,
+    SALES_FACT,
+    Table,
+)
+from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
+
+LINE_JOURNAL = Table(
+    "line_journal",
+    f"{INCOMING_LINES.ddl}, status STRING, created_header BOOLEAN, "
+    "order_date DATE, order_time STRING",
+)
+REQUEST_JOURNAL = Table(
+    "request_journal",
+    "request_id BIGINT, status STRING, order_id BIGINT, line_id BIGINT, order_date DATE, "
+    "order_time STRING, product_id STRING, quantity INT, requested_at TIMESTAMP_NTZ",
+)
+
+
+class UnfinishedBatch(Exception):
+    """An earlier batch was judged but not fully stored, and has to be run again first."""
+
+
+def record_verdicts(
+    warehouse: Warehouse, journal: Table, batch: Batch, judge: Callable[[], DataFrame]
+) -> DataFrame:
+    """Judge a batch once and return the stored verdicts.
+
+    A new batch is refused while another is unfinished, for it could take the keys that the other
+    was granted but has not stored yet.
+    """
+
+    def decide() -> DataFrame:
+        judged = warehouse.latest_batches(LINE_JOURNAL) | warehouse.latest_batches(REQUEST_JOURNAL)
+        unfinished = judged - warehouse.latest_batches(ORDER_LINES)
+        if unfinished:
+            raise UnfinishedBatch(f"Run {unfinished.pop()} again before {batch}.")
+        return judge()
+
+    return warehouse.journal(journal, batch, decide)
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:
@@ -19,9 +62,9 @@ def declined(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("status") != ACCEPTED).withColumnRenamed("status", "reason")
 
 
-def new_fact_rows(warehouse: Warehouse, verdicts: DataFrame) -> DataFrame:
-    """The fact rows of the accepted lines, at today's prices."""
-    return fact_rows(accepted(verdicts), warehouse.read(PRODUCTS), warehouse.read(PRODUCT_TYPES))
+def new_fact_rows(warehouse: Warehouse, accepted_lines: DataFrame) -> DataFrame:
+    """The fact rows of accepted lines, at today's prices."""
+    return fact_rows(accepted_lines, *map(warehouse.read, CATALOG_TABLES))
 
 
 def postings(warehouse: Warehouse, verdicts: DataFrame) -> dict[Table, DataFrame]:
@@ -33,5 +76,5 @@ def postings(warehouse: Warehouse, verdicts: DataFrame) -> dict[Table, DataFrame
     lines = accepted(verdicts)
     changes = {ORDER_HEADERS: lines.where("created_header"), ORDER_LINES: lines}
     if warehouse.holds(SALES_FACT):
-        changes[SALES_FACT] = new_fact_rows(warehouse, verdicts)
+        changes[SALES_FACT] = new_fact_rows(warehouse, cluster_by_month(lines, "order_date"))
     return changes

@@ -16,9 +16,11 @@ from tillhouse.sources.scratch import stage
 
 EVENING_FROM_HOUR = 17
 WEEKEND = (1, 7)
-REGULARISATION = 0.005
 UNINFORMED = 0.5
 
+# The ridge penalty on the summed loss: it restrains a fit on few orders and fades with many.
+PENALTY = 20
+
 # The baseline pools all orders with at least this many lines.
 LARGE_ORDER = 4
 
@@ -66,10 +68,11 @@ def predict_keyword_orders(orders: DataFrame, first_day: dt.date) -> Backtest:
 
 
 def _with_probability(training: DataFrame, cases: DataFrame) -> DataFrame:
-    if training.isEmpty():
+    (orders,) = training.agg(F.sum("count")).first()
+    if not orders:
         return cases.withColumn("probability", F.lit(UNINFORMED))
     regression = LogisticRegression(
-        family="binomial", labelCol="has_keyword", weightCol="count", regParam=REGULARISATION
+        family="binomial", labelCol="has_keyword", weightCol="count", regParam=PENALTY / orders
     )
     model = regression.fit(training.withColumn("features", _features()))
     scored = model.transform(cases.withColumn("features", _features()))

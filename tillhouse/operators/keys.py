@@ -87,6 +87,15 @@ def named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(batch.select(key).distinct(), key, "semi")
 
 
+def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key lies between the batch's smallest and largest.
+
+    That loses no match. Ids mostly rise with time, so Parquet can then skip most of the table.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high))
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a batch whose key a large table lacks."""
     return split_by_existence(batch, named_by(stored, batch, key), key)[1]

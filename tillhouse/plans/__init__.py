@@ -1,6 +1,6 @@
-"""Named queries: complete jobs that take a session and a folder of Parquet tables.
+"""Named queries: complete jobs that take a session and a source, and return a DataFrame.
 
-Each returns its result as a DataFrame. A query that stores tables also takes a `warehouse`. Tables
-that the warehouse lacks are first copied in from the folder, which itself is never written to.
-Without a warehouse, the query works in a scratch one.
+The source is a folder of Parquet tables, which is never written to, or a `Warehouse`. A query that
+stores tables also takes the `warehouse` to work in, and first copies in the tables that it lacks.
+By default that is the source if it is a warehouse, and otherwise a scratch one.
 """

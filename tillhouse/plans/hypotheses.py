@@ -3,81 +3,81 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import marts, menu, pricing, traffic
-from tillhouse.plans.inputs import Inputs
+from tillhouse.plans.inputs import Inputs, Source
 from tillhouse.schemas import SALES_FACT
 from tillhouse.sources.warehouse import Warehouse, publish_session_view
 
 
 def hypothesis_report(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the four mart views over the stored fact; return the evidence on each question."""
-    warehouse = Inputs(spark, data_dir).stock(warehouse, SALES_FACT)
+    warehouse = Inputs(spark, source).stock(warehouse, SALES_FACT)
     marts.publish_marts(warehouse)
     return marts.hypothesis_report(warehouse)
 
 
-def count_keyword_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_keyword_types(spark: SparkSession, source: Source) -> DataFrame:
     """How many recipes with olives were sold."""
-    return marts.count_keyword_types(Inputs(spark, data_dir).fact)
+    return marts.count_keyword_types(Inputs(spark, source).fact)
 
 
-def keyword_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_share_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's percentage of units with and without olives, also as a session view."""
-    mart = marts.keyword_share_by_month(Inputs(spark, data_dir).fact)
+    mart = marts.keyword_share_by_month(Inputs(spark, source).fact)
     return publish_session_view(mart, "keyword_share_by_month")
 
 
-def ingredient_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_share_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's units that contain an ingredient, and their share, for every ingredient."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return menu.ingredient_share_by_month(data.priced_lines, data.product_types)
 
 
-def busiest_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_times(spark: SparkSession, source: Source) -> DataFrame:
     """Sold lines and orders by weekday, hour and meal period, also as a session view."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return publish_session_view(marts.busiest_times(data.headers, data.lines), "busiest_times")
 
 
-def day_part_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_part_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Lunch, dinner and the other hours of each weekday, ranked by orders per trading hour."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return traffic.day_part_comparison(data.headers, data.lines)
 
 
-def seasonal_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_top_products(spark: SparkSession, source: Source) -> DataFrame:
     """Units per season of the five best-selling menu names, also as a session view."""
-    mart = marts.seasonal_top_products(Inputs(spark, data_dir).fact)
+    mart = marts.seasonal_top_products(Inputs(spark, source).fact)
     return publish_session_view(mart, "seasonal_top_products")
 
 
-def best_seller_peak_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_seller_peak_seasons(spark: SparkSession, source: Source) -> DataFrame:
     """The five best sellers and the season in which each sells most."""
-    return marts.best_seller_peak_seasons(Inputs(spark, data_dir).fact)
+    return marts.best_seller_peak_seasons(Inputs(spark, source).fact)
 
 
-def season_preference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_preference_test(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each menu name prefers a season beyond the restaurant's own rhythm."""
-    return menu.season_preference_test(Inputs(spark, data_dir).fact)
+    return menu.season_preference_test(Inputs(spark, source).fact)
 
 
-def price_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_quantity(spark: SparkSession, source: Source) -> DataFrame:
     """Mean price and total units per menu name, also as a session view."""
-    mart = marts.price_quantity(Inputs(spark, data_dir).fact)
+    mart = marts.price_quantity(Inputs(spark, source).fact)
     return publish_session_view(mart, "price_quantity")
 
 
-def price_quantity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_quantity_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether cheaper menu names sell more units."""
-    return pricing.price_quantity_correlation(marts.price_quantity(Inputs(spark, data_dir).fact))
+    return pricing.price_quantity_correlation(marts.price_quantity(Inputs(spark, source).fact))
 
 
-def price_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_rank_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """The rank correlation of price and units within each size and month."""
-    return pricing.price_rank_correlation(Inputs(spark, data_dir).priced_lines)
+    return pricing.price_rank_correlation(Inputs(spark, source).priced_lines)
 
 
-def price_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_demand_regression(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly units fall as price rises, per menu category."""
-    return pricing.price_demand_regression(Inputs(spark, data_dir).fact)
+    return pricing.price_demand_regression(Inputs(spark, source).fact)

@@ -1,4 +1,4 @@
-"""Queries that take the folder's feeds into the warehouse, each feed as one batch.
+"""Queries that take the source's feeds into the warehouse, each feed as one batch.
 
 `feed` names that batch. Running a query again under the same name adds nothing; give each new
 delivery a name of its own.
@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.etl import summaries
-from tillhouse.etl.fact import fresh_fact
 from tillhouse.etl.merging import upsert_catalog
 from tillhouse.functions.draws import SEED
 from tillhouse.intake import lines, orders
 from tillhouse.intake.checks import REASONS, BatchRefused, Violations
 from tillhouse.intake.posting import accepted, new_fact_rows
-from tillhouse.plans.inputs import Inputs
+from tillhouse.plans.inputs import Inputs, Source
 from tillhouse.schemas import (
     OPERATIONAL_TABLES,
     ORDER_HEADERS,
@@ -33,43 +32,43 @@ TEST_ORDER_CLOCK = dt.datetime(2016, 1, 2, 12, 0, 0)
 
 
 def add_orders(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: str = "requests"
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = "requests"
 ) -> DataFrame:
     """Turn each request into a one-line order with the next free ids; return the verdicts."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
     return orders.add_orders(warehouse, data.requests, Batch(feed)).drop("requested_at")
 
 
 def generate_orders(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     feed: str = "test_orders",
     seed: int = SEED,
     now: dt.datetime = TEST_ORDER_CLOCK,
 ) -> DataFrame:
-    """Add as many random test orders as the folder has headers, and return them."""
-    data = Inputs(spark, data_dir)
+    """Add as many random test orders as the source has headers, and return them."""
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
     verdicts = orders.generate_orders(warehouse, data.headers.count(), feed, seed, now)
     return accepted(verdicts).drop("request_id", "status", "requested_at")
 
 
 def ingest_lines(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: str = LINE_FEED
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:
     """Insert the incoming lines under the integrity rules; return the verdict on each."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
     return lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed)).select(*lines.VERDICT)
 
 
 def ingest_lines_strict(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: str = LINE_FEED
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:
     """Insert the incoming lines all or nothing; return the violations of each rule."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
     try:
         lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed), on_error="raise")
@@ -79,42 +78,40 @@ def ingest_lines_strict(
 
 
 def maintain_sales_fact(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: str = LINE_FEED
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:
     """Append the accepted incoming lines to the stored fact, and return the whole fact."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
     lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed))
     return warehouse.read(SALES_FACT)
 
 
 def refresh_monthly_mart(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: str = LINE_FEED
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:
     """Merge the accepted incoming lines into the stored summary by month and category."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES)
     batch = Batch(feed)
-    if not warehouse.holds(summaries.CATEGORY_MONTHS):
-        initial = {summaries.CATEGORY_MONTHS: summaries.category_months(fresh_fact(warehouse))}
-        warehouse.replace(initial, batch if warehouse.has_taken(ORDER_LINES, batch) else None)
-    verdicts = lines.ingest_lines(warehouse, data.incoming_lines, batch)
-    return summaries.refresh_monthly_mart(warehouse, new_fact_rows(warehouse, verdicts), batch)
+    summaries.start_monthly_mart(warehouse, batch)
+    new_lines = accepted(lines.ingest_lines(warehouse, data.incoming_lines, batch))
+    return summaries.refresh_monthly_mart(warehouse, new_fact_rows(warehouse, new_lines), batch)
 
 
 def backfill_orders(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create and return a header for each order that incoming lines name but that has none."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return lines.backfill_orders(data.stock(warehouse, ORDER_HEADERS), data.incoming_lines)
 
 
 def replay_quarantined_lines(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: str = LINE_FEED
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:
     """Take in the lines and then the new product list, and retry the lines of unknown products."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
     lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed))
     upsert_catalog(warehouse, data.deliveries(PRODUCTS))

@@ -1,38 +1,114 @@
 """What the named queries start from."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
 
-from tillhouse.etl.fact import normalize_order_times, priced_lines, sales_fact, sold_lines
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse import schemas
+from tillhouse.etl import fact
+from tillhouse.functions.dates import month_number
 from tillhouse.schemas import SALES_FACT, Table
-from tillhouse.sources.folder import DataFolder
+from tillhouse.sources.deliveries import delivery_table
+from tillhouse.sources.folder import read_table
 from tillhouse.sources.warehouse import Warehouse
 
+Source = str | Warehouse
+
 # The month that a query reports on or rebuilds unless it is told another.
 MONTH, YEAR = 1, 2015
 
 
-class Inputs(DataFolder):
-    """A folder's tables and the joins of them that many queries need."""
+class Inputs:
+    """The tables of a folder or a warehouse, each read only when a query asks for it.
+
+    Where the source stores the fact, the joined views come from it. Otherwise each joins just the
+    tables that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source):
+        self.spark = spark
+        self._source = source
+        self._warehouse = source if isinstance(source, Warehouse) else None
+
+    def read(self, table: Table) -> DataFrame:
+        """All rows of a table."""
+        if not self._warehouse:
+            return read_table(self.spark, self._source, table)
+        if not self._warehouse.holds(table):
+            raise LookupError(f"{self._warehouse.namespace} has no table {table.name}.")
+        return self._warehouse.read(table)
+
+    def delivery(self, table: Table) -> DataFrame:
+        """The archived CSV lines for a table."""
+        return self.read(delivery_table(table))
+
+    def deliveries(self, *tables: Table) -> dict[Table, DataFrame]:
+        """The archived CSV lines for each of several tables."""
+        return {table: self.delivery(table) for table in tables}
+
+    def stock(self, warehouse: Warehouse | None, *tables: Table) -> Warehouse:
+        """The warehouse to work in, after copying in those of `tables` that it lacks."""
+        warehouse = warehouse or self._warehouse or Warehouse.scratch(self.spark)
+        warehouse.replace(
+            {
+                table: fact.fact_to_store(*self.tables) if table == SALES_FACT else self.read(table)
+                for table in tables
+                if not warehouse.holds(table)
+            }
+        )
+        return warehouse
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return self.read(schemas.ORDER_HEADERS)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.read(schemas.ORDER_LINES)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.read(schemas.PRODUCTS)
+
+    @cached_property
+    def product_types(self) -> DataFrame:
+        return self.read(schemas.PRODUCT_TYPES)
+
+    @cached_property
+    def incoming_lines(self) -> DataFrame:
+        return self.read(schemas.INCOMING_LINES)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return self.read(schemas.ORDER_REQUESTS)
+
+    @property
+    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        return self.headers, self.lines, self.products, self.product_types
 
     @property
     def normalized_headers(self) -> DataFrame:
-        return normalize_order_times(self.headers)
+        return fact.normalize_order_times(self.headers)
 
     @property
     def sold_lines(self) -> DataFrame:
-        return sold_lines(self.headers, self.lines)
+        return self._stored_fact() or fact.sold_lines(self.headers, self.lines)
 
     @property
     def priced_lines(self) -> DataFrame:
-        return priced_lines(self.headers, self.lines, self.products)
+        return self._stored_fact() or fact.priced_lines(self.headers, self.lines, self.products)
 
     @property
     def fact(self) -> DataFrame:
-        return sales_fact(self.headers, self.lines, self.products, self.product_types)
+        return self._stored_fact() or fact.sales_fact(*self.tables)
 
-    def stock(self, warehouse: Warehouse | None, *tables: Table) -> Warehouse:
-        """The warehouse, or a scratch one, after copying in those of `tables` that it lacks."""
-        warehouse = warehouse or Warehouse.scratch(self.spark)
-        lacking = [table for table in tables if not warehouse.holds(table)]
-        warehouse.replace({t: self.fact if t == SALES_FACT else self.read(t) for t in lacking})
-        return warehouse
+    def priced_lines_of(self, month: int, year: int) -> DataFrame:
+        """The priced lines of one month, reading as little as possible of the others."""
+        return self._stored_fact([month_number(month, year)]) or fact.priced_lines(
+            *fact.narrow_to_month(self.headers, self.lines, month, year), self.products
+        )
+
+    def _stored_fact(self, months: list[int] | None = None) -> DataFrame | None:
+        if self._warehouse and self._warehouse.holds(SALES_FACT):
+            return self._warehouse.read(SALES_FACT, months)
+        return None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import estimates
 from tillhouse.models import forecasts, propensity, segments, suggestions
 from tillhouse.models.backtest import report
-from tillhouse.plans.inputs import Inputs
+from tillhouse.plans.inputs import Inputs, Source
 from tillhouse.sources.warehouse import Warehouse
 
 # Where the held-out period of each model begins unless a query is told otherwise.
@@ -20,79 +20,79 @@ SUGGEST_FROM = dt.date(2015, 10, 1)
 
 
 def approx_order_reach(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a sketch per product; estimate the orders of each product, recipe and category."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     warehouse.replace({estimates.PRODUCT_REACH: estimates.product_reach_sketches(data.sold_lines)})
     sketches = warehouse.read(estimates.PRODUCT_REACH)
     return estimates.order_reach(sketches, data.products, data.product_types)
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The typical and the high order values of each month."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return estimates.order_value_quantiles(data.headers, data.lines, data.products)
 
 
-def approx_frequent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The complete product combinations that guests order most often."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return estimates.frequent_combinations(data.headers, data.lines)
 
 
-def sample_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_orders_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable, weighted one percent sample of each month's orders."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return estimates.sample_orders_by_month(data.headers, data.lines)
 
 
 def forecast_category_demand(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     first_day: dt.date = FORECAST_FROM,
     days: int = FORECAST_DAYS,
 ) -> DataFrame:
     """Forecast and actual daily units per menu category, for purchasing."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     backtest = forecasts.forecast_category_demand(data.fact, first_day, days)
     return report(data.stock(warehouse), "forecast_category_demand", backtest)
 
 
 def forecast_hourly_orders(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     first_day: dt.date = FORECAST_FROM,
     days: int = FORECAST_DAYS,
 ) -> DataFrame:
     """Forecast and actual orders per hour, for staffing."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     backtest = forecasts.forecast_hourly_orders(data.headers, first_day, days)
     return report(data.stock(warehouse), "forecast_hourly_orders", backtest)
 
 
 def predict_keyword_orders(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     first_day: dt.date = PREDICT_FROM,
 ) -> DataFrame:
     """The probability that each later order includes olives, from its timing and size."""
-    data = Inputs(spark, data_dir)
-    orders = propensity.keyword_orders(data.headers, data.lines, data.products, data.product_types)
+    data = Inputs(spark, source)
+    orders = propensity.keyword_orders(*data.tables)
     backtest = propensity.predict_keyword_orders(orders, first_day)
     return report(data.stock(warehouse), "predict_keyword_orders", backtest)
 
 
 def segment_orders(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Each order's taste segment; the segments' sizes and profiles go to `taste_segments`."""
-    data = Inputs(spark, data_dir)
-    profiles = segments.order_profiles(data.headers, data.lines, data.products, data.product_types)
+    data = Inputs(spark, source)
+    profiles = segments.order_profiles(*data.tables)
     segmentation = segments.segment_orders(profiles)
     data.stock(warehouse).replace({segments.TASTE_SEGMENTS: segmentation.segments})
     return segmentation.orders
@@ -100,12 +100,12 @@ def segment_orders(
 
 def recommend_basket_additions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     first_day: dt.date = SUGGEST_FROM,
 ) -> DataFrame:
     """Five recipes to suggest for each later order, beside the one that was really added last."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     baskets = suggestions.ordered_baskets(data.headers, data.lines, data.products)
     backtest = suggestions.recommend_basket_additions(baskets, first_day)
     return report(data.stock(warehouse), "recommend_basket_additions", backtest)

@@ -5,58 +5,61 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import audits
 from tillhouse.etl import fact
 from tillhouse.etl.merging import upsert_catalog
+from tillhouse.intake import resends
 from tillhouse.intake.lines import ingest_lines
-from tillhouse.operators import keys
 from tillhouse.plans.ingestion import LINE_FEED
-from tillhouse.plans.inputs import Inputs
+from tillhouse.plans.inputs import Inputs, Source
 from tillhouse.schemas import CATALOG_TABLES, OPERATIONAL_TABLES, ORDER_LINES, SALES_FACT
 from tillhouse.sources.warehouse import Batch, Warehouse
 
 
-def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows break each of the ten rules that the warehouse relies on."""
-    data = Inputs(spark, data_dir)
-    return audits.integrity_audit(data.headers, data.lines, data.products, data.product_types)
+    data = Inputs(spark, source)
+    return audits.integrity_audit(*data.tables)
 
 
-def enforce_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which incoming line keeps each line id, and which resends contradict it."""
-    feed = Inputs(spark, data_dir).incoming_lines
-    kept, rejected = keys.enforce_primary_key(feed, "line_id", ["arrival_id"], ORDER_LINES.values)
-    return audits.resend_report(kept, rejected)
+def enforce_primary_key(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the first line of each id apart from the rest; show which resends contradict it."""
+    data = Inputs(spark, source)
+    warehouse = data.stock(warehouse)
+    resends.separate_resends(warehouse, data.incoming_lines)
+    return resends.resend_report(warehouse)
 
 
-def lookup_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Every incoming line, valid or not, with its order's and its product's attributes."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     feed = data.incoming_lines.drop("entered_at")
     return fact.lookup_attributes(feed, data.headers, data.products, data.product_types)
 
 
-def unknown_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_product_report(spark: SparkSession, source: Source) -> DataFrame:
     """The unlisted product codes in stored lines and both feeds, with a likely correction."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     feeds = (data.incoming_lines, data.requests)
     return audits.unknown_product_report(data.lines, *feeds, data.products)
 
 
-def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_id_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The holes in the order numbering, and the stored lines that point into them."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return audits.order_id_gaps(data.headers, data.lines)
 
 
-def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_entered_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders that repeat another order's lines within a minute."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return audits.double_entered_orders(data.headers, data.lines)
 
 
 def fact_drift_audit(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: str = LINE_FEED
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:
     """Take in the lines and then the catalogue release; list where the fact differs from a rebuild."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
     ingest_lines(warehouse, data.incoming_lines, Batch(feed))
     upsert_catalog(warehouse, data.deliveries(*CATALOG_TABLES))

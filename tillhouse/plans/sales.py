@@ -3,103 +3,102 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, menu, orders, revenue, traffic
-from tillhouse.plans.inputs import MONTH, YEAR, Inputs
+from tillhouse.plans.inputs import MONTH, YEAR, Inputs, Source
 from tillhouse.sources.warehouse import Warehouse
 
 
 def monthly_revenue(
-    spark: SparkSession, data_dir: str, month: int = MONTH, year: int = YEAR
+    spark: SparkSession, source: Source, month: int = MONTH, year: int = YEAR
 ) -> DataFrame:
     """The working-hours revenue of one calendar month."""
-    return revenue.monthly_revenue(Inputs(spark, data_dir).priced_lines, month, year)
+    return revenue.monthly_revenue(Inputs(spark, source).priced_lines_of(month, year), month, year)
 
 
-def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Every month's revenue, what that figure leaves out, and the year to date."""
-    return revenue.revenue_by_month(Inputs(spark, data_dir).priced_lines)
+    return revenue.revenue_by_month(Inputs(spark, source).priced_lines)
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue on every calendar day, with a weekly average and the month to date."""
-    return revenue.daily_revenue_trend(Inputs(spark, data_dir).priced_lines)
+    return revenue.daily_revenue_trend(Inputs(spark, source).priced_lines)
 
 
-def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue per category against the month before and the year before."""
-    return revenue.category_growth(Inputs(spark, data_dir).fact)
+    return revenue.category_growth(Inputs(spark, source).fact)
 
 
-def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_revenue_classes(spark: SparkSession, source: Source) -> DataFrame:
     """All products ranked and classed by the revenue that they earn."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return revenue.product_revenue_classes(data.priced_lines, data.products)
 
 
 def order_totals(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the order mart, which holds every order's size and value, and return it."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
-    totals = orders.order_totals(data.headers, data.lines, data.products, data.product_types)
-    warehouse.replace({orders.ORDER_TOTALS: totals})
+    warehouse.replace({orders.ORDER_TOTALS: orders.order_totals(*data.tables)})
     return warehouse.read(orders.ORDER_TOTALS)
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Sales by category, size and season with every subtotal."""
-    data = Inputs(spark, data_dir)
-    return orders.sales_cube(data.headers, data.lines, data.products, data.product_types)
+    data = Inputs(spark, source)
+    return orders.sales_cube(*data.tables)
 
 
-def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How many units an order holds at lunch, at dinner and at other times."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return traffic.basket_size_distribution(data.headers, data.lines)
 
 
-def daily_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's busiest rolling hour."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return traffic.daily_peak_load(data.headers, data.lines)
 
 
-def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_sales_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's orders, judged against what is usual for its weekday."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return traffic.unusual_sales_days(data.headers, data.lines)
 
 
-def top_products_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_category_month(spark: SparkSession, source: Source) -> DataFrame:
     """The five best-selling products of each category in each month."""
-    return menu.top_products_by_category_month(Inputs(spark, data_dir).fact)
+    return menu.top_products_by_category_month(Inputs(spark, source).fact)
 
 
-def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_sales_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Which products never sell, have stopped selling or sell only at times."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return menu.product_sales_gaps(data.headers, data.lines, data.products)
 
 
-def recipe_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_families(spark: SparkSession, source: Source) -> DataFrame:
     """Families of near-identical recipes, with their sales."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return menu.recipe_families(data.priced_lines, data.product_types)
 
 
-def recipe_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_pair_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """How much more often than by chance two recipes are ordered together."""
-    return baskets.recipe_pair_affinity(_baskets(Inputs(spark, data_dir)))
+    return baskets.recipe_pair_affinity(_baskets(Inputs(spark, source)))
 
 
-def frequent_recipe_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_recipe_sets(spark: SparkSession, source: Source) -> DataFrame:
     """All sets of recipes that are often ordered together."""
-    return baskets.frequent_recipe_sets(_baskets(Inputs(spark, data_dir)))
+    return baskets.frequent_recipe_sets(_baskets(Inputs(spark, source)))
 
 
-def recipe_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_centrality(spark: SparkSession, source: Source) -> DataFrame:
     """How central each recipe is among the recipes that share orders."""
-    return baskets.recipe_centrality(_baskets(Inputs(spark, data_dir)))
+    return baskets.recipe_centrality(_baskets(Inputs(spark, source)))
 
 
 def _baskets(data: Inputs) -> DataFrame:

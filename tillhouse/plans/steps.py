@@ -13,10 +13,10 @@ from tillhouse.functions import amounts, clock, conditions, dates, draws
 from tillhouse.functions.text import KEYWORD
 from tillhouse.intake import checks, orders
 from tillhouse.operators import joins, keys, numbering, reports
-from tillhouse.plans.inputs import MONTH, YEAR, Inputs
+from tillhouse.plans.inputs import MONTH, YEAR, Inputs, Source
 from tillhouse.schemas import OPERATIONAL_TABLES, ORDER_LINES, PRODUCT_TYPES, SALES_FACT, Table
 from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Batch, Warehouse
+from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
 
 PRODUCT_DAYS = Table(
     "product_days",
@@ -30,23 +30,23 @@ LINE_ARCHIVE = Table("line_archive", ORDER_LINES.ddl)
 # Reading and writing
 
 
-def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Every data line of the line exports as typed values, before any key is checked."""
-    delivery = Inputs(spark, data_dir).delivery(ORDER_LINES)
+    delivery = Inputs(spark, source).delivery(ORDER_LINES)
     return parse_delivery(ORDER_LINES, delivery).drop("line_text")
 
 
-def load_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_quoted_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Every data line of the recipe file, decoded and unquoted, before any key is checked."""
-    delivery = Inputs(spark, data_dir).delivery(PRODUCT_TYPES)
+    delivery = Inputs(spark, source).delivery(PRODUCT_TYPES)
     return parse_delivery(PRODUCT_TYPES, delivery).drop("line_text")
 
 
 def create_tables(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Replace the four operational tables with the folder's; return their stored row counts."""
-    data = Inputs(spark, data_dir)
+    """Replace the four operational tables with the source's; return their stored row counts."""
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     warehouse.replace({table: data.read(table) for table in OPERATIONAL_TABLES})
     return reports.union_all(
@@ -58,21 +58,21 @@ def create_tables(
 
 
 def materialize(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the table of units sold per day and product, and return it."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     daily = data.sold_lines.groupBy(*PRODUCT_DAYS.key).agg(F.sum("quantity").alias("units"))
-    warehouse.replace({PRODUCT_DAYS: daily})
+    warehouse.replace({PRODUCT_DAYS: cluster_by_month(daily, "order_date")})
     return warehouse.read(PRODUCT_DAYS)
 
 
 def append_rows(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Append the stored and the incoming lines, unchecked, to one archive, and return it."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     warehouse.append({LINE_ARCHIVE: data.lines}, Batch("stored"))
     warehouse.append({LINE_ARCHIVE: data.incoming_lines}, Batch("incoming"))
@@ -80,10 +80,10 @@ def append_rows(
 
 
 def publish_view(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the marts in the catalog and read the busiest times by name, as any client would."""
-    warehouse = Inputs(spark, data_dir).stock(warehouse, SALES_FACT)
+    warehouse = Inputs(spark, source).stock(warehouse, SALES_FACT)
     marts.publish_marts(warehouse)
     return warehouse.read_view("busiest_times")
 
@@ -91,175 +91,177 @@ def publish_view(
 # Rules for one row
 
 
-def parse_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's time as it was loaded and as it is understood."""
     parsed = clock.parse_time("order_time").alias("parsed_time")
-    return Inputs(spark, data_dir).headers.select("order_id", "order_time", parsed)
+    return Inputs(spark, source).headers.select("order_id", "order_time", parsed)
 
 
-def hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_day(spark: SparkSession, source: Source) -> DataFrame:
     """Each order with its hour."""
-    headers = Inputs(spark, data_dir).normalized_headers
+    headers = Inputs(spark, source).normalized_headers
     return headers.withColumn("order_hour", clock.hour_of_day("order_time"))
 
 
-def day_part(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_part(spark: SparkSession, source: Source) -> DataFrame:
     """Each order with its meal period."""
-    headers = Inputs(spark, data_dir).normalized_headers
+    headers = Inputs(spark, source).normalized_headers
     return headers.withColumn("time_period", clock.day_part("order_time"))
 
 
-def working_hours_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def working_hours_flag(spark: SparkSession, source: Source) -> DataFrame:
     """Each order with whether it was placed in working hours."""
-    headers = Inputs(spark, data_dir).normalized_headers
+    headers = Inputs(spark, source).normalized_headers
     return headers.withColumn("working_hours", clock.working_hours_flag("order_time"))
 
 
-def season(spark: SparkSession, data_dir: str) -> DataFrame:
+def season(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's date and season."""
-    headers = Inputs(spark, data_dir).headers
+    headers = Inputs(spark, source).headers
     return headers.select("order_id", "order_date", dates.season("order_date").alias("season"))
 
 
-def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_parts(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's year, month and weekday."""
-    return Inputs(spark, data_dir).headers.select("order_id", *dates.calendar_parts())
+    return Inputs(spark, source).headers.select("order_id", *dates.calendar_parts())
 
 
-def keyword_flag(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
+def keyword_flag(spark: SparkSession, source: Source, keyword: str = KEYWORD) -> DataFrame:
     """Each line's recipe and whether its ingredients hold the keyword."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     described = fact.described_lines(data.lines, data.products, data.product_types, keyword)
     return described.select("line_id", "product_type_id", "has_keyword")
 
 
-def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_amount(spark: SparkSession, source: Source) -> DataFrame:
     """Each line's price times its quantity."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     amount = amounts.line_amount().cast("double").alias("amount")
     return joins.join_products(data.lines, data.products).select("line_id", amount)
 
 
-def conditional_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def conditional_value(spark: SparkSession, source: Source) -> DataFrame:
     """Each line as a `sale` if its quantity is positive, else, also for null, an `adjustment`."""
     kind = conditions.conditional_value(F.col("quantity") > 0, "sale", "adjustment")
-    return Inputs(spark, data_dir).lines.select("line_id", "quantity", kind.alias("kind"))
+    return Inputs(spark, source).lines.select("line_id", "quantity", kind.alias("kind"))
 
 
-def stamp_now(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_now(spark: SparkSession, source: Source) -> DataFrame:
     """The date and time that each incoming line would give a new order."""
-    stamped = checks.stamp_now(Inputs(spark, data_dir).incoming_lines, "entered_at")
+    stamped = checks.stamp_now(Inputs(spark, source).incoming_lines, "entered_at")
     return stamped.select("arrival_id", "order_date", "order_time")
 
 
-def random_quantity(spark: SparkSession, data_dir: str, seed: int = draws.SEED) -> DataFrame:
+def random_quantity(spark: SparkSession, source: Source, seed: int = draws.SEED) -> DataFrame:
     """A repeatable random test quantity for each line id."""
     drawn = draws.random_quantity("line_id", seed).alias("quantity")
-    return Inputs(spark, data_dir).lines.select("line_id", drawn)
+    return Inputs(spark, source).lines.select("line_id", drawn)
 
 
 # Building the fact
 
 
-def join_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Each line that has a header, with that header."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return joins.join_order_lines(data.normalized_headers, data.lines)
 
 
-def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_products(spark: SparkSession, source: Source) -> DataFrame:
     """Each line with its product, if that is known."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return joins.join_products(data.lines, data.products)
 
 
-def join_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_product_types(spark: SparkSession, source: Source) -> DataFrame:
     """Each line with its product and that product's recipe, as far as they are known."""
-    data = Inputs(spark, data_dir)
-    return joins.join_product_types(join_products(spark, data_dir), data.product_types)
+    data = Inputs(spark, source)
+    return joins.join_product_types(join_products(spark, source), data.product_types)
 
 
-def project_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_fact(spark: SparkSession, source: Source) -> DataFrame:
     """The fact's twelve copied columns, without the derived ones."""
-    return fact.project_fact(Inputs(spark, data_dir).fact)
+    return fact.project_fact(Inputs(spark, source).fact)
 
 
 # Reporting
 
 
 def filter_month(
-    spark: SparkSession, data_dir: str, month: int = MONTH, year: int = YEAR
+    spark: SparkSession, source: Source, month: int = MONTH, year: int = YEAR
 ) -> DataFrame:
     """The sold lines of one calendar month."""
-    return reports.filter_month(Inputs(spark, data_dir).sold_lines, month, year)
+    data = Inputs(spark, source)
+    return reports.filter_month(fact.sold_lines(data.headers, data.lines), month, year)
 
 
-def filter_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_flag(spark: SparkSession, source: Source) -> DataFrame:
     """The lines that were sold in working hours."""
-    return reports.filter_flag(Inputs(spark, data_dir).sold_lines, "working_hours")
+    data = Inputs(spark, source)
+    return reports.filter_flag(fact.sold_lines(data.headers, data.lines), "working_hours")
 
 
-def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_report(spark: SparkSession, source: Source) -> DataFrame:
     """All orders as they were placed, those without a date or time first."""
-    headers = Inputs(spark, data_dir).normalized_headers
+    headers = Inputs(spark, source).normalized_headers
     return reports.sort_report(headers, ["order_date", "order_time", "order_id"])
 
 
-def top_groups(spark: SparkSession, data_dir: str, k: int = reports.BEST_SELLERS) -> DataFrame:
+def top_groups(spark: SparkSession, source: Source, k: int = reports.BEST_SELLERS) -> DataFrame:
     """The menu names with the most units."""
-    return reports.top_groups(Inputs(spark, data_dir).fact, k=k)
+    return reports.top_groups(Inputs(spark, source).fact, k=k)
 
 
-def keep_top_groups(spark: SparkSession, data_dir: str, k: int = reports.BEST_SELLERS) -> DataFrame:
+def keep_top_groups(spark: SparkSession, source: Source, k: int = reports.BEST_SELLERS) -> DataFrame:
     """Every sold line of the best-selling menu names."""
-    best_selling = reports.keep_top_groups(Inputs(spark, data_dir).fact, k=k)
+    best_selling = reports.keep_top_groups(Inputs(spark, source).fact, k=k)
     return best_selling.select("line_id", "order_date", "name", "quantity")
 
 
-def attach_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_means(spark: SparkSession, source: Source) -> DataFrame:
     """Each menu name's mean price and units beside the means over all names."""
-    mart = stage(marts.price_quantity(Inputs(spark, data_dir).fact))
+    mart = stage(marts.price_quantity(Inputs(spark, source).fact))
     return reports.attach_means(mart, ["average_price", "total_quantity_ordered"])
 
 
 # Taking in new rows
 
 
-def split_by_existence(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_by_existence(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored line and whether its order has a header."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     sold, orphans = keys.split_by_existence(data.lines, data.headers, "order_id")
     return sold.withColumn("has_header", F.lit(True)).unionByName(
         orphans.withColumn("has_header", F.lit(False))
     )
 
 
-def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_products(spark: SparkSession, source: Source) -> DataFrame:
     """Each incoming line, with a reason if its product is unknown."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     checked = reports.union_all(checks.validate_products(data.incoming_lines, data.products))
     return checked.select("arrival_id", "product_id", "reason")
 
 
-def gate_working_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_working_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Each sold line, with a reason if intake would have declined it for its order's time."""
-    gated = reports.union_all(checks.gate_working_hours(Inputs(spark, data_dir).sold_lines))
+    gated = reports.union_all(checks.gate_working_hours(Inputs(spark, source).sold_lines))
     return gated.select("line_id", "order_time", "reason")
 
 
-def next_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_id(spark: SparkSession, source: Source) -> DataFrame:
     """The next free line id."""
-    return numbering.next_id(Inputs(spark, data_dir).lines, "line_id")
+    return numbering.next_id(Inputs(spark, source).lines, "line_id")
 
 
-def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The line id that each incoming line would get if the warehouse numbered the feed."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     arrivals = data.incoming_lines.select("arrival_id")
     return numbering.assign_ids(arrivals, data.lines, "line_id", ["arrival_id"])
 
 
-def sample_products(spark: SparkSession, data_dir: str, seed: int = draws.SEED) -> DataFrame:
+def sample_products(spark: SparkSession, source: Source, seed: int = draws.SEED) -> DataFrame:
     """As many repeatable, uniform draws of a product as there are orders."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     return orders.sample_products(data.products, data.headers.count(), seed)

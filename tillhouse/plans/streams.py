@@ -1,13 +1,13 @@
-"""Queries that replay the folder's tables through a streaming job and return what it stored."""
+"""Queries that replay the source's tables through a streaming job and return what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import publish_marts
-from tillhouse.intake.lines import LINE_JOURNAL, VERDICT
-from tillhouse.intake.orders import REQUEST_JOURNAL
+from tillhouse.intake.lines import VERDICT
+from tillhouse.intake.posting import LINE_JOURNAL, REQUEST_JOURNAL
 from tillhouse.operators.reports import union_all
-from tillhouse.plans.inputs import Inputs
+from tillhouse.plans.inputs import Inputs, Source
 from tillhouse.schemas import (
     CATALOG_TABLES,
     INCOMING_LINES,
@@ -26,17 +26,17 @@ from tillhouse.streaming.replay import replay, replay_exports, slices
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Insert the incoming lines as a stream; return the price mart, which has followed them."""
-    return _ingest_as_stream(Inputs(spark, data_dir), warehouse).read_view("price_quantity")
+    return _ingest_as_stream(Inputs(spark, source), warehouse).read_view("price_quantity")
 
 
 def stream_ingest_lines(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Insert the incoming lines as a stream; return each verdict with its fact row's values."""
-    warehouse = _ingest_as_stream(Inputs(spark, data_dir), warehouse)
+    warehouse = _ingest_as_stream(Inputs(spark, source), warehouse)
     traced = ["arrival_id", "line_id"]
     enriched = ["price", "season", "has_keyword"]
     fact = warehouse.read(SALES_FACT).select(*traced, *enriched)
@@ -44,20 +44,20 @@ def stream_ingest_lines(
 
 
 def stream_add_orders(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Turn a stream of requests into orders with consecutive ids; return the verdicts."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
     replay(intake.stream_add_orders, _in_key_order(data, ORDER_REQUESTS), warehouse)
     return warehouse.read(REQUEST_JOURNAL).drop("requested_at")
 
 
 def stream_combined_intake(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Stream lines and requests into one warehouse; return what became of each of them."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
     publish_marts(warehouse)
     feeds = _in_key_order(data, INCOMING_LINES, ORDER_REQUESTS)
@@ -72,60 +72,60 @@ def stream_combined_intake(
 
 
 def stream_load_line_files(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the line exports as they land in a folder; return the load log."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     replay_exports(exports.stream_load_line_files, data.delivery(ORDER_LINES), warehouse)
     return warehouse.read(exports.LOAD_LOG)
 
 
 def stream_monthly_mart(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Monthly revenue and olive share, kept current while the order lines stream in."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, ORDER_HEADERS, *CATALOG_TABLES)
     replay(marts.stream_monthly_mart, _in_key_order(data, ORDER_LINES), warehouse)
     return marts.monthly_mart(warehouse)
 
 
 def stream_seasonal_top_products(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The five best sellers by season, kept current while the order lines stream in."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, ORDER_HEADERS, *CATALOG_TABLES)
     replay(marts.stream_seasonal_top_products, _in_key_order(data, ORDER_LINES), warehouse)
     return warehouse.read(marts.BEST_SELLER_BOARD)
 
 
 def stream_busiest_times(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Lines by weekday and hour, kept current while headers and lines stream in separately."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     replay(marts.stream_busiest_times, _in_key_order(data, *ORDER_TABLES), warehouse)
     return warehouse.read(marts.SLOT_TOTALS)
 
 
 def stream_request_monitor(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Requests per sliding hour, and how many of them are declined for which reason."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, PRODUCTS)
     replay(monitor.stream_request_monitor, _in_key_order(data, ORDER_REQUESTS), warehouse)
     return warehouse.read(monitor.REQUEST_WINDOWS)
 
 
 def stream_order_rounds(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Each order's kitchen rounds, assembled while the incoming lines stream in."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     replay(kitchen.stream_order_rounds, _in_key_order(data, INCOMING_LINES), warehouse)
     return warehouse.read(kitchen.KITCHEN_ROUNDS)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.revenue import control_totals
 from tillhouse.etl import corrections, loading, merging
-from tillhouse.plans.inputs import MONTH, YEAR, Inputs
+from tillhouse.etl.fact import fact_to_store
+from tillhouse.plans.inputs import MONTH, YEAR, Inputs, Source
 from tillhouse.schemas import (
     CATALOG_TABLES,
     OPERATIONAL_TABLES,
@@ -24,77 +25,77 @@ PRICES_VALID_SINCE = dt.date(2015, 7, 1)
 
 
 def rebuild_warehouse(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild tables, fact and marts from the four CSV deliveries; return monthly totals."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     loading.rebuild_warehouse(warehouse, data.deliveries(*OPERATIONAL_TABLES))
     return control_totals(warehouse.read(SALES_FACT))
 
 
 def load_products_csv(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the product table with its CSV delivery and return it."""
-    return _load(Inputs(spark, data_dir), warehouse, PRODUCTS)
+    return _load(Inputs(spark, source), warehouse, PRODUCTS)
 
 
 def load_product_types_csv(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the recipe table with its quoted Windows-1252 delivery and return it."""
-    return _load(Inputs(spark, data_dir), warehouse, PRODUCT_TYPES)
+    return _load(Inputs(spark, source), warehouse, PRODUCT_TYPES)
 
 
 def load_order_headers_csv(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the header table with the tills' exports, times normalised, and return it."""
-    return _load(Inputs(spark, data_dir), warehouse, ORDER_HEADERS)
+    return _load(Inputs(spark, source), warehouse, ORDER_HEADERS)
 
 
 def load_order_lines_csv(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the line table with the tills' exports and return it."""
-    return _load(Inputs(spark, data_dir), warehouse, ORDER_LINES)
+    return _load(Inputs(spark, source), warehouse, ORDER_LINES)
 
 
 def quarantine_load_rejects(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """List every CSV line that a primary key keeps out, with the reason and the line that won."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     loading.quarantine_load_rejects(warehouse, data.deliveries(*OPERATIONAL_TABLES))
     return warehouse.read(loading.LOAD_REJECTS).drop("line_text")
 
 
 def normalize_order_times(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rewrite the stored headers with every time as HH:mm:ss or null, and return them."""
-    warehouse = Inputs(spark, data_dir).stock(warehouse, ORDER_HEADERS)
+    warehouse = Inputs(spark, source).stock(warehouse, ORDER_HEADERS)
     loading.rewrite_order_times(warehouse)
     return warehouse.read(ORDER_HEADERS)
 
 
 def build_sales_fact(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Replace the sales fact with one built from the folder's tables, and return it."""
-    data = Inputs(spark, data_dir)
+    """Replace the sales fact with one built from the source's tables, and return it."""
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
-    warehouse.replace({SALES_FACT: data.fact})
+    warehouse.replace({SALES_FACT: fact_to_store(*data.tables)})
     return warehouse.read(SALES_FACT).drop("arrival_id")
 
 
 def merge_order_exports(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge overlapping till exports into the order tables; return every line's outcome."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *ORDER_TABLES)
     outcomes = merging.merge_order_exports(warehouse, data.deliveries(*ORDER_TABLES))
     return merging.merged_line_report(warehouse, outcomes[ORDER_LINES])
@@ -102,35 +103,35 @@ def merge_order_exports(
 
 def rebuild_fact_month(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     month: int = MONTH,
     year: int = YEAR,
 ) -> DataFrame:
     """Merge late exports and rebuild one month of the fact; return all months before and after."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
     merging.merge_order_exports(warehouse, data.deliveries(*ORDER_TABLES))
     return corrections.rebuild_fact_month(warehouse, month, year)
 
 
 def upsert_catalog(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Apply a new release of the product and recipe files; return every product's outcome."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *CATALOG_TABLES)
     return merging.upsert_catalog(warehouse, data.deliveries(*CATALOG_TABLES))
 
 
 def restate_fact_prices(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     since: dt.date = PRICES_VALID_SINCE,
 ) -> DataFrame:
     """Correct the fact's prices from a date on; return the effect on monthly revenue."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, source)
     price_list = loading.loaded_rows(PRODUCTS, data.delivery(PRODUCTS))
     return corrections.restate_fact_prices(data.stock(warehouse, SALES_FACT), price_list, since)
 

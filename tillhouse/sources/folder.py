@@ -1,53 +1,10 @@
 """A folder with one Parquet file or directory per input table."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import schemas
 from tillhouse.schemas import Table
-from tillhouse.sources.deliveries import delivery_table
-
-
-class DataFolder:
-    """Reads `<path>/<table>.parquet` with the declared schema, and only when it is asked for."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-
-    def read(self, table: Table) -> DataFrame:
-        """All rows of a table."""
-        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
-
-    def delivery(self, table: Table) -> DataFrame:
-        """The archived CSV lines for a table, kept as `<table>_csv.parquet`."""
-        return self.read(delivery_table(table))
-
-    def deliveries(self, *tables: Table) -> dict[Table, DataFrame]:
-        """The archived CSV lines for each of several tables."""
-        return {table: self.delivery(table) for table in tables}
-
-    @cached_property
-    def headers(self) -> DataFrame:
-        return self.read(schemas.ORDER_HEADERS)
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        return self.read(schemas.ORDER_LINES)
-
-    @cached_property
-    def products(self) -> DataFrame:
-        return self.read(schemas.PRODUCTS)
-
-    @cached_property
-    def product_types(self) -> DataFrame:
-        return self.read(schemas.PRODUCT_TYPES)
 
-    @cached_property
-    def incoming_lines(self) -> DataFrame:
-        return self.read(schemas.INCOMING_LINES)
 
-    @cached_property
-    def requests(self) -> DataFrame:
-        return self.read(schemas.ORDER_REQUESTS)
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read `<folder>/<table>.parquet`; the declared schema saves a job to infer one."""
+    return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")

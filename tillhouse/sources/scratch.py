@@ -45,4 +45,4 @@ def _application_folder(context: SparkContext, shared_folder: str) -> str:
     file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return path.toString()
+    return file_system.makeQualified(path).toString()

@@ -5,14 +5,15 @@ is complete is it listed in a table property and in the view `<name>`, which sel
 loads. Hence a job that stops halfway changes nothing, a DataFrame keeps the rows that it was read
 with, and a table can be replaced by a query over itself.
 
-Nothing is ever deleted here; see `Warehouse.stale_partitions`. One job writes at a time.
+Nothing is ever deleted here; see `Warehouse.stale_partitions`. One job writes a table at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -23,9 +24,16 @@ from tillhouse.functions.dates import NO_MONTH, month_number_of
 from tillhouse.schemas import Table
 from tillhouse.sources.scratch import scratch_path
 
+# A feed's small loads are merged into one after this many batches.
+COMPACT_EVERY = 50
+
 _PROPERTY = "tillhouse.published"
 
 
+class ConcurrentChange(Exception):
+    """Another job published a table while this one was writing it."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """A numbered batch of a named feed. A table takes each batch once, in rising order."""
@@ -37,25 +45,22 @@ class Batch:
         _require_identifier(self.feed)
 
 
-@dataclass
-class _Published:
-    """A table's current load ids by month, and the last batch that it took from each feed."""
+class Partition(NamedTuple):
+    """One month of one load. The id of a batch's load starts with its feed and number."""
+
+    load_id: str
+    load_month: int
+
 
-    loads: dict[int, list[str]] = field(default_factory=dict)
-    feeds: dict[str, int] = field(default_factory=dict)
+class _Published(NamedTuple):
+    """A table's current partitions, and the last batch that it took from each feed."""
+
+    partitions: list[Partition]
+    feeds: dict[str, int]
 
     def has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.feeds.get(batch.feed, -1)
 
-    def condition(self, months: Collection[int] | None = None, prefix: str = "") -> str:
-        """A partition filter for the current loads of some months whose ids start alike."""
-        terms = []
-        for month, loads in self.loads.items():
-            chosen = ", ".join(f"'{load}'" for load in loads if load.startswith(prefix))
-            if chosen and (months is None or month in months):
-                terms.append(f"(load_month = {month} AND load_id IN ({chosen}))")
-        return " OR ".join(terms) or "false"
-
 
 class Warehouse:
     """The tables and views of one namespace, which is created if it does not exist."""
@@ -77,33 +82,33 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Whether the table was ever published, with or without rows."""
-        return self._property(table) is not None
+        return self.spark.catalog.tableExists(self.qualified(table.name))
 
     def has_taken(self, table: Table, batch: Batch) -> bool:
         """Whether the table has this batch already."""
         return self._published(table).has_taken(batch)
 
+    def latest_batches(self, table: Table) -> set[Batch]:
+        """The last batch that the table took from each feed."""
+        return {Batch(*latest) for latest in self._published(table).feeds.items()}
+
     def months(self, table: Table) -> list[int]:
         """The months, as `yyyyMM`, in which a table partitioned by month has rows."""
-        return sorted(self._published(table).loads)
+        return sorted({part.load_month for part in self._published(table).partitions})
 
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its months; empty if it was never written."""
-        return self._select(table, self._published(table).condition(months))
+        return self._select(table, lambda part: months is None or part.load_month in months)
 
     def read_feed(self, table: Table, feed: str, number: int | None = None) -> DataFrame:
-        """The rows that a feed, or one batch of it, has appended to the table."""
+        """The rows that a feed, or a recent batch of it, has appended to the table."""
         prefix = f"{feed}-" if number is None else f"{feed}-{number}-"
-        return self._select(table, self._published(table).condition(prefix=prefix))
+        return self._select(table, lambda part: part.load_id.startswith(prefix))
 
     def read_view(self, name: str) -> DataFrame:
         """A published view."""
         return self.spark.table(self.qualified(name))
 
-    def append(self, changes: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
-        """Add rows, matched to columns by name, to each table that lacks the batch."""
-        self.replace(changes, batch, months=())
-
     def replace(
         self,
         changes: Mapping[Table, DataFrame],
@@ -112,31 +117,16 @@ class Warehouse:
     ) -> None:
         """Replace each table that lacks the batch, or only some of its months, with new rows.
 
-        The tables are written side by side and then published in the order given.
+        Rows are matched to columns by name. The tables are written side by side and then
+        published in the order given.
         """
-        states = {table: self._published(table) for table in changes}
-        due = [table for table in changes if not states[table].has_taken(batch)]
-        load_id = f"{batch.feed}-{batch.number}-{uuid4().hex[:12]}" if batch else uuid4().hex[:12]
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                table: pool.submit(
-                    inheritable_thread_target(self.spark)(self._write),
-                    table,
-                    changes[table],
-                    load_id,
-                )
-                for table in due
-            }
-        written_months = {table: write.result() for table, write in writes.items()}
-        for table, state in states.items():
-            if table in due:
-                for month in list(state.loads) if months is None else months:
-                    state.loads.pop(month, None)
-                for month in written_months[table]:
-                    state.loads.setdefault(month, []).append(load_id)
-                if batch:
-                    state.feeds[batch.feed] = batch.number
-            self._publish(table, state)
+        self._change(changes, lambda part: months is None or part.load_month in months, batch)
+
+    def append(self, changes: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
+        """Like `replace`, but keep all stored rows."""
+        self._change(changes, lambda part: False, batch)
+        if batch and batch.number and batch.number % COMPACT_EVERY == 0:
+            self._compact(changes, before=batch)
 
     def journal(self, table: Table, batch: Batch, decide: Callable[[], DataFrame]) -> DataFrame:
         """Store a batch's decisions once and return them as stored.
@@ -154,62 +144,98 @@ class Warehouse:
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {view} AS {query}")
 
-    def stale_partitions(self, table: Table) -> list[tuple[str, int]]:
-        """The `(load_id, load_month)` partitions that were replaced or never published.
+    def stale_partitions(self, table: Table) -> list[Partition]:
+        """The partitions that were replaced or never published.
 
         They can be dropped from `<name>_loads` once no running job reads or writes them.
         """
-        current = self._published(table).loads
-        stored = self._partitions(table)
-        return [(load, month) for load, month in stored if load not in current.get(month, ())]
+        return sorted(set(self._list(table)) - set(self._published(table).partitions))
+
+    def _change(
+        self,
+        changes: Mapping[Table, DataFrame],
+        retire: Callable[[Partition], bool],
+        batch: Batch | None,
+        label: str = "",
+    ) -> None:
+        load_id = (f"{batch.feed}-{batch.number}-" if batch else label) + uuid4().hex[:12]
+        states = {table: self._published(table) for table in changes}
+        due = [table for table, state in states.items() if not state.has_taken(batch)]
+        with ThreadPoolExecutor() as pool:
+            in_job_group = inheritable_thread_target(self.spark)
+            writes = [pool.submit(in_job_group(self._write), t, changes[t], load_id) for t in due]
+        written = {table: write.result() for table, write in zip(due, writes)}
+
+        for table, state in states.items():
+            if self._published(table) != state:
+                raise ConcurrentChange(f"{self.namespace}.{table.name} was changed by another job.")
+            if table in written:
+                kept = [part for part in state.partitions if not retire(part)]
+                feeds = {**state.feeds, batch.feed: batch.number} if batch else state.feeds
+                state = _Published(kept + written[table], feeds)
+            self._publish(table, state)
+
+    def _compact(self, tables: Iterable[Table], before: Batch) -> None:
+        def is_earlier(part: Partition) -> bool:
+            number = re.match(rf"{before.feed}-(\d+)-", part.load_id)
+            return number is not None and int(number[1]) < before.number
+
+        merged = {table: self._select(table, is_earlier) for table in tables}
+        self._change(merged, is_earlier, batch=None, label=f"{before.feed}-merged-")
 
     def _storage(self, table: Table) -> str:
         return self.qualified(f"{table.name}_loads")
 
-    def _create(self, table: Table) -> None:
+    def _select(self, table: Table, wanted: Callable[[Partition], bool]) -> DataFrame:
+        partitions = list(filter(wanted, self._published(table).partitions))
+        if partitions:
+            return self.spark.sql(self._query(table, partitions))
+        nulls = ", ".join(f"NULL AS `{name}`" for name in table.columns)
+        return table.conform(self.spark.sql(f"SELECT {nulls} LIMIT 0"))
+
+    def _query(self, table: Table, partitions: list[Partition]) -> str:
+        loads: dict[int, list[str]] = {}
+        for load_id, month in partitions:
+            loads.setdefault(month, []).append(_sql_text(load_id))
+        current = " OR ".join(
+            f"load_month = {month} AND load_id IN ({', '.join(ids)})" for month, ids in loads.items()
+        )
+        columns = ", ".join(f"`{name}`" for name in table.columns)
+        return f"SELECT {columns} FROM {self._storage(table)} WHERE {current or 'false'}"
+
+    def _write(self, table: Table, rows: DataFrame, load_id: str) -> list[Partition]:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._storage(table)} "
             f"({table.ddl}, load_id STRING, load_month INT) "
             "USING parquet PARTITIONED BY (load_id, load_month)"
         )
-
-    def _select(self, table: Table, condition: str) -> DataFrame:
-        if condition == "false":
-            self._create(table)
-        return self.spark.table(self._storage(table)).where(condition).select(*table.columns)
-
-    def _write(self, table: Table, rows: DataFrame, load_id: str) -> list[int]:
-        """Insert one load and return the months in which it has rows."""
-        self._create(table)
         month = month_number_of(table.month_of) if table.month_of else F.lit(NO_MONTH)
         load = table.conform(rows).withColumns({"load_id": F.lit(load_id), "load_month": month})
-        if table.month_of:
-            # Gives each month few, well-sized files, and splits a hot month over many tasks.
-            load = load.hint("rebalance", "load_month")
         load.write.insertInto(self._storage(table))
-        return [month for _, month in self._partitions(table, f"PARTITION (load_id = '{load_id}')")]
+        return self._list(table, f"PARTITION (load_id = {_sql_text(load_id)})")
 
-    def _partitions(self, table: Table, spec: str = "") -> list[tuple[str, int]]:
+    def _list(self, table: Table, spec: str = "") -> list[Partition]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self._storage(table)} {spec}").collect()
         parts = (re.fullmatch(r"load_id=(.+)/load_month=(.+)", row.partition) for row in listed)
-        return [(part[1], int(part[2])) for part in parts]
-
-    def _property(self, table: Table) -> str | None:
-        if not self.spark.catalog.tableExists(self._storage(table)):
-            return None
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._storage(table)}").collect()
-        return dict(properties).get(_PROPERTY)
+        return [Partition(part[1], int(part[2])) for part in parts]
 
     def _published(self, table: Table) -> _Published:
-        stored = json.loads(self._property(table) or "{}")
-        loads = {int(month): ids for month, ids in stored.get("loads", {}).items()}
-        return _Published(loads, stored.get("feeds", {}))
+        properties = {}
+        if self.spark.catalog.tableExists(self._storage(table)):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._storage(table)}").collect())
+        partitions, feeds = json.loads(properties.get(_PROPERTY, "[[], {}]"))
+        return _Published([Partition(*part) for part in partitions], feeds)
 
     def _publish(self, table: Table, state: _Published) -> None:
-        storage, value = self._storage(table), _sql_text(json.dumps(asdict(state)))
+        storage, value = self._storage(table), _sql_text(json.dumps(state))
         self.spark.sql(f"ALTER TABLE {storage} SET TBLPROPERTIES ('{_PROPERTY}' = {value})")
-        columns = ", ".join(f"`{name}`" for name in table.columns)
-        self.publish_view(table.name, f"SELECT {columns} FROM {storage} WHERE {state.condition()}")
+        self.publish_view(table.name, self._query(table, state.partitions))
+
+
+def cluster_by_month(rows: DataFrame, date: str) -> DataFrame:
+    """Shuffle rows so that each month is written as few files, a large month by many tasks."""
+    months = rows.withColumn("_month", month_number_of(date))
+    return months.hint("rebalance", "_month").drop("_month")
 
 
 def publish_session_view(rows: DataFrame, name: str) -> DataFrame:

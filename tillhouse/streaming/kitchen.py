@@ -9,7 +9,7 @@ from tillhouse.operators.keys import first_per_key, named_by, not_yet_stored
 from tillhouse.operators.reports import union_all
 from tillhouse.schemas import Table
 from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Batch, Warehouse
+from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
 from tillhouse.streaming.batches import for_each_batch
 
 KITCHEN_LINES = Table(
@@ -73,7 +73,8 @@ def stream_order_rounds(
         merged = stage(merge_spans(union_all([touched, _as_spans(fresh)])))
         months = months_of(KITCHEN_ROUNDS, union_all([touched, merged]))
         others = warehouse.read(KITCHEN_ROUNDS, months).join(merged, "order_id", "anti")
-        warehouse.replace({KITCHEN_ROUNDS: union_all([others, merged])}, batch, months)
+        rewritten = cluster_by_month(union_all([others, merged]), "round_start")
+        warehouse.replace({KITCHEN_ROUNDS: rewritten}, batch, months)
 
     return for_each_batch(lines, feed, checkpoint, assemble)
 
