@@ -18,6 +18,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(folder: str | Path, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for `sql` over a folder."""
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(rows: DataFrame | Iterable) -> list[tuple]:
     """Rows as tuples, sorted with nulls first and by their exact values before their floats."""
 
