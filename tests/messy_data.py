@@ -152,5 +152,6 @@ def _files(rng: Random, rows: list[tuple], render) -> list[tuple]:
     for row in rows:
         line = ",".join(render(rng, value) for value in row)
         ending = rng.choice(["", "", "", "\r", "\r", ",extra"])
-        rng.choice(list(files.values())).extend([line + ending, *rng.choice([[]] * 9 + [["", "\r"]])])
+        empty_lines = ["", "\r"] if rng.random() < 0.1 else []
+        rng.choice(list(files.values())).extend([line + ending, *empty_lines])
     return as_delivery({**files, "header_only.csv": ["id,a,b,c"]})

@@ -33,6 +33,17 @@ def test_a_query_stores_a_folders_rows_in_a_named_warehouse(spark, small_folder)
     assert spark.table("trial.order_headers").where("order_date = '2020-05-06'").count() == 10
 
 
+def test_an_order_is_placed_by_hand_or_refused(small_warehouse, capsys):
+    common = [f"--namespace={small_warehouse.namespace}", "--now=2016-01-02T12:00", "--ticket=1"]
+    with pytest.raises(SystemExit):
+        main(["place_order", "ghost", "10", *common])
+    assert "unknown_product" in capsys.readouterr().err
+    for _ in range(2):
+        main(["place_order", "t1_s", "2", *common])
+    new_lines = small_warehouse.read_view("order_lines").where("line_id > 13")
+    assert rows_of(new_lines) == [(14, 11, "t1_s", 2)]
+
+
 def test_the_help_names_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

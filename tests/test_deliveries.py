@@ -69,7 +69,7 @@ def test_whole_numbers_take_a_sign_and_digits_only(spark):
 
 
 def test_prices_go_to_the_nearest_cent_or_become_null(spark):
-    valid = {"11.345": "11.35", "-0.005": "-0.01", "+17": "17.00", "9999999999.994": "9999999999.99"}
+    valid = {"11.345": "11.35", "-0.005": "-0.01", "+17": "17", "9999999999.994": "9999999999.99"}
     invalid = ["9999999999.995", "1.", ".5", "1e2", "$9", "1.2.3", "NaN"]
     parsed = parse(spark, PRODUCTS, [f"p,t,S,{text}" for text in [*valid, *invalid]])
     assert [row[3] for row in parsed] == [*map(Decimal, valid.values()), *[None] * len(invalid)]

@@ -109,7 +109,7 @@ def test_an_exact_half_of_a_share_goes_away_from_zero(check):
 
 def test_pearson_is_null_for_a_constant_side_however_it_is_partitioned(spark):
     points = spark.range(0, 1000, numPartitions=7).withColumn("constant", F.lit(0.1))
-    result = points.agg(statistics.pearson("id", "constant"), statistics.pearson("id", -F.col("id")))
+    result = points.agg(*(statistics.pearson("id", y) for y in ("constant", -F.col("id"))))
     assert tuple(result.first()) == (None, pytest.approx(-1))
 
 

@@ -1,6 +1,5 @@
 """Taking in lines and orders: the verdicts, the stored tables, and runs that stop halfway."""
 
-import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
@@ -53,7 +52,8 @@ def insert_one_by_one(incoming, headers, line_ids, product_ids):
             status = "duplicate_key"
         else:
             line_ids.add(line_id)
-            status = "accepted" if "10:00:00" <= (header[1] or "") <= "23:00:00" else "outside_hours"
+            is_open = "10:00:00" <= (header[1] or "") <= "23:00:00"
+            status = "accepted" if is_open else "outside_hours"
         if status == "accepted":
             yield arrival, line_id, order_id, status, order_id not in headers, *header
             headers[order_id] = header
@@ -140,7 +140,8 @@ def test_a_retry_leaves_only_failing_lines_in_the_quarantine(spark, small_wareho
         lines.replay_quarantined_lines(small_warehouse, Batch("retry"))
     for _ in range(2):
         verdicts = lines.replay_quarantined_lines(small_warehouse, Batch("retry"))
-        assert rows_of(verdicts.select("arrival_id", "status")) == [(4, "accepted"), (7, "outside_hours")]
+        statuses = dict(verdicts.select("arrival_id", "status").collect())
+        assert statuses == {4: "accepted", 7: "outside_hours"}
         assert sizes(small_warehouse) == [5, 12, 17, 16]
     quarantine = small_warehouse.read(LINE_QUARANTINE)
     assert quarantine.where("arrival_id = 7").first().reason == "outside_hours"
@@ -159,12 +160,18 @@ def test_without_a_given_moment_orders_are_stamped_with_the_present(spark):
 
 
 def test_requests_become_orders_with_the_next_ids(spark, small_warehouse):
-    first = [(7, "t1_s", 2, NOON), (3, "t2_m", None, NOON), (4, "ghost", 1, NIGHT), (5, "t1_s", 1, NIGHT)]
+    first = [
+        (7, "t1_s", 2, NOON),
+        (3, "t2_m", None, NOON),
+        (4, "ghost", 1, NIGHT),
+        (5, "t1_s", 1, NIGHT),
+    ]
     second = [first[0], first[2], (1, "t1_s", -1, NOON)]
+    batches = [frame(spark, ORDER_REQUESTS, rows) for rows in (first * 2, second)]
     with stopped_before(ORDER_LINES):
-        orders.add_orders(small_warehouse, frame(spark, ORDER_REQUESTS, first * 2), TILL)
-    for number, requests in enumerate([first * 2, second]):
-        orders.add_orders(small_warehouse, frame(spark, ORDER_REQUESTS, requests), Batch("till", number))
+        orders.add_orders(small_warehouse, batches[0], TILL)
+    for number, requests in enumerate(batches):
+        orders.add_orders(small_warehouse, requests, Batch("till", number))
 
     new_lines = [(14, 11, "t2_m", None), (15, 12, "t1_s", 2), (16, 13, "t1_s", -1)]
     assert_same_rows(small_warehouse.read(ORDER_LINES), SMALL_RESTAURANT[ORDER_LINES] + new_lines)
@@ -191,7 +198,7 @@ def test_generated_orders_are_uniform_and_consecutive(small_warehouse):
     assert sizes(small_warehouse)[1:] == [size + count for size in SIZES_BEFORE[1:]]
 
 
-@pytest.mark.parametrize("count, now", [(0, NOON), (-1, NOON), (5, dt.datetime(2016, 1, 2, 23, 0, 1))])
+@pytest.mark.parametrize("count, now", [(0, NOON), (-1, NOON), (5, NIGHT)])
 def test_no_orders_are_generated_for_no_count_or_after_closing(small_warehouse, count, now):
     orders.generate_orders(small_warehouse, count, "trial", now=now)
     assert sizes(small_warehouse) == SIZES_BEFORE

@@ -37,7 +37,9 @@ def test_the_fact_can_follow_another_keyword(spark, small_folder):
     assert lines_where(with_ham, "has_keyword = 1") == [3, 9]
 
 
-@pytest.mark.parametrize("month, revenue", [(1, 117.75), (6, 86), (12, 77.85), (2, None), (13, None)])
+@pytest.mark.parametrize(
+    "month, revenue", [(1, 117.75), (6, 86), (12, 77.85), (2, None), (13, None)]
+)
 def test_monthly_revenue_counts_working_hours_only(spark, small_folder, month, revenue):
     assert rows_of(sales.monthly_revenue(spark, small_folder, month, 2015)) == [(revenue,)]
 
@@ -101,7 +103,8 @@ def test_the_headline_coefficient_is_a_shrunken_pearson(spark, small_folder):
 
 def test_published_views_equal_their_queries(spark, small_folder, small_warehouse):
     for name in marts.VIEWS:
-        assert_same_rows(small_warehouse.read_view(name), getattr(hypotheses, name)(spark, small_folder))
+        query = getattr(hypotheses, name)
+        assert_same_rows(small_warehouse.read_view(name), query(spark, small_folder))
     report = tuple(marts.hypothesis_report(small_warehouse).first())
     assert report == (2, 100, 20, "Dinner", "Alpha", "winter", pytest.approx(-0.281896, abs=1e-6))
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, product
 from statistics import mean
 
 import numpy as np
@@ -35,7 +35,7 @@ def assert_reported(warehouse, name, cases, model, baseline):
 
 def check_forecasts(warehouse, name, predictions, series, truth):
     days = [FORECAST_FROM + dt.timedelta(n) for n in range(31)]
-    assert sorted(row[:2] for row in predictions) == [(s, day) for s in sorted(series) for day in days]
+    assert sorted(row[:2] for row in predictions) == sorted(product(series, days))
     errors, baseline_errors = [], []
     for member, day, actual, forecast in predictions:
         assert actual == truth[member, day] and 0 <= forecast < float("inf")
@@ -81,7 +81,8 @@ def test_a_weekly_rhythm_is_continued_despite_odd_days_and_whatever_the_future(s
 def test_a_forecast_expects_the_rise_that_the_same_weeks_brought_last_year(spark):
     days = (FORECAST_FROM - dt.timedelta(n) for n in range(1, 500))
     daily = frame(spark, DAILY, [(1, day, 20_000 if day.month == 12 else 10_000) for day in days])
-    backtest = forecasts.forecast_series(daily, frame(spark, "series INT", [(1,)]), FORECAST_FROM, 28)
+    series = frame(spark, "series INT", [(1,)])
+    backtest = forecasts.forecast_series(daily, series, FORECAST_FROM, days=28)
     assert backtest.predictions.agg(F.avg("forecast")).first()[0] == pytest.approx(20_000, rel=0.01)
 
 
@@ -97,7 +98,7 @@ def test_keyword_probabilities_are_as_good_as_the_baseline(spark, folder, wareho
         if day < PREDICT_FROM:
             seen[cell].append(flagged)
     shares = {cell: mean(flags) for cell, flags in seen.items()}
-    cases = sorted((key, flagged, cell) for key, day, cell, flagged in orders if day >= PREDICT_FROM)
+    cases = sorted((key, flag, cell) for key, day, cell, flag in orders if day >= PREDICT_FROM)
     baseline_error = mean((shares.get(cell, 0.5) - flagged) ** 2 for _, flagged, cell in cases)
 
     predictions = rows_of(modelling.predict_keyword_orders(spark, folder, warehouse))

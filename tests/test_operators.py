@@ -43,7 +43,8 @@ def components_of(links):
 def test_a_group_summary_reaches_every_row_once(spark):
     rows = [(n, None if n % 50 == 0 else "hot" if n % 3 else f"k{n % 7}") for n in range(3000)]
     sizes = Counter(key for _, key in rows if key)
-    summarised = with_group_summary(frame(spark, "n INT, key STRING", rows), "key", ["n"], [F.count("*")])
+    table = frame(spark, "n INT, key STRING", rows)
+    summarised = with_group_summary(table, "key", ["n"], [F.count("*")])
     assert_same_rows(summarised, [(key, n, sizes.get(key)) for n, key in rows])
 
 
@@ -52,19 +53,22 @@ def test_the_first_row_of_a_key_wins_even_if_it_is_emptier(spark):
     table = frame(spark, "id INT, file STRING, line INT, value STRING", rows)
     kept, rejected = keys.enforce_primary_key(table, "id", ["file", "line"])
     assert_same_rows(kept, rows[1:3])
-    assert_same_rows(rejected, [(*rows[0], "duplicate_key", ("a", 9)), (*rows[3], "null_key", None)])
+    beaten, keyless = (*rows[0], "duplicate_key", ("a", 9)), (*rows[3], "null_key", None)
+    assert_same_rows(rejected, [beaten, keyless])
 
 
 def test_a_stored_key_beats_all_new_rows(spark):
     rows = frame(spark, "id INT, n INT", [(1, 1), (1, 2), (2, 3)])
-    marked = keys.mark_key_violations(rows, "id", ["n"], stored=frame(spark, "id INT", [(1,), (1,)]))
+    stored = frame(spark, "id INT", [(1,), (1,)])
+    marked = keys.mark_key_violations(rows, "id", ["n"], stored=stored)
     expected = [(1, "duplicate_key"), (2, "duplicate_key"), (3, None)]
     assert_same_rows(marked.select("n", "reason"), expected)
 
 
 def test_a_null_key_has_no_parent_and_repeated_parents_double_nothing(spark):
     rows = frame(spark, "n INT, id INT", [(1, 7), (2, 8), (3, None)])
-    found, missing = keys.split_by_existence(rows, frame(spark, "id INT", [(7,), (7,), (None,)]), "id")
+    parent = frame(spark, "id INT", [(7,), (7,), (None,)])
+    found, missing = keys.split_by_existence(rows, parent, "id")
     assert_same_rows(found, [(1, 7)])
     assert_same_rows(missing, [(2, 8), (3, None)])
 
@@ -96,15 +100,18 @@ def test_new_ids_go_on_from_the_largest(spark, stored, first):
     assert_same_rows(numbered, [("a", first), ("b", first + 1)])
 
 
-def test_running_aggregates_carry_over_ranges_that_hold_only_nulls(spark):
+def test_running_values_carry_over_ranges_that_hold_only_nulls(spark):
     rng = Random(2)
-    values = [None if n < 5 or 200 < n < 700 else rng.randint(-50, n) for n in range(1000)]
+    values = [None if n < 5 or 200 < n < 700 else rng.randint(-9, 9) for n in range(1000)]
     rows = frame(spark, "n INT, value INT", enumerate(values))
+
     sums = accumulate((value or 0 for value in values), initial=0)
-    maxima = [max((v for v in values[:n] if v is not None), default=None) for n in range(1000)]
-    for running, wanted in ((numbering.with_sums_before, sums), (numbering.with_maxima_before, maxima)):
-        result = running(rows, ["n"], {"before": F.col("value")})
-        assert_same_rows(result, zip(range(1000), values, wanted))
+    summed = numbering.with_sums_before(rows, ["n"], {"before": F.col("value")})
+    assert_same_rows(summed, zip(range(1000), values, sums))
+
+    lasts = [next((v for v in values[:n][::-1] if v is not None), None) for n in range(1000)]
+    lagged = numbering.with_previous(rows, ["n"], F.col("value"), "previous")
+    assert_same_rows(lagged, zip(range(1000), values, lasts))
 
 
 def test_the_null_group_takes_a_place_among_the_top_but_keeps_no_rows(spark):
@@ -161,7 +168,8 @@ def test_components_span_long_chains_hubs_and_cycles(spark):
 
 def test_page_rank_solves_its_equations_on_a_graph_that_converges_slowly(spark):
     weights = np.zeros((9, 9))
-    for a, b, weight in [(0, 1, 9), (0, 2, 1), (0, 3, 1), (3, 4, 2), (4, 5, 50), (6, 7, 1), (7, 8, 3)]:
+    two_trees = [(0, 1, 9), (0, 2, 1), (0, 3, 1), (3, 4, 2), (4, 5, 50), (6, 7, 1), (7, 8, 3)]
+    for a, b, weight in two_trees:
         weights[a, b] = weights[b, a] = weight
     exact = np.linalg.solve(np.eye(9) - 0.85 * weights / weights.sum(axis=0), np.full(9, 0.15 / 9))
     links = [(int(a), int(b), float(weights[a, b])) for a, b in np.argwhere(weights)]
@@ -181,4 +189,5 @@ def test_a_stratified_sample_takes_exactly_the_lowest_draws(spark):
         members = [row for row in by_draw if row.stratum == name]
         size = math.ceil(len(members) / 100)
         expected += [(*row, len(members) / size) for row in members[:size]]
-    assert_same_rows(stratified_sample(rows.repartition(3), "stratum", "id", 100, seed=42), expected)
+    sample = stratified_sample(rows.repartition(3), "stratum", "id", one_in=100, seed=42)
+    assert_same_rows(sample, expected)

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.plans import only_scalable_plans
 from tillhouse.plans.registry import expected_sql, has_expected_sql, named_queries
 
 QUERIES = named_queries()
@@ -12,7 +13,14 @@ WITHOUT_SQL = [name for name in QUERIES if not has_expected_sql(name)]
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_messy_tables(spark, messy_folder, name):
-    assert_matches_sql(QUERIES[name](spark, messy_folder), expected_sql(name), messy_folder)
+    with only_scalable_plans(spark):
+        assert_matches_sql(QUERIES[name](spark, messy_folder), expected_sql(name), messy_folder)
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_the_other_queries_cope_with_messy_tables(spark, messy_folder, name):
+    with only_scalable_plans(spark):
+        assert QUERIES[name](spark, messy_folder).collect()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

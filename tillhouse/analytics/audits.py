@@ -13,7 +13,7 @@ from tillhouse.functions.statistics import content_fingerprint
 from tillhouse.functions.text import fold
 from tillhouse.operators.joins import summarise_orders
 from tillhouse.operators.keys import mark_existence
-from tillhouse.operators.numbering import with_maxima_before
+from tillhouse.operators.numbering import with_previous
 from tillhouse.operators.reports import union_all
 from tillhouse.schemas import SALES_FACT
 
@@ -58,7 +58,7 @@ def order_id_gaps(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each run of missing order ids, with the stored lines that point into it.
 
     Header ids and the ids that lines name are put in one order, and each learns the header before
-    it. That finds the gaps and their orphans at once, with no range join and no list of missing ids.
+    it. That finds gaps and orphans at once, with no range join and no list of the missing ids.
     """
     ids = (
         union_all(
@@ -73,7 +73,7 @@ def order_id_gaps(headers: DataFrame, lines: DataFrame) -> DataFrame:
     header_id = F.when(F.col("is_header"), F.col("order_id"))
     orphan_lines = F.when(~F.col("is_header"), F.col("mentions"))
     return (
-        with_maxima_before(ids, ["order_id"], {"header_before": header_id})
+        with_previous(ids, ["order_id"], header_id, "header_before")
         .withColumn("gap_start", F.col("header_before") + 1)
         .where(F.col("gap_start").isNotNull() & differs(header_id, "gap_start"))
         .groupBy("gap_start")
@@ -105,7 +105,7 @@ def double_entered_orders(
     )
     seconds_apart = F.col("second") - F.col("previous.second")
     return (
-        with_maxima_before(orders, sort_key, {"previous": F.struct(*sort_key)})
+        with_previous(orders, sort_key, F.struct(*sort_key), "previous")
         .where(~differs_from("previous", alike) & (seconds_apart <= within_seconds))
         .select(
             "order_id",
@@ -160,11 +160,12 @@ def _audit_orders(headers: DataFrame, lines: DataFrame, products: DataFrame) ->
     )
     stored = normalize_order_times(headers).withColumn("header", F.lit(True))
     header, untimed = F.col("header"), F.col("order_time").isNull()
+    orphans = F.when(header.isNull(), F.col("lines"))
     all_lines, all_headers = sum_or_zero("lines"), F.count(header)
     return _tally(
         stored.join(per_order, "order_id", "full"),
         {
-            "line_without_header": (all_lines, sum_or_zero(F.when(header.isNull(), F.col("lines")))),
+            "line_without_header": (all_lines, sum_or_zero(orphans)),
             "line_unknown_product": (all_lines, sum_or_zero("unlisted")),
             "line_bad_quantity": (all_lines, sum_or_zero("bad_quantities")),
             "order_without_lines": (all_headers, F.count_if(F.col("lines").isNull())),

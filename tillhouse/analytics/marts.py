@@ -60,20 +60,23 @@ _BUSIEST_TIMES = f"""
 _RANKED_SEASONS = """
     WITH by_season AS (
         SELECT name, season, sum(quantity) AS total_quantity_sold FROM {fact} GROUP BY ALL
-    ), leaders AS (
+    ), by_name AS (
         SELECT name, sum(total_quantity_sold) AS units,
                collect_list(struct(season, total_quantity_sold)) AS seasons
         FROM by_season
         GROUP BY name
-        ORDER BY units DESC NULLS LAST, name NULLS LAST
+    ), leaders AS (
+        SELECT struct(units IS NULL, -units, name IS NULL, name) AS standing, *
+        FROM by_name
+        ORDER BY standing
         LIMIT {k}
     ), ranked AS (
-        SELECT *, row_number() OVER (ORDER BY units DESC NULLS LAST, name NULLS LAST) AS sales_rank
-        FROM leaders
+        SELECT posexplode(sort_array(collect_list(struct(*)))) AS (ahead, leader) FROM leaders
     )
-    SELECT sales_rank, name AS product_name, units, inline(seasons)
+    SELECT ahead + 1 AS sales_rank, leader.name AS product_name, leader.units,
+           inline(leader.seasons)
     FROM ranked
-    WHERE name IS NOT NULL
+    WHERE leader.name IS NOT NULL
 """
 
 _SEASONAL_TOP_PRODUCTS = f"""

@@ -50,8 +50,8 @@ def order_totals(
             F.max_by("product_id", "merit").alias("main_product_id"),
         )
     )
-    orders = headers.join(per_order, "order_id", "left")
-    return ORDER_TOTALS.conform(orders.fillna(0, ["line_count", "distinct_products", "has_keyword"]))
+    orders = ORDER_TOTALS.conform(headers.join(per_order, "order_id", "left"))
+    return orders.fillna(0, ["line_count", "distinct_products", "has_keyword"])
 
 
 def sales_cube(

@@ -109,17 +109,16 @@ def product_revenue_classes(fact: DataFrame, products: DataFrame) -> DataFrame:
             "product_id", F.zeroifnull("revenue").alias("revenue")
         )
     )
-    earns = F.col("revenue") > 0
+    earns, before = F.col("revenue") > 0, F.col("revenue_before")
     ranked = with_sums_before(
         revenues,
         [F.desc("revenue"), "product_id"],
         {"products_before": F.lit(1), "revenue_before": F.col("revenue")},
-    )
-    total = revenues.where(earns).agg(F.sum("revenue")).scalar()
+    ).withColumn("total", revenues.where(earns).agg(F.sum("revenue")).scalar())
     revenue_class = (
         F.when(~earns, "none")
-        .when(F.col("pct_before") < CLASS_A_BELOW, "A")
-        .when(F.col("pct_before") < CLASS_B_BELOW, "B")
+        .when(100 * before < CLASS_A_BELOW * F.col("total"), "A")
+        .when(100 * before < CLASS_B_BELOW * F.col("total"), "B")
         .otherwise("C")
     )
     return money_as_double(
@@ -127,8 +126,9 @@ def product_revenue_classes(fact: DataFrame, products: DataFrame) -> DataFrame:
             "product_id",
             "revenue",
             (F.col("products_before") + 1).alias("revenue_rank"),
-            F.when(earns, percent("revenue_before", total)).alias("pct_before"),
-        ).withColumn("revenue_class", revenue_class)
+            F.when(earns, percent(before, "total")).alias("pct_before"),
+            revenue_class.alias("revenue_class"),
+        )
     )
 
 

@@ -1,24 +1,30 @@
-"""The command line: list the named queries, run one, or load a warehouse from CSV files."""
+"""The command line: load a warehouse from CSV files, place an order, or run a named query."""
 
 import datetime as dt
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.revenue import control_totals
 from tillhouse.etl.loading import rebuild_warehouse
+from tillhouse.intake.checks import BatchRefused
+from tillhouse.intake.orders import place_order
+from tillhouse.intake.posting import UnfinishedBatch
+from tillhouse.plans.inputs import MissingTable
 from tillhouse.plans.registry import named_queries
 from tillhouse.schemas import OPERATIONAL_TABLES, SALES_FACT
 from tillhouse.session import build_session
 from tillhouse.sources.deliveries import dialect_of, read_delivery
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Batch, Warehouse
 
-# How the text of an option becomes a query's parameter, by the type of that parameter's default.
+# How the text of an option becomes a query's parameter, by that parameter's annotation.
 _PARSERS = {
     int: int,
+    int | None: int,
     str: str,
     dt.date: dt.date.fromisoformat,
     dt.datetime: dt.datetime.fromisoformat,
@@ -38,7 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     lasting = {"spark.sql.catalogImplementation": "hive"} if options.namespace else {}
     spark = SparkSession.getActiveSession() or build_session(lasting)
     warehouse = Warehouse(spark, options.namespace, options.location) if options.namespace else None
-    result = options.run(spark, warehouse, options)
+    try:
+        result = options.run(spark, warehouse, options)
+    except (BatchRefused, MissingTable, UnfinishedBatch) as problem:
+        parser.exit(1, f"{problem}\n")
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -49,50 +58,56 @@ def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(metavar="command", required=True)
 
-    def add_command(name: str, summary: str) -> ArgumentParser:
+    def add_command(name: str, summary: str, run: Callable[..., DataFrame]) -> ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(run=run, folder=None)
+        command.add_argument("--namespace", help="the warehouse to work in")
+        command.add_argument("--location", help="where a new namespace keeps its files")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=30, help="rows to show without --output")
         return command
 
-    load = add_command("load_files", inspect.getdoc(_load_files))
-    load.set_defaults(run=_load_files)
-    _add_warehouse_options(load, required=True)
+    load = add_command("load_files", _load_files.__doc__, _load_files)
     for table in OPERATIONAL_TABLES:
         load.add_argument(_option(table.name), required=True, help="a CSV file, folder or glob")
 
+    place = add_command("place_order", _place_order.__doc__, _place_order)
+    place.add_argument("product_id")
+    place.add_argument("quantity", type=int)
+    place.add_argument("--ticket", type=int, required=True, help="a rising number, used once")
+    place.add_argument("--now", type=_PARSERS[dt.datetime], help="default: the present")
+
     for name, query in named_queries().items():
-        _describe_query(add_command(name, inspect.getdoc(query)), query)
+        command = add_command(name, query.__doc__, partial(_run_query, query))
+        command.add_argument("folder", nargs="?", help="Parquet tables; default: the warehouse")
+        for parameter in _tunable(query):
+            command.add_argument(
+                _option(parameter.name),
+                type=_PARSERS[parameter.annotation],
+                default=parameter.default,
+                help="default: %(default)s",
+            )
     return parser
 
 
-def _describe_query(command: ArgumentParser, query: Callable[..., DataFrame]) -> None:
-    """Give a command one option for each of the query's parameters."""
-    parameters = inspect.signature(query).parameters
-    defaults = {name: p.default for name, p in parameters.items() if type(p.default) in _PARSERS}
-    command.add_argument("folder", nargs="?", help="Parquet tables to read; default: the warehouse")
-    _add_warehouse_options(command, required=False)
-    for name, default in defaults.items():
-        command.add_argument(
-            _option(name), type=_PARSERS[type(default)], default=default, help=f"default: {default}"
-        )
+def _option(name: str) -> str:
+    return "--" + name.replace("_", "-")
 
-    def run(spark: SparkSession, warehouse: Warehouse | None, options: Namespace) -> DataFrame:
-        arguments = {name: getattr(options, name) for name in defaults}
-        if "warehouse" in parameters:
-            arguments["warehouse"] = warehouse
-        return query(spark, options.folder or warehouse, **arguments)
 
-    command.set_defaults(run=run)
+def _tunable(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return [p for p in inspect.signature(query).parameters.values() if p.annotation in _PARSERS]
 
 
-def _add_warehouse_options(command: ArgumentParser, required: bool) -> None:
-    command.add_argument("--namespace", required=required, help="the warehouse to work in")
-    command.add_argument("--location", help="where a new namespace keeps its files")
-
-
-def _option(name: str) -> str:
-    return "--" + name.replace("_", "-")
+def _run_query(
+    query: Callable[..., DataFrame],
+    spark: SparkSession,
+    warehouse: Warehouse | None,
+    options: Namespace,
+) -> DataFrame:
+    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _tunable(query)}
+    if "warehouse" in inspect.signature(query).parameters:
+        arguments["warehouse"] = warehouse
+    return query(spark, options.folder or warehouse, **arguments)
 
 
 def _load_files(spark: SparkSession, warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -103,3 +118,9 @@ def _load_files(spark: SparkSession, warehouse: Warehouse, options: Namespace) -
     }
     rebuild_warehouse(warehouse, deliveries)
     return control_totals(warehouse.read(SALES_FACT))
+
+
+def _place_order(_: SparkSession, warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Add a one-line order with the next free ids. Repeating a ticket adds nothing."""
+    batch = Batch("counter", options.ticket)
+    return place_order(warehouse, options.product_id, options.quantity, batch, options.now)

@@ -13,7 +13,7 @@ from tillhouse.functions.text import KEYWORD, keyword_flag
 from tillhouse.operators.joins import join_order_lines, join_product_types, join_products
 from tillhouse.operators.keys import in_key_range
 from tillhouse.operators.reports import filter_month
-from tillhouse.schemas import OPERATIONAL_TABLES, SALES_FACT
+from tillhouse.schemas import CATALOG_TABLES, OPERATIONAL_TABLES, ORDER_TABLES, SALES_FACT
 from tillhouse.sources.warehouse import Warehouse, cluster_by_month
 
 ORDER_ATTRIBUTES = ("order_date", "order_time")
@@ -33,12 +33,12 @@ def timed_headers(headers: DataFrame) -> DataFrame:
 
 def sold_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines that have a header, with its date, normalised time, `season` and `working_hours`."""
-    return _with_timing(join_order_lines(normalize_order_times(headers), lines))
+    return join_order_lines(_with_timing(normalize_order_times(headers)), lines)
 
 
 def priced_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sold lines with their product's recipe id, size and price."""
-    return join_products(sold_lines(headers, lines), products)
+    return sold_lines(headers, join_products(lines, products))
 
 
 def sales_fact(
@@ -48,30 +48,25 @@ def sales_fact(
     product_types: DataFrame,
     keyword: str = KEYWORD,
 ) -> DataFrame:
-    """One row per sold line. Off-hours lines and unknown products are flagged or null, and kept."""
-    dated = join_order_lines(normalize_order_times(headers), lines)
-    return fact_rows(dated, products, product_types, keyword)
+    """One row per sold line; off-hours lines and unknown products are kept.
+
+    Joined for a report that uses a few columns: the catalogue comes first, so that filters on it
+    act before the shuffle, which then carries a price or a flag in place of a product code.
+    """
+    return _finish(sold_lines(headers, described_lines(lines, products, product_types, keyword)))
 
 
 def fact_to_store(
     headers: DataFrame, lines: DataFrame, products: DataFrame, product_types: DataFrame
 ) -> DataFrame:
-    """The fact, clustered by month while its rows still lack the long text columns."""
-    dated = join_order_lines(normalize_order_times(headers), lines)
-    return fact_rows(cluster_by_month(dated, "order_date"), products, product_types)
+    """The same rows, clustered by month before the catalogue's long texts are joined on."""
+    dated = cluster_by_month(sold_lines(headers, lines), "order_date")
+    return fact_rows(dated, products, product_types)
 
 
-def fact_rows(
-    dated_lines: DataFrame, products: DataFrame, product_types: DataFrame, keyword: str = KEYWORD
-) -> DataFrame:
-    """The fact rows of lines that carry their order's date and normalised time already.
-
-    Bulk builds and incremental upkeep both end here, so they cannot derive a column differently.
-    """
-    if "arrival_id" not in dated_lines.columns:
-        dated_lines = dated_lines.withColumn("arrival_id", F.lit(None).cast("bigint"))
-    joined = described_lines(_with_timing(dated_lines), products, product_types, keyword)
-    return project_fact(joined, *DERIVED_ATTRIBUTES, "arrival_id")
+def fact_rows(dated_lines: DataFrame, products: DataFrame, product_types: DataFrame) -> DataFrame:
+    """The fact rows of lines that carry their order's date and normalised time already."""
+    return _finish(described_lines(_with_timing(dated_lines), products, product_types))
 
 
 def project_fact(joined: DataFrame, *further: str) -> DataFrame:
@@ -110,8 +105,9 @@ def lookup_attributes(
 
 
 def fresh_fact(warehouse: Warehouse) -> DataFrame:
-    """The fact as the warehouse's operational tables give it now."""
-    return sales_fact(*map(warehouse.read, OPERATIONAL_TABLES))
+    """The whole fact as the warehouse's operational tables give it now."""
+    dated = sold_lines(*map(warehouse.read, ORDER_TABLES))
+    return fact_rows(dated, *map(warehouse.read, CATALOG_TABLES))
 
 
 def rebuild_fact(warehouse: Warehouse) -> None:
@@ -119,6 +115,12 @@ def rebuild_fact(warehouse: Warehouse) -> None:
     warehouse.replace({SALES_FACT: fact_to_store(*map(warehouse.read, OPERATIONAL_TABLES))})
 
 
+def _finish(joined: DataFrame) -> DataFrame:
+    if "arrival_id" not in joined.columns:
+        joined = joined.withColumn("arrival_id", F.lit(None).cast("bigint"))
+    return project_fact(joined, *DERIVED_ATTRIBUTES, "arrival_id")
+
+
 def _with_timing(dated: DataFrame) -> DataFrame:
     return dated.withColumns(
         {"season": season("order_date"), "working_hours": working_hours_flag("order_time")}

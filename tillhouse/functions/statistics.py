@@ -31,9 +31,9 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
 def content_fingerprint(*columns: str) -> Column:
     """A value that is equal for groups holding the same rows equally often, in any order.
 
-    It is the pair of sums of two 64-bit row hashes, so a group of any size is reduced to it piece by
-    piece, and an accidental match needs both sums to collide. Spark's hash skips nulls, hence each
-    value is hashed together with whether it is null.
+    It is the pair of sums of two 64-bit row hashes, so a group of any size is reduced to it piece
+    by piece, and an accidental match needs both sums to collide. Spark's hash skips nulls, hence
+    each value is hashed together with whether it is null.
     """
     values = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
     return F.struct(

@@ -4,6 +4,8 @@ The outcome is that of inserting them one by one in arrival order, but it is com
 group summaries: the first claim to each line id, and the line that opens each new order.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +58,8 @@ def ingest_lines(
     Declined lines go to `line_quarantine`. With `on_error="raise"`, a single one raises
     `BatchRefused` before any table is written. Applying a batch again adds nothing twice.
     """
-
-    def judge() -> DataFrame:
-        verdicts = _judge_against(warehouse, incoming, batch.feed)
-        if checks.must_raise(on_error):
-            verdicts = stage(verdicts)
-            checks.refuse_if_any(declined(verdicts), "arrival_id")
-        return verdicts
-
-    verdicts = record_verdicts(warehouse, LINE_JOURNAL, batch, judge)
+    judge = partial(_judge_against, warehouse, incoming, batch.feed)
+    verdicts = record_verdicts(warehouse, LINE_JOURNAL, batch, judge, on_error)
     warehouse.append({LINE_QUARANTINE: declined(verdicts), **postings(warehouse, verdicts)}, batch)
     return verdicts
 
@@ -78,9 +73,8 @@ def replay_quarantined_lines(warehouse: Warehouse, batch: Batch) -> DataFrame:
     quarantine = warehouse.read(LINE_QUARANTINE)
     retried = F.col("reason") == UNKNOWN_PRODUCT
     offered = INCOMING_LINES.conform(quarantine.where(retried))
-    verdicts = record_verdicts(
-        warehouse, LINE_JOURNAL, batch, lambda: _judge_against(warehouse, offered, batch.feed)
-    )
+    judge = partial(_judge_against, warehouse, offered, batch.feed)
+    verdicts = record_verdicts(warehouse, LINE_JOURNAL, batch, judge)
     warehouse.append(postings(warehouse, verdicts), batch)
     remaining = quarantine.where(~retried).unionByName(LINE_QUARANTINE.conform(declined(verdicts)))
     warehouse.replace({LINE_QUARANTINE: remaining}, batch)

@@ -58,7 +58,11 @@ def judge_requests(
 
 
 def add_orders(
-    warehouse: Warehouse, requests: DataFrame, batch: Batch, lowest_id: int | None = None
+    warehouse: Warehouse,
+    requests: DataFrame,
+    batch: Batch,
+    lowest_id: int | None = None,
+    on_error: checks.OnError = "quarantine",
 ) -> DataFrame:
     """Store an order for each acceptable request and return one verdict per new request.
 
@@ -73,12 +77,23 @@ def add_orders(
         fresh = not_yet_stored(requests.dropDuplicates(["request_id"]), nearby, "request_id")
         return judge_requests(fresh, *map(warehouse.read, (*ORDER_TABLES, PRODUCTS)), lowest_id)
 
-    verdicts = record_verdicts(warehouse, REQUEST_JOURNAL, batch, judge)
+    verdicts = record_verdicts(warehouse, REQUEST_JOURNAL, batch, judge, on_error)
     orders = postings(warehouse, verdicts.withColumn("created_header", F.lit(True)))
     warehouse.append({REQUEST_QUARANTINE: declined(verdicts), **orders}, batch)
     return verdicts
 
 
+def place_order(
+    warehouse: Warehouse, product_id: str, quantity: int, batch: Batch, now: checks.Moment = None
+) -> DataFrame:
+    """Add one order by hand and return it; a request that is declined raises `BatchRefused`."""
+    request = warehouse.spark.range(1).select(
+        F.lit(batch.number), F.lit(product_id), F.lit(quantity), checks.wall_clock(now)
+    )
+    typed = ORDER_REQUESTS.conform(request.toDF(*ORDER_REQUESTS.columns))
+    return add_orders(warehouse, typed, batch, on_error="raise")
+
+
 def sample_products(products: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     """`n` uniform draws of a `product_id`, with replacement, numbered by `draw_id` from 1."""
     numbered = stage(number_rows(products.select("product_id"), ["product_id"], "place"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.etl.fact import fact_rows
-from tillhouse.intake.checks import ACCEPTED
+from tillhouse.intake.checks import ACCEPTED, OnError, must_raise, refuse_if_any
 from tillhouse.schemas import (
     CATALOG_TABLES,
     INCOMING_LINES,
@@ -15,17 +15,21 @@ from tillhouse.schemas import (
     SALES_FACT,
     Table,
 )
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
 
+# The verdict on every row that was ever offered. Their keys are unique within a feed.
 LINE_JOURNAL = Table(
     "line_journal",
     f"{INCOMING_LINES.ddl}, status STRING, created_header BOOLEAN, "
     "order_date DATE, order_time STRING",
+    key=("arrival_id",),
 )
 REQUEST_JOURNAL = Table(
     "request_journal",
     "request_id BIGINT, status STRING, order_id BIGINT, line_id BIGINT, order_date DATE, "
     "order_time STRING, product_id STRING, quantity INT, requested_at TIMESTAMP_NTZ",
+    key=("request_id",),
 )
 
 
@@ -34,12 +38,17 @@ class UnfinishedBatch(Exception):
 
 
 def record_verdicts(
-    warehouse: Warehouse, journal: Table, batch: Batch, judge: Callable[[], DataFrame]
+    warehouse: Warehouse,
+    journal: Table,
+    batch: Batch,
+    judge: Callable[[], DataFrame],
+    on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Judge a batch once and return the stored verdicts.
 
-    A new batch is refused while another is unfinished, for it could take the keys that the other
-    was granted but has not stored yet.
+    With `on_error="raise"`, a single declined row raises `BatchRefused` before any table is
+    written. A new batch is also refused while another is unfinished, for it could take the keys
+    that the other was granted but has not stored yet.
     """
 
     def decide() -> DataFrame:
@@ -47,7 +56,11 @@ def record_verdicts(
         unfinished = judged - warehouse.latest_batches(ORDER_LINES)
         if unfinished:
             raise UnfinishedBatch(f"Run {unfinished.pop()} again before {batch}.")
-        return judge()
+        if not must_raise(on_error):
+            return judge()
+        verdicts = stage(judge())
+        refuse_if_any(declined(verdicts), *journal.key)
+        return verdicts
 
     return warehouse.journal(journal, batch, decide)
 

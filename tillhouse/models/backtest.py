@@ -31,7 +31,8 @@ def score(cases: DataFrame, metric: str, model: Column, baseline: Column) -> Dat
 
 def score_table(model_name: str) -> Table:
     """The table that holds a model's latest score."""
-    return Table(f"{model_name}_score", "metric STRING, cases BIGINT, model DOUBLE, baseline DOUBLE")
+    columns = "metric STRING, cases BIGINT, model DOUBLE, baseline DOUBLE"
+    return Table(f"{model_name}_score", columns)
 
 
 def report(warehouse: Warehouse, model_name: str, backtest: Backtest) -> DataFrame:

@@ -99,7 +99,8 @@ def _every_day(daily: DataFrame, series: DataFrame, start: dt.date, stop: dt.dat
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    bounds = F.percentile("actual", CLIPPED_BEYOND).over(Window.partitionBy("series", "day_of_week"))
+    same_weekday = Window.partitionBy("series", "day_of_week")
+    bounds = F.percentile("actual", CLIPPED_BEYOND).over(same_weekday)
     clipped = F.least(F.greatest("actual", F.col("bounds")[0]), F.col("bounds")[1])
     lately = F.when(F.col("weeks_ago") <= BASELINE_WEEKS, F.col("actual"))
     whole_week = F.avg("usual").over(Window.partitionBy("series"))

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import ratio
 from tillhouse.operators.joins import join_order_lines, join_product_types, join_products
 from tillhouse.operators.reports import top_groups
 from tillhouse.schemas import Table
@@ -97,12 +98,10 @@ def _describe(distinct: DataFrame, segment: Column) -> DataFrame:
         .groupBy("segment")
         .agg(
             F.sum("orders").alias("orders"),
-            F.map_from_entries(F.collect_list(F.struct("category", "mass"))).alias("mean_profile"),
-        )
-        .withColumn(
-            "mean_profile",
-            F.transform_values("mean_profile", lambda _, mass: mass.cast("double") / F.col("orders")),
+            F.map_from_entries(F.collect_list(F.struct("category", "mass"))).alias("masses"),
         )
+        .withColumn("mean_profile", F.transform_values("masses", lambda _, m: ratio(m, "orders")))
+        .drop("masses")
     )
 
 

@@ -7,7 +7,7 @@ among the best of each of those lists, so they are found exactly without scoring
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import recipe_lines
@@ -86,10 +86,18 @@ def suggest(baskets: DataFrame, rules: DataFrame, defaults: DataFrame, k: int) -
 
     `rules` score a `partner` for baskets that have `item` among their cues, and `defaults` score
     it for any basket. A partner's best score counts, ties go by id, and visible ones are left out.
-    The ranked lists cannot outgrow the catalogue.
+    No basket can reach further down a list than its own size plus `k`, so the lists end there.
     """
+    depth = k + baskets.agg(F.zeroifnull(F.max(F.size("visible")))).first()[0]
+    best_first = [F.desc("score"), "partner"]
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("cost"), "partner")))
-    lists = stage(rules.groupBy("item").agg(ranked.alias("ranked")))
+    general = defaults.orderBy(*best_first).limit(depth).agg(ranked)
+    lists = stage(
+        rules.withColumn("place", F.rank().over(Window.partitionBy("item").orderBy(*best_first)))
+        .where(F.col("place") <= depth)
+        .groupBy("item")
+        .agg(ranked.alias("ranked"))
+    )
 
     def best_unseen(entries: Column) -> Column:
         enough = F.slice(entries, 1, F.size("visible") + k)
@@ -100,7 +108,7 @@ def suggest(baskets: DataFrame, rules: DataFrame, defaults: DataFrame, k: int) -
     shortlist = F.concat(best_unseen(F.col("ranked")), F.col("general"))
     merged = F.sort_array(F.flatten(F.collect_list("shortlist")))["partner"]
     return (
-        baskets.withColumn("general", defaults.agg(ranked).scalar())
+        baskets.withColumn("general", general.scalar())
         .withColumn("general", best_unseen(F.col("general")))
         .withColumn("item", F.explode_outer("cues"))
         .join(lists, "item", "left")

@@ -60,7 +60,7 @@ def mark_key_violations(
 def enforce_primary_key(
     rows: DataFrame, key: str, order_by: Sequence[str], carry: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Split rows into the first one per key and the rejects, the latter with `reason` and `kept`."""
+    """Split rows into the first one per key and the rejects, which get `reason` and `kept`."""
     rejected = mark_key_violations(rows, key, order_by, carry).where(F.col("reason").isNotNull())
     return first_per_key(rows, key, order_by), rejected
 

@@ -1,52 +1,52 @@
-"""Row numbers, ids and running aggregates over a total order, without a single-task window.
+"""Row numbers, ids and running values over a total order, without a single-task window.
 
 Rows are cut into ranges of the sort key and staged, which fixes the cut for good. Each range is
-then worked on by itself, and only one summary row per range is brought together.
+then worked on by itself, starting from a value that is carried over from the ranges before it.
+The order must tell all rows apart.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import ColumnOrName
 from tillhouse.sources.scratch import stage
 
+# `monotonically_increasing_id` keeps a row's place within its partition in the lower 33 bits.
+_PLACES_PER_PARTITION = 2**33
+
 
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add the consecutive numbers 1, 2, ... in an order that tells all rows apart."""
-    ranged = stage(
-        _in_ranges(rows, order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_tick", F.monotonically_increasing_id())
-    )
-    rows_so_far = F.sum("_rows").over(Window.orderBy("_range"))
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("_rows"), F.max("_tick").alias("_last_tick"))
-        .select("_range", (rows_so_far - F.col("_last_tick")).alias("_shift"))
-    )
-    number = F.col("_tick") + F.col("_shift")
-    return _join_per_range(ranged, shifts).select(*rows.columns, number.alias(name))
+    """Add the consecutive numbers 1, 2, ..."""
+    ranged = _carry_over(_in_ranges(rows, order_by), {"rows": F.count("*")}, _add)
+    number = F.zeroifnull("_carried.rows") + F.col("_place") + 1
+    return ranged.select(*rows.columns, number.alias(name))
 
 
 def with_sums_before(
     rows: DataFrame, order_by: Sequence[ColumnOrName], values: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name, the sum of a value over all earlier rows; 0 if there is none."""
-    return _with_preceding(
-        rows, order_by, values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-    )
+    sums = {name: F.sum(value) for name, value in values.items()}
+    before = [
+        (F.zeroifnull(f"_carried.{name}") + F.zeroifnull(total.over(_earlier_rows()))).alias(name)
+        for name, total in sums.items()
+    ]
+    return _carry_over(_in_ranges(rows, order_by), sums, _add).select(*rows.columns, *before)
 
 
-def with_maxima_before(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], values: Mapping[str, Column]
+def with_previous(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], value: Column, name: str
 ) -> DataFrame:
-    """Add, under each name, the largest value on any earlier row; null if there is none.
-
-    For a value that rises with the order, this is a `lag` that skips nulls.
-    """
-    return _with_preceding(rows, order_by, values, F.max, F.greatest)
+    """Add the last non-null value on an earlier row: a `lag` that skips nulls."""
+    last = F.max_by(value, F.when(value.isNotNull(), F.col("_place")))
+    ranged = _carry_over(_in_ranges(rows, order_by), {"last": last}, _later)
+    previous = F.coalesce(F.last(value, ignorenulls=True).over(_earlier_rows()), "_carried.last")
+    return ranged.select(*rows.columns, previous.alias(name))
 
 
 def next_id(rows: DataFrame, id_column: str) -> DataFrame:
@@ -70,34 +70,42 @@ def assign_ids(
     return numbered.withColumn(id_column, nth_free_id(F.col(id_column), existing, id_column))
 
 
-def _with_preceding(
-    rows: DataFrame,
-    order_by: Sequence[ColumnOrName],
-    values: Mapping[str, Column],
-    aggregate: Callable[[ColumnOrName], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    ranged = stage(_in_ranges(rows, order_by))
-    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_ranges = preceding.orderBy("_range")
-    earlier_in_range = preceding.partitionBy("_range").orderBy(*order_by)
-    carried = F.struct(*(aggregate(name).over(earlier_ranges).alias(name) for name in values))
-    carries = (
-        ranged.groupBy("_range")
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select("_range", carried.alias("_carried"))
-    )
-    within = ranged.withColumns(
-        {name: aggregate(value).over(earlier_in_range) for name, value in values.items()}
+def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    place = F.monotonically_increasing_id() % _PLACES_PER_PARTITION
+    return stage(
+        rows.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumns({"_range": F.spark_partition_id(), "_place": place})
     )
-    totals = [combine(F.col(f"_carried.{name}"), F.col(name)).alias(name) for name in values]
-    return _join_per_range(within, carries).select(*rows.columns, *totals)
 
 
-def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    return rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+def _earlier_rows() -> WindowSpec:
+    in_range = Window.partitionBy("_range").orderBy("_place")
+    return in_range.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _carry_over(
+    ranged: DataFrame, aggregates: Mapping[str, Column], merge: Callable[[Any, Any], Any]
+) -> DataFrame:
+    """Add the struct `_carried`: each aggregate merged over all earlier ranges, null in the first.
+
+    One row per range is fetched and broadcast: at most `spark.sql.shuffle.partitions`, whatever
+    the size of the data.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    per_range = ranged.groupBy("_range").agg(*named).toArrow().sort_by("_range")
+    columns = per_range.to_pydict()
+    for name in aggregates:
+        columns[name] = list(accumulate([None, *columns[name]], merge))[:-1]
+    nullable = pa.schema(field.with_nullable(True) for field in per_range.schema)
+    carried = ranged.sparkSession.createDataFrame(pa.table(columns, schema=nullable))
+    carried = carried.select("_range", F.struct(*aggregates).alias("_carried"))
+    return ranged.join(F.broadcast(carried), "_range")
+
+
+def _add(earlier: Any, later: Any) -> Any:
+    return (earlier or 0) + (later or 0)
 
 
-def _join_per_range(ranged: DataFrame, per_range: DataFrame) -> DataFrame:
-    """The broadcast side has at most `spark.sql.shuffle.partitions` rows, whatever the data."""
-    return ranged.join(F.broadcast(per_range), "_range")
+def _later(earlier: Any, later: Any) -> Any:
+    return earlier if later is None else later

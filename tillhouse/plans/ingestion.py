@@ -45,13 +45,15 @@ def generate_orders(
     source: Source,
     warehouse: Warehouse | None = None,
     feed: str = "test_orders",
+    count: int | None = None,
     seed: int = SEED,
     now: dt.datetime = TEST_ORDER_CLOCK,
 ) -> DataFrame:
-    """Add as many random test orders as the source has headers, and return them."""
+    """Add and return random test orders, by default as many as the source has headers."""
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
-    verdicts = orders.generate_orders(warehouse, data.headers.count(), feed, seed, now)
+    count = data.headers.count() if count is None else count
+    verdicts = orders.generate_orders(warehouse, count, feed, seed, now)
     return accepted(verdicts).drop("request_id", "status", "requested_at")
 
 

@@ -18,6 +18,10 @@ Source = str | Warehouse
 MONTH, YEAR = 1, 2015
 
 
+class MissingTable(LookupError):
+    """A query needs a table that its source warehouse does not have."""
+
+
 class Inputs:
     """The tables of a folder or a warehouse, each read only when a query asks for it.
 
@@ -35,7 +39,7 @@ class Inputs:
         if not self._warehouse:
             return read_table(self.spark, self._source, table)
         if not self._warehouse.holds(table):
-            raise LookupError(f"{self._warehouse.namespace} has no table {table.name}.")
+            raise MissingTable(f"{self._warehouse.namespace} has no table {table.name}.")
         return self._warehouse.read(table)
 
     def delivery(self, table: Table) -> DataFrame:

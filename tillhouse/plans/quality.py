@@ -9,7 +9,7 @@ from tillhouse.intake import resends
 from tillhouse.intake.lines import ingest_lines
 from tillhouse.plans.ingestion import LINE_FEED
 from tillhouse.plans.inputs import Inputs, Source
-from tillhouse.schemas import CATALOG_TABLES, OPERATIONAL_TABLES, ORDER_LINES, SALES_FACT
+from tillhouse.schemas import CATALOG_TABLES, OPERATIONAL_TABLES, SALES_FACT
 from tillhouse.sources.warehouse import Batch, Warehouse
 
 
@@ -58,7 +58,7 @@ def double_entered_orders(spark: SparkSession, source: Source) -> DataFrame:
 def fact_drift_audit(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:
-    """Take in the lines and then the catalogue release; list where the fact differs from a rebuild."""
+    """Take in the lines, then the new catalogue; list where the fact differs from a rebuild."""
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
     ingest_lines(warehouse, data.incoming_lines, Batch(feed))

@@ -1,4 +1,4 @@
 -- uses: _sold
-SELECT order_id, order_date, order_time, line_id, product_id, quantity, season, working_hours
+SELECT order_id, order_date, order_time, season, working_hours, line_id, product_id, quantity
 FROM _sold
 WHERE working_hours = 1

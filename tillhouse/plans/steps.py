@@ -13,6 +13,7 @@ from tillhouse.functions import amounts, clock, conditions, dates, draws
 from tillhouse.functions.text import KEYWORD
 from tillhouse.intake import checks, orders
 from tillhouse.operators import joins, keys, numbering, reports
+from tillhouse.operators.reports import BEST_SELLERS
 from tillhouse.plans.inputs import MONTH, YEAR, Inputs, Source
 from tillhouse.schemas import OPERATIONAL_TABLES, ORDER_LINES, PRODUCT_TYPES, SALES_FACT, Table
 from tillhouse.sources.scratch import stage
@@ -181,7 +182,9 @@ def join_product_types(spark: SparkSession, source: Source) -> DataFrame:
 
 def project_fact(spark: SparkSession, source: Source) -> DataFrame:
     """The fact's twelve copied columns, without the derived ones."""
-    return fact.project_fact(Inputs(spark, source).fact)
+    data = Inputs(spark, source)
+    priced = joins.join_products(join_order_lines(spark, source), data.products)
+    return fact.project_fact(joins.join_product_types(priced, data.product_types))
 
 
 # Reporting
@@ -207,12 +210,12 @@ def sort_report(spark: SparkSession, source: Source) -> DataFrame:
     return reports.sort_report(headers, ["order_date", "order_time", "order_id"])
 
 
-def top_groups(spark: SparkSession, source: Source, k: int = reports.BEST_SELLERS) -> DataFrame:
+def top_groups(spark: SparkSession, source: Source, k: int = BEST_SELLERS) -> DataFrame:
     """The menu names with the most units."""
     return reports.top_groups(Inputs(spark, source).fact, k=k)
 
 
-def keep_top_groups(spark: SparkSession, source: Source, k: int = reports.BEST_SELLERS) -> DataFrame:
+def keep_top_groups(spark: SparkSession, source: Source, k: int = BEST_SELLERS) -> DataFrame:
     """Every sold line of the best-selling menu names."""
     best_selling = reports.keep_top_groups(Inputs(spark, source).fact, k=k)
     return best_selling.select("line_id", "order_date", "name", "quantity")

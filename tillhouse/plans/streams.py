@@ -62,7 +62,7 @@ def stream_combined_intake(
     publish_marts(warehouse)
     feeds = _in_key_order(data, INCOMING_LINES, ORDER_REQUESTS)
     replay(intake.stream_combined_intake, feeds, warehouse)
-    outcome = ("status", "order_id", "line_id", "order_date", "order_time", "product_id", "quantity")
+    outcome = ("status", *ORDER_LINES.columns, *ORDER_HEADERS.values)
     return union_all(
         warehouse.read(journal).select(
             F.lit(feed.name).alias("feed"), F.col(*feed.key).alias("position"), *outcome

@@ -85,9 +85,12 @@ def locate_lines(text: DataFrame) -> DataFrame:
     A very large file may come in pieces, in a folder `file_name=<name>`. Spark then supplies the
     column `file_name`, and the pieces count in the order of their paths.
     """
-    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    if "file_name" in text.columns:
+        name = F.coalesce("file_name", F.lit(""))
+    else:
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.col("file_name") if "file_name" in text.columns else own_name.alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_path").alias("piece"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),

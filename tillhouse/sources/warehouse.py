@@ -198,7 +198,8 @@ class Warehouse:
         for load_id, month in partitions:
             loads.setdefault(month, []).append(_sql_text(load_id))
         current = " OR ".join(
-            f"load_month = {month} AND load_id IN ({', '.join(ids)})" for month, ids in loads.items()
+            f"load_month = {month} AND load_id IN ({', '.join(ids)})"
+            for month, ids in loads.items()
         )
         columns = ", ".join(f"`{name}`" for name in table.columns)
         return f"SELECT {columns} FROM {self._storage(table)} WHERE {current or 'false'}"
@@ -220,9 +221,9 @@ class Warehouse:
         return [Partition(part[1], int(part[2])) for part in parts]
 
     def _published(self, table: Table) -> _Published:
-        properties = {}
-        if self.spark.catalog.tableExists(self._storage(table)):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._storage(table)}").collect())
+        storage, properties = self._storage(table), {}
+        if self.spark.catalog.tableExists(storage):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {storage}").collect())
         partitions, feeds = json.loads(properties.get(_PROPERTY, "[[], {}]"))
         return _Published([Partition(*part) for part in partitions], feeds)
 

@@ -27,7 +27,7 @@ EXPORT_QUARANTINE = Table(
 def stream_load_line_files(
     exports: DataFrame, warehouse: Warehouse, checkpoint: str, feed: str = "line_files"
 ) -> DataStreamWriter:
-    """Append the new keys of each file from `read_export_stream`, and quarantine its other lines."""
+    """Append the new keys of each file from `read_export_stream`; quarantine its other lines."""
 
     def load(located: DataFrame, batch: Batch) -> None:
         parsed = parse_delivery(ORDER_LINES, number_lines(located))
