@@ -11,7 +11,7 @@ from tests.small_data import NOON
 from tillhouse.etl.fact import sales_fact
 from tillhouse.intake.checks import wall_clock
 from tillhouse.intake.lines import judge_lines
-from tillhouse.operators.keys import mark_key_violations, not_yet_stored
+from tillhouse.operators.keys import mark_key_violations
 from tillhouse.operators.numbering import with_previous
 from tillhouse.plans import hypotheses, sales
 from tillhouse.plans.inputs import Inputs
@@ -105,10 +105,11 @@ def test_best_sellers_take_one_pruned_scan_of_each_table(spark, sample_folder):
     ]
 
 
-def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark):
-    stored = spark.range(10**12)
-    plan = plan_of(not_yet_stored(spark.range(3), stored, "id"))
-    assert "BroadcastHashJoin LeftSemi BuildRight" in plan
+def test_a_small_batch_is_judged_without_shuffling_the_stored_tables(spark, small_folder):
+    data, huge = Inputs(spark, small_folder), spark.range(10**12)
+    headers = huge.select("id", F.current_date(), F.lit("12:00:00")).toDF(*data.headers.columns)
+    plan = plan_of(judge_lines(data.incoming_lines, headers, huge.toDF("line_id"), data.products))
+    assert set(re.findall(r"(\w+Join) LeftSemi", plan)) == {"BroadcastHashJoin"}
 
 
 @pytest.mark.parametrize(

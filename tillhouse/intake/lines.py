@@ -46,7 +46,7 @@ def judge_lines(
     screened = listed.withColumn(
         "status", F.when(keyless, NULL_KEY).when(~F.col("listed"), UNKNOWN_PRODUCT)
     )
-    unique = _decline_duplicates(screened, taken_ids)
+    unique = _decline_duplicates(screened, named_by(taken_ids, incoming, "line_id"))
     return LINE_JOURNAL.conform(_date_by_order(unique, named_by(headers, incoming, "order_id")))
 
 
@@ -115,7 +115,7 @@ def _decline_duplicates(lines: DataFrame, taken_ids: DataFrame) -> DataFrame:
     claims = lines.withColumn("claim", F.when(F.col("status").isNull(), F.col("line_id")))
     taken = taken_ids.select(F.col("line_id").alias("claim"))
     marked = mark_key_violations(claims, "claim", ["arrival_id"], stored=taken)
-    return marked.withColumn("status", F.coalesce("status", "reason"))
+    return marked.select(*INCOMING_LINES.columns, F.coalesce("status", "reason").alias("status"))
 
 
 def _date_by_order(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -44,8 +44,7 @@ def mark_key_violations(
         if stored is None:
             keys = keys.withColumn("_taken", F.lit(False))
         else:
-            taken = named_by(stored, rows, key).select(key).distinct()
-            keys = mark_existence(keys, taken, key, "_taken")
+            keys = mark_existence(keys, stored.select(key).distinct(), key, "_taken")
         return keys.where(F.col("_taken") | (F.col("_rows") > 1))
 
     own = F.struct(*order_by, *carry)
@@ -82,7 +81,8 @@ def named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
     Spark cannot broadcast the batch in an outer or anti join from the batch to the table, but it
-    can here. Narrowing the table first thus saves shuffling it whenever the batch is small.
+    can here, so a small batch costs a scan of the table and no shuffle. Pass the batch as it was
+    read or staged: after a join, Spark no longer knows that it is small.
     """
     return stored.join(batch.select(key).distinct(), key, "semi")
 

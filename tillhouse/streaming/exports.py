@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.etl.loading import parse_delivery
 from tillhouse.functions.amounts import sum_or_zero
-from tillhouse.operators.keys import DUPLICATE_KEY, NULL_KEY, mark_key_violations
+from tillhouse.operators.keys import DUPLICATE_KEY, NULL_KEY, mark_key_violations, named_by
 from tillhouse.schemas import ORDER_LINES, Table
 from tillhouse.sources.deliveries import POSITION, number_lines
 from tillhouse.sources.scratch import stage
@@ -31,7 +31,7 @@ def stream_load_line_files(
 
     def load(located: DataFrame, batch: Batch) -> None:
         parsed = parse_delivery(ORDER_LINES, number_lines(located))
-        stored = warehouse.read(ORDER_LINES)
+        stored = named_by(warehouse.read(ORDER_LINES), stage(parsed.select("line_id")), "line_id")
         marked = stage(mark_key_violations(parsed, "line_id", POSITION, stored=stored))
         # The lines are published last, so a repeated batch is never judged against its own rows.
         changes = {
