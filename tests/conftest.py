@@ -9,6 +9,7 @@ from tests.building import write_folder
 from tests.messy_data import messy_restaurant
 from tests.small_data import SMALL_RESTAURANT
 from tillhouse.analytics.marts import publish_marts
+from tillhouse.operators import skew
 from tillhouse.plans.inputs import Inputs
 from tillhouse.schemas import OPERATIONAL_TABLES, SALES_FACT
 from tillhouse.session import build_session
@@ -52,6 +53,14 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def split_joins(settings, monkeypatch):
+    """Broadcast nothing unasked and count a few rows as a hot key, so that joins get split."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -8,6 +8,8 @@ from contextlib import contextmanager, redirect_stdout
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.warehouse import Warehouse
+
 # A join of all rows with all rows, Python run row by row, and a window without a partition.
 _UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -22,13 +24,27 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of everything written or collected in it."""
+    frame_type, seen, plans = type(spark.range(0)), [], []
+    write, collect, store = frame_type.write.fget, frame_type.collect, Warehouse._write
+
+    def noted(rows: DataFrame) -> DataFrame:
+        seen.append(rows)
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+        patch.setattr(frame_type, "collect", lambda rows: collect(noted(rows)))
+        patch.setattr(Warehouse, "_write", lambda w, t, rows, load: store(w, t, noted(rows), load))
+        yield plans
+    plans.extend(map(plan_of, seen))
+
+
 @contextmanager
 def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
     """Fail if anything that the enclosed job writes or collects has an unscalable step."""
-    frame_type, seen = type(spark.range(0)), []
-    write, collect = frame_type.write.fget, frame_type.collect
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frame_type, "write", property(lambda rows: seen.append(rows) or write(rows)))
-        patch.setattr(frame_type, "collect", lambda rows: seen.append(rows) or collect(rows))
+    with recorded_plans(spark) as plans:
         yield
-    assert not [step for rows in seen for step in _UNSCALABLE.findall(plan_of(rows))]
+    assert not [step for plan in plans for step in _UNSCALABLE.findall(plan)]

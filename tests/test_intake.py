@@ -11,6 +11,8 @@ from tests.building import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.small_data import NIGHT, NOON, SMALL_RESTAURANT
 from tests.stopping import stopped_before
+from tillhouse.analytics.audits import fact_drift
+from tillhouse.etl.corrections import adopt_orphan_lines
 from tillhouse.etl.fact import fresh_fact
 from tillhouse.intake import checks, lines, orders
 from tillhouse.intake.lines import LINE_QUARANTINE
@@ -154,6 +156,15 @@ def test_backfilling_twice_inserts_nothing_more(small_warehouse, incoming):
     assert small_warehouse.read(ORDER_HEADERS).count() == 12
 
 
+def test_adopting_orphans_makes_the_kept_fact_equal_to_a_rebuild(spark, small_warehouse):
+    opening = frame(spark, INCOMING_LINES, [(1, 14, 99, "t2_m", 1, NOON)])
+    opened = lines.ingest_lines(small_warehouse, opening, TILL)
+    adopted = adopt_orphan_lines(small_warehouse, opened, Batch("orphans"))
+    assert_same_rows(adopted.select("line_id", "order_date"), [(13, NOON.date())])
+    assert adopt_orphan_lines(small_warehouse, opened, Batch("orphans", 1)).isEmpty()
+    assert fact_drift(small_warehouse.read(SALES_FACT), fresh_fact(small_warehouse)).isEmpty()
+
+
 def test_without_a_given_moment_orders_are_stamped_with_the_present(spark):
     stamped = checks.stamp_now(spark.range(1)).withColumn("now", F.localtimestamp()).first()
     assert f"{stamped.order_date} {stamped.order_time}" == f"{stamped.now:%Y-%m-%d %H:%M:%S}"

@@ -56,6 +56,16 @@ def test_category_forecasts_beat_the_baseline(spark, folder, warehouse):
     check_forecasts(warehouse, "forecast_category_demand", predictions, categories, truth)
 
 
+def test_ingredient_forecasts_beat_the_baseline(spark, larger_folder, warehouse):
+    sql = f"""SELECT (ingredient, order_date), coalesce(sum(quantity), 0)
+              FROM {SOLD} JOIN ({expected_sql("_recipe_ingredients")}) USING (product_type_id)
+              WHERE order_date IS NOT NULL GROUP BY ALL"""
+    truth = Counter(dict(exact(larger_folder, sql)))
+    ingredients = {ingredient for ingredient, day in truth if day < FORECAST_FROM}
+    predictions = modelling.forecast_ingredient_demand(spark, larger_folder, warehouse).collect()
+    check_forecasts(warehouse, "forecast_ingredient_demand", predictions, ingredients, truth)
+
+
 def test_hourly_forecasts_beat_the_baseline(spark, folder, warehouse):
     sql = f"SELECT (order_hour, order_date), count(*) FROM {ORDERS} GROUP BY ALL"
     truth = Counter(dict(exact(folder, sql)))

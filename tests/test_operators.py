@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparison import assert_same_rows
+from tests.plans import plan_of
 from tillhouse.functions.draws import random_bits
-from tillhouse.operators import keys, numbering, reports
+from tillhouse.operators import keys, numbering, reports, skew
 from tillhouse.operators.cooccurrence import cooccurrence_counts
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.similarity import similarity_links
-from tillhouse.operators.skew import with_group_summary
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -44,10 +44,26 @@ def test_a_group_summary_reaches_every_row_once(spark):
     rows = [(n, None if n % 50 == 0 else "hot" if n % 3 else f"k{n % 7}") for n in range(3000)]
     sizes = Counter(key for _, key in rows if key)
     table = frame(spark, "n INT, key STRING", rows)
-    summarised = with_group_summary(table, "key", ["n"], [F.count("*")])
+    summarised = skew.with_group_summary(table, "key", ["n"], [F.count("*")])
     assert_same_rows(summarised, [(key, n, sizes.get(key)) for n, key in rows])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("room", [1, 3, 1000])
+def test_splitting_hot_keys_off_a_join_changes_no_row(spark, split_joins, monkeypatch, how, room):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", room)
+    parents = {"hot": 1, "warm": 2, "rare": None, "unused": 4, None: 5}
+    mentions = {None: 90, "hot": 80, "orphan": 70, "warm": 20, "rare": 1, "lost": 1}
+    rows = [(key, n) for key, count in mentions.items() for n in range(count)]
+    matches = {key: value for key, value in parents.items() if key}
+    parent = frame(spark, "key STRING, value INT", parents.items())
+    joined = skew.join_parent(frame(spark, "key STRING, n INT", rows), parent, "key", how)
+    only_null_is_hot = room == 1
+    assert "Union" in plan_of(joined) or (only_null_is_hot and how == "inner")
+    kept = rows if how == "left" else [row for row in rows if row[0] in matches]
+    assert_same_rows(joined, [(key, n, matches.get(key)) for key, n in kept])
+
+
 def test_the_first_row_of_a_key_wins_even_if_it_is_emptier(spark):
     rows = [(1, "b", 1, "late"), (1, "a", 9, None), (2, "a", 2, "only"), (None, "a", 1, "keyless")]
     table = frame(spark, "id INT, file STRING, line INT, value STRING", rows)
@@ -113,6 +129,10 @@ def test_running_values_carry_over_ranges_that_hold_only_nulls(spark):
     lagged = numbering.with_previous(rows, ["n"], F.col("value"), "previous")
     assert_same_rows(lagged, zip(range(1000), values, lasts))
 
+    peaks = [max((v for v in values[:n] if v is not None), default=None) for n in range(1000)]
+    topped = numbering.with_highest_before(rows, ["n"], F.col("value"), "highest")
+    assert_same_rows(topped, zip(range(1000), values, peaks))
+
 
 def test_the_null_group_takes_a_place_among_the_top_but_keeps_no_rows(spark):
     rows = [("b", 5), ("a", 2), ("a", 3), (None, 9), ("c", None), ("d", -1)]

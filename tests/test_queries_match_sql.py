@@ -17,6 +17,24 @@ def test_on_messy_tables(spark, messy_folder, name):
         assert_matches_sql(QUERIES[name](spark, messy_folder), expected_sql(name), messy_folder)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rebuild_warehouse",
+        "merge_order_exports",
+        "fact_drift_audit",
+        "enforce_primary_key",
+        "lookup_attributes",
+        "split_by_existence",
+        "category_growth",
+        "refund_audit",
+        "stream_monthly_mart",
+    ],
+)
+def test_with_hot_keys_split_off(spark, messy_folder, split_joins, name):
+    assert_matches_sql(QUERIES[name](spark, messy_folder), expected_sql(name), messy_folder)
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_the_other_queries_cope_with_messy_tables(spark, messy_folder, name):
     with only_scalable_plans(spark):

@@ -38,6 +38,7 @@ QUERIES = named_queries()
         ("quarantine_load_rejects", LOAD_REJECTS, 0),
         ("build_sales_fact", SALES_FACT, 0),
         ("maintain_sales_fact", SALES_FACT, 1),
+        ("adopt_orphan_lines", SALES_FACT, 2),
         ("refresh_monthly_mart", CATEGORY_MONTHS, 1),
     ],
 )

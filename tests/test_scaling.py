@@ -6,16 +6,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.plans import only_scalable_plans, plan_of
+from tests.plans import only_scalable_plans, plan_of, recorded_plans
 from tests.small_data import NOON
 from tillhouse.etl.fact import sales_fact
+from tillhouse.etl.loading import sift_delivery
 from tillhouse.intake.checks import wall_clock
 from tillhouse.intake.lines import judge_lines
+from tillhouse.operators.joins import join_order_lines
 from tillhouse.operators.keys import mark_key_violations
 from tillhouse.operators.numbering import with_previous
 from tillhouse.plans import hypotheses, sales
 from tillhouse.plans.inputs import Inputs
+from tillhouse.schemas import ORDER_LINES, SALES_FACT
 from tillhouse.sources.scratch import stage
+from tillhouse.sources.warehouse import cluster_by_month
 
 ROWS = 60_000
 
@@ -36,6 +40,12 @@ def as_on_a_cluster(settings):
     )
 
 
+@pytest.fixture
+def unaided(settings):
+    """Spark does nothing about a hot key by itself."""
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+
+
 @pytest.fixture
 def hot_lines(spark, as_on_a_cluster):
     """One line id holds a third of the rows, one order another third, one product all of them."""
@@ -62,11 +72,11 @@ def scans(rows):
     return re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))
 
 
-def test_a_hot_key_is_checked_by_many_tasks(hot_lines):
+def test_a_hot_key_is_checked_by_many_tasks(hot_lines, unaided):
     assert_spread_out(mark_key_violations(hot_lines, "line_id", ["arrival_id"]))
 
 
-def test_a_hot_order_is_judged_by_many_tasks(spark, small_folder, hot_lines):
+def test_a_hot_order_is_judged_by_many_tasks(spark, small_folder, hot_lines, unaided):
     data = Inputs(spark, small_folder)
     assert_spread_out(judge_lines(hot_lines, data.headers, data.lines, data.products))
 
@@ -78,6 +88,21 @@ def test_a_hot_order_joins_its_header_in_many_tasks(spark, small_folder, hot_lin
     assert_spread_out(sales_fact(headers.toDF(*data.headers.columns), hot_lines, *catalog))
 
 
+def test_a_hot_order_is_split_off_before_the_shuffle(spark, hot_lines, unaided):
+    assert_spread_out(join_order_lines(spark.range(200 + ROWS).toDF("order_id"), hot_lines))
+
+
+def test_a_hot_day_is_written_by_many_tasks(hot_lines, unaided):
+    one_day = hot_lines.withColumn("order_date", F.current_date())
+    unique = one_day.withColumn("line_id", F.col("arrival_id"))
+    assert_spread_out(cluster_by_month(unique, SALES_FACT))
+
+
+def test_a_load_with_few_repeated_keys_does_not_shuffle_its_rows(spark, sample_folder):
+    sifted = sift_delivery(ORDER_LINES, Inputs(spark, sample_folder).delivery(ORDER_LINES))
+    assert not any(re.search(r"\bExchange", plan_of(rows)) for rows in sifted)
+
+
 def test_a_hot_group_is_lagged_by_many_tasks(hot_lines):
     order = ["product_id", "arrival_id"]
     assert_spread_out(with_previous(hot_lines, order, F.col("arrival_id"), "previous"))
@@ -106,10 +131,11 @@ def test_best_sellers_take_one_pruned_scan_of_each_table(spark, sample_folder):
 
 
 def test_a_small_batch_is_judged_without_shuffling_the_stored_tables(spark, small_folder):
-    data, huge = Inputs(spark, small_folder), spark.range(10**12)
+    data, huge = Inputs(spark, small_folder), spark.range(10**8)
     headers = huge.select("id", F.current_date(), F.lit("12:00:00")).toDF(*data.headers.columns)
-    plan = plan_of(judge_lines(data.incoming_lines, headers, huge.toDF("line_id"), data.products))
-    assert set(re.findall(r"(\w+Join) LeftSemi", plan)) == {"BroadcastHashJoin"}
+    with recorded_plans(spark) as plans:
+        stage(judge_lines(data.incoming_lines, headers, huge.toDF("line_id"), data.products))
+    assert re.findall(r"(\w+Join) LeftSemi", "".join(plans)) == ["BroadcastHashJoin"] * 2
 
 
 @pytest.mark.parametrize(

@@ -167,7 +167,7 @@ def test_names_must_be_plain(spark, name):
 def test_clustering_gives_a_small_month_one_file(spark, warehouse):
     day = F.date_add(F.lit(JANUARY), (F.col("id") % 2).cast("int"))
     rows = spark.range(0, 100, numPartitions=5).withColumn("day", day)
-    warehouse.replace({VISITS: cluster_by_month(rows, "day")})
+    warehouse.replace({VISITS: cluster_by_month(rows, VISITS)})
     assert len(warehouse.read(VISITS).inputFiles()) == 2
 
 

@@ -1,21 +1,28 @@
-"""Checks on data that entered the warehouse without passing the intake rules."""
+"""Checks on the feeds, and on data that entered the warehouse without passing the intake rules."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillhouse.etl.fact import normalize_order_times, timed_headers
-from tillhouse.functions.amounts import sum_or_zero
+from tillhouse.functions.amounts import line_amount, percent, sum_or_zero
 from tillhouse.functions.clock import in_working_hours, second_of_day
 from tillhouse.functions.conditions import conditional_value, differs, differs_from
 from tillhouse.functions.statistics import content_fingerprint
 from tillhouse.functions.text import fold
-from tillhouse.operators.joins import summarise_orders
+from tillhouse.operators.joins import join_products, summarise_orders
 from tillhouse.operators.keys import mark_existence
-from tillhouse.operators.numbering import with_previous
+from tillhouse.operators.numbering import with_highest_before, with_previous
 from tillhouse.operators.reports import union_all
-from tillhouse.schemas import SALES_FACT
+from tillhouse.operators.skew import join_parent
+from tillhouse.schemas import INCOMING_LINES, ORDER_REQUESTS, SALES_FACT
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import stage
+
+# The longest lag of each band, in whole seconds.
+LATENESS_BANDS = {"none": 0, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
 
 
 def integrity_audit(
@@ -96,13 +103,12 @@ def double_entered_orders(
     neither a huge order nor a very common one is gathered anywhere.
     """
     content = content_fingerprint("product_id", "quantity").alias("content")
-    alike = ["order_date", "content", "line_count"]
-    sort_key = [*alike, "second", "order_id"]
     orders = (
         summarise_orders(timed_headers(headers), lines, content)
         .withColumn("second", second_of_day("order_time"))
-        .select(*sort_key)
+        .select("content.*", "line_count", "order_date", "second", "order_id")
     )
+    sort_key, alike = orders.columns, orders.drop("second", "order_id").columns
     seconds_apart = F.col("second") - F.col("previous.second")
     return (
         with_previous(orders, sort_key, F.struct(*sort_key), "previous")
@@ -117,15 +123,72 @@ def double_entered_orders(
     )
 
 
+def refund_audit(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product that an order takes back with negative quantities, set against its sales there.
+
+    Intake never checks quantities, so a refund needs no sale. `verdict` is `partial` if fewer units
+    came back than were sold, `voided` if all did, and `unbacked` if more did.
+    """
+    quantity = F.col("quantity").cast("bigint")
+    refunds = stage(lines.where(quantity < 0).select("order_id").distinct())
+    sold, returned = F.col("sold_units"), F.col("returned_units")
+    verdict = (
+        F.when(returned < sold, "partial").when(returned == sold, "voided").otherwise("unbacked")
+    )
+    balances = (
+        join_parent(lines, refunds, "order_id")
+        .groupBy("order_id", "product_id")
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("sold_units"),
+            F.sum(F.greatest(-quantity, F.lit(0))).alias("returned_units"),
+        )
+        .where(returned > 0)
+    )
+    return join_products(headers.join(balances, "order_id"), products).select(
+        "order_id",
+        "product_id",
+        "order_date",
+        sold,
+        returned,
+        line_amount(quantity=returned).cast("double").alias("returned_value"),
+        verdict.alias("verdict"),
+    )
+
+
+def feed_lateness(incoming: DataFrame, requests: DataFrame) -> DataFrame:
+    """How far each feed's rows lag behind the newest moment that arrived before them, in bands.
+
+    That lag is what a watermark measures, so `cumulative_pct` tells how many rows a watermark of
+    each band's length would keep, and how long to wait before closing a day. Copies count once.
+    """
+    feeds = {
+        INCOMING_LINES.name: incoming.select("arrival_id", "entered_at"),
+        ORDER_REQUESTS.name: requests.select("request_id", "requested_at").distinct(),
+    }
+    whole_feed = Window.partitionBy("feed")
+    up_to_band = F.sum("row_count").over(whole_feed.orderBy("longest_lag_seconds"))
+    return union_all(side_by_side(_lateness_bands, feeds).values()).withColumn(
+        "cumulative_pct", percent(up_to_band, F.sum("row_count").over(whole_feed))
+    )
+
+
 def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The lines on which an incrementally kept fact differs from a rebuilt one.
 
     `drift` is `missing` if only the rebuilt fact has the line, `surplus` if only the kept one has,
     and otherwise `changed`, with the differing columns listed alphabetically.
+
+    Texts cross the shuffle as 64-bit digests: an ingredient list can outweigh all else on its line.
     """
+
+    def digest(name: str) -> Column:
+        if SALES_FACT.schema[name].dataType != StringType():
+            return F.col(name)
+        return F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name)
+
     compared = sorted(set(SALES_FACT.values) - {"arrival_id"})
     sides = [
-        fact.select("line_id", F.struct(*compared).alias(side))
+        fact.select("line_id", F.struct(*map(digest, compared)).alias(side))
         for side, fact in (("kept", kept), ("rebuilt", rebuilt))
     ]
     changes = (F.when(differs(f"kept.{name}", f"rebuilt.{name}"), name) for name in compared)
@@ -146,6 +209,17 @@ def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def _lateness_bands(feed: str, arrivals: DataFrame) -> DataFrame:
+    arrivals = arrivals.toDF("position", "moment")
+    bands = (F.when(F.col("lag") <= longest, name) for name, longest in LATENESS_BANDS.items())
+    return (
+        with_highest_before(arrivals, ["position"], F.col("moment"), "newest")
+        .withColumn("lag", F.greatest((F.col("newest") - F.col("moment")).cast("bigint"), F.lit(0)))
+        .groupBy(F.lit(feed).alias("feed"), F.coalesce(*bands, F.lit("longer")).alias("lag_band"))
+        .agg(F.count("*").alias("row_count"), F.max("lag").alias("longest_lag_seconds"))
+    )
+
+
 def _audit_orders(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """All checks on lines and headers, from one scan of each."""
     good_quantity = F.coalesce(F.col("quantity") >= 1, F.lit(False))

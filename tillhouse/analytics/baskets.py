@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cooccurrence import cooccurrence_counts
 from tillhouse.operators.graphs import page_rank
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import join_order_lines
 from tillhouse.sources.scratch import stage
 
 
@@ -22,7 +21,7 @@ def recipe_baskets(headers: DataFrame, lines: DataFrame, products: DataFrame) ->
     """Each order's distinct `recipes`: a set that cannot outgrow the catalogue."""
     recipes = F.collect_set("product_type_id").alias("recipes")
     baskets = recipe_lines(lines, products).groupBy("order_id").agg(recipes)
-    return join_order_lines(headers, baskets).select("order_id", "order_date", "recipes")
+    return headers.join(baskets, "order_id").select("order_id", "order_date", "recipes")
 
 
 def recipe_pair_affinity(baskets: DataFrame, min_orders: int = 5) -> DataFrame:

@@ -8,11 +8,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import percent
+from tillhouse.functions.amounts import percent, ratio, sum_or_zero
 from tillhouse.functions.dates import SEASONS, YEAR_MONTH, year_month
 from tillhouse.functions.text import ingredient_list
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import join_order_lines
+from tillhouse.operators.joins import join_ingredients, join_order_lines
 from tillhouse.operators.reports import BEST_SELLERS
 from tillhouse.operators.similarity import similarity_links
 from tillhouse.operators.skew import with_group_summary
@@ -43,14 +43,13 @@ def ingredient_share_by_month(fact: DataFrame, product_types: DataFrame) -> Data
 
     Sales are summed per recipe before recipes are split into ingredients, so no line is multiplied.
     """
-    ingredients = product_types.select(
-        "product_type_id", F.explode(ingredient_list("ingredients")).alias("ingredient")
-    )
-    return (
+    per_recipe = (
         fact.groupBy("product_type_id", *year_month())
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
         .withColumn("month_units", F.sum("units").over(Window.partitionBy(*YEAR_MONTH)))
-        .join(ingredients, "product_type_id")
+    )
+    return (
+        join_ingredients(per_recipe, product_types)
         .groupBy("ingredient", *YEAR_MONTH)
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -60,6 +59,31 @@ def ingredient_share_by_month(fact: DataFrame, product_types: DataFrame) -> Data
     )
 
 
+def keyword_preference_by_month(fact: DataFrame) -> DataFrame:
+    """Each month's share of units with the keyword, set against its share of the recipes sold.
+
+    A small share of units may only mean that few recipes have the keyword. `preference_index` is
+    below 1 if such a recipe really sells less than the average one. The two medians ask the same
+    in a way that a single best seller cannot decide. A recipe counts if its units are positive.
+    """
+    flagged, units = F.col("has_keyword") == 1, F.col("units")
+    return (
+        fact.dropna(subset=["order_date", "product_type_id"])
+        .groupBy(*year_month(), "product_type_id", "has_keyword")
+        .agg(F.sum("quantity").alias("units"))
+        .where(units > 0)
+        .groupBy(*YEAR_MONTH)
+        .agg(
+            F.count("*").alias("recipe_count"),
+            percent(F.count_if(flagged), F.count("*")).alias("pct_of_recipes"),
+            percent(sum_or_zero(F.when(flagged, units)), F.sum(units)).alias("pct_of_units"),
+            F.median(F.when(flagged, units)).alias("median_units_with"),
+            F.median(F.when(~flagged, units)).alias("median_units_without"),
+        )
+        .withColumn("preference_index", ratio("pct_of_units", "pct_of_recipes"))
+    )
+
+
 def product_sales_gaps(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's selling days, its longest streak and gap, and how long it has been idle."""
     timeline = Window.partitionBy("product_id").orderBy("order_date")

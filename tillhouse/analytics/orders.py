@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.etl.fact import described_lines
 from tillhouse.functions.amounts import line_amount
 from tillhouse.functions.dates import season
-from tillhouse.operators.joins import join_order_lines
 from tillhouse.operators.reports import money_as_double
 from tillhouse.schemas import Table
 
@@ -85,7 +84,7 @@ def sales_cube(
     )
     totals = {name: F.sum(name).alias(name) for name in _CUBE_MEASURES}
     finest = (
-        join_order_lines(headers, cells)
+        headers.join(cells, "order_id")
         .groupBy("category", "size", season("order_date").alias("season"))
         .agg(
             *totals.values(),

@@ -35,19 +35,23 @@ def price_rank_correlation(fact: DataFrame) -> DataFrame:
     """
     group = ["size", *YEAR_MONTH]
 
-    def mean_rank(value: str) -> Column:
-        ascending = Window.partitionBy(*group).orderBy(value)
-        return (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
+    def centred_rank(value: str) -> Column:
+        """Products below less products above: a whole number, so the sums over it are exact."""
+        peers = Window.partitionBy(*group)
+        above = F.count("*").over(peers) - F.count("*").over(peers.orderBy(value))
+        return (F.rank().over(peers.orderBy(value)) - 1 - above).cast("double")
 
+    x, y = F.col("price_rank"), F.col("units_rank")
+    spread = F.sqrt(F.sum(x * x) * F.sum(y * y))
     return (
         fact.dropna(subset=["order_date", "quantity", "size", "price"])
         .groupBy("size", *year_month(), "product_id", "price")
         .agg(F.sum("quantity").alias("units"))
-        .withColumns({"price_rank": mean_rank("price"), "units_rank": mean_rank("units")})
+        .withColumns({"price_rank": centred_rank("price"), "units_rank": centred_rank("units")})
         .groupBy(*group)
         .agg(
             F.count("*").alias("product_count"),
-            pearson("price_rank", "units_rank").alias("rank_correlation"),
+            F.try_divide(F.sum(x * y), spread).alias("rank_correlation"),
         )
     )
 

@@ -4,21 +4,24 @@ Every window here runs over rows that were first reduced to days, hours or secon
 bounded by the calendar and the clock, not by the number of orders.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.etl.fact import normalize_order_times, timed_headers
-from tillhouse.functions.amounts import percent, sum_or_zero
+from tillhouse.functions.amounts import line_amount, percent, sum_or_zero
 from tillhouse.functions.clock import (
     day_part,
     day_part_of_hour,
     hour_of_day,
+    in_working_hours,
     second_of_day,
     time_from_seconds,
 )
 from tillhouse.functions.dates import day_of_week
-from tillhouse.operators.joins import summarise_orders
-from tillhouse.operators.reports import fill_calendar
+from tillhouse.intake.checks import OUTSIDE_HOURS
+from tillhouse.intake.orders import screen_requests
+from tillhouse.operators.joins import join_products, summarise_orders
+from tillhouse.operators.reports import fill_calendar, union_all
 
 
 def day_part_comparison(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,16 +58,24 @@ def basket_size_distribution(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def daily_peak_load(headers: DataFrame, lines: DataFrame, span_seconds: int = 3600) -> DataFrame:
-    """Each day's rolling span, by default an hour, with the most units; ties take the earliest."""
+    """Each day's rolling span, by default an hour, with the most units; ties take the earliest.
+
+    A span is the difference of two running totals. Spark would add up a sliding frame anew for
+    every row, which on a busy day is thousands of times the work.
+    """
+    timeline = Window.partitionBy("order_date").orderBy("second")
+    before_span = timeline.rangeBetween(Window.unboundedPreceding, -span_seconds)
+
+    def within_span(measure: str) -> Column:
+        return F.sum(measure).over(timeline) - F.zeroifnull(F.sum(measure).over(before_span))
+
     load = sum_or_zero(F.when(F.col("quantity") > 0, F.col("quantity"))).alias("load")
-    span = Window.partitionBy("order_date").orderBy("second").rangeBetween(1 - span_seconds, 0)
     heaviest = F.struct(-F.col("span_units"), "second", "span_units", "span_orders")
     return (
         summarise_orders(timed_headers(headers), lines, load)
         .groupBy("order_date", second_of_day("order_time").alias("second"))
         .agg(F.sum("load").alias("units"), F.count("*").alias("orders"))
-        .withColumn("span_units", F.sum("units").over(span))
-        .withColumn("span_orders", F.sum("orders").over(span))
+        .withColumns({"span_units": within_span("units"), "span_orders": within_span("orders")})
         .groupBy("order_date")
         .agg(F.min(heaviest).alias("peak"), F.sum("units").alias("day_units"))
         .select(
@@ -77,6 +88,33 @@ def daily_peak_load(headers: DataFrame, lines: DataFrame, span_seconds: int = 36
     )
 
 
+def off_hours_demand(
+    headers: DataFrame, lines: DataFrame, requests: DataFrame, products: DataFrame
+) -> DataFrame:
+    """What guests ask for while the restaurant is closed, by hour: the case for longer hours.
+
+    `origin` is `stored_order` for orders that revenue leaves out, and `declined_request` for
+    requests that only their time keeps out. `active_days` counts the dates with any of them.
+    """
+    after_hours = timed_headers(headers).where(~in_working_hours("order_time"))
+    value = F.sum(line_amount()).alias("value")
+    screened = screen_requests(requests, products)
+    declined = screened.where(F.col("status") == OUTSIDE_HOURS).distinct()
+    orders = {
+        "stored_order": summarise_orders(after_hours, join_products(lines, products), value),
+        "declined_request": join_products(declined, products).withColumn("value", line_amount()),
+    }
+    return (
+        union_all(rows.withColumn("origin", F.lit(origin)) for origin, rows in orders.items())
+        .groupBy("origin", hour_of_day("order_time").alias("order_hour"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_distinct("order_date").alias("active_days"),
+            sum_or_zero("value").cast("double").alias("order_value"),
+        )
+    )
+
+
 def unusual_sales_days(headers: DataFrame, lines: DataFrame, deviations: float = 5) -> DataFrame:
     """Judge each day `high`, `low` or `normal` against the median of its weekday.
 

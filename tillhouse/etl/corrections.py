@@ -1,18 +1,21 @@
-"""Corrections to the stored fact that rewrite only the months they concern."""
+"""Corrections to the stored fact that touch only the months they concern."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.etl.fact import fact_to_store, narrow_to_month
+from tillhouse.etl.fact import fact_rows, fact_to_store, narrow_to_month, normalize_order_times
+from tillhouse.etl.summaries import months_of
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.conditions import differs
 from tillhouse.functions.dates import YEAR_MONTH, month_number, year_month
+from tillhouse.operators.joins import join_order_lines
+from tillhouse.operators.keys import not_yet_stored
 from tillhouse.operators.reports import add_up, money_as_double
-from tillhouse.schemas import CATALOG_TABLES, ORDER_TABLES, SALES_FACT
+from tillhouse.schemas import CATALOG_TABLES, ORDER_HEADERS, ORDER_LINES, ORDER_TABLES, SALES_FACT
 from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
 
 
 def rebuild_fact_month(warehouse: Warehouse, month: int, year: int) -> DataFrame:
@@ -63,6 +66,19 @@ def restate_fact_prices(warehouse: Warehouse, price_list: DataFrame, since: dt.d
     return money_as_double(add_up([old, new], YEAR_MONTH))
 
 
+def adopt_orphan_lines(warehouse: Warehouse, new_headers: DataFrame, batch: Batch) -> DataFrame:
+    """Add to the fact the stored lines that were orphans until `new_headers` came; return them.
+
+    Intake posts only the lines of its own batch, so these would otherwise wait for a rebuild.
+    """
+    headers = stage(normalize_order_times(ORDER_HEADERS.conform(new_headers)))
+    theirs = stage(join_order_lines(headers, warehouse.read(ORDER_LINES)))
+    posted = warehouse.read(SALES_FACT, months_of(SALES_FACT, headers))
+    adopted = cluster_by_month(not_yet_stored(theirs, posted, "line_id"), SALES_FACT)
+    warehouse.append({SALES_FACT: fact_rows(adopted, *map(warehouse.read, CATALOG_TABLES))}, batch)
+    return warehouse.read_feed(SALES_FACT, batch.feed, batch.number)
+
+
 def _with_new_price(fact: DataFrame, prices: DataFrame, since: dt.date) -> DataFrame:
     listed = F.when(F.col("order_date") >= since, F.col("listed_price"))
     priced = fact.join(prices, "product_id", "left")

@@ -13,6 +13,7 @@ from tillhouse.functions.text import KEYWORD, keyword_flag
 from tillhouse.operators.joins import join_order_lines, join_product_types, join_products
 from tillhouse.operators.keys import in_key_range
 from tillhouse.operators.reports import filter_month
+from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import CATALOG_TABLES, OPERATIONAL_TABLES, ORDER_TABLES, SALES_FACT
 from tillhouse.sources.warehouse import Warehouse, cluster_by_month
 
@@ -33,12 +34,12 @@ def timed_headers(headers: DataFrame) -> DataFrame:
 
 def sold_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines that have a header, with its date, normalised time, `season` and `working_hours`."""
-    return join_order_lines(_with_timing(normalize_order_times(headers)), lines)
+    return join_order_lines(_fact_headers(headers), lines)
 
 
 def priced_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sold lines with their product's recipe id, size and price."""
-    return sold_lines(headers, join_products(lines, products))
+    return join_order_lines(_fact_headers(headers), join_products(lines, products), lines)
 
 
 def sales_fact(
@@ -53,15 +54,16 @@ def sales_fact(
     Joined for a report that uses a few columns: the catalogue comes first, so that filters on it
     act before the shuffle, which then carries a price or a flag in place of a product code.
     """
-    return _finish(sold_lines(headers, described_lines(lines, products, product_types, keyword)))
+    described = described_lines(lines, products, product_types, keyword)
+    return _finish(join_order_lines(_fact_headers(headers), described, lines))
 
 
 def fact_to_store(
     headers: DataFrame, lines: DataFrame, products: DataFrame, product_types: DataFrame
 ) -> DataFrame:
-    """The same rows, clustered by month before the catalogue's long texts are joined on."""
-    dated = cluster_by_month(sold_lines(headers, lines), "order_date")
-    return fact_rows(dated, products, product_types)
+    """The same rows, clustered for writing before the catalogue's long texts are joined on."""
+    dated = join_order_lines(normalize_order_times(headers), lines)
+    return fact_rows(cluster_by_month(dated, SALES_FACT), products, product_types)
 
 
 def fact_rows(dated_lines: DataFrame, products: DataFrame, product_types: DataFrame) -> DataFrame:
@@ -99,14 +101,15 @@ def lookup_attributes(
     new_lines: DataFrame, headers: DataFrame, products: DataFrame, product_types: DataFrame
 ) -> DataFrame:
     """Every line with its order's and its product's attributes, null where a key has no match."""
-    dated = normalize_order_times(new_lines.join(headers, "order_id", "left"))
+    dated = normalize_order_times(join_parent(new_lines, headers, "order_id", "left"))
     described = join_product_types(join_products(dated, products), product_types)
     return described.select(*new_lines.columns, *ORDER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
 
 
 def fresh_fact(warehouse: Warehouse) -> DataFrame:
     """The whole fact as the warehouse's operational tables give it now."""
-    dated = sold_lines(*map(warehouse.read, ORDER_TABLES))
+    headers, lines = map(warehouse.read, ORDER_TABLES)
+    dated = join_order_lines(normalize_order_times(headers), lines)
     return fact_rows(dated, *map(warehouse.read, CATALOG_TABLES))
 
 
@@ -121,6 +124,10 @@ def _finish(joined: DataFrame) -> DataFrame:
     return project_fact(joined, *DERIVED_ATTRIBUTES, "arrival_id")
 
 
+def _fact_headers(headers: DataFrame) -> DataFrame:
+    return _with_timing(normalize_order_times(headers))
+
+
 def _with_timing(dated: DataFrame) -> DataFrame:
     return dated.withColumns(
         {"season": season("order_date"), "working_hours": working_hours_flag("order_time")}

@@ -5,15 +5,17 @@ to a quarantine with its text, so that loaded, rejected and skipped lines add up
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import publish_marts
 from tillhouse.etl.fact import normalize_order_times, rebuild_fact
-from tillhouse.operators.keys import first_per_key, mark_key_violations
+from tillhouse.operators.keys import enforce_primary_key
 from tillhouse.operators.reports import union_all
 from tillhouse.schemas import OPERATIONAL_TABLES, ORDER_HEADERS, Table
+from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import POSITION, dialect_of, parse_lines
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,6 +29,13 @@ LOAD_REJECTS = Table(
 )
 
 
+class SiftedDelivery(NamedTuple):
+    """The rows that a delivery puts into its table, with their positions, and its rejects."""
+
+    loaded: DataFrame
+    rejects: DataFrame
+
+
 def rejects_of(table: Table) -> Table:
     """The quarantine that holds the rejects of a table's latest load."""
     return Table(f"{table.name}_rejects", LOAD_REJECTS.ddl, LOAD_REJECTS.key)
@@ -37,43 +46,39 @@ def parse_delivery(table: Table, delivery: DataFrame) -> DataFrame:
     return parse_lines(delivery, table.schema, dialect_of(table))
 
 
-def winning_lines(table: Table, delivery: DataFrame) -> DataFrame:
-    """The first line of each key: its position and the table's columns, times normalised."""
-    (key,) = table.key
-    winners = first_per_key(parse_delivery(table, delivery).drop("line_text"), key, POSITION)
-    return normalize_order_times(winners) if table == ORDER_HEADERS else winners
-
-
-def loaded_rows(table: Table, delivery: DataFrame) -> DataFrame:
-    """The rows that a delivery puts into its table."""
-    return table.conform(winning_lines(table, delivery))
-
-
-def rejected_lines(table: Table, delivery: DataFrame) -> DataFrame:
-    """The data lines that the key keeps out, each with the reason and the line that won."""
+def sift_delivery(table: Table, delivery: DataFrame) -> SiftedDelivery:
+    """Part a delivery's data lines into the first of each key and all others."""
     (key,) = table.key
-    marked = mark_key_violations(parse_delivery(table, delivery), key, POSITION)
-    return marked.where(F.col("reason").isNotNull()).select(
+    winners, losers = enforce_primary_key(parse_delivery(table, delivery), key, POSITION)
+    if table == ORDER_HEADERS:
+        winners = normalize_order_times(winners)
+    rejects = losers.select(
         F.lit(table.name).alias("target_table"),
         *POSITION,
         "reason",
         *(F.col(f"kept.{name}").alias(f"kept_{name}") for name in POSITION),
         "line_text",
     )
+    return SiftedDelivery(winners.drop("line_text"), rejects)
+
+
+def sift_deliveries(deliveries: Deliveries) -> dict[Table, SiftedDelivery]:
+    """Sift several deliveries at the same time."""
+    return side_by_side(sift_delivery, deliveries)
 
 
 def load_tables(warehouse: Warehouse, deliveries: Deliveries) -> None:
     """Replace each table, and its quarantine, with the content of its delivery."""
     changes = {}
-    for table, delivery in deliveries.items():
-        changes[rejects_of(table)] = rejected_lines(table, delivery)
-        changes[table] = loaded_rows(table, delivery)
+    for table, sifted in sift_deliveries(deliveries).items():
+        changes[rejects_of(table)] = sifted.rejects
+        changes[table] = sifted.loaded
     warehouse.replace(changes)
 
 
 def quarantine_load_rejects(warehouse: Warehouse, deliveries: Deliveries) -> None:
     """Replace `load_rejects` with all that loading would reject, and load nothing."""
-    rejects = union_all(rejected_lines(table, delivery) for table, delivery in deliveries.items())
+    rejects = union_all(sifted.rejects for sifted in sift_deliveries(deliveries).values())
     warehouse.replace({LOAD_REJECTS: rejects})
 
 

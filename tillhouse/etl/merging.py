@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.etl.fact import normalize_order_times
-from tillhouse.etl.loading import Deliveries, loaded_rows, rejected_lines, rejects_of, winning_lines
+from tillhouse.etl.loading import Deliveries, rejects_of, sift_deliveries
 from tillhouse.functions.conditions import differs_from
 from tillhouse.operators.joins import join_product_types
 from tillhouse.operators.keys import named_by, upsert
+from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import ORDER_HEADERS, ORDER_LINES, PRODUCT_TYPES, PRODUCTS, Table
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,27 +34,28 @@ def merge_order_exports(warehouse: Warehouse, exports: Deliveries) -> dict[Table
     Returns each table's loaded rows with their `outcome`. Merging the same files again finds
     every key and every conflict stored, and so changes nothing.
     """
-    outcomes, rejects, additions = {}, {}, {}
-    for table, export in exports.items():
-        compared = stage(_compare_export(table, export, warehouse.read(table)))
+    sifted = sift_deliveries(exports)
+    outcomes = side_by_side(
+        lambda table, loaded: stage(_compare_export(table, stage(loaded), warehouse.read(table))),
+        {table: export.loaded for table, export in sifted.items()},
+    )
+    additions = {}
+    for table, compared in outcomes.items():
         quarantine = conflicts_of(table)
         conflicts = quarantine.conform(compared.where(F.col("outcome") == SKIPPED_CONFLICT))
-        outcomes[table] = compared
-        rejects[rejects_of(table)] = rejected_lines(table, export)
         additions[quarantine] = conflicts.subtract(warehouse.read(quarantine))
         additions[table] = compared.where(F.col("outcome") == INSERTED)
-    warehouse.replace(rejects)
+    warehouse.replace({rejects_of(table): export.rejects for table, export in sifted.items()})
     warehouse.append(additions)
     return outcomes
 
 
 def merged_line_report(warehouse: Warehouse, line_outcomes: DataFrame) -> DataFrame:
     """Every stored line with what a merge did about it and the header that it has now."""
-    headers = warehouse.read(ORDER_HEADERS).withColumn("has_header", F.lit(True))
+    headers = warehouse.read(ORDER_HEADERS).drop("order_time").withColumn("has_header", F.lit(True))
     return (
-        warehouse.read(ORDER_LINES)
+        join_parent(warehouse.read(ORDER_LINES), headers, "order_id", "left")
         .join(line_outcomes.select("line_id", "outcome"), "line_id", "left")
-        .join(headers, "order_id", "left")
         .fillna({"outcome": STORED, "has_header": False})
         .select(*ORDER_LINES.columns, "outcome", "has_header", "order_date")
     )
@@ -64,11 +67,11 @@ def upsert_catalog(warehouse: Warehouse, release: Deliveries) -> DataFrame:
     Returns every product afterwards with its recipe, its `old_price` and its `outcome`.
     """
     before = warehouse.read(PRODUCTS)
-    released = {table: loaded_rows(table, delivery) for table, delivery in release.items()}
-    changes = {}
-    for table, rows in released.items():
-        changes[rejects_of(table)] = rejected_lines(table, release[table])
-        changes[table] = upsert(warehouse.read(table), rows, table.key)
+    released, changes = {}, {}
+    for table, sifted in sift_deliveries(release).items():
+        released[table] = table.conform(sifted.loaded)
+        changes[rejects_of(table)] = sifted.rejects
+        changes[table] = upsert(warehouse.read(table), released[table], table.key)
     warehouse.replace(changes)
 
     listed = released.get(PRODUCTS, before.limit(0)).select("product_id", F.lit(1).alias("listed"))
@@ -91,9 +94,8 @@ def upsert_catalog(warehouse: Warehouse, release: Deliveries) -> DataFrame:
     )
 
 
-def _compare_export(table: Table, export: DataFrame, stored: DataFrame) -> DataFrame:
+def _compare_export(table: Table, loaded: DataFrame, stored: DataFrame) -> DataFrame:
     (key,) = table.key
-    loaded = winning_lines(table, export)
     stored = named_by(stored, loaded, key)
     if table == ORDER_HEADERS:
         stored = normalize_order_times(stored)

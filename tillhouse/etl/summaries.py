@@ -33,7 +33,7 @@ def upsert_by_month(warehouse: Warehouse, table: Table, changed: DataFrame, batc
     """Upsert rows into a table partitioned by month, rewriting only the months that they touch."""
     months = months_of(table, changed)
     merged = upsert(warehouse.read(table, months), table.conform(changed), table.key)
-    warehouse.replace({table: cluster_by_month(merged, table.month_of)}, batch, months)
+    warehouse.replace({table: cluster_by_month(merged, table)}, batch, months)
 
 
 def months_of(table: Table, rows: DataFrame) -> list[int]:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import ColumnOrName, as_column
 
+# A hash is summed in three pieces of this width, which leaves room for trillions of rows.
+_PIECE_BITS = 21
+
 
 def varies(value: ColumnOrName) -> Column:
     """Whether a group holds two different values.
@@ -31,14 +34,16 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
 def content_fingerprint(*columns: str) -> Column:
     """A value that is equal for groups holding the same rows equally often, in any order.
 
-    It is the pair of sums of two 64-bit row hashes, so a group of any size is reduced to it piece
-    by piece, and an accidental match needs both sums to collide. Spark's hash skips nulls, hence
-    each value is hashed together with whether it is null.
+    Two row hashes are each summed over the group, so a group of any size is reduced piece by
+    piece, and an accidental match needs both sums to collide. Spark's hash skips nulls, hence each
+    value is hashed together with whether it is null.
     """
     values = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
+
+    def summed(row_hash: Column) -> Column:
+        shifted = (F.shiftright(row_hash, piece * _PIECE_BITS) for piece in range(3))
+        return F.xxhash64(*(F.sum(bits.bitwiseAND(2**_PIECE_BITS - 1)) for bits in shifted))
+
     return F.struct(
-        *(
-            F.sum(F.xxhash64(F.lit(lane), *values).cast("decimal(28,0)")).alias(lane)
-            for lane in ("first", "second")
-        )
+        *(summed(F.xxhash64(F.lit(half), *values)).alias(half) for half in ("high", "low"))
     )

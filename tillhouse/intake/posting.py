@@ -89,5 +89,5 @@ def postings(warehouse: Warehouse, verdicts: DataFrame) -> dict[Table, DataFrame
     lines = accepted(verdicts)
     changes = {ORDER_HEADERS: lines.where("created_header"), ORDER_LINES: lines}
     if warehouse.holds(SALES_FACT):
-        changes[SALES_FACT] = new_fact_rows(warehouse, cluster_by_month(lines, "order_date"))
+        changes[SALES_FACT] = new_fact_rows(warehouse, cluster_by_month(lines, SALES_FACT))
     return changes

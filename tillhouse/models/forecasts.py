@@ -21,6 +21,7 @@ from tillhouse.etl.fact import timed_headers
 from tillhouse.functions.clock import hour_of_day
 from tillhouse.functions.dates import day_of_week
 from tillhouse.models.backtest import Backtest, score
+from tillhouse.operators.joins import join_ingredients
 from tillhouse.sources.scratch import stage
 
 WEEKS_PER_YEAR = 52
@@ -34,15 +35,20 @@ SEASON_PRIOR = 30
 
 def forecast_category_demand(fact: DataFrame, first_day: dt.date, days: int) -> Backtest:
     """Forecast the daily units of each category that sold before `first_day`."""
-    daily = stage(
-        fact.dropna(subset=["category", "order_date"])
-        .groupBy(F.col("category").alias("series"), "order_date")
-        .agg(F.sum("quantity").alias("actual"))
-    )
-    categories = daily.where(F.col("order_date") < first_day).select("series").distinct()
-    predictions, errors = forecast_series(daily, categories, first_day, days)
-    named = predictions.toDF("category", "order_date", "actual_units", "forecast_units")
-    return Backtest(named, errors)
+    return _forecast_units(fact, "category", first_day, days)
+
+
+def forecast_ingredient_demand(
+    fact: DataFrame, product_types: DataFrame, first_day: dt.date, days: int
+) -> Backtest:
+    """Forecast the daily units that contain each ingredient that sold before `first_day`.
+
+    Sales are summed per recipe before recipes are split into ingredients, so no line is multiplied.
+    """
+    units = F.sum("quantity").alias("quantity")
+    per_recipe = fact.groupBy("product_type_id", "order_date").agg(units)
+    sales = join_ingredients(per_recipe, product_types)
+    return _forecast_units(sales, "ingredient", first_day, days)
 
 
 def forecast_hourly_orders(headers: DataFrame, first_day: dt.date, days: int) -> Backtest:
@@ -89,6 +95,18 @@ def forecast_series(daily: DataFrame, series: DataFrame, first_day: dt.date, day
     return Backtest(cases.drop("baseline"), score(cases, "mean absolute error", *errors))
 
 
+def _forecast_units(sales: DataFrame, member: str, first_day: dt.date, days: int) -> Backtest:
+    daily = stage(
+        sales.dropna(subset=[member, "order_date"])
+        .groupBy(F.col(member).alias("series"), "order_date")
+        .agg(F.sum("quantity").alias("actual"))
+    )
+    members = daily.where(F.col("order_date") < first_day).select("series").distinct()
+    predictions, errors = forecast_series(daily, members, first_day, days)
+    named = predictions.toDF(member, "order_date", "actual_units", "forecast_units")
+    return Backtest(named, errors)
+
+
 def _every_day(daily: DataFrame, series: DataFrame, start: dt.date, stop: dt.date) -> DataFrame:
     dates = F.explode(F.sequence(F.lit(start), F.lit(stop - dt.timedelta(1))))
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio
-from tillhouse.operators.joins import join_order_lines, join_product_types, join_products
+from tillhouse.operators.joins import join_product_types, join_products
 from tillhouse.operators.reports import top_groups
 from tillhouse.schemas import Table
 from tillhouse.sources.scratch import stage
@@ -57,7 +57,7 @@ def order_profiles(
             F.sort_array(F.collect_list(F.struct("category", "count"))).alias("parts"),
         )
     )
-    return join_order_lines(headers, per_order).select(
+    return headers.join(per_order, "order_id").select(
         "order_id", "line_count", F.transform("parts", as_share).alias("profile")
     )
 

@@ -14,7 +14,6 @@ from tillhouse.analytics.baskets import recipe_lines
 from tillhouse.functions.conditions import flag
 from tillhouse.models.backtest import Backtest, score
 from tillhouse.operators.cooccurrence import cooccurrence_counts
-from tillhouse.operators.joins import join_order_lines
 from tillhouse.sources.scratch import stage
 
 SUGGESTIONS = 5
@@ -33,7 +32,7 @@ def ordered_baskets(headers: DataFrame, lines: DataFrame, products: DataFrame) -
         .groupBy("order_id")
         .agg(in_order["product_type_id"].alias("recipes"))
     )
-    return join_order_lines(headers, baskets).select("order_id", "order_date", "recipes")
+    return headers.join(baskets, "order_id").select("order_id", "order_date", "recipes")
 
 
 def recommend_basket_additions(

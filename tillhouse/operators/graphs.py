@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import with_group_summary
+from tillhouse.operators.skew import join_parent, with_group_summary
 from tillhouse.sources.scratch import stage
 
 DAMPING = 0.85
@@ -33,35 +33,39 @@ def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
     `links` has `source`, `target` and a positive `weight`, and holds each link in both directions.
     The ranks' summed error is at most `tolerance`.
     """
+    links = stage(links)
+    nodes = stage(links.groupBy("source").agg(F.sum("weight").alias("total")))
+    # A link from each node to itself, with no share, carries the old rank through a step.
     shares = stage(
-        with_group_summary(
-            stage(links), "source", ["target"], [F.sum("weight").alias("total")]
-        ).select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
+        join_parent(links, nodes, "source")
+        .select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
+        .union(nodes.select("source", "source", F.lit(0.0)))
     )
-    nodes = shares.select(F.col("source").alias("node")).distinct()
     uniform = 1 / max(nodes.count(), 1)
 
     def step(ranks: DataFrame) -> DataFrame:
-        received = F.sum(F.col("rank") * F.col("share"))
+        old = F.max(F.when(F.col("share") == 0, F.col("rank")))
+        new = (1 - damping) * uniform + damping * F.sum(F.col("rank") * F.col("share"))
         return (
             shares.join(ranks.select(F.col("node").alias("source"), "rank"), "source")
             .groupBy(F.col("target").alias("node"))
             .agg(
-                F.count("*").alias("degree"),
-                ((1 - damping) * uniform + damping * received).alias("rank"),
+                (F.count("*") - 1).alias("degree"),
+                new.alias("rank"),
+                F.abs(new - old).alias("change"),
             )
         )
 
-    # The steps between two checks shrink the error by this factor at least.
-    contraction = damping**STEPS_PER_CHECK
-    ranks, error = nodes.withColumn("rank", F.lit(uniform)), float("inf")
+    ranks = nodes.select(F.col("source").alias("node"), F.lit(uniform).alias("rank"))
+    error = float("inf")
     while error > tolerance:
-        previous = ranks
         for _ in range(STEPS_PER_CHECK):
             ranks = step(ranks)
         ranks = stage(ranks)
-        error = contraction * min(error, _distance(previous, ranks) / (1 - contraction))
-    return ranks
+        # Each step shrinks the error by `damping` at least, so the last change bounds what is left.
+        change = ranks.agg(F.sum("change")).first()[0] or 0.0
+        error = min(error * damping**STEPS_PER_CHECK, change * damping / (1 - damping))
+    return ranks.drop("change")
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -89,9 +93,3 @@ def _only_stars(edges: DataFrame) -> bool:
     )
     unsettled = F.bool_or("points") & (F.count("*") > 1)
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
-
-
-def _distance(left: DataFrame, right: DataFrame) -> float:
-    signed = left.select("node", "rank").union(right.select("node", -F.col("rank")))
-    changes = signed.groupBy("node").agg(F.abs(F.sum("rank")).alias("change"))
-    return changes.agg(F.sum("change")).first()[0] or 0.0

@@ -26,8 +26,10 @@ def frequent_itemsets(sets: DataFrame, column: str, min_count: int) -> DataFrame
     found = [counts.where(is_single).select(F.col("prefix").alias("items"), "together")]
 
     level = counts.where(~is_single)
-    holders = sets.select(F.explode(column).alias("first"), F.col(column).alias("rest")).select(
-        F.array("first").alias("prefix"), "rest", F.lit(1).cast("bigint").alias("weight")
+    holders = (
+        sets.where(F.size(column) > 2)
+        .select(F.explode(column).alias("first"), F.col(column).alias("rest"))
+        .select(F.array("first").alias("prefix"), "rest", F.lit(1).cast("bigint").alias("weight"))
     )
     while not level.isEmpty():
         found.append(level.select(_extended().alias("items"), "together"))

@@ -1,16 +1,26 @@
 """The joins of the snowflake: headers - lines - products - product types.
 
-None carries a hint. Spark broadcasts a side only while its measured size is below
+The catalogue joins carry no hint. Spark broadcasts a side only while its measured size is below
 `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles and splits hot keys adaptively.
+Headers grow with the lines, so a huge order is either split off or reduced before it meets them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import ingredient_list
+from tillhouse.operators.skew import join_parent
 
-def join_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines with their headers; orphan lines and orders without lines drop out."""
-    return headers.join(lines, "order_id")
+
+def join_order_lines(
+    headers: DataFrame, lines: DataFrame, bare_lines: DataFrame | None = None
+) -> DataFrame:
+    """Lines with their headers; orphan lines and orders without lines drop out.
+
+    If `lines` has other tables joined on, `bare_lines` spares the search for huge orders that work.
+    """
+    joined = join_parent(lines, headers, "order_id", probe=bare_lines)
+    return joined.select(*headers.columns, *(name for name in lines.columns if name != "order_id"))
 
 
 def join_products(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -23,6 +33,12 @@ def join_product_types(rows: DataFrame, product_types: DataFrame) -> DataFrame:
     return rows.join(product_types, "product_type_id", "left")
 
 
+def join_ingredients(rows: DataFrame, product_types: DataFrame) -> DataFrame:
+    """Each row once for every `ingredient` of its recipe; rows without any drop out."""
+    ingredient = F.explode(ingredient_list("ingredients")).alias("ingredient")
+    return rows.join(product_types.select("product_type_id", ingredient), "product_type_id")
+
+
 def summarise_orders(
     headers: DataFrame, lines: DataFrame, *aggregates: Column, keep_empty: bool = False
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import with_group_summary
+from tillhouse.operators.skew import join_parent
+from tillhouse.sources.scratch import stage
 
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
@@ -36,22 +37,26 @@ def mark_key_violations(
     """Add to every row the `reason` why a primary key would keep it out, null if it would not.
 
     A row is a duplicate if `stored` holds its key or an earlier row has it. In the second case the
-    struct `kept` holds the `order_by` and `carry` columns of the first such row. Only contested
-    keys are joined back to the rows, and they are usually few.
-    """
-
-    def contested(keys: DataFrame) -> DataFrame:
-        if stored is None:
-            keys = keys.withColumn("_taken", F.lit(False))
-        else:
-            keys = mark_existence(keys, stored.select(key).distinct(), key, "_taken")
-        return keys.where(F.col("_taken") | (F.col("_rows") > 1))
+    struct `kept` holds the `order_by` and `carry` columns of the first such row.
 
+    Only contested keys are staged and joined back. They are usually few enough to broadcast, and
+    then the rows themselves are not shuffled and keep the order in which they were delivered.
+    """
     own = F.struct(*order_by, *carry)
-    aggregates = [F.min(own).alias("kept"), F.count("*").alias("_rows")]
+    claims = (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min(own).alias("kept"), F.count("*").alias("_rows"))
+    )
+    if stored is None:
+        claims = claims.withColumn("_taken", F.lit(False))
+    else:
+        claims = mark_existence(claims, stored.select(key).distinct(), key, "_taken")
+    contested = stage(claims.where(F.col("_taken") | (F.col("_rows") > 1)).drop("_rows"))
+
     beaten = F.col("kept") != own
     reason = F.when(F.col(key).isNull(), NULL_KEY).when(F.col("_taken") | beaten, DUPLICATE_KEY)
-    return with_group_summary(rows, key, order_by, aggregates, contested).select(
+    return join_parent(rows, contested, key, "left").select(
         *rows.columns, reason.alias("reason"), F.when(beaten, F.col("kept")).alias("kept")
     )
 
@@ -60,8 +65,9 @@ def enforce_primary_key(
     rows: DataFrame, key: str, order_by: Sequence[str], carry: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into the first one per key and the rejects, which get `reason` and `kept`."""
-    rejected = mark_key_violations(rows, key, order_by, carry).where(F.col("reason").isNotNull())
-    return first_per_key(rows, key, order_by), rejected
+    marked = mark_key_violations(rows, key, order_by, carry)
+    passes = F.col("reason").isNull()
+    return marked.where(passes).select(*rows.columns), marked.where(~passes)
 
 
 def mark_existence(rows: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
@@ -72,9 +78,9 @@ def mark_existence(rows: DataFrame, parent: DataFrame, key: str, name: str) -> D
 
 def split_by_existence(rows: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose key `parent` holds and the others; a null key is missing."""
-    keys = parent.select(key)
-    found, missing = (rows.join(keys, key, how).select(*rows.columns) for how in ("semi", "anti"))
-    return found, missing
+    keys = parent.select(key).distinct().withColumn("_found", F.lit(True))
+    marked, found = join_parent(rows, keys, key, "left"), F.col("_found").isNotNull()
+    return marked.where(found).select(*rows.columns), marked.where(~found).select(*rows.columns)
 
 
 def named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -97,8 +103,8 @@ def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key a large table lacks."""
-    return split_by_existence(batch, named_by(stored, batch, key), key)[1]
+    """The rows of a batch, which has each key once, whose key a large table lacks."""
+    return batch.join(named_by(stored, batch, key), key, "anti").select(*batch.columns)
 
 
 def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -49,6 +49,15 @@ def with_previous(
     return ranged.select(*rows.columns, previous.alias(name))
 
 
+def with_highest_before(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], value: Column, name: str
+) -> DataFrame:
+    """Add the largest value on any earlier row; null if there is none."""
+    ranged = _carry_over(_in_ranges(rows, order_by), {"highest": F.max(value)}, _higher)
+    highest = F.greatest(F.max(value).over(_earlier_rows()), "_carried.highest")
+    return ranged.select(*rows.columns, highest.alias(name))
+
+
 def next_id(rows: DataFrame, id_column: str) -> DataFrame:
     """One row with `next_id`: the largest id plus one, or 1 for an empty table."""
     return rows.agg((F.coalesce(F.max(id_column), F.lit(0)) + 1).alias("next_id"))
@@ -109,3 +118,7 @@ def _add(earlier: Any, later: Any) -> Any:
 
 def _later(earlier: Any, later: Any) -> Any:
     return earlier if later is None else later
+
+
+def _higher(earlier: Any, later: Any) -> Any:
+    return max((value for value in (earlier, later) if value is not None), default=None)

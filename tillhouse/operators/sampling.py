@@ -8,6 +8,9 @@ from tillhouse.sources.scratch import stage
 
 BUCKET_BITS = 16
 
+# Buckets beyond this many times the sampled share are pooled; only a tiny stratum gets that far.
+POOLED_BEYOND = 4
+
 
 def stratified_sample(
     rows: DataFrame, stratum: str, key: str, one_in: int, seed: int = SEED
@@ -19,7 +22,8 @@ def stratified_sample(
     again, each by itself. `stratum` must not be null.
     """
     drawn = rows.withColumn("_draw", F.shiftrightunsigned(random_bits(key, seed, "sample"), 1))
-    bucketed = drawn.withColumn("_bucket", F.shiftright("_draw", 63 - BUCKET_BITS))
+    pool = F.lit(POOLED_BEYOND * 2**BUCKET_BITS // one_in + 1)
+    bucketed = drawn.withColumn("_bucket", F.least(F.shiftright("_draw", 63 - BUCKET_BITS), pool))
     whole_stratum = Window.partitionBy(stratum)
     size = F.sum("count").over(whole_stratum)
     wanted = F.ceil(size / one_in)

@@ -1,4 +1,9 @@
-"""Group-wide values on every row, without sending a group to one task."""
+"""Two ways to keep a hot key, such as one huge order, from ending up in a single task.
+
+`join_parent` splits the hot keys off and joins them where they lie. `with_group_summary` salts
+every key. Both are exact, and neither waits for a partition to grow large enough for adaptive
+execution to notice it.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,6 +12,31 @@ from pyspark.sql import functions as F
 
 SALTS = 1024
 
+# A key with about this many rows is hot. At most `MAX_HOT_KEYS` parent rows are broadcast for them.
+HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1000
+
+# The share of the rows that is counted to spot hot keys. It decides routes, never results.
+PROBED_SHARE = 0.002
+
+
+def join_parent(
+    rows: DataFrame, parent: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """An `inner` or `left` join of rows to a `parent` whose `key` is unique.
+
+    A small parent is left to Spark to broadcast. Otherwise rows with a hot or null key stay in the
+    tasks that read them and meet their few parents by broadcast, and only the rest are shuffled.
+    `probe` may be a DataFrame with the same keys as `rows` that is cheaper to search for hot ones.
+    """
+    hot = [] if _fits_broadcast(parent) else _hot_keys(probe or rows, key)
+    if not hot:
+        return rows.join(parent, key, how)
+    listed = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = F.col(key).isNull() | listed
+    in_place = rows.where(is_hot).join(F.broadcast(parent.where(listed)), key, how)
+    return rows.where(~is_hot).join(parent, key, how).unionByName(in_place)
+
 
 def with_group_summary(
     rows: DataFrame,
@@ -30,3 +60,15 @@ def with_group_summary(
     )
     copies = refine(summaries).withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    counts = rows.select(key).sample(PROBED_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * PROBED_SHARE)
+    return [row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

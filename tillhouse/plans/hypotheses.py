@@ -28,6 +28,11 @@ def keyword_share_by_month(spark: SparkSession, source: Source) -> DataFrame:
     return publish_session_view(mart, "keyword_share_by_month")
 
 
+def keyword_preference_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether recipes with olives sell less than their share of the menu would suggest."""
+    return menu.keyword_preference_by_month(Inputs(spark, source).fact)
+
+
 def ingredient_share_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's units that contain an ingredient, and their share, for every ingredient."""
     data = Inputs(spark, source)

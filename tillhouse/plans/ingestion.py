@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.etl import summaries
+from tillhouse.etl import corrections, summaries
 from tillhouse.etl.merging import upsert_catalog
 from tillhouse.functions.draws import SEED
 from tillhouse.intake import lines, orders
@@ -89,6 +89,17 @@ def maintain_sales_fact(
     return warehouse.read(SALES_FACT)
 
 
+def adopt_orphan_lines(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
+) -> DataFrame:
+    """Take in the lines; add to the fact, and return, the stored orphans that gained a header."""
+    data = Inputs(spark, source)
+    warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
+    opened = lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed)).where("created_header")
+    adopted = corrections.adopt_orphan_lines(warehouse, opened, Batch(f"{feed}_orphans"))
+    return adopted.drop("arrival_id")
+
+
 def refresh_monthly_mart(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:

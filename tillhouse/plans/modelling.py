@@ -61,6 +61,20 @@ def forecast_category_demand(
     return report(data.stock(warehouse), "forecast_category_demand", backtest)
 
 
+def forecast_ingredient_demand(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    first_day: dt.date = FORECAST_FROM,
+    days: int = FORECAST_DAYS,
+) -> DataFrame:
+    """Forecast and actual daily units that contain each ingredient, for the shopping list."""
+    data = Inputs(spark, source)
+    sales = (data.priced_lines, data.product_types)
+    backtest = forecasts.forecast_ingredient_demand(*sales, first_day, days)
+    return report(data.stock(warehouse), "forecast_ingredient_demand", backtest)
+
+
 def forecast_hourly_orders(
     spark: SparkSession,
     source: Source,

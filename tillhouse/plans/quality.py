@@ -55,6 +55,18 @@ def double_entered_orders(spark: SparkSession, source: Source) -> DataFrame:
     return audits.double_entered_orders(data.headers, data.lines)
 
 
+def refund_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Every refund, and whether its order holds a sale to back it."""
+    data = Inputs(spark, source)
+    return audits.refund_audit(data.headers, data.lines, data.products)
+
+
+def feed_lateness(spark: SparkSession, source: Source) -> DataFrame:
+    """How many rows of each feed arrive a minute, an hour, a day or a week behind the newest."""
+    data = Inputs(spark, source)
+    return audits.feed_lateness(data.incoming_lines, data.requests)
+
+
 def fact_drift_audit(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, feed: str = LINE_FEED
 ) -> DataFrame:

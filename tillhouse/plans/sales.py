@@ -63,6 +63,12 @@ def daily_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     return traffic.daily_peak_load(data.headers, data.lines)
 
 
+def off_hours_demand(spark: SparkSession, source: Source) -> DataFrame:
+    """The orders and requests that come while the restaurant is closed, by hour."""
+    data = Inputs(spark, source)
+    return traffic.off_hours_demand(data.headers, data.lines, data.requests, data.products)
+
+
 def unusual_sales_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's orders, judged against what is usual for its weekday."""
     data = Inputs(spark, source)

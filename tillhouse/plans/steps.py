@@ -65,7 +65,7 @@ def materialize(
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     daily = data.sold_lines.groupBy(*PRODUCT_DAYS.key).agg(F.sum("quantity").alias("units"))
-    warehouse.replace({PRODUCT_DAYS: cluster_by_month(daily, "order_date")})
+    warehouse.replace({PRODUCT_DAYS: cluster_by_month(daily, PRODUCT_DAYS)})
     return warehouse.read(PRODUCT_DAYS)
 
 

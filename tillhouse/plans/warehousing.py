@@ -132,7 +132,7 @@ def restate_fact_prices(
 ) -> DataFrame:
     """Correct the fact's prices from a date on; return the effect on monthly revenue."""
     data = Inputs(spark, source)
-    price_list = loading.loaded_rows(PRODUCTS, data.delivery(PRODUCTS))
+    price_list = loading.sift_delivery(PRODUCTS, data.delivery(PRODUCTS)).loaded
     return corrections.restate_fact_prices(data.stock(warehouse, SALES_FACT), price_list, since)
 
 

@@ -1,11 +1,17 @@
-"""A Spark session for running the jobs on their own.
+"""A Spark session for running the jobs on their own, and running several jobs in it at once.
 
 No job needs these settings for a right result, and none changes the session that it is given.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Key = TypeVar("Key")
+Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,3 +35,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; `settings` add to and override the recommended ones."""
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("tillhouse").config(map=merged).getOrCreate()
+
+
+def side_by_side(
+    action: Callable[[Key, DataFrame], Result], frames: Mapping[Key, DataFrame]
+) -> dict[Key, Result]:
+    """Run an action on independent DataFrames at once, so that a small job idles no executors.
+
+    The jobs stay in the caller's job group. A failure is raised only when all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = {
+            key: pool.submit(inheritable_thread_target(rows.sparkSession)(action), key, rows)
+            for key, rows in frames.items()
+        }
+    return {key: run.result() for key, run in runs.items()}

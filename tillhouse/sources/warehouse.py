@@ -11,17 +11,16 @@ Nothing is ever deleted here; see `Warehouse.stale_partitions`. One job writes a
 import json
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillhouse.functions.dates import NO_MONTH, month_number_of
 from tillhouse.schemas import Table
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import scratch_path
 
 # A feed's small loads are merged into one after this many batches.
@@ -160,11 +159,8 @@ class Warehouse:
     ) -> None:
         load_id = (f"{batch.feed}-{batch.number}-" if batch else label) + uuid4().hex[:12]
         states = {table: self._published(table) for table in changes}
-        due = [table for table, state in states.items() if not state.has_taken(batch)]
-        with ThreadPoolExecutor() as pool:
-            in_job_group = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_job_group(self._write), t, changes[t], load_id) for t in due]
-        written = {table: write.result() for table, write in zip(due, writes)}
+        due = {table: rows for table, rows in changes.items() if not states[table].has_taken(batch)}
+        written = side_by_side(lambda table, rows: self._write(table, rows, load_id), due)
 
         for table, state in states.items():
             if self._published(table) != state:
@@ -194,26 +190,38 @@ class Warehouse:
         return table.conform(self.spark.sql(f"SELECT {nulls} LIMIT 0"))
 
     def _query(self, table: Table, partitions: list[Partition]) -> str:
-        loads: dict[int, list[str]] = {}
+        loads: dict[str, list[str]] = {}
         for load_id, month in partitions:
-            loads.setdefault(month, []).append(_sql_text(load_id))
+            loads.setdefault(load_id, []).append(str(month))
         current = " OR ".join(
-            f"load_month = {month} AND load_id IN ({', '.join(ids)})"
-            for month, ids in loads.items()
+            f"load_id = {_sql_text(load_id)} AND load_month IN ({', '.join(months)})"
+            for load_id, months in loads.items()
         )
         columns = ", ".join(f"`{name}`" for name in table.columns)
         return f"SELECT {columns} FROM {self._storage(table)} WHERE {current or 'false'}"
 
-    def _write(self, table: Table, rows: DataFrame, load_id: str) -> list[Partition]:
+    def _create(self, table: Table) -> None:
+        # Large whole numbers seldom repeat, so trying a dictionary on them only slows the write.
+        options = ", ".join(
+            f"'parquet.enable.dictionary#{field.name}' = '{field.dataType != LongType()}'"
+            for field in table.schema
+        )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._storage(table)} "
             f"({table.ddl}, load_id STRING, load_month INT) "
-            "USING parquet PARTITIONED BY (load_id, load_month)"
+            f"USING parquet OPTIONS ({options}) PARTITIONED BY (load_id, load_month)"
         )
-        month = month_number_of(table.month_of) if table.month_of else F.lit(NO_MONTH)
-        load = table.conform(rows).withColumns({"load_id": F.lit(load_id), "load_month": month})
-        load.write.insertInto(self._storage(table))
-        return self._list(table, f"PARTITION (load_id = {_sql_text(load_id)})")
+
+    def _write(self, table: Table, rows: DataFrame, load_id: str) -> list[Partition]:
+        self._create(table)
+        load = f"load_id = {_sql_text(load_id)}"
+        # Spark sorts the rows by every partition column that is not given a fixed value.
+        rows, month = table.conform(rows), f"load_month = {NO_MONTH}"
+        if table.month_of:
+            rows, month = rows.withColumn("month", month_number_of(table.month_of)), "load_month"
+        insert = f"INSERT INTO {self._storage(table)} PARTITION ({load}, {month})"
+        rows.sparkSession.sql(insert + " SELECT * FROM {rows}", rows=rows)
+        return self._list(table, f"PARTITION ({load})")
 
     def _list(self, table: Table, spec: str = "") -> list[Partition]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self._storage(table)} {spec}").collect()
@@ -233,10 +241,12 @@ class Warehouse:
         self.publish_view(table.name, self._query(table, state.partitions))
 
 
-def cluster_by_month(rows: DataFrame, date: str) -> DataFrame:
-    """Shuffle rows so that each month is written as few files, a large month by many tasks."""
-    months = rows.withColumn("_month", month_number_of(date))
-    return months.hint("rebalance", "_month").drop("_month")
+def cluster_by_month(rows: DataFrame, table: Table) -> DataFrame:
+    """Shuffle a table's rows into equal ranges of its date and then of its key.
+
+    A month is thereby written as few files, and a very busy day still by many tasks.
+    """
+    return rows.repartitionByRange(*dict.fromkeys([table.month_of, *table.key]))
 
 
 def publish_session_view(rows: DataFrame, name: str) -> DataFrame:

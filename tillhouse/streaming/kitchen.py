@@ -73,7 +73,7 @@ def stream_order_rounds(
         merged = stage(merge_spans(union_all([touched, _as_spans(fresh)])))
         months = months_of(KITCHEN_ROUNDS, union_all([touched, merged]))
         others = warehouse.read(KITCHEN_ROUNDS, months).join(merged, "order_id", "anti")
-        rewritten = cluster_by_month(union_all([others, merged]), "round_start")
+        rewritten = cluster_by_month(union_all([others, merged]), KITCHEN_ROUNDS)
         warehouse.replace({KITCHEN_ROUNDS: rewritten}, batch, months)
 
     return for_each_batch(lines, feed, checkpoint, assemble)
