@@ -12,11 +12,12 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.small_data import NIGHT, NOON, SMALL_RESTAURANT
 from tests.stopping import stopped_before
 from tillhouse.analytics.audits import fact_drift
-from tillhouse.etl.corrections import adopt_orphan_lines
-from tillhouse.etl.fact import fresh_fact
+from tillhouse.etl.corrections import adopt_orphan_lines, rebuild_fact_month
+from tillhouse.etl.fact import fresh_fact, rebuild_fact
 from tillhouse.intake import checks, lines, orders
 from tillhouse.intake.lines import LINE_QUARANTINE
-from tillhouse.intake.posting import UnfinishedBatch
+from tillhouse.intake.posting import UnfinishedBatch, UsedBatch
+from tillhouse.plans import ingestion, warehousing
 from tillhouse.plans.inputs import Inputs
 from tillhouse.schemas import (
     INCOMING_LINES,
@@ -104,11 +105,38 @@ def test_a_stopped_batch_does_not_reject_its_own_rows(small_warehouse, incoming,
     assert sizes(small_warehouse) == SIZES_AFTER
 
 
-def test_no_batch_overtakes_an_unfinished_one(small_warehouse, incoming):
-    with stopped_before(ORDER_LINES):
+@pytest.mark.parametrize("table", [ORDER_LINES, SALES_FACT], ids=lambda table: table.name)
+def test_no_batch_overtakes_an_unfinished_one(small_warehouse, incoming, table):
+    with stopped_before(table):
         lines.ingest_lines(small_warehouse, incoming, TILL)
     with pytest.raises(UnfinishedBatch, match="till"):
         orders.generate_orders(small_warehouse, 1, "trial", now=NOON)
+    with pytest.raises(UnfinishedBatch, match="till"):
+        rebuild_fact_month(small_warehouse, 1, 2015)
+
+
+def test_a_fact_that_was_rebuilt_meanwhile_does_not_get_the_batch_twice(small_warehouse, incoming):
+    with stopped_before(SALES_FACT):
+        lines.ingest_lines(small_warehouse, incoming, TILL)
+    rebuild_fact(small_warehouse)
+    lines.ingest_lines(small_warehouse, incoming, TILL)
+    assert sizes(small_warehouse) == SIZES_AFTER
+
+
+def test_a_fact_that_is_added_later_holds_the_earlier_batches_once(spark, small_folder, warehouse):
+    ingestion.ingest_lines(spark, small_folder, warehouse)
+    for job in (warehousing.build_sales_fact, ingestion.maintain_sales_fact):
+        job(spark, small_folder, warehouse)
+        assert sizes(warehouse) == SIZES_AFTER
+
+
+def test_new_rows_under_a_used_batch_name_are_refused_and_not_ignored(small_warehouse, incoming):
+    lines.ingest_lines(small_warehouse, incoming, TILL)
+    with pytest.raises(UsedBatch):
+        lines.ingest_lines(small_warehouse, incoming.withColumn("quantity", F.lit(7)), TILL)
+    orders.place_order(small_warehouse, "t1_s", 1, Batch("counter", 5), NOON)
+    with pytest.raises(UsedBatch):
+        orders.place_order(small_warehouse, "t1_s", 1, Batch("counter", 4), NOON)
 
 
 def test_a_strict_batch_is_stored_wholly_or_not_at_all(small_warehouse, incoming):

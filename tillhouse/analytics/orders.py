@@ -67,8 +67,8 @@ def sales_cube(
     """
 
     def first_in(*columns: str) -> Column:
-        within_order = Window.partitionBy("order_id", *columns).orderBy("category", "size")
-        return F.row_number().over(within_order) == 1
+        others = [name for name in ("category", "size") if name not in columns]
+        return F.row_number().over(Window.partitionBy("order_id", *columns).orderBy(*others)) == 1
 
     cells = (
         described_lines(lines, products, product_types)

@@ -13,7 +13,7 @@ from tillhouse.analytics.revenue import control_totals
 from tillhouse.etl.loading import rebuild_warehouse
 from tillhouse.intake.checks import BatchRefused
 from tillhouse.intake.orders import place_order
-from tillhouse.intake.posting import UnfinishedBatch
+from tillhouse.intake.posting import UnfinishedBatch, UsedBatch
 from tillhouse.plans.inputs import MissingTable
 from tillhouse.plans.registry import named_queries
 from tillhouse.schemas import OPERATIONAL_TABLES, SALES_FACT
@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     warehouse = Warehouse(spark, options.namespace, options.location) if options.namespace else None
     try:
         result = options.run(spark, warehouse, options)
-    except (BatchRefused, MissingTable, UnfinishedBatch) as problem:
+    except (BatchRefused, MissingTable, UnfinishedBatch, UsedBatch) as problem:
         parser.exit(1, f"{problem}\n")
     if options.output:
         result.write.parquet(options.output)

@@ -10,6 +10,7 @@ from tillhouse.etl.summaries import months_of
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.conditions import differs
 from tillhouse.functions.dates import YEAR_MONTH, month_number, year_month
+from tillhouse.intake.posting import require_finished
 from tillhouse.operators.joins import join_order_lines
 from tillhouse.operators.keys import not_yet_stored
 from tillhouse.operators.reports import add_up, money_as_double
@@ -25,6 +26,7 @@ def rebuild_fact_month(warehouse: Warehouse, month: int, year: int) -> DataFrame
     """
     if not 1 <= month <= 12:
         raise ValueError(f"There is no month {month}.")
+    require_finished(warehouse)
     before = warehouse.read(SALES_FACT)
     orders = narrow_to_month(*map(warehouse.read, ORDER_TABLES), month, year)
     rebuilt = fact_to_store(*orders, *map(warehouse.read, CATALOG_TABLES))

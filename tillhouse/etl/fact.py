@@ -14,7 +14,13 @@ from tillhouse.operators.joins import join_order_lines, join_product_types, join
 from tillhouse.operators.keys import in_key_range
 from tillhouse.operators.reports import filter_month
 from tillhouse.operators.skew import join_parent
-from tillhouse.schemas import CATALOG_TABLES, OPERATIONAL_TABLES, ORDER_TABLES, SALES_FACT
+from tillhouse.schemas import (
+    CATALOG_TABLES,
+    OPERATIONAL_TABLES,
+    ORDER_LINES,
+    ORDER_TABLES,
+    SALES_FACT,
+)
 from tillhouse.sources.warehouse import Warehouse, cluster_by_month
 
 ORDER_ATTRIBUTES = ("order_date", "order_time")
@@ -115,7 +121,8 @@ def fresh_fact(warehouse: Warehouse) -> DataFrame:
 
 def rebuild_fact(warehouse: Warehouse) -> None:
     """Replace the stored fact with a fresh one."""
-    warehouse.replace({SALES_FACT: fact_to_store(*map(warehouse.read, OPERATIONAL_TABLES))})
+    fact = fact_to_store(*map(warehouse.read, OPERATIONAL_TABLES))
+    warehouse.replace({SALES_FACT: fact}, includes=warehouse.latest_batches(ORDER_LINES))
 
 
 def _finish(joined: DataFrame) -> DataFrame:

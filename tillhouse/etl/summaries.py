@@ -51,14 +51,11 @@ def category_months(fact: DataFrame) -> DataFrame:
     )
 
 
-def start_monthly_mart(warehouse: Warehouse, upcoming: Batch) -> None:
-    """Summarise the stored lines, unless the summary exists already.
-
-    If they include the upcoming batch, the summary notes that, so as not to add it again.
-    """
+def start_monthly_mart(warehouse: Warehouse) -> None:
+    """Summarise the stored lines, unless the summary exists already."""
     if not warehouse.holds(CATEGORY_MONTHS):
-        included = upcoming if warehouse.has_taken(ORDER_LINES, upcoming) else None
-        warehouse.replace({CATEGORY_MONTHS: category_months(fresh_fact(warehouse))}, included)
+        summary = {CATEGORY_MONTHS: category_months(fresh_fact(warehouse))}
+        warehouse.replace(summary, includes=warehouse.latest_batches(ORDER_LINES))
 
 
 def refresh_monthly_mart(warehouse: Warehouse, new_fact_rows: DataFrame, batch: Batch) -> DataFrame:

@@ -4,8 +4,6 @@ The outcome is that of inserting them one by one in arrival order, but it is com
 group summaries: the first claim to each line id, and the line that opens each new order.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +56,7 @@ def ingest_lines(
     Declined lines go to `line_quarantine`. With `on_error="raise"`, a single one raises
     `BatchRefused` before any table is written. Applying a batch again adds nothing twice.
     """
-    judge = partial(_judge_against, warehouse, incoming, batch.feed)
-    verdicts = record_verdicts(warehouse, LINE_JOURNAL, batch, judge, on_error)
+    verdicts = _record_lines(warehouse, incoming, batch, on_error)
     warehouse.append({LINE_QUARANTINE: declined(verdicts), **postings(warehouse, verdicts)}, batch)
     return verdicts
 
@@ -72,9 +69,7 @@ def replay_quarantined_lines(warehouse: Warehouse, batch: Batch) -> DataFrame:
     """
     quarantine = warehouse.read(LINE_QUARANTINE)
     retried = F.col("reason") == UNKNOWN_PRODUCT
-    offered = INCOMING_LINES.conform(quarantine.where(retried))
-    judge = partial(_judge_against, warehouse, offered, batch.feed)
-    verdicts = record_verdicts(warehouse, LINE_JOURNAL, batch, judge)
+    verdicts = _record_lines(warehouse, quarantine.where(retried), batch, "quarantine")
     warehouse.append(postings(warehouse, verdicts), batch)
     remaining = quarantine.where(~retried).unionByName(LINE_QUARANTINE.conform(declined(verdicts)))
     warehouse.replace({LINE_QUARANTINE: remaining}, batch)
@@ -103,11 +98,19 @@ def backfill_orders(
     return created
 
 
-def _judge_against(warehouse: Warehouse, incoming: DataFrame, feed: str) -> DataFrame:
-    # An off-hours line is not stored, yet it has used up its id for the rest of its feed.
-    spent = warehouse.read_feed(LINE_JOURNAL, feed).where(F.col("status") == OUTSIDE_HOURS)
-    taken_ids = warehouse.read(ORDER_LINES).select("line_id").union(spent.select("line_id"))
-    return judge_lines(incoming, warehouse.read(ORDER_HEADERS), taken_ids, warehouse.read(PRODUCTS))
+def _record_lines(
+    warehouse: Warehouse, incoming: DataFrame, batch: Batch, on_error: checks.OnError
+) -> DataFrame:
+    offered = INCOMING_LINES.conform(incoming)
+
+    def judge() -> DataFrame:
+        # An off-hours line is not stored, yet it has used up its id for the rest of its feed.
+        earlier = warehouse.read_feed(LINE_JOURNAL, batch.feed)
+        spent = earlier.where(F.col("status") == OUTSIDE_HOURS).select("line_id")
+        taken = warehouse.read(ORDER_LINES).select("line_id").union(spent)
+        return judge_lines(offered, warehouse.read(ORDER_HEADERS), taken, warehouse.read(PRODUCTS))
+
+    return record_verdicts(warehouse, LINE_JOURNAL, batch, offered, judge, on_error)
 
 
 def _decline_duplicates(lines: DataFrame, taken_ids: DataFrame) -> DataFrame:

@@ -77,7 +77,9 @@ def add_orders(
         fresh = not_yet_stored(requests.dropDuplicates(["request_id"]), nearby, "request_id")
         return judge_requests(fresh, *map(warehouse.read, (*ORDER_TABLES, PRODUCTS)), lowest_id)
 
-    verdicts = record_verdicts(warehouse, REQUEST_JOURNAL, batch, judge, on_error)
+    # A request that is stamped with the present has another time when it is repeated.
+    offered = requests.select("request_id", "product_id", "quantity")
+    verdicts = record_verdicts(warehouse, REQUEST_JOURNAL, batch, offered, judge, on_error)
     orders = postings(warehouse, verdicts.withColumn("created_header", F.lit(True)))
     warehouse.append({REQUEST_QUARANTINE: declined(verdicts), **orders}, batch)
     return verdicts

@@ -37,34 +37,52 @@ class UnfinishedBatch(Exception):
     """An earlier batch was judged but not fully stored, and has to be run again first."""
 
 
+class UsedBatch(Exception):
+    """Rows that were never judged came under the name and number of a batch that is done."""
+
+
 def record_verdicts(
     warehouse: Warehouse,
     journal: Table,
     batch: Batch,
+    offered: DataFrame,
     judge: Callable[[], DataFrame],
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Judge a batch once and return the stored verdicts.
 
     With `on_error="raise"`, a single declined row raises `BatchRefused` before any table is
-    written. A new batch is also refused while another is unfinished, for it could take the keys
-    that the other was granted but has not stored yet.
+    written. When a batch comes again, the journal must hold all the `offered` rows, so that new
+    rows under a used name cannot vanish unnoticed.
     """
 
     def decide() -> DataFrame:
-        judged = warehouse.latest_batches(LINE_JOURNAL) | warehouse.latest_batches(REQUEST_JOURNAL)
-        unfinished = judged - warehouse.latest_batches(ORDER_LINES)
-        if unfinished:
-            raise UnfinishedBatch(f"Run {unfinished.pop()} again before {batch}.")
+        require_finished(warehouse)
         if not must_raise(on_error):
             return judge()
         verdicts = stage(judge())
         refuse_if_any(declined(verdicts), *journal.key)
         return verdicts
 
+    if warehouse.has_taken(journal, batch):
+        judged = warehouse.read_feed(journal, batch.feed).select(*offered.columns)
+        if not offered.distinct().subtract(judged).isEmpty():
+            raise UsedBatch(f"{batch} or a later one was stored with other rows.")
     return warehouse.journal(journal, batch, decide)
 
 
+def require_finished(warehouse: Warehouse) -> None:
+    """Raise `UnfinishedBatch` if a judged batch has not reached all its tables.
+
+    A new batch could otherwise take the keys that this one was granted but has not stored yet.
+    """
+    judged = warehouse.latest_batches(LINE_JOURNAL) | warehouse.latest_batches(REQUEST_JOURNAL)
+    last_posted = SALES_FACT if warehouse.holds(SALES_FACT) else ORDER_LINES
+    unfinished = judged - warehouse.latest_batches(last_posted)
+    if unfinished:
+        raise UnfinishedBatch(f"Run {unfinished.pop()} again first.")
+
+
 def accepted(verdicts: DataFrame) -> DataFrame:
     """The rows that passed every check."""
     return verdicts.where(F.col("status") == ACCEPTED)

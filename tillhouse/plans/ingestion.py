@@ -1,7 +1,7 @@
 """Queries that take the source's feeds into the warehouse, each feed as one batch.
 
-`feed` names that batch. Running a query again under the same name adds nothing; give each new
-delivery a name of its own.
+`feed` names that batch. Running a query again under the same name adds nothing. Each new
+delivery needs a name of its own, and is refused under a used one.
 """
 
 import datetime as dt
@@ -107,7 +107,7 @@ def refresh_monthly_mart(
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES)
     batch = Batch(feed)
-    summaries.start_monthly_mart(warehouse, batch)
+    summaries.start_monthly_mart(warehouse)
     new_lines = accepted(lines.ingest_lines(warehouse, data.incoming_lines, batch))
     return summaries.refresh_monthly_mart(warehouse, new_fact_rows(warehouse, new_lines), batch)
 

@@ -53,15 +53,23 @@ class Inputs:
     def stock(self, warehouse: Warehouse | None, *tables: Table) -> Warehouse:
         """The warehouse to work in, after copying in those of `tables` that it lacks."""
         warehouse = warehouse or self._warehouse or Warehouse.scratch(self.spark)
-        warehouse.replace(
-            {
-                table: fact.fact_to_store(*self.tables) if table == SALES_FACT else self.read(table)
-                for table in tables
-                if not warehouse.holds(table)
-            }
-        )
+        self.store(warehouse, *(table for table in tables if not warehouse.holds(table)))
         return warehouse
 
+    def store(self, warehouse: Warehouse, *tables: Table) -> None:
+        """Replace tables of a warehouse with the source's.
+
+        The fact is built anew, from the warehouse's own tables as far as it has them.
+        """
+
+        def current(table: Table) -> DataFrame:
+            return warehouse.read(table) if warehouse.holds(table) else self.read(table)
+
+        changes = {table: self.read(table) for table in tables if table != SALES_FACT}
+        if SALES_FACT in tables:
+            changes[SALES_FACT] = fact.fact_to_store(*map(current, schemas.OPERATIONAL_TABLES))
+        warehouse.replace(changes, includes=warehouse.latest_batches(schemas.ORDER_LINES))
+
     @cached_property
     def headers(self) -> DataFrame:
         return self.read(schemas.ORDER_HEADERS)

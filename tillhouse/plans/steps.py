@@ -49,7 +49,7 @@ def create_tables(
     """Replace the four operational tables with the source's; return their stored row counts."""
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
-    warehouse.replace({table: data.read(table) for table in OPERATIONAL_TABLES})
+    data.store(warehouse, *OPERATIONAL_TABLES)
     return reports.union_all(
         warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")

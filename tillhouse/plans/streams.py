@@ -1,4 +1,7 @@
-"""Queries that replay the source's tables through a streaming job and return what it stored."""
+"""Queries that replay the source's tables through a streaming job and return what it stored.
+
+A warehouse takes each replay once. For rows that keep coming, start the job from `streaming`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.revenue import control_totals
 from tillhouse.etl import corrections, loading, merging
-from tillhouse.etl.fact import fact_to_store
 from tillhouse.plans.inputs import MONTH, YEAR, Inputs, Source
 from tillhouse.schemas import (
     CATALOG_TABLES,
@@ -84,10 +83,10 @@ def normalize_order_times(
 def build_sales_fact(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Replace the sales fact with one built from the source's tables, and return it."""
+    """Replace the sales fact with one built from the four operational tables, and return it."""
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
-    warehouse.replace({SALES_FACT: fact_to_store(*data.tables)})
+    data.store(warehouse, SALES_FACT)
     return warehouse.read(SALES_FACT).drop("arrival_id")
 
 

@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without a sort, where every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes few months, so it can keep their files open and need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Keep the code that a micro-batch compiles for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keep the state of streams on disk and off the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

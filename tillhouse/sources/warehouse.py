@@ -113,13 +113,19 @@ class Warehouse:
         changes: Mapping[Table, DataFrame],
         batch: Batch | None = None,
         months: Collection[int] | None = None,
+        includes: Collection[Batch] = (),
     ) -> None:
         """Replace each table that lacks the batch, or only some of its months, with new rows.
 
         Rows are matched to columns by name. The tables are written side by side and then
-        published in the order given.
+        published in the order given. `includes` names earlier batches whose rows are among the
+        new ones, so that a table rebuilt from another one does not take them a second time.
         """
-        self._change(changes, lambda part: months is None or part.load_month in months, batch)
+
+        def is_replaced(part: Partition) -> bool:
+            return months is None or part.load_month in months
+
+        self._change(changes, is_replaced, batch, includes)
 
     def append(self, changes: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
         """Like `replace`, but keep all stored rows."""
@@ -155,6 +161,7 @@ class Warehouse:
         changes: Mapping[Table, DataFrame],
         retire: Callable[[Partition], bool],
         batch: Batch | None,
+        includes: Collection[Batch] = (),
         label: str = "",
     ) -> None:
         load_id = (f"{batch.feed}-{batch.number}-" if batch else label) + uuid4().hex[:12]
@@ -167,8 +174,8 @@ class Warehouse:
                 raise ConcurrentChange(f"{self.namespace}.{table.name} was changed by another job.")
             if table in written:
                 kept = [part for part in state.partitions if not retire(part)]
-                feeds = {**state.feeds, batch.feed: batch.number} if batch else state.feeds
-                state = _Published(kept + written[table], feeds)
+                taken = {each.feed: each.number for each in (*includes, batch) if each}
+                state = _Published(kept + written[table], state.feeds | taken)
             self._publish(table, state)
 
     def _compact(self, tables: Iterable[Table], before: Batch) -> None:

@@ -46,7 +46,8 @@ def stream_request_monitor(
 ) -> DataStreamWriter:
     """Keep `request_windows` current, counting each request once and correcting old windows.
 
-    Spark's state remembers every request id, so run this with the RocksDB state store.
+    Spark's state remembers every request id, so run this with the RocksDB state store. Requests
+    are judged by the catalogue as it is at the start; restart the stream after a release.
     """
 
     def store(changed: DataFrame, batch: Batch) -> None:

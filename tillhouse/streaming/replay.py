@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.numbering import number_rows
 from tillhouse.schemas import Table
 from tillhouse.sources.deliveries import HEADER_LINE, POSITION
 from tillhouse.sources.scratch import scratch_path, stage
@@ -18,16 +17,22 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import drain, read_export_stream, read_parquet_stream
 
 SLICES = 3
+KEYS_FOR_CUTS = 1000
 
 StreamingJob = Callable[..., DataStreamWriter]
 
 
 def slices(rows: DataFrame, key: str, count: int = SLICES) -> list[DataFrame]:
-    """Cut all rows into `count` equally wide, rising ranges of a non-null whole-number key."""
-    low, high = rows.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
-    ends = [low + (high - low) * part // count for part in range(1, count + 1)]
-    after = [F.lit(True), *(F.col(key) > end for end in ends)]
-    return [rows.where(start & (F.col(key) <= end)) for start, end in zip(after, ends)]
+    """Cut all rows into `count` rising ranges of a non-null key that are about equally large.
+
+    The cuts are taken from the keys with the lowest hashes, which are the same on every run.
+    """
+    drawn = rows.select(key).orderBy(F.xxhash64(key)).limit(KEYS_FOR_CUTS).collect()
+    keys = sorted(row[key] for row in drawn) or [None]
+    cuts = [keys[len(keys) * part // count] for part in range(1, count)]
+    starts = [F.lit(True), *(F.col(key) >= cut for cut in cuts)]
+    ends = [*(F.col(key) < cut for cut in cuts), F.lit(True)]
+    return [rows.where(start & end) for start, end in zip(starts, ends)]
 
 
 def replay(
@@ -53,11 +58,10 @@ def replay_exports(job: StreamingJob, delivery: DataFrame, warehouse: Warehouse)
     checkpoint, folder = scratch_path(spark, "checkpoint"), scratch_path(spark, "landing")
     is_header = F.col("line_no") == HEADER_LINE
     header = F.max(F.when(is_header, F.col("line_text")).otherwise("")).alias("line_text")
-    headers = stage(number_rows(delivery.groupBy("file_name").agg(header), ["file_name"], "place"))
-    for landing in slices(headers, "place"):
+    for landing in slices(stage(delivery.groupBy("file_name").agg(header)), "file_name"):
         data = delivery.where(~is_header).join(landing, "file_name", "semi")
         (
-            data.unionByName(landing.drop("place"), allowMissingColumns=True)
+            data.unionByName(landing, allowMissingColumns=True)
             .orderBy(*POSITION)
             .select("file_name", "line_text")
             .write.mode("append")
