@@ -225,6 +225,17 @@ def test_requests_become_orders_with_the_next_ids(spark, small_warehouse):
     assert_same_rows(small_warehouse.read(SALES_FACT), fresh_fact(small_warehouse))
 
 
+def test_ids_go_on_above_what_another_feed_stored_meanwhile(spark, small_warehouse, split_joins):
+    def place(number):
+        order = orders.place_order(small_warehouse, "t1_s", 1, Batch("counter", number), NOON)
+        return order.select("order_id", "line_id").first()
+
+    assert [place(0), place(1)] == [(11, 14), (12, 15)]
+    from_till = frame(spark, INCOMING_LINES, [(1, 40, 50, "t1_s", 1, NOON)])
+    lines.ingest_lines(small_warehouse, from_till, TILL)
+    assert [place(2), place(9)] == [(51, 41), (52, 42)]
+
+
 def test_generated_orders_are_uniform_and_consecutive(small_warehouse):
     count = 8000
     made = orders.generate_orders(small_warehouse, count, "trial", now=NOON).collect()

@@ -28,10 +28,12 @@ def test_on_messy_tables(spark, messy_folder, name):
         "split_by_existence",
         "category_growth",
         "refund_audit",
+        "stream_add_orders",
         "stream_monthly_mart",
+        "stream_order_rounds",
     ],
 )
-def test_with_hot_keys_split_off(spark, messy_folder, split_joins, name):
+def test_as_if_every_table_were_large(spark, messy_folder, split_joins, name):
     assert_matches_sql(QUERIES[name](spark, messy_folder), expected_sql(name), messy_folder)
 
 

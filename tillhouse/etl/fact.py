@@ -11,7 +11,7 @@ from tillhouse.functions.clock import parse_time, working_hours_flag
 from tillhouse.functions.dates import season
 from tillhouse.functions.text import KEYWORD, keyword_flag
 from tillhouse.operators.joins import join_order_lines, join_product_types, join_products
-from tillhouse.operators.keys import in_key_range
+from tillhouse.operators.keys import in_key_range, named_by
 from tillhouse.operators.reports import filter_month
 from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import (
@@ -107,7 +107,8 @@ def lookup_attributes(
     new_lines: DataFrame, headers: DataFrame, products: DataFrame, product_types: DataFrame
 ) -> DataFrame:
     """Every line with its order's and its product's attributes, null where a key has no match."""
-    dated = normalize_order_times(join_parent(new_lines, headers, "order_id", "left"))
+    their_headers = normalize_order_times(named_by(headers, new_lines, "order_id"))
+    dated = join_parent(new_lines, their_headers, "order_id", "left")
     described = join_product_types(join_products(dated, products), product_types)
     return described.select(*new_lines.columns, *ORDER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
 

@@ -9,8 +9,9 @@ from tillhouse.functions.draws import SEED, random_below, random_quantity
 from tillhouse.intake import checks
 from tillhouse.intake.checks import ACCEPTED, OUTSIDE_HOURS, UNKNOWN_PRODUCT
 from tillhouse.intake.posting import REQUEST_JOURNAL, declined, postings, record_verdicts
-from tillhouse.operators.keys import in_key_range, mark_existence, not_yet_stored
+from tillhouse.operators.keys import mark_existence, not_yet_stored
 from tillhouse.operators.numbering import nth_free_id, number_rows
+from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schemas import ORDER_REQUESTS, ORDER_TABLES, PRODUCTS, Table
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse
@@ -73,9 +74,9 @@ def add_orders(
 
     def judge() -> DataFrame:
         answered = warehouse.read_feed(REQUEST_JOURNAL, batch.feed)
-        nearby = in_key_range(answered, requests, "request_id")
-        fresh = not_yet_stored(requests.dropDuplicates(["request_id"]), nearby, "request_id")
-        return judge_requests(fresh, *map(warehouse.read, (*ORDER_TABLES, PRODUCTS)), lowest_id)
+        fresh = not_yet_stored(requests.dropDuplicates(["request_id"]), answered, "request_id")
+        headers, lines = (_latest_ids(warehouse, table, batch) for table in ORDER_TABLES)
+        return judge_requests(fresh, headers, lines, warehouse.read(PRODUCTS), lowest_id)
 
     # A request that is stamped with the present has another time when it is repeated.
     offered = requests.select("request_id", "product_id", "quantity")
@@ -126,3 +127,14 @@ def generate_orders(
     """
     requests = random_requests(warehouse.read(PRODUCTS), n, seed, now)
     return add_orders(warehouse, requests, Batch(feed))
+
+
+def _latest_ids(warehouse: Warehouse, table: Table, batch: Batch) -> DataFrame:
+    """Ids that include a table's largest. A large table is read only above the previous batch."""
+    (key,) = table.key
+    stored = warehouse.read(table).select(key)
+    if batch.number == 0 or fits_broadcast(stored):
+        return stored
+    previous = warehouse.read_feed(REQUEST_JOURNAL, batch.feed, batch.number - 1).select(key)
+    (last,) = previous.agg(F.max(key)).first()
+    return stored if last is None else previous.union(stored.where(F.col(key) > last))

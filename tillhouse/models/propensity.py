@@ -4,7 +4,7 @@ import datetime as dt
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,12 +74,14 @@ def _with_probability(training: DataFrame, cases: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         family="binomial", labelCol="has_keyword", weightCol="count", regParam=PENALTY / orders
     )
-    model = regression.fit(training.withColumn("features", _features()))
-    scored = model.transform(cases.withColumn("features", _features()))
-    return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
+    features = _features()
+    model = regression.fit(training.withColumn("features", array_to_vector(F.array(*features))))
+    # Scored as a plain expression, which spares every order the conversion to a vector.
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    return cases.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     period = day_part_of_hour("hour")
     time_of_year = F.col("month") * (2 * math.pi / 12)
     features = [
@@ -91,4 +93,4 @@ def _features() -> Column:
         F.sin(time_of_year),
         F.cos(time_of_year),
     ]
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    return [feature.cast("double") for feature in features]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import ratio
 from tillhouse.operators.joins import join_product_types, join_products
 from tillhouse.operators.reports import top_groups
+from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import Table
 from tillhouse.sources.scratch import stage
 
@@ -40,12 +41,7 @@ class Segmentation(NamedTuple):
 def order_profiles(
     headers: DataFrame, lines: DataFrame, products: DataFrame, product_types: DataFrame
 ) -> DataFrame:
-    """Each order's lines with a category: their `line_count`, and a `profile` of their shares."""
-
-    def as_share(part: Column) -> Column:
-        share = part["count"] / F.col("line_count")
-        return F.struct(part["category"].alias("category"), share.alias("share"))
-
+    """Each order's lines with a category: their `line_count`, and as `parts` that per category."""
     per_order = (
         join_product_types(join_products(lines, products), product_types)
         .where(F.col("category").isNotNull())
@@ -57,23 +53,34 @@ def order_profiles(
             F.sort_array(F.collect_list(F.struct("category", "count"))).alias("parts"),
         )
     )
-    return headers.join(per_order, "order_id").select(
-        "order_id", "line_count", F.transform("parts", as_share).alias("profile")
-    )
+    return headers.select("order_id").join(per_order, "order_id")
 
 
 def segment_orders(profiles: DataFrame, segments: int = SEGMENTS) -> Segmentation:
-    """Cluster order profiles into at most `segments` segments, numbered from 0."""
-    profiles = stage(profiles)
-    distinct = stage(profiles.groupBy("profile").agg(F.count("*").alias("orders")))
+    """Cluster order profiles into at most `segments` segments, numbered from 0.
+
+    Orders with the same parts are clustered as one weighted point and then look up its segment.
+    """
+
+    def as_share(part: Column) -> Column:
+        share = part["count"] / F.col("line_count")
+        return F.struct(part["category"].alias("category"), share.alias("share"))
+
+    orders = stage(profiles.withColumn("point", F.xxhash64("parts")))
+    distinct = stage(
+        orders.groupBy("point", "line_count", "parts")
+        .agg(F.count("*").alias("orders"))
+        .select("point", "orders", F.transform("parts", as_share).alias("profile"))
+    )
     centres = _centres(distinct, _main_category_group(distinct, segments))
     for _ in range(MAX_REFINEMENTS):
         previous, centres = centres, _centres(distinct, _nearest(centres))
         if centres == previous:
             break
     segment = _nearest(centres)
+    assigned = distinct.groupBy("point").agg(F.min(segment).alias("segment"))
     return Segmentation(
-        profiles.select("order_id", "line_count", segment.alias("segment")),
+        join_parent(orders, assigned, "point").select("order_id", "line_count", "segment"),
         _describe(distinct, segment),
     )
 
@@ -89,7 +96,8 @@ def _main_category_group(distinct: DataFrame, segments: int) -> Column:
 def _describe(distinct: DataFrame, segment: Column) -> DataFrame:
     """Each segment's `orders` and `mean_profile`; decimal sums make it the same on every run."""
     return (
-        distinct.select(segment.alias("segment"), "orders", F.posexplode("profile"))
+        distinct.withColumn("segment", segment)
+        .select("segment", "orders", F.posexplode("profile"))
         .groupBy("segment", "col.category")
         .agg(
             F.sum(F.when(F.col("pos") == 0, F.col("orders"))).alias("orders"),

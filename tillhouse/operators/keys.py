@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import join_parent
+from tillhouse.operators.skew import fits_broadcast, join_parent
 from tillhouse.sources.scratch import stage
 
 NULL_KEY = "null_key"
@@ -87,10 +87,11 @@ def named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
     Spark cannot broadcast the batch in an outer or anti join from the batch to the table, but it
-    can here, so a small batch costs a scan of the table and no shuffle. Pass the batch as it was
-    read or staged: after a join, Spark no longer knows that it is small.
+    can here, so a small batch costs a scan of its key range and no shuffle. Pass the batch as it
+    was read or staged: after a join, Spark no longer knows that it is small.
     """
-    return stored.join(batch.select(key).distinct(), key, "semi")
+    nearby = stored if fits_broadcast(stored) else in_key_range(stored, batch, key)
+    return nearby.join(batch.select(key).distinct(), key, "semi")
 
 
 def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

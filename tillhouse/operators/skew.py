@@ -29,7 +29,7 @@ def join_parent(
     tasks that read them and meet their few parents by broadcast, and only the rest are shuffled.
     `probe` may be a DataFrame with the same keys as `rows` that is cheaper to search for hot ones.
     """
-    hot = [] if _fits_broadcast(parent) else _hot_keys(probe or rows, key)
+    hot = [] if fits_broadcast(parent) else _hot_keys(probe or rows, key)
     if not hot:
         return rows.join(parent, key, how)
     listed = F.col(key).isin([value for value in hot if value is not None])
@@ -62,13 +62,13 @@ def with_group_summary(
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list:
     counts = rows.select(key).sample(PROBED_SHARE, seed=0).groupBy(key).count()
     hot = counts.where(F.col("count") >= HOT_ROWS * PROBED_SHARE)
     return [row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

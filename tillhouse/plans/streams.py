@@ -131,7 +131,7 @@ def stream_order_rounds(
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     replay(kitchen.stream_order_rounds, _in_key_order(data, INCOMING_LINES), warehouse)
-    return warehouse.read(kitchen.KITCHEN_ROUNDS)
+    return warehouse.read_view(kitchen.KITCHEN_ROUNDS)
 
 
 def _in_key_order(data: Inputs, *tables: Table) -> dict[Table, list[DataFrame]]:

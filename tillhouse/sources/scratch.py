@@ -1,17 +1,35 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that lasts as long as the application."""
-    folder = _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{folder}/{purpose}-{uuid4().hex}"
+    lasting_folder = _application_folder(spark.sparkContext, _shared_folder(spark))
+    return f"{_short_lived_folder.get() or lasting_folder}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch paths into a new folder, and remove that folder when it ends."""
+    folder = scratch_path(spark, "block")
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        file_system, path = _locate(spark.sparkContext, folder)
+        file_system.delete(path, True)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -41,8 +59,12 @@ def _shared_folder(spark: SparkSession) -> str:
 @cache
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
     """Make a folder of this application's own, which Hadoop removes when the application ends."""
-    path = context._jvm.org.apache.hadoop.fs.Path(shared_folder, f"tillhouse-{uuid4().hex}")
-    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system, path = _locate(context, f"{shared_folder}/tillhouse-{uuid4().hex}")
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return file_system.makeQualified(path).toString()
+
+
+def _locate(context: SparkContext, folder: str) -> tuple:
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

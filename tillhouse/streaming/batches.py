@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.schemas import Table
 from tillhouse.sources.deliveries import locate_lines
+from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.warehouse import Batch
 
 
@@ -36,8 +37,12 @@ def for_each_batch(
     skips the tables that have it already. The feed name therefore belongs to the checkpoint: a
     stream that starts on new data with a new checkpoint needs a new feed name.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda rows, number: apply(rows, Batch(feed, number)))
+
+    def apply_and_tidy(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch(stream.sparkSession):
+            apply(rows, Batch(feed, number))
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_and_tidy)
 
 
 def drain(writer: DataStreamWriter) -> None:

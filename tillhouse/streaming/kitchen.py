@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.etl.summaries import months_of
 from tillhouse.operators.keys import first_per_key, named_by, not_yet_stored
-from tillhouse.operators.reports import union_all
 from tillhouse.schemas import Table
 from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
+from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.streaming.batches import for_each_batch
 
 KITCHEN_LINES = Table(
@@ -17,13 +15,21 @@ KITCHEN_LINES = Table(
     "line_id BIGINT, order_id BIGINT, quantity INT, entered_at TIMESTAMP_NTZ",
     key=("line_id",),
 )
-KITCHEN_ROUNDS = Table(
-    "kitchen_rounds",
+KITCHEN_LEDGER = Table(
+    "kitchen_ledger",
     "order_id BIGINT, round_start TIMESTAMP_NTZ, round_end TIMESTAMP_NTZ, "
-    "line_count BIGINT, units BIGINT",
-    key=("order_id", "round_start"),
-    month_of="round_start",
+    "line_count BIGINT, units BIGINT, withdrawn BOOLEAN",
 )
+KITCHEN_ROUNDS = "kitchen_rounds"
+
+# A kitchen round changes only by gaining lines, so these columns name each version of it for good.
+_VERSION = ["order_id", "round_start", "line_count"]
+
+_CURRENT = f"""
+    SELECT order_id, round_start, round_end, line_count, units
+    FROM (SELECT * FROM {{ledger}} WHERE NOT withdrawn)
+    ANTI JOIN (SELECT * FROM {{ledger}} WHERE withdrawn) USING ({", ".join(_VERSION)})
+"""
 
 # A longer pause between two lines of an order starts a new kitchen round.
 LONGEST_PAUSE = "10 minutes"
@@ -61,6 +67,9 @@ def stream_order_rounds(
     """Keep `kitchen_rounds` current. A late line may extend a stored kitchen round or join two.
 
     The first arrival of a line id counts; lines without a line id or an order id are ignored.
+
+    A batch replaces a kitchen round by entering its withdrawal and its successor in one append to
+    `kitchen_ledger`. So it writes only what it changes, however far back its lines reach.
     """
 
     def assemble(rows: DataFrame, batch: Batch) -> None:
@@ -69,16 +78,27 @@ def stream_order_rounds(
             return not_yet_stored(firsts, warehouse.read(KITCHEN_LINES), "line_id")
 
         fresh = warehouse.journal(KITCHEN_LINES, batch, first_arrivals)
-        touched = named_by(warehouse.read(KITCHEN_ROUNDS), fresh, "order_id")
-        merged = stage(merge_spans(union_all([touched, _as_spans(fresh)])))
-        months = months_of(KITCHEN_ROUNDS, union_all([touched, merged]))
-        others = warehouse.read(KITCHEN_ROUNDS, months).join(merged, "order_id", "anti")
-        rewritten = cluster_by_month(union_all([others, merged]), KITCHEN_ROUNDS)
-        warehouse.replace({KITCHEN_ROUNDS: rewritten}, batch, months)
+        entries = named_by(warehouse.read(KITCHEN_LEDGER), fresh, "order_id")
+        before = stage(warehouse.spark.sql(_CURRENT, ledger=entries))
+        after = merge_spans(before.unionByName(_as_spans(fresh)))
+        warehouse.append({KITCHEN_LEDGER: _ledger_entries(before, after)}, batch)
+        ledger = warehouse.qualified(KITCHEN_LEDGER.name)
+        warehouse.publish_view(KITCHEN_ROUNDS, _CURRENT.format(ledger=ledger))
 
     return for_each_batch(lines, feed, checkpoint, assemble)
 
 
 def _as_spans(lines: DataFrame) -> DataFrame:
     instants = lines.select("order_id", "entered_at", "entered_at", F.lit(1), "quantity")
-    return instants.toDF(*KITCHEN_ROUNDS.columns)
+    return instants.toDF("order_id", "round_start", "round_end", "line_count", "units")
+
+
+def _ledger_entries(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The kitchen rounds that only one side has; those from before are `withdrawn`."""
+    return (
+        before.withColumn("withdrawn", F.lit(True))
+        .unionByName(after.withColumn("withdrawn", F.lit(False)))
+        .groupBy(*before.columns)
+        .agg(F.bool_or("withdrawn").alias("withdrawn"), F.count("*").alias("sides"))
+        .where(F.col("sides") == 1)
+    )
