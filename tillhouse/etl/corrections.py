@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.etl.fact import fact_rows, fact_to_store, narrow_to_month, normalize_order_times
-from tillhouse.etl.summaries import months_of
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.conditions import differs
-from tillhouse.functions.dates import YEAR_MONTH, month_number, year_month
+from tillhouse.functions.dates import YEAR_MONTH, month_number, month_number_of, year_month
 from tillhouse.intake.posting import require_finished
 from tillhouse.operators.joins import join_order_lines
 from tillhouse.operators.keys import not_yet_stored
@@ -75,7 +74,8 @@ def adopt_orphan_lines(warehouse: Warehouse, new_headers: DataFrame, batch: Batc
     """
     headers = stage(normalize_order_times(ORDER_HEADERS.conform(new_headers)))
     theirs = stage(join_order_lines(headers, warehouse.read(ORDER_LINES)))
-    posted = warehouse.read(SALES_FACT, months_of(SALES_FACT, headers))
+    months = headers.select(month_number_of("order_date")).distinct().collect()
+    posted = warehouse.read(SALES_FACT, [month for (month,) in months])
     adopted = cluster_by_month(not_yet_stored(theirs, posted, "line_id"), SALES_FACT)
     warehouse.append({SALES_FACT: fact_rows(adopted, *map(warehouse.read, CATALOG_TABLES))}, batch)
     return warehouse.read_feed(SALES_FACT, batch.feed, batch.number)

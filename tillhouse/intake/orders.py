@@ -20,7 +20,7 @@ REQUEST_QUARANTINE = Table("request_quarantine", f"{ORDER_REQUESTS.ddl}, reason
 
 
 def screen_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each request's `status`, `order_date` and `order_time`; works on a stream as well.
+    """Add each request's `status`, `order_date` and `order_time`.
 
     The product is checked first and then the time. The quantity is never checked.
     """

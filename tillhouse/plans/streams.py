@@ -124,6 +124,16 @@ def stream_request_monitor(
     return warehouse.read(monitor.REQUEST_WINDOWS)
 
 
+def stream_unknown_products(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """How often and when each unlisted product code was keyed in, tallied as lines stream in."""
+    data = Inputs(spark, source)
+    warehouse = data.stock(warehouse, PRODUCTS)
+    replay(monitor.stream_unknown_products, _in_key_order(data, INCOMING_LINES), warehouse)
+    return warehouse.read(monitor.UNKNOWN_CODES)
+
+
 def stream_order_rounds(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:

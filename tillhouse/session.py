@@ -26,10 +26,6 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Keep the code that a micro-batch compiles for the next one.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Keep the state of streams on disk and off the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,14 +1,15 @@
-"""Watching order intake in sliding windows."""
+"""Watching order intake: its outcomes in sliding windows, and the unlisted product codes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.etl.summaries import upsert_by_month
+from tillhouse.etl.summaries import add_to_summary
 from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.intake.checks import ACCEPTED, OUTSIDE_HOURS, UNKNOWN_PRODUCT
 from tillhouse.intake.orders import screen_requests
-from tillhouse.schemas import PRODUCTS, Table
+from tillhouse.operators.keys import not_yet_stored, upsert
+from tillhouse.schemas import ORDER_REQUESTS, PRODUCTS, Table
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.streaming.batches import for_each_batch
@@ -18,14 +19,20 @@ REQUEST_WINDOWS = Table(
     "window_start TIMESTAMP_NTZ, requests BIGINT, unknown_products BIGINT, outside_hours BIGINT, "
     "accepted BIGINT, accepted_units BIGINT",
     key=("window_start",),
-    month_of="window_start",
+)
+SEEN_REQUESTS = Table("seen_requests", ORDER_REQUESTS.ddl, ORDER_REQUESTS.key)
+UNKNOWN_CODES = Table(
+    "unknown_codes",
+    "product_id STRING, feed_lines BIGINT, units BIGINT, "
+    "first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ",
+    key=("product_id",),
 )
 
 WINDOW, SLIDE = "60 minutes", "15 minutes"
 
 
 def request_windows(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Count distinct requests, a batch or a stream of them, by sliding window and outcome."""
+    """Count distinct requests by sliding window and outcome."""
     status = F.col("status")
     counts = (
         screen_requests(requests, products)
@@ -46,19 +53,42 @@ def stream_request_monitor(
 ) -> DataStreamWriter:
     """Keep `request_windows` current, counting each request once and correcting old windows.
 
-    Spark's state remembers every request id, so run this with the RocksDB state store. Requests
-    are judged by the catalogue as it is at the start; restart the stream after a release.
+    A copy may come after any time, so the requests that were seen are kept in a table. As stream
+    state they would grow on the executors without end.
     """
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        upsert_by_month(warehouse, REQUEST_WINDOWS, stage(changed), batch)
+    def count_new(rows: DataFrame, batch: Batch) -> None:
+        def unseen() -> DataFrame:
+            return not_yet_stored(rows.distinct(), warehouse.read(SEEN_REQUESTS), "request_id")
+
+        fresh = warehouse.journal(SEEN_REQUESTS, batch, unseen)
+        increments = request_windows(fresh, warehouse.read(PRODUCTS))
+        add_to_summary(warehouse, REQUEST_WINDOWS, increments, batch)
+
+    return for_each_batch(requests, feed, checkpoint, count_new)
+
+
+def stream_unknown_products(
+    lines: DataFrame, warehouse: Warehouse, checkpoint: str, feed: str = "code_monitor"
+) -> DataStreamWriter:
+    """Keep `unknown_codes` current, so that a product missing from the catalogue shows at once.
 
-    windows = request_windows(_without_copies(requests), warehouse.read(PRODUCTS))
-    return for_each_batch(windows, feed, checkpoint, store).outputMode("update")
+    Spark's state holds one row per unlisted code, and each micro-batch emits those that changed.
+    Resent lines count again. The catalogue is read once, when the stream starts.
+    """
 
+    def store(changed: DataFrame, batch: Batch) -> None:
+        merged = upsert(warehouse.read(UNKNOWN_CODES), stage(changed), UNKNOWN_CODES.key)
+        warehouse.replace({UNKNOWN_CODES: merged}, batch)
 
-def _without_copies(requests: DataFrame) -> DataFrame:
-    """Drop copies within each reading task first: a stream does not combine before its shuffle."""
-    salted = requests.withColumn("reader", F.spark_partition_id())
-    thinned = salted.dropDuplicates(["request_id", "reader"]).drop("reader")
-    return thinned.dropDuplicates(["request_id"])
+    tallies = (
+        lines.join(warehouse.read(PRODUCTS), "product_id", "anti")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("feed_lines"),
+            sum_or_zero("quantity").alias("units"),
+            F.min("entered_at").alias("first_seen"),
+            F.max("entered_at").alias("last_seen"),
+        )
+    )
+    return for_each_batch(tallies, feed, checkpoint, store).outputMode("update")
