@@ -1,9 +1,9 @@
 """Looking at the physical plans that a job runs."""
 
-import io
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,8 @@ _UNSCALABLE = re.compile(
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on `rows`, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
@@ -39,7 +38,8 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
         patch.setattr(frame_type, "collect", lambda rows: collect(noted(rows)))
         patch.setattr(Warehouse, "_write", lambda w, t, rows, load: store(w, t, noted(rows), load))
         yield plans
-    plans.extend(map(plan_of, seen))
+    with ThreadPoolExecutor() as pool:
+        plans.extend(pool.map(plan_of, seen))
 
 
 @contextmanager
@@ -47,4 +47,5 @@ def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
     """Fail if anything that the enclosed job writes or collects has an unscalable step."""
     with recorded_plans(spark) as plans:
         yield
-    assert not [step for plan in plans for step in _UNSCALABLE.findall(plan)]
+    for plan in plans:
+        assert not _UNSCALABLE.findall(plan), plan

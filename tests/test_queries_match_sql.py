@@ -1,20 +1,45 @@
 """Every query whose result SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.plans import only_scalable_plans
 from tillhouse.plans.registry import expected_sql, has_expected_sql, named_queries
+from tillhouse.sources.scratch import stage
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_expected_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not has_expected_sql(name)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables(spark, messy_folder, name):
+def run_selected(request, spark, folder):
+    """Run side by side the queries whose tests use the requesting fixture; each is mostly idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return stage(QUERIES[name](spark, folder))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def messy_runs(request, spark, messy_folder):
     with only_scalable_plans(spark):
-        assert_matches_sql(QUERIES[name](spark, messy_folder), expected_sql(name), messy_folder)
+        return run_selected(request, spark, messy_folder)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_folder):
+    return run_selected(request, spark, empty_folder)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_messy_tables(messy_runs, messy_folder, name):
+    assert_matches_sql(messy_runs[name].result(), expected_sql(name), messy_folder)
 
 
 @pytest.mark.parametrize(
@@ -38,17 +63,16 @@ def test_as_if_every_table_were_large(spark, messy_folder, split_joins, name):
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_the_other_queries_cope_with_messy_tables(spark, messy_folder, name):
-    with only_scalable_plans(spark):
-        assert QUERIES[name](spark, messy_folder).collect()
+def test_the_other_queries_cope_with_messy_tables(messy_runs, name):
+    assert messy_runs[name].result().collect()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), expected_sql(name), empty_folder)
+def test_on_empty_tables(empty_runs, empty_folder, name):
+    assert_matches_sql(empty_runs[name].result(), expected_sql(name), empty_folder)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_the_other_queries_cope_with_empty_tables(spark, empty_folder, name):
+def test_the_other_queries_cope_with_empty_tables(empty_runs, name):
     hours_in_december = 744 if name == "forecast_hourly_orders" else 0
-    assert QUERIES[name](spark, empty_folder).count() == hours_in_december
+    assert empty_runs[name].result().count() == hours_in_december

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import line_amount, line_revenue, percent, ratio, sum_or_zero
 from tillhouse.functions.dates import YEAR_MONTH, year_month
 from tillhouse.operators.numbering import with_sums_before
-from tillhouse.operators.reports import fill_calendar, filter_flag, filter_month, money_as_double
+from tillhouse.operators.reports import (
+    fill_calendar,
+    filter_flag,
+    filter_month,
+    money_as_double,
+    subtotals_by_price,
+)
 from tillhouse.sources.scratch import stage
 
 WEEK = 7
@@ -38,15 +44,16 @@ def control_totals(fact: DataFrame) -> DataFrame:
 def revenue_by_month(fact: DataFrame) -> DataFrame:
     """Every month's revenue, what that figure leaves out, and the year to date."""
     off_hours = F.when(F.col("working_hours") == 0, line_amount())
+    valued_lines = F.when(F.col("price").isNotNull(), F.col("quantified_lines"))
     year_so_far = Window.partitionBy("order_year").orderBy("order_month")
     return money_as_double(
-        _dated(fact)
-        .groupBy(*year_month())
+        subtotals_by_price(_dated(fact), *year_month())
+        .groupBy(*YEAR_MONTH)
         .agg(
             F.sum(line_revenue()).alias("total_revenue"),
             F.sum(off_hours).alias("off_hours_revenue"),
-            F.count("*").alias("line_count"),
-            F.count_if(line_amount().isNull()).alias("unvalued_lines"),
+            F.sum("line_count").alias("line_count"),
+            (F.sum("line_count") - sum_or_zero(valued_lines)).alias("unvalued_lines"),
         )
         .withColumn("year_to_date", F.sum("total_revenue").over(year_so_far))
     )
@@ -88,8 +95,8 @@ def category_growth(fact: DataFrame) -> DataFrame:
 
     whole_month = F.sum("revenue").over(Window.partitionBy(*YEAR_MONTH))
     return money_as_double(
-        _dated(fact)
-        .groupBy("category", *year_month())
+        subtotals_by_price(_dated(fact), "category", *year_month())
+        .groupBy("category", *YEAR_MONTH)
         .agg(sum_or_zero(line_revenue()).alias("revenue"))
         .withColumns(
             {
@@ -103,7 +110,8 @@ def category_growth(fact: DataFrame) -> DataFrame:
 
 def product_revenue_classes(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Rank all products by revenue and class them A, B, C or, if they earn nothing, `none`."""
-    earned = fact.groupBy("product_id").agg(F.sum(line_revenue()).alias("revenue"))
+    subtotals = subtotals_by_price(fact, "product_id")
+    earned = subtotals.groupBy("product_id").agg(F.sum(line_revenue()).alias("revenue"))
     revenues = stage(
         products.join(earned, "product_id", "left").select(
             "product_id", F.zeroifnull("revenue").alias("revenue")

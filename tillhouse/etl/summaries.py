@@ -7,7 +7,7 @@ from tillhouse.etl.fact import fresh_fact
 from tillhouse.etl.merging import INSERTED, UNCHANGED, UPDATED
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.dates import YEAR_MONTH, year_month
-from tillhouse.operators.reports import add_up, money_as_double
+from tillhouse.operators.reports import add_up, money_as_double, subtotals_by_price
 from tillhouse.schemas import ORDER_LINES, Table
 from tillhouse.sources.warehouse import Batch, Warehouse
 
@@ -30,8 +30,9 @@ def add_to_summary(warehouse: Warehouse, table: Table, increments: DataFrame, ba
 
 def category_months(fact: DataFrame) -> DataFrame:
     """Lines, units and revenue of fact rows by month and category."""
-    return fact.groupBy(*year_month(), "category").agg(
-        F.count("*").alias("line_count"),
+    subtotals = subtotals_by_price(fact, *year_month(), "category")
+    return subtotals.groupBy(*CATEGORY_MONTHS.key).agg(
+        F.sum("line_count").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.sum(line_revenue()).alias("total_revenue"),
     )

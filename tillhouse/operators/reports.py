@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import ColumnOrName
 from tillhouse.functions.dates import in_month
 from tillhouse.sources.scratch import stage
 
@@ -61,6 +62,18 @@ def add_up(parts: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in key))
 
 
+def subtotals_by_price(fact: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """`line_count`, summed `quantity` and `quantified_lines` per key, price and working-hours flag.
+
+    Revenue taken from these is the same, but costs a decimal product per price and not per line.
+    """
+    return fact.groupBy(*keys, "price", "working_hours").agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("quantity"),
+        F.count("quantity").alias("quantified_lines"),
+    )
+
+
 def fill_calendar(daily: DataFrame) -> DataFrame:
     """Give a summary by `order_date` a row of zeros for each day missing between its ends."""
     daily = stage(daily.where(F.col("order_date").isNotNull()))
