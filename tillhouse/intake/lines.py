@@ -19,7 +19,7 @@ from tillhouse.operators.keys import (
     named_by,
     not_yet_stored,
 )
-from tillhouse.operators.skew import with_group_summary
+from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import INCOMING_LINES, ORDER_HEADERS, ORDER_LINES, PRODUCTS, Table
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse
@@ -128,13 +128,11 @@ def _date_by_order(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     may_open = F.col("status").isNull() & in_working_hours("order_time")
     opening = F.struct("arrival_id", F.struct(*ORDER_ATTRIBUTES).alias("header"))
-    with_order = with_group_summary(
-        checks.stamp_now(lines, "entered_at"),
-        "order_id",
-        identity=["arrival_id"],
-        aggregates=[F.min(F.when(may_open, opening)).alias("opener")],
-        refine=lambda orders: orders.join(stored, "order_id", "left"),
-    )
+    stamped = checks.stamp_now(lines, "entered_at")
+    openers = stamped.groupBy("order_id").agg(F.min(F.when(may_open, opening)).alias("opener"))
+    orders = stage(openers.join(stored, "order_id", "left"))
+    with_order = join_parent(stamped, orders, "order_id", "left")
+
     opened = F.when(F.col("arrival_id") >= F.col("opener.arrival_id"), F.col("opener.header"))
     header = F.coalesce("stored", opened)
     by_time = F.when(in_working_hours(header["order_time"]), ACCEPTED).otherwise(OUTSIDE_HOURS)

@@ -43,11 +43,7 @@ def mark_key_violations(
     then the rows themselves are not shuffled and keep the order in which they were delivered.
     """
     own = F.struct(*order_by, *carry)
-    claims = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(own).alias("kept"), F.count("*").alias("_rows"))
-    )
+    claims = rows.groupBy(key).agg(F.min(own).alias("kept"), F.count("*").alias("_rows"))
     if stored is None:
         claims = claims.withColumn("_taken", F.lit(False))
     else:

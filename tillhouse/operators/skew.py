@@ -5,7 +5,7 @@ every key. Both are exact, and neither waits for a partition to grow large enoug
 execution to notice it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,18 +39,13 @@ def join_parent(
 
 
 def with_group_summary(
-    rows: DataFrame,
-    key: str,
-    identity: Sequence[str],
-    aggregates: Sequence[Column],
-    refine: Callable[[DataFrame], DataFrame] = lambda summary: summary,
+    rows: DataFrame, key: str, identity: Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:
     """Add aggregates over each `key` to its rows, as a window would, but safe for a hot key.
 
     Rows are salted by `identity`, columns that tell them apart. A summary is copied only to the
     salts that its key really has, so a key with one row costs one copy, and a hot key is spread
-    over `SALTS` tasks. `refine` may filter the summaries or add columns to them before that.
-    Rows with a null key, or whose summary was filtered out, get nulls.
+    over `SALTS` tasks. Rows with a null key get nulls.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), SALTS))
     summaries = (
@@ -58,7 +53,7 @@ def with_group_summary(
         .groupBy(key)
         .agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     )
-    copies = refine(summaries).withColumn("_salt", F.explode("_salt"))
+    copies = summaries.withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 

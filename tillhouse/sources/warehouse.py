@@ -9,6 +9,7 @@ Nothing is ever deleted here; see `Warehouse.stale_partitions`. One job writes a
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from tillhouse.schemas import Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 # A feed's small loads are merged into one after this many batches.
 COMPACT_EVERY = 50
 
@@ -177,6 +180,8 @@ class Warehouse:
                 taken = {each.feed: each.number for each in (*includes, batch) if each}
                 state = _Published(kept + written[table], state.feeds | taken)
             self._publish(table, state)
+            outcome = f"took load {load_id}" if table in written else f"had {batch} already"
+            logger.info("%s.%s %s", self.namespace, table.name, outcome)
 
     def _compact(self, tables: Iterable[Table], before: Batch) -> None:
         def is_earlier(part: Partition) -> bool:
