@@ -15,7 +15,7 @@ from tillhouse.etl.summaries import add_to_summary
 from tillhouse.functions.amounts import line_revenue, rounded_percent
 from tillhouse.functions.clock import day_part, hour_of_day
 from tillhouse.functions.dates import YEAR_MONTH, day_of_week, year_month
-from tillhouse.operators.keys import in_key_range, named_by
+from tillhouse.operators.keys import named_by
 from tillhouse.operators.reports import add_up, money_as_double, union_all
 from tillhouse.schemas import CATALOG_TABLES, ORDER_HEADERS, Table
 from tillhouse.sources.scratch import stage
@@ -118,7 +118,7 @@ def stream_busiest_times(
 
 
 def _as_fact(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    headers = in_key_range(warehouse.read(ORDER_HEADERS), lines, "order_id")
+    headers = named_by(warehouse.read(ORDER_HEADERS), lines, "order_id")
     return sales_fact(headers, lines, *map(warehouse.read, CATALOG_TABLES))
 
 
