@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import join_parent, with_group_summary
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import restage, stage
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 6
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = restage(_small_star(_large_star(edges)), edges)
     centres = edges.select("other", "other").distinct()
     return edges.union(centres).withColumnRenamed("other", "component")
 
@@ -59,9 +59,10 @@ def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
     ranks = nodes.select(F.col("source").alias("node"), F.lit(uniform).alias("rank"))
     error = float("inf")
     while error > tolerance:
+        stepped = ranks
         for _ in range(STEPS_PER_CHECK):
-            ranks = step(ranks)
-        ranks = stage(ranks)
+            stepped = step(stepped)
+        ranks = restage(stepped, ranks)
         # Each step shrinks the error by `damping` at least, so the last change bounds what is left.
         change = ranks.agg(F.sum("change")).first()[0] or 0.0
         error = min(error * damping**STEPS_PER_CHECK, change * damping / (1 - damping))

@@ -1,22 +1,33 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
+import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that lasts as long as the application."""
-    lasting_folder = _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{_short_lived_folder.get() or lasting_folder}/{purpose}-{uuid4().hex}"
+    return f"{_short_lived_folder.get() or _lasting_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a small file that every executor can reach until the application ends."""
+    file_system, path = _locate(spark.sparkContext, f"{_lasting_folder(spark)}/{name}")
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    return path.toString()
 
 
 @contextmanager
@@ -42,18 +53,35 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the files behind results of `stage` that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may pass its starting point as well.
+    """
+    for rows in staged:
+        if rows in _staged_paths:
+            file_system, path = _locate(rows.sparkSession.sparkContext, _staged_paths.pop(rows))
+            file_system.delete(path, True)
+
+
+def restage(rows: DataFrame, replacing: DataFrame) -> DataFrame:
+    """Stage the next state of a loop and release the one before it."""
+    staged = stage(rows)
+    release(replacing)
+    return staged
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _lasting_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _application_folder(context, shared or Path(tempfile.gettempdir()).as_uri())
 
 
 @cache
