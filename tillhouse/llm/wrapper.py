@@ -19,6 +19,8 @@ MAX_CHILDREN = 64
 CONSTANT_SHARE = 0.2
 # In a varying slot, a text is template only if all articles have it and there are this many.
 MIN_ARTICLES = 5
+# The share of their words in which the texts of two copies agree.
+COPY_SHARE = 0.8
 # The share of the varying text that a child must hold to be the article, with the headline or not.
 SHARE_WITH_HEADLINE, SHARE_WITHOUT = 0.25, 0.66
 
@@ -183,12 +185,23 @@ def _score(slot: Slot, node: Node) -> int:
 
 
 def _article_numbers(pages: Sequence[Node]) -> list[int]:
-    """Pages that share their longest uncommon text count once, lest copies pass for template."""
+    """Number copies of an article alike, lest their agreement pass for template.
+
+    Pages are copies if their longest uncommon texts have nearly the same words. A page without
+    any uncommon text adds no evidence and is counted with the first article.
+    """
     texts = [frozenset(node.text for node in page.walk(with_asides=False)) for page in pages]
     distinct = set(texts)
     seen, rare = Counter(text for page in distinct for text in page), max(len(distinct) / 2, 1)
-    marks = [max(((len(t), t) for t in page if seen[t] <= rare), default=None) for page in texts]
-    return [marks.index(mark) for mark in marks]
+    articles, numbers = [], []
+    for page in texts:
+        _, longest = max(((len(t), t) for t in page if seen[t] <= rare), default=(0, ""))
+        words = set(longest.split())
+        alike = [len(words & w) >= COPY_SHARE * max(len(words), len(w)) for w in articles]
+        if words and not any(alike):
+            articles.append(words)
+        numbers.append([*alike, True].index(True) if words else 0)
+    return numbers
 
 
 def _restore_frames(page: Node) -> None:
