@@ -6,6 +6,8 @@ Only the centres, a number per segment and category, ever leave the executors.
 """
 
 import json
+import math
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,9 @@ TASTE_SEGMENTS = Table(
 )
 
 SEGMENTS = 8
-MAX_REFINEMENTS = 20
+
+# The search ends when no centre moves by more than this in any category's share.
+TOLERANCE = 1e-6
 
 # Each category's mean share in every segment.
 Centres = dict[str, list[float]]
@@ -72,11 +76,9 @@ def segment_orders(profiles: DataFrame, segments: int = SEGMENTS) -> Segmentatio
         .agg(F.count("*").alias("orders"))
         .select("point", "orders", F.transform("parts", as_share).alias("profile"))
     )
-    centres = _centres(distinct, _main_category_group(distinct, segments))
-    for _ in range(MAX_REFINEMENTS):
+    previous, centres = None, _centres(distinct, _main_category_group(distinct, segments))
+    while previous is None or _largest_move(previous, centres) > TOLERANCE:
         previous, centres = centres, _centres(distinct, _nearest(centres))
-        if centres == previous:
-            break
     segment = _nearest(centres)
     assigned = distinct.groupBy("point").agg(F.min(segment).alias("segment"))
     return Segmentation(
@@ -119,6 +121,12 @@ def _centres(distinct: DataFrame, segment: Column) -> Centres:
     return {category: [mean.get(category, 0.0) for mean in means] for category in categories}
 
 
+def _largest_move(before: Centres, after: Centres) -> float:
+    """Infinite if a segment has lost all its orders, since the others are then numbered anew."""
+    pairs = (zip_longest(before[name], after[name], fillvalue=math.inf) for name in after)
+    return max((abs(old - new) for shares in pairs for old, new in shares), default=0.0)
+
+
 def _nearest(centres: Centres) -> Column:
     """The number of the centre nearest to `profile`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import cooccurrence_counts
 from tillhouse.operators.reports import union_all
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import release, restage, stage
 
 
 def frequent_itemsets(sets: DataFrame, column: str, min_count: int) -> DataFrame:
@@ -33,13 +33,14 @@ def frequent_itemsets(sets: DataFrame, column: str, min_count: int) -> DataFrame
     )
     while not level.isEmpty():
         found.append(level.select(_extended().alias("items"), "together"))
-        holders = stage(_extend(holders, level))
+        holders = restage(_extend(holders, level), holders)
         level = stage(
             holders.select("prefix", F.explode("rest").alias("last"), "weight")
             .groupBy("prefix", "last")
             .agg(F.sum("weight").alias("together"))
             .where(F.col("together") >= min_count)
         )
+    release(holders)
     return union_all(found).withColumnRenamed("together", "count")
 
 
