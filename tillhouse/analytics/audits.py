@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillhouse.etl.fact import normalize_order_times, timed_headers
 from tillhouse.functions.amounts import line_amount, percent, sum_or_zero
@@ -12,7 +11,7 @@ from tillhouse.functions.clock import in_working_hours, second_of_day
 from tillhouse.functions.conditions import conditional_value, differs, differs_from
 from tillhouse.functions.statistics import content_fingerprint
 from tillhouse.functions.text import fold
-from tillhouse.operators.joins import join_products, summarise_orders
+from tillhouse.operators.joins import join_order_lines, join_products, summarise_orders
 from tillhouse.operators.keys import mark_existence
 from tillhouse.operators.numbering import with_highest_before, with_previous
 from tillhouse.operators.reports import union_all
@@ -24,6 +23,8 @@ from tillhouse.sources.scratch import stage
 # The longest lag of each band, in whole seconds.
 LATENESS_BANDS = {"none": 0, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
 
+_CATALOG_TEXTS = ("product_type_id", "size", "name", "category", "ingredients")
+
 
 def integrity_audit(
     headers: DataFrame, lines: DataFrame, products: DataFrame, product_types: DataFrame
@@ -99,27 +100,29 @@ def double_entered_orders(
 ) -> DataFrame:
     """Orders that repeat the lines of an order placed shortly before them on the same day.
 
-    Orders are compared by a fingerprint of their lines, and only with their direct predecessor, so
-    neither a huge order nor a very common one is gathered anywhere.
+    Orders are compared only with their direct predecessor, and at first by a fingerprint of their
+    lines. Just the few that this brings under suspicion have their distinct lines spelt out.
     """
     content = content_fingerprint("product_id", "quantity").alias("content")
-    orders = (
-        summarise_orders(timed_headers(headers), lines, content)
-        .withColumn("second", second_of_day("order_time"))
-        .select("content.*", "line_count", "order_date", "second", "order_id")
+    timed = timed_headers(headers).withColumn("second", second_of_day("order_time"))
+    pairs = _close_repeats(summarise_orders(timed, lines, content), within_seconds)
+    order = ["order_id", "order_date", "second", "line_count"]
+    both = F.array(F.struct(*order), F.struct(*(f"previous.{name}" for name in order)))
+    suspects = stage(pairs.select(F.inline(both)).distinct())
+    spelt = F.sort_array(F.collect_list(F.struct("product_id", "quantity", "count")))
+    exact = (
+        join_order_lines(suspects, lines)
+        .groupBy(*order, "product_id", "quantity")
+        .count()
+        .groupBy(*order)
+        .agg(F.struct(spelt.alias("items")).alias("content"))
     )
-    sort_key, alike = orders.columns, orders.drop("second", "order_id").columns
-    seconds_apart = F.col("second") - F.col("previous.second")
-    return (
-        with_previous(orders, sort_key, F.struct(*sort_key), "previous")
-        .where(~differs_from("previous", alike) & (seconds_apart <= within_seconds))
-        .select(
-            "order_id",
-            F.col("previous.order_id").alias("previous_order_id"),
-            "order_date",
-            seconds_apart.alias("seconds_apart"),
-            "line_count",
-        )
+    return _close_repeats(exact, within_seconds).select(
+        "order_id",
+        F.col("previous.order_id").alias("previous_order_id"),
+        "order_date",
+        "seconds_apart",
+        "line_count",
     )
 
 
@@ -178,34 +181,47 @@ def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     `drift` is `missing` if only the rebuilt fact has the line, `surplus` if only the kept one has,
     and otherwise `changed`, with the differing columns listed alphabetically.
 
-    Texts cross the shuffle as 64-bit digests: an ingredient list can outweigh all else on its line.
+    The catalogue's texts can outweigh all else on a line, but have few distinct combinations. These
+    are numbered, cross the shuffle as numbers, and are looked up again only for differing lines.
     """
-
-    def digest(name: str) -> Column:
-        if SALES_FACT.schema[name].dataType != StringType():
-            return F.col(name)
-        return F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name)
-
     compared = sorted(set(SALES_FACT.values) - {"arrival_id"})
-    sides = [
-        fact.select("line_id", F.struct(*map(digest, compared)).alias(side))
+    texts = F.struct(*_CATALOG_TEXTS).alias("texts")
+    distinct = kept.select(texts).union(rebuilt.select(texts)).distinct()
+    numbers = stage(distinct.withColumn("number", F.monotonically_increasing_id()))
+    slim = F.struct("number", *(name for name in compared if name not in _CATALOG_TEXTS))
+    left, right = (
+        fact.select("*", texts).join(numbers, "texts").select("line_id", slim.alias(side))
         for side, fact in (("kept", kept), ("rebuilt", rebuilt))
-    ]
-    changes = (F.when(differs(f"kept.{name}", f"rebuilt.{name}"), name) for name in compared)
+    )
+    drifted = left.join(right, "line_id", "full").where(differs("kept", "rebuilt"))
+    for side in ("kept", "rebuilt"):
+        its_texts = numbers.toDF(f"{side}_texts", f"{side}_number")
+        drifted = drifted.join(its_texts, F.col(f"{side}.number") == F.col(f"{side}_number"), "left")
+
+    def changed(name: str) -> Column:
+        part = "_texts" if name in _CATALOG_TEXTS else ""
+        return F.when(differs(f"kept{part}.{name}", f"rebuilt{part}.{name}"), name)
+
     on_both_sides = F.col("kept").isNotNull() & F.col("rebuilt").isNotNull()
     one_sided = conditional_value(F.col("kept").isNull(), "missing", "surplus")
+    return drifted.select(
+        "line_id",
+        F.coalesce("rebuilt.order_id", "kept.order_id").alias("order_id"),
+        conditional_value(on_both_sides, "changed", one_sided).alias("drift"),
+        F.when(on_both_sides, F.concat_ws(",", *map(changed, compared))).alias("changed_columns"),
+        F.col("kept.price").alias("kept_price"),
+        F.col("rebuilt.price").alias("rebuilt_price"),
+    )
+
+
+def _close_repeats(orders: DataFrame, within_seconds: int) -> DataFrame:
+    """The orders that closely follow one of the same `content`, with that `previous` order."""
+    orders = orders.select("content.*", "line_count", "order_date", "second", "order_id")
+    sort_key, alike = orders.columns, orders.drop("second", "order_id").columns
     return (
-        sides[0]
-        .join(sides[1], "line_id", "full")
-        .where(differs("kept", "rebuilt"))
-        .select(
-            "line_id",
-            F.coalesce("rebuilt.order_id", "kept.order_id").alias("order_id"),
-            conditional_value(on_both_sides, "changed", one_sided).alias("drift"),
-            F.when(on_both_sides, F.concat_ws(",", *changes)).alias("changed_columns"),
-            F.col("kept.price").alias("kept_price"),
-            F.col("rebuilt.price").alias("rebuilt_price"),
-        )
+        with_previous(orders, sort_key, F.struct(*sort_key), "previous")
+        .withColumn("seconds_apart", F.col("second") - F.col("previous.second"))
+        .where(~differs_from("previous", alike) & (F.col("seconds_apart") <= within_seconds))
     )
 
 
