@@ -9,8 +9,13 @@ from tillhouse.functions.amounts import line_amount
 from tillhouse.functions.dates import YEAR_MONTH, month_number_of, year_month
 from tillhouse.functions.draws import SEED
 from tillhouse.functions.statistics import content_fingerprint
-from tillhouse.operators.joins import join_product_types, join_products, summarise_orders
-from tillhouse.operators.sampling import stratified_sample
+from tillhouse.operators.joins import (
+    join_product_types,
+    join_products,
+    lines_of,
+    summarise_orders,
+)
+from tillhouse.operators.sampling import sampling_draw, stratified_sample
 from tillhouse.schemas import Table
 from tillhouse.sources.scratch import stage
 
@@ -103,10 +108,14 @@ def frequent_combinations(headers: DataFrame, lines: DataFrame, one_in: int = 20
 def sample_orders_by_month(
     headers: DataFrame, lines: DataFrame, one_in: int = 100, seed: int = SEED
 ) -> DataFrame:
-    """A repeatable sample of whole orders from every month, weighted to stand for that month."""
+    """A repeatable sample of whole orders from every month, weighted to stand for that month.
+
+    Lines whose order draws higher than any sampled one are dropped at the scan, with no join.
+    """
     monthly = headers.select("order_id", "order_date", month_number_of("order_date").alias("month"))
-    sample = stratified_sample(monthly, "month", "order_id", one_in, seed)
-    units = F.sum("quantity").alias("units")
-    return summarise_orders(sample, lines, units, keep_empty=True).select(
+    sample = stage(stratified_sample(monthly, "month", "order_id", one_in, seed))
+    draw, units = sampling_draw("order_id", seed), F.sum("quantity").alias("units")
+    wanted = lines.where(draw <= F.lit(sample.agg(F.max(draw)).first()[0]))
+    return summarise_orders(sample, lines_of(sample, wanted), units, keep_empty=True).select(
         "order_id", *year_month(), "weight", "line_count", F.zeroifnull("units").alias("units")
     )

@@ -20,8 +20,9 @@ from tillhouse.functions.clock import (
 from tillhouse.functions.dates import day_of_week
 from tillhouse.intake.checks import OUTSIDE_HOURS
 from tillhouse.intake.orders import screen_requests
-from tillhouse.operators.joins import join_products, summarise_orders
+from tillhouse.operators.joins import join_products, lines_of, summarise_orders
 from tillhouse.operators.reports import fill_calendar, union_all
+from tillhouse.sources.scratch import stage
 
 
 def day_part_comparison(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -96,12 +97,13 @@ def off_hours_demand(
     `origin` is `stored_order` for orders that revenue leaves out, and `declined_request` for
     requests that only their time keeps out. `active_days` counts the dates with any of them.
     """
-    after_hours = timed_headers(headers).where(~in_working_hours("order_time"))
+    after_hours = stage(timed_headers(headers).where(~in_working_hours("order_time")))
+    priced = join_products(lines_of(after_hours, lines), products)
     value = F.sum(line_amount()).alias("value")
     screened = screen_requests(requests, products)
     declined = screened.where(F.col("status") == OUTSIDE_HOURS).distinct()
     orders = {
-        "stored_order": summarise_orders(after_hours, join_products(lines, products), value),
+        "stored_order": summarise_orders(after_hours, priced, value),
         "declined_request": join_products(declined, products).withColumn("value", line_amount()),
     }
     return (

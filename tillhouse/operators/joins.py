@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ingredient_list
-from tillhouse.operators.skew import join_parent
+from tillhouse.operators.skew import fits_broadcast, join_parent
 
 
 def join_order_lines(
@@ -39,6 +39,15 @@ def join_ingredients(rows: DataFrame, product_types: DataFrame) -> DataFrame:
     return rows.join(product_types.select("product_type_id", ingredient), "product_type_id")
 
 
+def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines narrowed to a few staged orders, where that takes no shuffle; else all lines.
+
+    To be followed by `summarise_orders`, which shuffles less than a join of the lines would.
+    """
+    ids = orders.select("order_id")
+    return lines.join(ids, "order_id", "semi") if fits_broadcast(ids) else lines
+
+
 def summarise_orders(
     headers: DataFrame, lines: DataFrame, *aggregates: Column, keep_empty: bool = False
 ) -> DataFrame:

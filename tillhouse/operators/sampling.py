@@ -1,6 +1,6 @@
 """Stratified samples of an exact size that need no sort of a stratum."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import SEED, random_bits
@@ -12,6 +12,11 @@ BUCKET_BITS = 16
 POOLED_BEYOND = 4
 
 
+def sampling_draw(key: str, seed: int = SEED) -> Column:
+    """The non-negative hash by which keys are ranked for a sample."""
+    return F.shiftrightunsigned(random_bits(key, seed, "sample"), 1)
+
+
 def stratified_sample(
     rows: DataFrame, stratum: str, key: str, one_in: int, seed: int = SEED
 ) -> DataFrame:
@@ -21,7 +26,7 @@ def stratified_sample(
     leading bits tells how many rows precede each bucket, so only the lowest buckets are looked at
     again, each by itself. `stratum` must not be null.
     """
-    drawn = rows.withColumn("_draw", F.shiftrightunsigned(random_bits(key, seed, "sample"), 1))
+    drawn = rows.withColumn("_draw", sampling_draw(key, seed))
     pool = F.lit(POOLED_BEYOND * 2**BUCKET_BITS // one_in + 1)
     bucketed = drawn.withColumn("_bucket", F.least(F.shiftright("_draw", 63 - BUCKET_BITS), pool))
     whole_stratum = Window.partitionBy(stratum)
