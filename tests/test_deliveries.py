@@ -10,7 +10,7 @@ import pytest
 
 from tests.building import as_delivery, frame
 from tests.comparison import assert_same_rows
-from tillhouse.etl.loading import parse_delivery
+from tillhouse.etl.loading import parse_delivery, sift_delivery
 from tillhouse.schemas import ORDER_HEADERS, ORDER_LINES, PRODUCT_TYPES, PRODUCTS
 from tillhouse.sources.deliveries import delivery_table, load_csv, load_quoted_csv, read_delivery
 
@@ -43,6 +43,17 @@ def test_a_file_with_only_a_header_gives_an_empty_typed_table(spark, tmp_path):
     assert (loaded.schema, loaded.count()) == (PRODUCTS.schema, 0)
 
 
+def test_files_of_one_name_in_different_folders_each_lose_their_header(spark, tmp_path):
+    for month in ("jan", "feb"):
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "products.csv").write_text(f"id,type,size,price\np,{month},S,\n")
+    files = f"{tmp_path}/*/products.csv"
+    loaded = load_csv(spark, files, PRODUCTS.schema)
+    assert_same_rows(loaded, [("p", "jan", "S", None), ("p", "feb", "S", None)])
+    winners = sift_delivery(PRODUCTS, read_delivery(spark, files)).loaded
+    assert_same_rows(winners.select("line_no", "product_type_id"), [(2, "feb")])
+
+
 def test_a_quoted_windows_file_is_decoded(spark, tmp_path):
     content = b'id,name,category,list\r\nt1,"Cook\x92s ""Best""",\x80\x81,"Jalape\xf1o, Ham"\r\n'
     (tmp_path / "types.csv").write_bytes(content)

@@ -5,6 +5,7 @@ itself, as `line_text` or, for files that are not UTF-8, as `line_bytes`. Keepin
 position is what lets a load say which of two lines came first and where a reject came from.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -72,7 +73,7 @@ def load_quoted_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_delivery(spark: SparkSession, path: str, dialect: Dialect = PLAIN) -> DataFrame:
-    """Read the files under a path or glob as a delivery. Their names must differ."""
+    """Read the files under a path or glob as a delivery."""
     lines = number_lines(locate_lines(spark.read.text(path, lineSep="\n")))
     if dialect.windows_1252:
         return lines.select(*POSITION, F.col("line_text").cast("binary").alias("line_bytes"))
@@ -85,13 +86,16 @@ def locate_lines(text: DataFrame) -> DataFrame:
     A very large file may come in pieces, in a folder `file_name=<name>`. Spark then supplies the
     column `file_name`, and the pieces count in the order of their paths.
     """
+    path = F.col("_metadata.file_path")
     if "file_name" in text.columns:
-        name = F.coalesce("file_name", F.lit(""))
+        name, file = F.coalesce("file_name", F.lit("")), F.lit("")
     else:
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+        name, file = F.url_decode(encoded), path
     return text.select(
         name.alias("file_name"),
-        F.col("_metadata.file_path").alias("piece"),
+        file.alias("file"),
+        path.alias("piece"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
@@ -101,29 +105,35 @@ def number_lines(located: DataFrame) -> DataFrame:
     """Give located lines their position in their file, however many tasks read that file.
 
     A task ticks off the lines of a block as it reads them; the sizes of the file's earlier blocks
-    turn those ticks into line numbers. Nothing is sorted but the list of blocks.
+    turn those ticks into line numbers. Nothing is sorted but the list of blocks. Files of one name
+    in different folders have their path added to it, and count in the order of their paths.
     """
-    block = ["file_name", "piece", "block_start"]
+    block = ["piece", "block_start"]
     ticked = stage(located.withColumn("tick", F.monotonically_increasing_id()))
-    up_to_block = Window.partitionBy("file_name").orderBy("piece", "block_start")
+    up_to_block = F.sum("lines").over(Window.partitionBy("file_name", "file").orderBy(*block))
+    namesakes = Window.partitionBy("file_name")
+    is_shared = F.min("file").over(namesakes) != F.max("file").over(namesakes)
+    name = F.concat_ws(" ", "file_name", F.when(is_shared, F.col("file")))
     shifts = (
-        ticked.groupBy(*block)
+        ticked.groupBy("file_name", "file", *block)
         .agg(F.count("*").alias("lines"), F.max("tick").alias("last_tick"))
-        .select(*block, (F.sum("lines").over(up_to_block) - F.col("last_tick")).alias("shift"))
-    )
-    return ticked.join(stage(shifts), block).select(
-        "file_name", (F.col("tick") + F.col("shift")).alias("line_no"), "line_text"
+        .select(*block, name.alias("name"), (up_to_block - F.col("last_tick")).alias("shift"))
     )
+    numbered = ticked.join(stage(shifts), block)
+    return numbered.selectExpr("name AS file_name", "tick + shift AS line_no", "line_text")
 
 
-def parse_lines(delivery: DataFrame, schema: StructType, dialect: Dialect = PLAIN) -> DataFrame:
+def parse_lines(
+    delivery: DataFrame, schema: StructType, dialect: Dialect = PLAIN, carry: Sequence[str] = ()
+) -> DataFrame:
     """Turn each data line into its position, its decoded `line_text` and the schema's columns.
 
     Header lines and empty lines are skipped. Fields bind by position and extra ones are ignored.
     A field that is missing, empty, the null marker or not a valid value of its type is null.
+    `carry` names further columns of the delivery to keep.
     """
     text = _decode_windows_1252("line_bytes") if dialect.windows_1252 else F.col("line_text")
-    lines = delivery.select(*POSITION, text.alias("line_text"))
+    lines = delivery.select(*POSITION, *carry, text.alias("line_text"))
     line = F.col("line_text")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     fields = _quoted_fields(record) if dialect.quoted else F.split(record, ",", len(schema) + 1)
@@ -134,7 +144,7 @@ def parse_lines(delivery: DataFrame, schema: StructType, dialect: Dialect = PLAI
     return (
         lines.where((F.col("line_no") != HEADER_LINE) & ~line.isin("", "\r"))
         .withColumn("fields", fields)
-        .select(*POSITION, "line_text", *columns)
+        .select(*lines.columns, *columns)
     )
 
 
