@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.etl.price_history import RELEASE_DELIVERY
 from tillhouse.schemas import INCOMING_LINES, OPERATIONAL_TABLES, ORDER_REQUESTS, Table
 from tillhouse.sources.deliveries import delivery_table
 
@@ -16,6 +17,7 @@ INPUT_TABLES = (
     *OPERATIONAL_TABLES,
     INCOMING_LINES,
     ORDER_REQUESTS,
+    RELEASE_DELIVERY,
     *map(delivery_table, OPERATIONAL_TABLES),
 )
 

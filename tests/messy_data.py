@@ -9,6 +9,7 @@ from decimal import Decimal
 from random import Random
 
 from tests.building import as_delivery
+from tillhouse.etl.price_history import RELEASE_DELIVERY
 from tillhouse.schemas import (
     INCOMING_LINES,
     ORDER_HEADERS,
@@ -62,6 +63,7 @@ def messy_restaurant(seed: int) -> dict[Table, list[tuple]]:
         INCOMING_LINES: _incoming_lines(rng),
         ORDER_REQUESTS: _requests(rng),
         **_deliveries(rng, headers, lines),
+        RELEASE_DELIVERY: _releases(rng),
     }
 
 
@@ -134,6 +136,12 @@ def _deliveries(rng: Random, headers: list[tuple], lines: list[tuple]) -> dict[T
     return {**deliveries, delivery_table(PRODUCT_TYPES): encoded}
 
 
+def _releases(rng: Random) -> list[tuple]:
+    days = [day and dt.date.fromisoformat(day) for day in DAYS[2::2]]
+    listed = _products(rng, rng.choices([*PRODUCT_IDS, None], k=150))
+    return [(*line, rng.choice(days)) for line in _files(rng, listed, _plain_field)]
+
+
 def _plain_field(rng: Random, value: object) -> str:
     if value is None:
         return rng.choice(["", r"\N"])

@@ -23,6 +23,19 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a collected DataFrame have read."""
+    pending, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """A list that, after the block, holds the plan of everything written or collected in it."""

@@ -26,3 +26,19 @@ def stopped_before(table: Table, after_successes: int = 0) -> Iterator[None]:
         patch.setattr(Warehouse, "_publish", publish_or_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def stopped_while_publishing(table: Table) -> Iterator[None]:
+    """Expect the enclosed job to die when it has listed a load but not yet switched the view."""
+    publish_view = Warehouse.publish_view
+
+    def publish_or_stop(warehouse, name, query):
+        if name == table.name:
+            raise RuntimeError("stopped by the test")
+        publish_view(warehouse, name, query)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "publish_view", publish_or_stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -3,20 +3,21 @@
 import math
 from collections import Counter
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparison import assert_same_rows, rows_of
+from tests.row_by_row import Restaurant
 from tests.small_data import NIGHT, NOON, SMALL_RESTAURANT
 from tests.stopping import stopped_before
 from tillhouse.analytics.audits import fact_drift
 from tillhouse.etl.corrections import adopt_orphan_lines, rebuild_fact_month
 from tillhouse.etl.fact import fresh_fact, rebuild_fact
 from tillhouse.intake import checks, lines, orders
-from tillhouse.intake.lines import LINE_QUARANTINE
-from tillhouse.intake.posting import UnfinishedBatch, UsedBatch
+from tillhouse.intake.records import LINE_QUARANTINE, UnfinishedBatch
 from tillhouse.plans import ingestion, warehousing
 from tillhouse.plans.inputs import Inputs
 from tillhouse.schemas import (
@@ -27,7 +28,7 @@ from tillhouse.schemas import (
     PRODUCTS,
     SALES_FACT,
 )
-from tillhouse.sources.warehouse import Batch
+from tillhouse.sources.warehouse import Batch, UsedBatch
 
 TILL = Batch("till")
 INCOMING = SMALL_RESTAURANT[INCOMING_LINES]
@@ -44,38 +45,32 @@ def sizes(warehouse):
     return [warehouse.read(table).count() for table in WRITTEN]
 
 
-def insert_one_by_one(incoming, headers, line_ids, product_ids):
-    for arrival, line_id, order_id, product_id, _, entered_at in sorted(incoming):
-        header = headers.get(order_id, (entered_at.date(), f"{entered_at:%H:%M:%S}"))
-        if line_id is None or order_id is None:
-            status = "null_key"
-        elif product_id not in product_ids:
-            status = "unknown_product"
-        elif line_id in line_ids:
-            status = "duplicate_key"
-        else:
-            line_ids.add(line_id)
-            is_open = "10:00:00" <= (header[1] or "") <= "23:00:00"
-            status = "accepted" if is_open else "outside_hours"
-        if status == "accepted":
-            yield arrival, line_id, order_id, status, order_id not in headers, *header
-            headers[order_id] = header
-        else:
-            yield arrival, line_id, order_id, status, False, None, None
-
-
 def test_a_batch_is_judged_as_if_its_lines_came_one_by_one(spark, messy_folder, messy_rows):
     data = Inputs(spark, messy_folder)
-    expected = insert_one_by_one(
-        messy_rows[INCOMING_LINES],
-        {order_id: tuple(header) for order_id, *header in data.normalized_headers.collect()},
-        {line[0] for line in messy_rows[ORDER_LINES]},
-        {product[0] for product in messy_rows[PRODUCTS]},
-    )
+    expected = Restaurant.stored_in(messy_folder).insert_lines(messy_rows[INCOMING_LINES])
     verdicts = lines.judge_lines(data.incoming_lines, data.headers, data.lines, data.products)
     assert_same_rows(verdicts.select(*lines.VERDICT), expected)
 
 
+def test_resends_across_orders_are_settled_in_arrival_order(spark, small_folder, split_joins):
+    rng, data = Random(3), Inputs(spark, small_folder)
+    rows = [
+        (n, rng.randrange(20, 170), rng.randrange(20, 140), "t1_s", 1, rng.choice([NOON, NIGHT]))
+        for n in range(400)
+    ]
+    incoming = frame(spark, INCOMING_LINES, rows)
+    verdicts = lines.judge_lines(incoming, data.headers, data.lines, data.products)
+    expected = Restaurant.stored_in(small_folder).insert_lines(rows)
+    assert_same_rows(verdicts.select(*lines.VERDICT), expected)
+
+
+def test_a_declined_line_leaves_its_id_free(spark, small_warehouse):
+    for number, moment in enumerate([NIGHT, NOON]):
+        line = frame(spark, INCOMING_LINES, [(number, 30, 60, "t1_s", 1, moment)])
+        verdict = lines.ingest_lines(small_warehouse, line, Batch("till", number)).first()
+    assert verdict.status == "accepted"
+
+
 def test_accepted_lines_reach_every_table_once(small_warehouse, incoming):
     for _ in range(2):
         lines.ingest_lines(small_warehouse, incoming, TILL)

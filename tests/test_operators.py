@@ -91,10 +91,19 @@ def test_a_null_key_has_no_parent_and_repeated_parents_double_nothing(spark):
 
 @pytest.mark.parametrize("batch, expected", [([5, None, 3], [3, 4, 5]), ([None], []), ([], [])])
 def test_a_key_range_includes_both_ends(spark, batch, expected):
-    narrowed = keys.in_key_range(spark.range(9), frame(spark, "id BIGINT", zip(batch)), "id")
+    narrowed = keys.in_key_ranges(spark.range(9), frame(spark, "id BIGINT", zip(batch)), "id")
     assert_same_rows(narrowed, zip(expected))
 
 
+def test_no_key_is_lost_when_ranges_have_to_be_merged(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_RANGES", 4)
+    monkeypatch.setattr(keys, "MAX_CELLS", 10)
+    wanted = [-(2**63), *(3**power for power in range(39)), 2**63 - 1]
+    batch = frame(spark, "id BIGINT", zip(wanted))
+    stored = batch.union(spark.range(-(2**62), 1 - 2**62))
+    assert_same_rows(keys.in_key_ranges(stored, batch, "id"), zip(wanted))
+
+
 def test_an_upsert_treats_null_as_a_key_value(spark):
     stored = frame(spark, "id INT, value STRING", [(1, "old"), (2, "old"), (None, "old")])
     changed = frame(spark, "id INT, value STRING", [(2, None), (3, "new"), (None, "new")])

@@ -53,6 +53,8 @@ def test_on_messy_tables(messy_runs, messy_folder, name):
         "split_by_existence",
         "category_growth",
         "refund_audit",
+        "off_hours_demand",
+        "product_price_history",
         "stream_add_orders",
         "stream_monthly_mart",
         "stream_order_rounds",
@@ -74,5 +76,5 @@ def test_on_empty_tables(empty_runs, empty_folder, name):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_the_other_queries_cope_with_empty_tables(empty_runs, name):
-    hours_in_december = 744 if name == "forecast_hourly_orders" else 0
-    assert empty_runs[name].result().count() == hours_in_december
+    fixed = {"forecast_hourly_orders": 744, "rebuild_after_intake": 6, "reclaim_replaced_data": 5}
+    assert empty_runs[name].result().count() == fixed.get(name, 0)

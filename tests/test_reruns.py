@@ -11,8 +11,9 @@ from tests.stopping import stopped_before
 from tillhouse.analytics.marts import VIEWS
 from tillhouse.etl import corrections
 from tillhouse.etl.loading import LOAD_REJECTS, rejects_of
-from tillhouse.etl.merging import conflicts_of
+from tillhouse.etl.price_history import PRICE_PERIODS
 from tillhouse.etl.summaries import CATEGORY_MONTHS
+from tillhouse.intake.records import conflicts_of
 from tillhouse.plans import warehousing
 from tillhouse.plans.registry import expected_sql, named_queries
 from tillhouse.schemas import (
@@ -40,6 +41,7 @@ QUERIES = named_queries()
         ("maintain_sales_fact", SALES_FACT, 1),
         ("adopt_orphan_lines", SALES_FACT, 2),
         ("refresh_monthly_mart", CATEGORY_MONTHS, 1),
+        ("product_price_history", PRICE_PERIODS, 0),
     ],
 )
 def test_the_result_is_the_same(spark, messy_folder, warehouse, name, table, successes):

@@ -6,16 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.plans import only_scalable_plans, plan_of, recorded_plans
+from tests.plans import only_scalable_plans, plan_of, recorded_plans, rows_scanned
 from tests.small_data import NOON
 from tillhouse.etl.fact import sales_fact
-from tillhouse.etl.loading import sift_delivery
+from tillhouse.etl.loading import load_tables, sift_delivery
 from tillhouse.intake.checks import wall_clock
-from tillhouse.intake.lines import judge_lines
+from tillhouse.intake.judging import judge_lines
 from tillhouse.operators.joins import join_order_lines
-from tillhouse.operators.keys import mark_key_violations
+from tillhouse.operators.keys import mark_key_violations, named_by
 from tillhouse.operators.numbering import with_previous
-from tillhouse.plans import hypotheses, sales
+from tillhouse.plans import hypotheses, modelling, sales, steps
 from tillhouse.plans.inputs import Inputs
 from tillhouse.schemas import ORDER_LINES, SALES_FACT
 from tillhouse.sources.scratch import stage
@@ -138,6 +138,33 @@ def test_a_small_batch_is_judged_without_shuffling_the_stored_tables(spark, smal
     assert re.findall(r"(\w+Join) LeftSemi", "".join(plans)) == ["BroadcastHashJoin"] * 2
 
 
+def test_a_batch_with_a_few_very_old_ids_reads_little_of_history(spark, warehouse, split_joins):
+    size = 4_000_000
+    history = spark.range(size - 1, -1, -1, numPartitions=16)
+    lines = history.selectExpr("id AS line_id", "1 AS order_id", "'p' AS product_id", "1 AS quantity")
+    warehouse.replace({ORDER_LINES: lines})
+    batch = spark.range(5, size, size // 3).union(spark.range(size - 500, size + 9)).toDF("line_id")
+    found = named_by(warehouse.read(ORDER_LINES), batch, "line_id")
+    assert len(found.collect()) == 503
+    assert 0 < rows_scanned(found) < size / 20
+
+
+def test_large_inputs_are_parsed_once_and_scanned_thrice(spark, messy_folder, warehouse, split_joins):
+    data = Inputs(spark, messy_folder)
+    with recorded_plans(spark) as plans:
+        load_tables(warehouse, data.deliveries(ORDER_LINES))
+        stage(judge_lines(data.incoming_lines, data.headers, data.lines, data.products))
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", "".join(plans))
+    assert (scanned.count("order_lines_csv"), scanned.count("incoming_lines")) == (1, 3)
+
+
+def test_reports_on_few_orders_narrow_the_lines_before_any_shuffle(spark, sample_folder):
+    for report in (modelling.sample_orders_by_month, sales.off_hours_demand):
+        partial_sum = r"HashAggregate.*\n(?:(?!.*Exchange).*\n){0,4}.*BroadcastHashJoin LeftSemi"
+        assert re.search(partial_sum, plan_of(report(spark, sample_folder)))
+    assert "GreaterThanOrEqual(order_id," in plan_of(steps.filter_month(spark, sample_folder))
+
+
 @pytest.mark.parametrize(
     "step",
     [

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparison import assert_same_rows
-from tests.stopping import stopped_before
+from tests.stopping import stopped_before, stopped_while_publishing
 from tillhouse.schemas import Table
 from tillhouse.sources import warehouse as warehouse_module
-from tillhouse.sources.scratch import scratch_path, stage
+from tillhouse.sources.scratch import release, restage, scratch_path, stage
 from tillhouse.sources.warehouse import (
     Batch,
     ConcurrentChange,
@@ -122,6 +122,51 @@ def test_a_feeds_small_loads_are_merged(spark, warehouse, visits, monkeypatch):
     assert len({Path(file).parent for file in warehouse.read_feed(NOTES, "till").inputFiles()}) == 3
 
 
+def test_the_view_stays_short_over_many_named_feeds(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "COMPACT_EVERY", 2)
+    fed = [(number, JANUARY) for number in range(9)]
+    for row in fed:
+        warehouse.append({VISITS: frame(spark, VISITS, [row])}, Batch(f"day{row[0]}"))
+    assert_holds(warehouse, VISITS, fed)
+    assert_same_rows(warehouse.read_feed(VISITS, "day3", 0), fed[3:4])
+    (definition,) = spark.sql(f"SHOW CREATE TABLE {warehouse.qualified('visits')}").first()
+    assert definition.count("load_id") == 2
+
+
+def test_a_stop_before_the_view_is_switched_is_mended_by_a_rerun(warehouse, visits):
+    with stopped_while_publishing(NOTES):
+        warehouse.append({NOTES: visits}, Batch("till"))
+    assert warehouse.holds(NOTES)
+    warehouse.append({NOTES: visits}, Batch("till"))
+    assert_holds(warehouse, NOTES, ROWS)
+
+
+def test_reclaiming_frees_replaced_and_abandoned_loads_and_nothing_else(spark, warehouse, visits):
+    visits.write.partitionBy("id").saveAsTable(warehouse.qualified("lorry_loads"))
+    warehouse.replace({VISITS: visits, NOTES: visits})
+    warehouse.append({NOTES: visits}, Batch("till"))
+    with stopped_before(NOTES):
+        warehouse.append({NOTES: visits})
+    with stopped_while_publishing(VISITS):
+        warehouse.replace({VISITS: visits.where("id = 1")})
+    freed = warehouse.reclaim()
+    assert set(freed) == {"visits", "notes"} and all(freed.values())
+    assert not any(warehouse.reclaim().values())
+    for table, rows in ((VISITS, ROWS[:1]), (NOTES, ROWS * 2)):
+        assert_holds(warehouse, table, rows)
+        assert warehouse.rows_in_files(table) == len(rows)
+    assert warehouse.read_view("lorry_loads").count() == 3
+
+
+def test_files_of_another_run_are_listed_but_not_deleted(spark, warehouse, visits, monkeypatch):
+    warehouse.replace({NOTES: visits})
+    monkeypatch.setattr(warehouse_module, "_THIS_RUN", "next")
+    warehouse.replace({NOTES: visits})
+    assert (warehouse.reclaim(), warehouse.rows_in_files(NOTES)) == ({"notes": 0}, 6)
+    spark.sql(*warehouse.drop_statements())
+    assert warehouse.rows_in_files(NOTES) == 3
+
+
 def test_a_write_that_was_overtaken_is_refused(spark, warehouse, visits, monkeypatch):
     rival, write = Warehouse(spark, warehouse.namespace), warehouse._write
 
@@ -177,11 +222,21 @@ def test_a_session_view_replaces_an_older_one(spark, visits):
     assert_same_rows(spark.table("latest"), ROWS[:1])
 
 
-def test_staged_rows_lie_in_the_shared_folder(spark, visits):
-    staged = stage(visits)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(urlparse(shared).path in file for file in staged.inputFiles())
-    assert_same_rows(staged, ROWS)
+def test_staged_rows_lie_in_the_shared_folder(spark, tmp_path):
+    settings = {"spark.checkpoint.dir": str(tmp_path)}
+    session = SimpleNamespace(sparkContext=spark.sparkContext, conf=settings)
+    assert Path(urlparse(scratch_path(session, "stage")).path).is_relative_to(tmp_path)
+
+
+def test_only_staged_files_are_released(spark, visits, tmp_path):
+    visits.write.parquet(str(tmp_path / "input"))
+    source = spark.read.parquet(str(tmp_path / "input"))
+    first = restage(source, source)
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    second = restage(first, first)
+    release(first, source)
+    assert files and not any(file.exists() for file in files)
+    assert_same_rows(second, source)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import line_amount, line_revenue, percent, ratio, sum_or_zero
+from tillhouse.functions.amounts import (
+    keyword_units,
+    line_amount,
+    line_revenue,
+    percent,
+    ratio,
+    sum_or_zero,
+)
 from tillhouse.functions.dates import YEAR_MONTH, year_month
 from tillhouse.operators.numbering import with_sums_before
 from tillhouse.operators.reports import (
@@ -29,13 +36,12 @@ def monthly_revenue(fact: DataFrame, month: int, year: int) -> DataFrame:
 
 def control_totals(fact: DataFrame) -> DataFrame:
     """Monthly counts and sums by which one build of the fact can be checked against another."""
-    keyword_units = F.when(F.col("has_keyword") == 1, F.col("quantity"))
     return money_as_double(
         fact.groupBy(*year_month()).agg(
             F.count("*").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
             F.sum("quantity").alias("units"),
-            F.sum(keyword_units).alias("keyword_units"),
+            F.sum(keyword_units()).alias("keyword_units"),
             F.sum(line_revenue()).alias("total_revenue"),
         )
     )

@@ -13,13 +13,12 @@ from tillhouse.analytics.revenue import control_totals
 from tillhouse.etl.loading import rebuild_warehouse
 from tillhouse.intake.checks import BatchRefused
 from tillhouse.intake.orders import place_order
-from tillhouse.intake.posting import UnfinishedBatch, UsedBatch
-from tillhouse.plans.inputs import MissingTable
+from tillhouse.intake.records import UnfinishedBatch
 from tillhouse.plans.registry import named_queries
 from tillhouse.schemas import OPERATIONAL_TABLES, SALES_FACT
 from tillhouse.session import build_session
 from tillhouse.sources.deliveries import dialect_of, read_delivery
-from tillhouse.sources.warehouse import Batch, Warehouse
+from tillhouse.sources.warehouse import Batch, MissingTable, UsedBatch, Warehouse
 
 # How the text of an option becomes a query's parameter, by that parameter's annotation.
 _PARSERS = {
@@ -59,7 +58,7 @@ def _build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(metavar="command", required=True)
 
     def add_command(name: str, summary: str, run: Callable[..., DataFrame]) -> ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(run=run, folder=None)
         command.add_argument("--namespace", help="the warehouse to work in")
         command.add_argument("--location", help="where a new namespace keeps its files")

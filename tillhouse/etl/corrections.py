@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.etl.fact import fact_rows, fact_to_store, narrow_to_month, normalize_order_times
+from tillhouse.etl.summaries import refresh_summaries
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.conditions import differs
 from tillhouse.functions.dates import YEAR_MONTH, month_number, month_number_of, year_month
-from tillhouse.intake.posting import require_finished
+from tillhouse.intake.records import require_finished
 from tillhouse.operators.joins import join_order_lines
-from tillhouse.operators.keys import not_yet_stored
+from tillhouse.operators.keys import in_key_ranges, named_by, not_yet_stored
 from tillhouse.operators.reports import add_up, money_as_double
-from tillhouse.schemas import CATALOG_TABLES, ORDER_HEADERS, ORDER_LINES, ORDER_TABLES, SALES_FACT
+from tillhouse.schemas import (
+    CATALOG_TABLES,
+    OPERATIONAL_TABLES,
+    ORDER_HEADERS,
+    ORDER_LINES,
+    ORDER_TABLES,
+    SALES_FACT,
+)
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
 
@@ -25,11 +33,13 @@ def rebuild_fact_month(warehouse: Warehouse, month: int, year: int) -> DataFrame
     """
     if not 1 <= month <= 12:
         raise ValueError(f"There is no month {month}.")
+    warehouse.require(*OPERATIONAL_TABLES)
     require_finished(warehouse)
     before = warehouse.read(SALES_FACT)
     orders = narrow_to_month(*map(warehouse.read, ORDER_TABLES), month, year)
     rebuilt = fact_to_store(*orders, *map(warehouse.read, CATALOG_TABLES))
     warehouse.replace({SALES_FACT: rebuilt}, months=[month_number(month, year)])
+    refresh_summaries(warehouse)
 
     old = before.groupBy(*year_month()).agg(F.count("*").alias("lines_before"))
     new = (
@@ -50,8 +60,9 @@ def restate_fact_prices(warehouse: Warehouse, price_list: DataFrame, since: dt.d
     before = warehouse.read(SALES_FACT)
     first_month = month_number(since.month, since.year)
     months = [month for month in warehouse.months(SALES_FACT) if month >= first_month]
-    restated = _with_new_price(warehouse.read(SALES_FACT, months), prices, since)
+    restated = _with_new_price(warehouse.read(SALES_FACT, months, with_origin=True), prices, since)
     warehouse.replace({SALES_FACT: restated.withColumn("price", F.col("new_price"))}, months=months)
+    refresh_summaries(warehouse)
 
     old = (
         _with_new_price(before, prices, since)
@@ -73,14 +84,31 @@ def adopt_orphan_lines(warehouse: Warehouse, new_headers: DataFrame, batch: Batc
     Intake posts only the lines of its own batch, so these would otherwise wait for a rebuild.
     """
     headers = stage(normalize_order_times(ORDER_HEADERS.conform(new_headers)))
-    theirs = stage(join_order_lines(headers, warehouse.read(ORDER_LINES)))
+    nearby = in_key_ranges(warehouse.read(ORDER_LINES), headers, "order_id")
+    theirs = stage(join_order_lines(headers, nearby))
     months = headers.select(month_number_of("order_date")).distinct().collect()
     posted = warehouse.read(SALES_FACT, [month for (month,) in months])
-    adopted = cluster_by_month(not_yet_stored(theirs, posted, "line_id"), SALES_FACT)
-    warehouse.append({SALES_FACT: fact_rows(adopted, *map(warehouse.read, CATALOG_TABLES))}, batch)
+    _append_to_fact(warehouse, not_yet_stored(theirs, posted, "line_id"), batch)
     return warehouse.read_feed(SALES_FACT, batch.feed, batch.number)
 
 
+def complete_fact(warehouse: Warehouse, batch: Batch) -> None:
+    """Add to the fact every stored line that has a header but no fact row, as after a merge."""
+    posted = warehouse.read(SALES_FACT).select("line_id")
+    missing = stage(warehouse.read(ORDER_LINES).join(posted, "line_id", "anti"))
+    headers = normalize_order_times(named_by(warehouse.read(ORDER_HEADERS), missing, "order_id"))
+    _append_to_fact(warehouse, join_order_lines(headers, missing), batch)
+
+
+def _append_to_fact(warehouse: Warehouse, dated_lines: DataFrame, batch: Batch) -> None:
+    warehouse.require(*OPERATIONAL_TABLES)
+    if not warehouse.has_taken(SALES_FACT, batch):
+        require_finished(warehouse)
+    lines = cluster_by_month(dated_lines, SALES_FACT)
+    warehouse.append({SALES_FACT: fact_rows(lines, *map(warehouse.read, CATALOG_TABLES))}, batch)
+    refresh_summaries(warehouse)
+
+
 def _with_new_price(fact: DataFrame, prices: DataFrame, since: dt.date) -> DataFrame:
     listed = F.when(F.col("order_date") >= since, F.col("listed_price"))
     priced = fact.join(prices, "product_id", "left")

@@ -7,11 +7,12 @@ use for the further joins.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.etl.summaries import refresh_summaries
 from tillhouse.functions.clock import parse_time, working_hours_flag
 from tillhouse.functions.dates import season
 from tillhouse.functions.text import KEYWORD, keyword_flag
 from tillhouse.operators.joins import join_order_lines, join_product_types, join_products
-from tillhouse.operators.keys import in_key_range, named_by
+from tillhouse.operators.keys import in_key_ranges, named_by
 from tillhouse.operators.reports import filter_month
 from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import (
@@ -100,7 +101,7 @@ def narrow_to_month(
 ) -> tuple[DataFrame, DataFrame]:
     """A month's headers, and the lines that may belong to them."""
     headers = filter_month(headers, month, year)
-    return headers, in_key_range(lines, headers, "order_id")
+    return headers, in_key_ranges(lines, headers, "order_id")
 
 
 def lookup_attributes(
@@ -115,6 +116,7 @@ def lookup_attributes(
 
 def fresh_fact(warehouse: Warehouse) -> DataFrame:
     """The whole fact as the warehouse's operational tables give it now."""
+    warehouse.require(*OPERATIONAL_TABLES)
     headers, lines = map(warehouse.read, ORDER_TABLES)
     dated = join_order_lines(normalize_order_times(headers), lines)
     return fact_rows(dated, *map(warehouse.read, CATALOG_TABLES))
@@ -122,8 +124,10 @@ def fresh_fact(warehouse: Warehouse) -> DataFrame:
 
 def rebuild_fact(warehouse: Warehouse) -> None:
     """Replace the stored fact with a fresh one."""
+    warehouse.require(*OPERATIONAL_TABLES)
     fact = fact_to_store(*map(warehouse.read, OPERATIONAL_TABLES))
     warehouse.replace({SALES_FACT: fact}, includes=warehouse.latest_batches(ORDER_LINES))
+    refresh_summaries(warehouse)
 
 
 def _finish(joined: DataFrame) -> DataFrame:

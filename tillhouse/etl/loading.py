@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import publish_marts
 from tillhouse.etl.fact import normalize_order_times, rebuild_fact
+from tillhouse.intake.records import starting_over
 from tillhouse.operators.keys import enforce_primary_key
 from tillhouse.operators.reports import union_all
-from tillhouse.schemas import OPERATIONAL_TABLES, ORDER_HEADERS, Table
+from tillhouse.schemas import OPERATIONAL_TABLES, ORDER_HEADERS, ORDER_TABLES, SALES_FACT, Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import POSITION, dialect_of, parse_lines
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
 Deliveries = Mapping[Table, DataFrame]
@@ -47,33 +49,49 @@ def parse_delivery(table: Table, delivery: DataFrame) -> DataFrame:
 
 
 def sift_delivery(table: Table, delivery: DataFrame) -> SiftedDelivery:
-    """Part a delivery's data lines into the first of each key and all others."""
+    """Part a delivery's data lines, parsed once, into the first of each key and all others."""
     (key,) = table.key
-    winners, losers = enforce_primary_key(parse_delivery(table, delivery), key, POSITION)
+    winners, losers = enforce_primary_key(stage(parse_delivery(table, delivery)), key, POSITION)
     if table == ORDER_HEADERS:
         winners = normalize_order_times(winners)
-    rejects = losers.select(
-        F.lit(table.name).alias("target_table"),
-        *POSITION,
-        "reason",
-        *(F.col(f"kept.{name}").alias(f"kept_{name}") for name in POSITION),
-        "line_text",
-    )
+    rejects = LOAD_REJECTS.conform(describe_rejects(losers, table))
     return SiftedDelivery(winners.drop("line_text"), rejects)
 
 
+def describe_rejects(rejected: DataFrame, table: Table) -> DataFrame:
+    """Lines that a key kept out of a table, with the further columns of `LOAD_REJECTS`."""
+    winner = {f"kept_{name}": F.col(f"kept.{name}") for name in POSITION}
+    return rejected.withColumns({"target_table": F.lit(table.name), **winner})
+
+
 def sift_deliveries(deliveries: Deliveries) -> dict[Table, SiftedDelivery]:
     """Sift several deliveries at the same time."""
     return side_by_side(sift_delivery, deliveries)
 
 
+def replace_tables(warehouse: Warehouse, changes: Mapping[Table, DataFrame]) -> None:
+    """Replace tables. New order tables make intake start over, and get a new fact if there is one.
+
+    Earlier inserts are gone with the old rows, so the same feeds can then be taken in again.
+    """
+    if changes.keys().isdisjoint(ORDER_TABLES):
+        return warehouse.replace(changes)
+    has_fact = warehouse.holds(SALES_FACT)
+    if has_fact:
+        warehouse.require(*(table for table in OPERATIONAL_TABLES if table not in changes))
+    with starting_over(warehouse):
+        warehouse.replace(changes)
+        if has_fact:
+            rebuild_fact(warehouse)
+
+
 def load_tables(warehouse: Warehouse, deliveries: Deliveries) -> None:
     """Replace each table, and its quarantine, with the content of its delivery."""
     changes = {}
     for table, sifted in sift_deliveries(deliveries).items():
         changes[rejects_of(table)] = sifted.rejects
         changes[table] = sifted.loaded
-    warehouse.replace(changes)
+    replace_tables(warehouse, changes)
 
 
 def quarantine_load_rejects(warehouse: Warehouse, deliveries: Deliveries) -> None:
@@ -86,10 +104,11 @@ def rebuild_warehouse(warehouse: Warehouse, deliveries: Deliveries) -> None:
     """Build all layers anew from the four deliveries: operational tables, fact and mart views.
 
     Every step replaces its output, so the job can be run again after a stop at any point.
-    Other tables of the namespace are left alone.
+    All that intake added or declined is forgotten; other tables of the namespace are left alone.
     """
     load_tables(warehouse, {table: deliveries[table] for table in OPERATIONAL_TABLES})
-    rebuild_fact(warehouse)
+    if not warehouse.holds(SALES_FACT):
+        rebuild_fact(warehouse)
     publish_marts(warehouse)
 
 

@@ -10,22 +10,17 @@ from pyspark.sql import functions as F
 from tillhouse.etl.fact import normalize_order_times
 from tillhouse.etl.loading import Deliveries, rejects_of, sift_deliveries
 from tillhouse.functions.conditions import differs_from
+from tillhouse.intake.records import conflicts_of, require_finished
 from tillhouse.operators.joins import join_product_types
-from tillhouse.operators.keys import named_by, upsert
+from tillhouse.operators.keys import INSERTED, UNCHANGED, UPDATED, named_by, upsert
 from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import ORDER_HEADERS, ORDER_LINES, PRODUCT_TYPES, PRODUCTS, Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
-STORED, INSERTED = "stored", "inserted"
+STORED, ABSENT = "stored", "absent"
 SKIPPED_SAME, SKIPPED_CONFLICT = "skipped_same", "skipped_conflict"
-UPDATED, UNCHANGED, ABSENT = "updated", "unchanged", "absent"
-
-
-def conflicts_of(table: Table) -> Table:
-    """The quarantine for exported rows that contradict a table's stored rows."""
-    return Table(f"{table.name}_conflicts", f"file_name STRING, line_no BIGINT, {table.ddl}")
 
 
 def merge_order_exports(warehouse: Warehouse, exports: Deliveries) -> dict[Table, DataFrame]:
@@ -34,6 +29,7 @@ def merge_order_exports(warehouse: Warehouse, exports: Deliveries) -> dict[Table
     Returns each table's loaded rows with their `outcome`. Merging the same files again finds
     every key and every conflict stored, and so changes nothing.
     """
+    require_finished(warehouse)
     sifted = sift_deliveries(exports)
     outcomes = side_by_side(
         lambda table, loaded: stage(_compare_export(table, stage(loaded), warehouse.read(table))),

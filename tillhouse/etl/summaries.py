@@ -1,14 +1,13 @@
 """Stored summaries that take in new rows without going back to the old ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.etl.fact import fresh_fact
-from tillhouse.etl.merging import INSERTED, UNCHANGED, UPDATED
-from tillhouse.functions.amounts import line_revenue
-from tillhouse.functions.dates import YEAR_MONTH, year_month
+from tillhouse.functions.amounts import keyword_units, line_revenue
+from tillhouse.functions.dates import YEAR_MONTH, month_number_of, year_month
+from tillhouse.operators.keys import INSERTED, UNCHANGED, UPDATED
 from tillhouse.operators.reports import add_up, money_as_double, subtotals_by_price
-from tillhouse.schemas import ORDER_LINES, Table
+from tillhouse.schemas import SALES_FACT, Table
 from tillhouse.sources.warehouse import Batch, Warehouse
 
 CATEGORY_MONTHS = Table(
@@ -17,6 +16,16 @@ CATEGORY_MONTHS = Table(
     "line_count BIGINT, units BIGINT, total_revenue DECIMAL(38,2)",
     key=(*YEAR_MONTH, "category"),
 )
+SOURCE_MONTHS = Table(
+    "source_months",
+    "order_year INT, order_month INT, category STRING, source STRING, "
+    "line_count BIGINT, units BIGINT, keyword_units BIGINT, total_revenue DECIMAL(38,2)",
+    key=(*YEAR_MONTH, "category", "source"),
+)
+FACT_SUMMARIES = (CATEGORY_MONTHS, SOURCE_MONTHS)
+
+# A fact row's source is the name of its feed up to this mark, or `initial` if it was bulk-built.
+SOURCE_MARK = "__"
 
 
 def add_to_summary(warehouse: Warehouse, table: Table, increments: DataFrame, batch: Batch) -> None:
@@ -28,32 +37,48 @@ def add_to_summary(warehouse: Warehouse, table: Table, increments: DataFrame, ba
     warehouse.replace({table: merged}, batch)
 
 
-def category_months(fact: DataFrame) -> DataFrame:
-    """Lines, units and revenue of fact rows by month and category."""
-    subtotals = subtotals_by_price(fact, *year_month(), "category")
-    return subtotals.groupBy(*CATEGORY_MONTHS.key).agg(
-        F.sum("line_count").alias("line_count"),
-        F.sum("quantity").alias("units"),
-        F.sum(line_revenue()).alias("total_revenue"),
+def summarise(fact: DataFrame, summary: Table) -> DataFrame:
+    """The totals of fact rows for one of `FACT_SUMMARIES`; that by source needs their origin."""
+    keys = [*year_month(), "category", *([_source()] if "source" in summary.key else [])]
+    totals = (
+        subtotals_by_price(fact, *keys, "has_keyword")
+        .groupBy(*summary.key)
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("quantity").alias("units"),
+            F.sum(keyword_units()).alias("keyword_units"),
+            F.sum(line_revenue()).alias("total_revenue"),
+        )
     )
+    return summary.conform(totals)
 
 
-def start_monthly_mart(warehouse: Warehouse) -> None:
-    """Summarise the stored lines, unless the summary exists already."""
-    if not warehouse.holds(CATEGORY_MONTHS):
-        summary = {CATEGORY_MONTHS: category_months(fresh_fact(warehouse))}
-        warehouse.replace(summary, includes=warehouse.latest_batches(ORDER_LINES))
+def refresh_summary(warehouse: Warehouse, summary: Table) -> None:
+    """Create a summary of the stored fact, or let it catch up on all that it has missed.
 
+    Appended rows are added to it, however old their dates; rewritten months are summed anew.
+    """
 
-def refresh_monthly_mart(warehouse: Warehouse, new_fact_rows: DataFrame, batch: Batch) -> DataFrame:
-    """Merge new fact rows, however old their dates, into the summary by month and category.
+    def update(rows: DataFrame, rewritten: list[int] | None) -> DataFrame:
+        if rewritten is None:
+            return summarise(rows, summary)
+        month = month_number_of(F.make_date(*YEAR_MONTH, F.lit(1)))
+        kept = warehouse.read(summary).where(~month.isin(rewritten))
+        return add_up([kept, summarise(rows, summary)], summary.key)
+
+    warehouse.follow(summary, SALES_FACT, update)
 
-    Returns the stored summary with the batch's `added_lines` and each row's `outcome`.
-    """
-    increments = category_months(new_fact_rows)
-    add_to_summary(warehouse, CATEGORY_MONTHS, increments, batch)
 
+def refresh_summaries(warehouse: Warehouse) -> None:
+    """Refresh the summaries that a warehouse has. Every job that changes the fact ends with this."""
+    for summary in filter(warehouse.holds, FACT_SUMMARIES):
+        refresh_summary(warehouse, summary)
+
+
+def monthly_mart_report(warehouse: Warehouse, added_fact_rows: DataFrame) -> DataFrame:
+    """The summary by month and category, with a batch's `added_lines` and each row's `outcome`."""
     key = CATEGORY_MONTHS.key
+    increments = summarise(added_fact_rows, CATEGORY_MONTHS)
     added = increments.select(*key, F.col("line_count").alias("added_lines"))
     outcome = (
         F.when(F.col("added_lines") == 0, UNCHANGED)
@@ -66,3 +91,8 @@ def refresh_monthly_mart(warehouse: Warehouse, new_fact_rows: DataFrame, batch:
         .select(*key, "line_count", "added_lines", "units", "total_revenue")
         .withColumn("outcome", outcome)
     )
+
+
+def _source() -> Column:
+    named = F.substring_index("load_feed", SOURCE_MARK, 1)
+    return F.coalesce(named, F.lit("initial")).alias("source")

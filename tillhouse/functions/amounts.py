@@ -22,6 +22,11 @@ def line_revenue() -> Column:
     return F.when(F.col("working_hours") == 1, line_amount())
 
 
+def keyword_units() -> Column:
+    """A fact row's quantity if its recipe has the keyword, else null."""
+    return F.when(F.col("has_keyword") == 1, F.col("quantity"))
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """The sum of the non-null values; 0 if there is none."""
     return F.coalesce(F.sum(value), F.lit(0))

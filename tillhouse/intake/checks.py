@@ -29,7 +29,7 @@ class Violations(NamedTuple):
 
 
 class BatchRefused(Exception):
-    """A batch that had to be taken whole broke a rule. Nothing of it was stored."""
+    """A batch that had to be taken whole broke a rule. The call stored nothing of it."""
 
     def __init__(self, violations: dict[str, Violations]):
         self.violations = violations

@@ -1,51 +1,26 @@
-"""Inserting lines that bring their own line and order ids.
+"""Inserting lines that bring their own line and order ids."""
 
-The outcome is that of inserting them one by one in arrival order, but it is computed with two
-group summaries: the first claim to each line id, and the line that opens each new order.
-"""
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.etl.fact import ORDER_ATTRIBUTES, normalize_order_times
-from tillhouse.functions.clock import in_working_hours
+from tillhouse.etl.fact import ORDER_ATTRIBUTES
+from tillhouse.etl.summaries import SOURCE_MARK
 from tillhouse.intake import checks
-from tillhouse.intake.checks import ACCEPTED, OUTSIDE_HOURS, UNKNOWN_PRODUCT
-from tillhouse.intake.posting import LINE_JOURNAL, declined, postings, record_verdicts
-from tillhouse.operators.keys import (
-    NULL_KEY,
-    mark_existence,
-    mark_key_violations,
-    named_by,
-    not_yet_stored,
-)
-from tillhouse.operators.skew import join_parent
-from tillhouse.schemas import INCOMING_LINES, ORDER_HEADERS, ORDER_LINES, PRODUCTS, Table
+from tillhouse.intake.checks import UNKNOWN_PRODUCT
+from tillhouse.intake.judging import judge_lines
+from tillhouse.intake.posting import declined, post, record_verdicts
+from tillhouse.intake.records import LINE_JOURNAL, LINE_QUARANTINE, require_finished
+from tillhouse.operators.keys import not_yet_stored
+from tillhouse.operators.reports import content_digest
+from tillhouse.schemas import INCOMING_LINES, ORDER_HEADERS, ORDER_TABLES, PRODUCTS
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse
 
-LINE_QUARANTINE = Table("line_quarantine", f"{INCOMING_LINES.ddl}, reason STRING")
-
 VERDICT = ("arrival_id", "line_id", "order_id", "status", "created_header", *ORDER_ATTRIBUTES)
 
-
-def judge_lines(
-    incoming: DataFrame, headers: DataFrame, taken_ids: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Give each incoming line its `status`, and accepted ones their order's date and time.
-
-    A line is declined if an id is null, if its product is unknown, if its line id is among
-    `taken_ids` or was claimed by an earlier line that got this far, or if its order's time is
-    outside working hours. A stored header dates its lines however late they come. An order
-    without one is opened by its first line keyed in during working hours (`created_header`).
-    """
-    listed = mark_existence(incoming, products, "product_id", "listed")
-    keyless = F.col("line_id").isNull() | F.col("order_id").isNull()
-    screened = listed.withColumn(
-        "status", F.when(keyless, NULL_KEY).when(~F.col("listed"), UNKNOWN_PRODUCT)
-    )
-    unique = _decline_duplicates(screened, named_by(taken_ids, incoming, "line_id"))
-    return LINE_JOURNAL.conform(_date_by_order(unique, named_by(headers, incoming, "order_id")))
+_RETRY = f"retry{SOURCE_MARK}"
 
 
 def ingest_lines(
@@ -57,22 +32,34 @@ def ingest_lines(
     `BatchRefused` before any table is written. Applying a batch again adds nothing twice.
     """
     verdicts = _record_lines(warehouse, incoming, batch, on_error)
-    warehouse.append({LINE_QUARANTINE: declined(verdicts), **postings(warehouse, verdicts)}, batch)
+    post(warehouse, verdicts, batch, also={LINE_QUARANTINE: declined(verdicts)})
     return verdicts
 
 
-def replay_quarantined_lines(warehouse: Warehouse, batch: Batch) -> DataFrame:
+def retry_batch(warehouse: Warehouse) -> Batch:
+    """The batch for the next replay of the quarantine: new whenever products or feeds have changed."""
+    feeds = sorted(
+        (batch.feed, batch.number)
+        for batch in warehouse.latest_batches(LINE_JOURNAL)
+        if not batch.feed.startswith(_RETRY)
+    )
+    situation = f"{content_digest(warehouse.read(PRODUCTS))} {feeds}"
+    return Batch(_RETRY + sha256(situation.encode()).hexdigest()[:16])
+
+
+def replay_quarantined_lines(warehouse: Warehouse, batch: Batch | None = None) -> DataFrame:
     """Offer the lines declined for an unknown product again, and return the new verdicts.
 
-    Give each replay a feed name of its own. Lines that still fail stay in the quarantine, with
-    their latest reason.
+    Lines that still fail stay in the quarantine, with their latest reason. By default each release
+    of the catalogue gets a replay of its own, and repeating that adds nothing.
     """
+    batch = batch or retry_batch(warehouse)
     quarantine = warehouse.read(LINE_QUARANTINE)
     retried = F.col("reason") == UNKNOWN_PRODUCT
     verdicts = _record_lines(warehouse, quarantine.where(retried), batch, "quarantine")
-    warehouse.append(postings(warehouse, verdicts), batch)
     remaining = quarantine.where(~retried).unionByName(LINE_QUARANTINE.conform(declined(verdicts)))
     warehouse.replace({LINE_QUARANTINE: remaining}, batch)
+    post(warehouse, verdicts, batch, also={})
     return verdicts
 
 
@@ -93,6 +80,7 @@ def backfill_orders(
     warehouse: Warehouse, new_lines: DataFrame, now: checks.Moment = "entered_at"
 ) -> DataFrame:
     """Insert the headers that lines name but the warehouse lacks, unchecked, and return them."""
+    require_finished(warehouse)
     created = stage(missing_headers(new_lines, warehouse.read(ORDER_HEADERS), now))
     warehouse.append({ORDER_HEADERS: created})
     return created
@@ -104,43 +92,6 @@ def _record_lines(
     offered = INCOMING_LINES.conform(incoming)
 
     def judge() -> DataFrame:
-        # An off-hours line is not stored, yet it has used up its id for the rest of its feed.
-        earlier = warehouse.read_feed(LINE_JOURNAL, batch.feed)
-        spent = earlier.where(F.col("status") == OUTSIDE_HOURS).select("line_id")
-        taken = warehouse.read(ORDER_LINES).select("line_id").union(spent)
-        return judge_lines(offered, warehouse.read(ORDER_HEADERS), taken, warehouse.read(PRODUCTS))
+        return judge_lines(offered, *map(warehouse.read, (*ORDER_TABLES, PRODUCTS)))
 
     return record_verdicts(warehouse, LINE_JOURNAL, batch, offered, judge, on_error)
-
-
-def _decline_duplicates(lines: DataFrame, taken_ids: DataFrame) -> DataFrame:
-    """Settle `status` for pending lines whose id is taken or was claimed by an earlier one."""
-    claims = lines.withColumn("claim", F.when(F.col("status").isNull(), F.col("line_id")))
-    taken = taken_ids.select(F.col("line_id").alias("claim"))
-    marked = mark_key_violations(claims, "claim", ["arrival_id"], stored=taken)
-    return marked.select(*INCOMING_LINES.columns, F.coalesce("status", "reason").alias("status"))
-
-
-def _date_by_order(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Settle `status` for all pending lines by the time of their stored or newly opened order."""
-    stored = normalize_order_times(headers).select(
-        "order_id", F.struct(*ORDER_ATTRIBUTES).alias("stored")
-    )
-    may_open = F.col("status").isNull() & in_working_hours("order_time")
-    opening = F.struct("arrival_id", F.struct(*ORDER_ATTRIBUTES).alias("header"))
-    stamped = checks.stamp_now(lines, "entered_at")
-    openers = stamped.groupBy("order_id").agg(F.min(F.when(may_open, opening)).alias("opener"))
-    orders = stage(openers.join(stored, "order_id", "left"))
-    with_order = join_parent(stamped, orders, "order_id", "left")
-
-    opened = F.when(F.col("arrival_id") >= F.col("opener.arrival_id"), F.col("opener.header"))
-    header = F.coalesce("stored", opened)
-    by_time = F.when(in_working_hours(header["order_time"]), ACCEPTED).otherwise(OUTSIDE_HOURS)
-    is_accepted = F.col("status") == ACCEPTED
-    is_opener = F.col("stored").isNull() & (F.col("arrival_id") == F.col("opener.arrival_id"))
-    return with_order.withColumn("status", F.coalesce("status", by_time)).withColumns(
-        {
-            "created_header": is_accepted & is_opener,
-            **{name: F.when(is_accepted, header[name]) for name in ORDER_ATTRIBUTES},
-        }
-    )

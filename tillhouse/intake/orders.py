@@ -8,16 +8,14 @@ from tillhouse.functions.clock import in_working_hours
 from tillhouse.functions.draws import SEED, random_below, random_quantity
 from tillhouse.intake import checks
 from tillhouse.intake.checks import ACCEPTED, OUTSIDE_HOURS, UNKNOWN_PRODUCT
-from tillhouse.intake.posting import REQUEST_JOURNAL, declined, postings, record_verdicts
+from tillhouse.intake.posting import declined, post, record_verdicts
+from tillhouse.intake.records import REQUEST_JOURNAL, REQUEST_QUARANTINE
 from tillhouse.operators.keys import mark_existence, not_yet_stored
 from tillhouse.operators.numbering import nth_free_id, number_rows
-from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schemas import ORDER_REQUESTS, ORDER_TABLES, PRODUCTS, Table
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse
 
-REQUEST_QUARANTINE = Table("request_quarantine", f"{ORDER_REQUESTS.ddl}, reason STRING")
-
 
 def screen_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Add each request's `status`, `order_date` and `order_time`.
@@ -75,14 +73,14 @@ def add_orders(
     def judge() -> DataFrame:
         answered = warehouse.read_feed(REQUEST_JOURNAL, batch.feed)
         fresh = not_yet_stored(requests.dropDuplicates(["request_id"]), answered, "request_id")
-        headers, lines = (_latest_ids(warehouse, table, batch) for table in ORDER_TABLES)
+        headers, lines = (_highest_ids(warehouse, table) for table in ORDER_TABLES)
         return judge_requests(fresh, headers, lines, warehouse.read(PRODUCTS), lowest_id)
 
     # A request that is stamped with the present has another time when it is repeated.
     offered = requests.select("request_id", "product_id", "quantity")
     verdicts = record_verdicts(warehouse, REQUEST_JOURNAL, batch, offered, judge, on_error)
-    orders = postings(warehouse, verdicts.withColumn("created_header", F.lit(True)))
-    warehouse.append({REQUEST_QUARANTINE: declined(verdicts), **orders}, batch)
+    orders = verdicts.withColumn("created_header", F.lit(True))
+    post(warehouse, orders, batch, also={REQUEST_QUARANTINE: declined(verdicts)})
     return verdicts
 
 
@@ -129,12 +127,9 @@ def generate_orders(
     return add_orders(warehouse, requests, Batch(feed))
 
 
-def _latest_ids(warehouse: Warehouse, table: Table, batch: Batch) -> DataFrame:
-    """Ids that include a table's largest. A large table is read only above the previous batch."""
+def _highest_ids(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Stored ids that include the largest; none below that of the last append need be read."""
     (key,) = table.key
-    stored = warehouse.read(table).select(key)
-    if batch.number == 0 or fits_broadcast(stored):
-        return stored
-    previous = warehouse.read_feed(REQUEST_JOURNAL, batch.feed, batch.number - 1).select(key)
-    (last,) = previous.agg(F.max(key)).first()
-    return stored if last is None else previous.union(stored.where(F.col(key) > last))
+    stored, newest = warehouse.read(table).select(key), warehouse.read_last_append(table)
+    floor = newest and newest.agg(F.max(key)).first()[0]
+    return stored if floor is None else stored.where(F.col(key) >= floor)

@@ -1,44 +1,25 @@
 """Recording the verdicts on a batch, and turning them into rows of the warehouse's tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.etl.fact import fact_rows
+from tillhouse.etl.summaries import refresh_summaries
 from tillhouse.intake.checks import ACCEPTED, OnError, must_raise, refuse_if_any
+from tillhouse.intake.records import require_finished
 from tillhouse.schemas import (
     CATALOG_TABLES,
-    INCOMING_LINES,
+    OPERATIONAL_TABLES,
     ORDER_HEADERS,
     ORDER_LINES,
+    PRODUCTS,
     SALES_FACT,
     Table,
 )
 from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Batch, Warehouse, cluster_by_month
-
-# The verdict on every row that was ever offered. Their keys are unique within a feed.
-LINE_JOURNAL = Table(
-    "line_journal",
-    f"{INCOMING_LINES.ddl}, status STRING, created_header BOOLEAN, "
-    "order_date DATE, order_time STRING",
-    key=("arrival_id",),
-)
-REQUEST_JOURNAL = Table(
-    "request_journal",
-    "request_id BIGINT, status STRING, order_id BIGINT, line_id BIGINT, order_date DATE, "
-    "order_time STRING, product_id STRING, quantity INT, requested_at TIMESTAMP_NTZ",
-    key=("request_id",),
-)
-
-
-class UnfinishedBatch(Exception):
-    """An earlier batch was judged but not fully stored, and has to be run again first."""
-
-
-class UsedBatch(Exception):
-    """Rows that were never judged came under the name and number of a batch that is done."""
+from tillhouse.sources.warehouse import Batch, UsedBatch, Warehouse, cluster_by_month
 
 
 def record_verdicts(
@@ -51,9 +32,9 @@ def record_verdicts(
 ) -> DataFrame:
     """Judge a batch once and return the stored verdicts.
 
-    With `on_error="raise"`, a single declined row raises `BatchRefused` before any table is
-    written. When a batch comes again, the journal must hold all the `offered` rows, so that new
-    rows under a used name cannot vanish unnoticed.
+    Before any table is written, this raises `MissingTable` if one that the batch depends on is
+    absent, and with `on_error="raise"`, `BatchRefused` for a single declined row. When a batch comes
+    again, the journal must hold all the `offered` rows, so that none can vanish unnoticed.
     """
 
     def decide() -> DataFrame:
@@ -64,25 +45,17 @@ def record_verdicts(
         refuse_if_any(declined(verdicts), *journal.key)
         return verdicts
 
+    warehouse.require(*(OPERATIONAL_TABLES if warehouse.holds(SALES_FACT) else [PRODUCTS]))
     if warehouse.has_taken(journal, batch):
         judged = warehouse.read_feed(journal, batch.feed).select(*offered.columns)
         if not offered.distinct().subtract(judged).isEmpty():
             raise UsedBatch(f"{batch} or a later one was stored with other rows.")
+        if must_raise(on_error):
+            stored = warehouse.read_feed(journal, batch.feed, batch.number)
+            refuse_if_any(declined(stored), *journal.key)
     return warehouse.journal(journal, batch, decide)
 
 
-def require_finished(warehouse: Warehouse) -> None:
-    """Raise `UnfinishedBatch` if a judged batch has not reached all its tables.
-
-    A new batch could otherwise take the keys that this one was granted but has not stored yet.
-    """
-    judged = warehouse.latest_batches(LINE_JOURNAL) | warehouse.latest_batches(REQUEST_JOURNAL)
-    last_posted = SALES_FACT if warehouse.holds(SALES_FACT) else ORDER_LINES
-    unfinished = judged - warehouse.latest_batches(last_posted)
-    if unfinished:
-        raise UnfinishedBatch(f"Run {unfinished.pop()} again first.")
-
-
 def accepted(verdicts: DataFrame) -> DataFrame:
     """The rows that passed every check."""
     return verdicts.where(F.col("status") == ACCEPTED)
@@ -93,19 +66,18 @@ def declined(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("status") != ACCEPTED).withColumnRenamed("status", "reason")
 
 
-def new_fact_rows(warehouse: Warehouse, accepted_lines: DataFrame) -> DataFrame:
-    """The fact rows of accepted lines, at today's prices."""
-    return fact_rows(accepted_lines, *map(warehouse.read, CATALOG_TABLES))
-
-
-def postings(warehouse: Warehouse, verdicts: DataFrame) -> dict[Table, DataFrame]:
-    """What accepted lines add to the headers, the lines and, if there is one, the fact.
+def post(
+    warehouse: Warehouse, verdicts: DataFrame, batch: Batch, also: Mapping[Table, DataFrame]
+) -> None:
+    """Append to the tables in `also`, then the accepted lines to headers, lines and any fact.
 
     Published in this order, no reader meets a line without its header or a fact row without its
     line, and the marts, which read only the fact, show a batch wholly or not at all.
     """
     lines = accepted(verdicts)
-    changes = {ORDER_HEADERS: lines.where("created_header"), ORDER_LINES: lines}
+    changes = {**also, ORDER_HEADERS: lines.where("created_header"), ORDER_LINES: lines}
     if warehouse.holds(SALES_FACT):
-        changes[SALES_FACT] = new_fact_rows(warehouse, cluster_by_month(lines, SALES_FACT))
-    return changes
+        catalog = map(warehouse.read, CATALOG_TABLES)
+        changes[SALES_FACT] = fact_rows(cluster_by_month(lines, SALES_FACT), *catalog)
+    warehouse.append(changes, batch)
+    refresh_summaries(warehouse)

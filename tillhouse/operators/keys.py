@@ -5,11 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import fits_broadcast, join_parent
+from tillhouse.operators.skew import fits_broadcast, hottest, join_parent, join_salted
 from tillhouse.sources.scratch import stage
 
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+
+# A batch's keys are covered by at most `MAX_RANGES` ranges. These are cut between cells of
+# neighbouring keys, which start `2**CELL_BITS` wide and widen until `MAX_CELLS` of them suffice.
+MAX_RANGES = 64
+CELL_BITS = 8
+MAX_CELLS = 4096
+
+
+class BatchKeys:
+    """What a batch has in a key column, counted once for all its lookups and joins."""
+
+    def __init__(self, batch: DataFrame, key: str, identity: str):
+        self._key, self._identity = key, identity
+        self._values, self._hot = batch, []
+        if not fits_broadcast(batch):
+            self._values = stage(batch.groupBy(key).count())
+            self._hot = hottest(self._values, key)
+
+    def look_up(self, stored: DataFrame) -> DataFrame:
+        """The rows of a large table whose key occurs in the batch."""
+        return named_by(stored, self._values, self._key)
+
+    def attach(self, rows: DataFrame, parent: DataFrame) -> DataFrame:
+        """Rows of the batch with the columns of their `parent`, null where there is none."""
+        return join_salted(rows, parent, self._key, self._hot, self._identity)
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -83,20 +109,21 @@ def named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
     Spark cannot broadcast the batch in an outer or anti join from the batch to the table, but it
-    can here, so a small batch costs a scan of its key range and no shuffle. Pass the batch as it
+    can here, so a small batch costs a scan of its key ranges and no shuffle. Pass the batch as it
     was read or staged: after a join, Spark no longer knows that it is small.
     """
-    nearby = stored if fits_broadcast(stored) else in_key_range(stored, batch, key)
+    nearby = stored if fits_broadcast(stored) else in_key_ranges(stored, batch, key)
     return nearby.join(batch.select(key).distinct(), key, "semi")
 
 
-def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key lies between the batch's smallest and largest.
+def in_key_ranges(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key lies in a few ranges that cover all the batch's keys.
 
-    That loses no match. Ids mostly rise with time, so Parquet can then skip most of the table.
+    That loses no match. Ids mostly rise with time and files are sorted by them, so Parquet then
+    skips most of the table, also when the batch has some very old ids.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(low, high))
+    ranges = (f"`{key}` BETWEEN {low}L AND {high}L" for low, high in _covering_ranges(batch, key))
+    return stored.where(" OR ".join(ranges) or "false")
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -109,3 +136,17 @@ def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFra
     changed_keys = changed.select(F.struct(*key).alias("_changed_key"))
     untouched = stored.join(changed_keys, F.struct(*key) == F.col("_changed_key"), "anti")
     return untouched.unionByName(changed)
+
+
+def _covering_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Ranges that hold every value of a whole-number key and leave out the widest gaps."""
+    keys = batch.select(F.col(key).cast("bigint")).dropna()
+    for bits in range(CELL_BITS, 64, 6):
+        by_cell = keys.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
+        cells = sorted(row[1:] for row in by_cell.limit(MAX_CELLS + 1).collect())
+        if len(cells) <= MAX_CELLS:
+            break
+    gaps = sorted((cells[n][0] - cells[n - 1][1], n) for n in range(1, len(cells)))
+    cuts = sorted(n for width, n in gaps[::-1][: MAX_RANGES - 1] if width > 2**CELL_BITS)
+    runs = zip([0, *cuts], [*cuts, len(cells)]) if cells else ()
+    return [(cells[first][0], cells[after - 1][1]) for first, after in runs]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import ColumnOrName
 from tillhouse.functions.dates import in_month
+from tillhouse.functions.statistics import content_fingerprint
 from tillhouse.sources.scratch import stage
 
 # How many best sellers a report shows.
@@ -62,6 +63,12 @@ def add_up(parts: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in key))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """Hexadecimal digits that name a table by its rows, whatever their order or files."""
+    (fingerprint,) = rows.agg(content_fingerprint(*rows.columns)).first()
+    return "".join(f"{half % 2**64:016x}" for half in fingerprint)
+
+
 def subtotals_by_price(fact: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """`line_count`, summed `quantity` and `quantified_lines` per key, price and working-hours flag.
 

@@ -1,8 +1,8 @@
-"""Two ways to keep a hot key, such as one huge order, from ending up in a single task.
+"""Three ways to keep a hot key, such as one huge order, from ending up in a single task.
 
-`join_parent` splits the hot keys off and joins them where they lie. `with_group_summary` salts
-every key. Both are exact, and neither waits for a partition to grow large enough for adaptive
-execution to notice it.
+`join_parent` splits the hot keys off and joins them where they lie. `join_salted` spreads them,
+which reads the rows only once. `with_group_summary` salts every key. All are exact, and none waits
+for a partition to grow large enough for adaptive execution to notice it.
 """
 
 from collections.abc import Sequence
@@ -38,6 +38,17 @@ def join_parent(
     return rows.where(~is_hot).join(parent, key, how).unionByName(in_place)
 
 
+def join_salted(rows: DataFrame, parent: DataFrame, key: str, hot: list, identity: str) -> DataFrame:
+    """A left join in which rows with a `hot` or null key are spread over tasks by `identity`."""
+    if not hot:
+        return rows.join(parent, key, "left")
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    salts = F.when(is_hot, SALTS).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(identity), salts))
+    copies = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def with_group_summary(
     rows: DataFrame, key: str, identity: Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:
@@ -63,7 +74,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def hottest(counts: DataFrame, key: str, counted_share: float = 1.0) -> list:
+    """The hot keys, given the `count` of each key in some share of the rows."""
+    hot = counts.where(F.col("count") >= HOT_ROWS * counted_share)
+    return [row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list:
     counts = rows.select(key).sample(PROBED_SHARE, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * PROBED_SHARE)
-    return [row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    return hottest(counts, key, PROBED_SHARE)

@@ -14,7 +14,8 @@ from tillhouse.etl.merging import upsert_catalog
 from tillhouse.functions.draws import SEED
 from tillhouse.intake import lines, orders
 from tillhouse.intake.checks import REASONS, BatchRefused, Violations
-from tillhouse.intake.posting import accepted, new_fact_rows
+from tillhouse.intake.posting import accepted
+from tillhouse.operators.keys import named_by
 from tillhouse.plans.inputs import Inputs, Source
 from tillhouse.schemas import (
     OPERATIONAL_TABLES,
@@ -51,7 +52,7 @@ def generate_orders(
 ) -> DataFrame:
     """Add and return random test orders, by default as many as the source has headers."""
     data = Inputs(spark, source)
-    warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
+    warehouse = data.stock_to_change(warehouse, *ORDER_TABLES, PRODUCTS)
     count = data.headers.count() if count is None else count
     verdicts = orders.generate_orders(warehouse, count, feed, seed, now)
     return accepted(verdicts).drop("request_id", "status", "requested_at")
@@ -62,7 +63,7 @@ def ingest_lines(
 ) -> DataFrame:
     """Insert the incoming lines under the integrity rules; return the verdict on each."""
     data = Inputs(spark, source)
-    warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
+    warehouse = data.stock_to_change(warehouse, *ORDER_TABLES, PRODUCTS)
     return lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed)).select(*lines.VERDICT)
 
 
@@ -71,7 +72,7 @@ def ingest_lines_strict(
 ) -> DataFrame:
     """Insert the incoming lines all or nothing; return the violations of each rule."""
     data = Inputs(spark, source)
-    warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
+    warehouse = data.stock_to_change(warehouse, *ORDER_TABLES, PRODUCTS)
     try:
         lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed), on_error="raise")
     except BatchRefused as refusal:
@@ -105,11 +106,11 @@ def refresh_monthly_mart(
 ) -> DataFrame:
     """Merge the accepted incoming lines into the stored summary by month and category."""
     data = Inputs(spark, source)
-    warehouse = data.stock(warehouse, *OPERATIONAL_TABLES)
-    batch = Batch(feed)
-    summaries.start_monthly_mart(warehouse)
-    new_lines = accepted(lines.ingest_lines(warehouse, data.incoming_lines, batch))
-    return summaries.refresh_monthly_mart(warehouse, new_fact_rows(warehouse, new_lines), batch)
+    warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
+    summaries.refresh_summary(warehouse, summaries.CATEGORY_MONTHS)
+    new_lines = accepted(lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed)))
+    added = named_by(warehouse.read(SALES_FACT), new_lines, "line_id")
+    return summaries.monthly_mart_report(warehouse, added)
 
 
 def backfill_orders(
@@ -125,10 +126,10 @@ def replay_quarantined_lines(
 ) -> DataFrame:
     """Take in the lines and then the new product list, and retry the lines of unknown products."""
     data = Inputs(spark, source)
-    warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
+    warehouse = data.stock_to_change(warehouse, *ORDER_TABLES, PRODUCTS)
     lines.ingest_lines(warehouse, data.incoming_lines, Batch(feed))
     upsert_catalog(warehouse, data.deliveries(PRODUCTS))
-    return lines.replay_quarantined_lines(warehouse, Batch(f"{feed}_retry")).select(*lines.VERDICT)
+    return lines.replay_quarantined_lines(warehouse).select(*lines.VERDICT)
 
 
 def _violation_report(warehouse: Warehouse, violations: dict[str, Violations]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.etl import fact
+from tillhouse.etl.summaries import refresh_summaries
 from tillhouse.functions.dates import month_number
 from tillhouse.schemas import SALES_FACT, Table
 from tillhouse.sources.deliveries import delivery_table
@@ -18,10 +19,6 @@ Source = str | Warehouse
 MONTH, YEAR = 1, 2015
 
 
-class MissingTable(LookupError):
-    """A query needs a table that its source warehouse does not have."""
-
-
 class Inputs:
     """The tables of a folder or a warehouse, each read only when a query asks for it.
 
@@ -38,8 +35,7 @@ class Inputs:
         """All rows of a table."""
         if not self._warehouse:
             return read_table(self.spark, self._source, table)
-        if not self._warehouse.holds(table):
-            raise MissingTable(f"{self._warehouse.namespace} has no table {table.name}.")
+        self._warehouse.require(table)
         return self._warehouse.read(table)
 
     def delivery(self, table: Table) -> DataFrame:
@@ -53,15 +49,22 @@ class Inputs:
     def stock(self, warehouse: Warehouse | None, *tables: Table) -> Warehouse:
         """The warehouse to work in, after copying in those of `tables` that it lacks."""
         warehouse = warehouse or self._warehouse or Warehouse.scratch(self.spark)
-        self.store(warehouse, *(table for table in tables if not warehouse.holds(table)))
+        if missing := [table for table in tables if not warehouse.holds(table)]:
+            self._store(warehouse, *missing)
         return warehouse
 
-    def store(self, warehouse: Warehouse, *tables: Table) -> None:
-        """Replace tables of a warehouse with the source's.
+    def stock_to_change(self, warehouse: Warehouse | None, *tables: Table) -> Warehouse:
+        """Like `stock`, for a job whose orders also go into the fact, if there is one."""
+        warehouse = self.stock(warehouse)
+        needed = schemas.OPERATIONAL_TABLES if warehouse.holds(SALES_FACT) else tables
+        return self.stock(warehouse, *needed)
 
-        The fact is built anew, from the warehouse's own tables as far as it has them.
-        """
+    def store_fact(self, warehouse: Warehouse) -> None:
+        """Build the fact anew, from the warehouse's own tables as far as it has them."""
+        self._store(warehouse, SALES_FACT)
+        refresh_summaries(warehouse)
 
+    def _store(self, warehouse: Warehouse, *tables: Table) -> None:
         def current(table: Table) -> DataFrame:
             return warehouse.read(table) if warehouse.holds(table) else self.read(table)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.plans import (
     hypotheses,
     ingestion,
+    lifecycle,
     modelling,
     quality,
     sales,
@@ -18,7 +19,17 @@ from tillhouse.plans import (
     warehousing,
 )
 
-_MODULES = (warehousing, ingestion, hypotheses, sales, quality, modelling, streams, steps)
+_MODULES = (
+    lifecycle,
+    warehousing,
+    ingestion,
+    hypotheses,
+    sales,
+    quality,
+    modelling,
+    streams,
+    steps,
+)
 _SQL_FOLDER = files("tillhouse.plans") / "sql"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import marts
 from tillhouse.etl import fact
-from tillhouse.etl.loading import parse_delivery
+from tillhouse.etl.loading import parse_delivery, replace_tables
 from tillhouse.functions import amounts, clock, conditions, dates, draws
 from tillhouse.functions.text import KEYWORD
 from tillhouse.intake import checks, orders
@@ -49,7 +49,7 @@ def create_tables(
     """Replace the four operational tables with the source's; return their stored row counts."""
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
-    data.store(warehouse, *OPERATIONAL_TABLES)
+    replace_tables(warehouse, {table: data.read(table) for table in OPERATIONAL_TABLES})
     return reports.union_all(
         warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
@@ -195,7 +195,7 @@ def filter_month(
 ) -> DataFrame:
     """The sold lines of one calendar month."""
     data = Inputs(spark, source)
-    return reports.filter_month(fact.sold_lines(data.headers, data.lines), month, year)
+    return fact.sold_lines(*fact.narrow_to_month(data.headers, data.lines, month, year))
 
 
 def filter_flag(spark: SparkSession, source: Source) -> DataFrame:

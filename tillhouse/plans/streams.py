@@ -1,14 +1,16 @@
 """Queries that replay the source's tables through a streaming job and return what it stored.
 
-A warehouse takes each replay once. For rows that keep coming, start the job from `streaming`.
+A warehouse takes each replay once, and refuses a replay of other rows. For rows that keep coming,
+start the job from `streaming`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import publish_marts
+from tillhouse.intake.checks import ACCEPTED
 from tillhouse.intake.lines import VERDICT
-from tillhouse.intake.posting import LINE_JOURNAL, REQUEST_JOURNAL
+from tillhouse.intake.records import LINE_JOURNAL, LOAD_LOG, REQUEST_JOURNAL
 from tillhouse.operators.reports import union_all
 from tillhouse.plans.inputs import Inputs, Source
 from tillhouse.schemas import (
@@ -40,10 +42,10 @@ def stream_ingest_lines(
 ) -> DataFrame:
     """Insert the incoming lines as a stream; return each verdict with its fact row's values."""
     warehouse = _ingest_as_stream(Inputs(spark, source), warehouse)
-    traced = ["arrival_id", "line_id"]
     enriched = ["price", "season", "has_keyword"]
-    fact = warehouse.read(SALES_FACT).select(*traced, *enriched)
-    return warehouse.read(LINE_JOURNAL).join(fact, traced, "left").select(*VERDICT, *enriched)
+    fact = warehouse.read(SALES_FACT).select("line_id", F.lit(ACCEPTED).alias("status"), *enriched)
+    verdicts = warehouse.read_feed(LINE_JOURNAL, intake.LINE_STREAM)
+    return verdicts.join(fact, ["line_id", "status"], "left").select(*VERDICT, *enriched)
 
 
 def stream_add_orders(
@@ -51,9 +53,9 @@ def stream_add_orders(
 ) -> DataFrame:
     """Turn a stream of requests into orders with consecutive ids; return the verdicts."""
     data = Inputs(spark, source)
-    warehouse = data.stock(warehouse, *ORDER_TABLES, PRODUCTS)
+    warehouse = data.stock_to_change(warehouse, *ORDER_TABLES, PRODUCTS)
     replay(intake.stream_add_orders, _in_key_order(data, ORDER_REQUESTS), warehouse)
-    return warehouse.read(REQUEST_JOURNAL).drop("requested_at")
+    return warehouse.read_feed(REQUEST_JOURNAL, intake.REQUEST_STREAM).drop("requested_at")
 
 
 def stream_combined_intake(
@@ -66,11 +68,12 @@ def stream_combined_intake(
     feeds = _in_key_order(data, INCOMING_LINES, ORDER_REQUESTS)
     replay(intake.stream_combined_intake, feeds, warehouse)
     outcome = ("status", *ORDER_LINES.columns, *ORDER_HEADERS.values)
+    journals = zip(feeds, (LINE_JOURNAL, REQUEST_JOURNAL), intake.combined_feeds(intake.COMBINED))
     return union_all(
-        warehouse.read(journal).select(
+        warehouse.read_feed(journal, name).select(
             F.lit(feed.name).alias("feed"), F.col(*feed.key).alias("position"), *outcome
         )
-        for feed, journal in ((INCOMING_LINES, LINE_JOURNAL), (ORDER_REQUESTS, REQUEST_JOURNAL))
+        for feed, journal, name in journals
     )
 
 
@@ -81,7 +84,7 @@ def stream_load_line_files(
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
     replay_exports(exports.stream_load_line_files, data.delivery(ORDER_LINES), warehouse)
-    return warehouse.read(exports.LOAD_LOG)
+    return warehouse.read_feed(LOAD_LOG, exports.LINE_FILES)
 
 
 def stream_monthly_mart(

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.revenue import control_totals
-from tillhouse.etl import corrections, loading, merging
+from tillhouse.etl import corrections, loading, merging, price_history
+from tillhouse.operators.joins import join_order_lines
 from tillhouse.plans.inputs import MONTH, YEAR, Inputs, Source
 from tillhouse.schemas import (
     CATALOG_TABLES,
@@ -86,7 +87,7 @@ def build_sales_fact(
     """Replace the sales fact with one built from the four operational tables, and return it."""
     data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
-    data.store(warehouse, SALES_FACT)
+    data.store_fact(warehouse)
     return warehouse.read(SALES_FACT).drop("arrival_id")
 
 
@@ -135,7 +136,19 @@ def restate_fact_prices(
     return corrections.restate_fact_prices(data.stock(warehouse, SALES_FACT), price_list, since)
 
 
-def _load(data: Inputs, warehouse: Warehouse | None, table: Table) -> DataFrame:
+def product_price_history(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store every dated price list; return each sold line at the price of its order's date."""
+    data = Inputs(spark, source)
     warehouse = data.stock(warehouse)
+    price_history.apply_releases(warehouse, data.read(price_history.RELEASE_DELIVERY))
+    sold = join_order_lines(data.headers, data.lines)
+    sold = sold.select("line_id", "order_id", "order_date", "product_id", "quantity")
+    return price_history.price_as_of(sold, warehouse.read(price_history.PRICE_PERIODS))
+
+
+def _load(data: Inputs, warehouse: Warehouse | None, table: Table) -> DataFrame:
+    warehouse = data.stock_to_change(warehouse) if table in ORDER_TABLES else data.stock(warehouse)
     loading.load_tables(warehouse, data.deliveries(table))
     return warehouse.read(table)

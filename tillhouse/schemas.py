@@ -15,13 +15,15 @@ class Table:
     """A table's name, columns (as DDL) and key.
 
     `month_of` names the date or timestamp column by whose calendar month the stored table is
-    partitioned, so that single months can be read and replaced.
+    partitioned, so that single months can be read and replaced. `sorted_by` names the column in
+    whose order each file is written, so that a lookup by it skips most Parquet pages.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     month_of: str | None = None
+    sorted_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,11 +59,13 @@ ORDER_HEADERS = Table(
     "order_headers",
     "order_id BIGINT, order_date DATE, order_time STRING",
     key=("order_id",),
+    sorted_by="order_id",
 )
 ORDER_LINES = Table(
     "order_lines",
     "line_id BIGINT, order_id BIGINT, product_id STRING, quantity INT",
     key=("line_id",),
+    sorted_by="line_id",
 )
 CATALOG_TABLES = (PRODUCTS, PRODUCT_TYPES)
 ORDER_TABLES = (ORDER_HEADERS, ORDER_LINES)

@@ -76,6 +76,12 @@ def restage(rows: DataFrame, replacing: DataFrame) -> DataFrame:
     return staged
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder, on any file system that Spark can read."""
+    file_system, path = _locate(spark.sparkContext, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _lasting_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -5,43 +5,66 @@ is complete is it listed in a table property and in the view `<name>`, which sel
 loads. Hence a job that stops halfway changes nothing, a DataFrame keeps the rows that it was read
 with, and a table can be replaced by a query over itself.
 
-Nothing is ever deleted here; see `Warehouse.stale_partitions`. One job writes a table at a time.
+Replaced loads stay until `Warehouse.reclaim` is called. One job writes a table at a time.
 """
 
 import json
 import logging
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import astuple, dataclass, field
+from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillhouse.functions.dates import NO_MONTH, month_number_of
 from tillhouse.schemas import Table
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import folder_bytes, scratch_path
 
 logger = logging.getLogger(__name__)
 
-# A feed's small loads are merged into one after this many batches.
+# This many appended loads are merged into one, and as many of those again, and so on.
 COMPACT_EVERY = 50
 
+# Stored with each row: the batch that brought it, or nulls for a bulk load.
+ORIGIN = ("load_feed", "load_batch")
+
 _PROPERTY = "tillhouse.published"
+_NOTHING_PUBLISHED = "[[], [], {}]"
+_ALL_MONTHS = "all"
+
+# Ends the id of every load that this process writes.
+_THIS_RUN = uuid4().hex[:12]
 
 
 class ConcurrentChange(Exception):
     """Another job published a table while this one was writing it."""
 
 
+class MissingTable(LookupError):
+    """A job needs a table that the warehouse does not have."""
+
+
+class UsedBatch(Exception):
+    """Rows that were never stored came under the name and number of a batch that is done."""
+
+
 @dataclass(frozen=True)
 class Batch:
-    """A numbered batch of a named feed. A table takes each batch once, in rising order."""
+    """A numbered batch of a named feed. A table takes each batch once, in rising order.
+
+    A feed belongs to the `stream` that numbers it, because another one would count from 0 again.
+    """
 
     feed: str
     number: int = 0
+    stream: str = field(default="", repr=False)
 
     def __post_init__(self):
         _require_identifier(self.feed)
@@ -53,15 +76,26 @@ class Partition(NamedTuple):
     load_id: str
     load_month: int
 
+    @property
+    def tier(self) -> int | None:
+        """How often these appended rows have been merged; None for a bulk load."""
+        merged = re.match(r"tier\.(\d+)-", self.load_id)
+        return int(merged[1]) if merged else 0 if "-" in self.load_id else None
+
 
 class _Published(NamedTuple):
-    """A table's current partitions, and the last batch that it took from each feed."""
+    """A table's current partitions, the last batch that it took from each feed, and for each month
+    the last load that changed it other than by appending a batch."""
 
     partitions: list[Partition]
-    feeds: dict[str, int]
+    feeds: dict[str, Batch]
+    rewrites: dict[str, str]
 
     def has_taken(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.feeds.get(batch.feed, -1)
+        last = batch and self.feeds.get(batch.feed)
+        if last and last.stream != batch.stream:
+            raise UsedBatch(f"The feed {batch.feed} belongs to another checkpoint; name a new one.")
+        return bool(last) and batch.number <= last.number
 
 
 class Warehouse:
@@ -84,7 +118,13 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Whether the table was ever published, with or without rows."""
-        return self.spark.catalog.tableExists(self.qualified(table.name))
+        view_exists = self.spark.catalog.tableExists(self.qualified(table.name))
+        return view_exists or any(self._published(table))
+
+    def require(self, *tables: Table) -> None:
+        """Raise `MissingTable` unless all tables were published."""
+        if missing := [table.name for table in tables if not self.holds(table)]:
+            raise MissingTable(f"{self.namespace} has no table {', '.join(missing)}.")
 
     def has_taken(self, table: Table, batch: Batch) -> bool:
         """Whether the table has this batch already."""
@@ -92,20 +132,31 @@ class Warehouse:
 
     def latest_batches(self, table: Table) -> set[Batch]:
         """The last batch that the table took from each feed."""
-        return {Batch(*latest) for latest in self._published(table).feeds.items()}
+        return set(self._published(table).feeds.values())
 
     def months(self, table: Table) -> list[int]:
         """The months, as `yyyyMM`, in which a table partitioned by month has rows."""
         return sorted({part.load_month for part in self._published(table).partitions})
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, months: Collection[int] | None = None, with_origin: bool = False
+    ) -> DataFrame:
         """The table as it is now, or some of its months; empty if it was never written."""
-        return self._select(table, lambda part: months is None or part.load_month in months)
+        return self._select(table, lambda p: months is None or p.load_month in months, with_origin)
 
     def read_feed(self, table: Table, feed: str, number: int | None = None) -> DataFrame:
-        """The rows that a feed, or a recent batch of it, has appended to the table."""
+        """The rows that a feed, or one batch of it, has appended to the table."""
         prefix = f"{feed}-" if number is None else f"{feed}-{number}-"
-        return self._select(table, lambda part: part.load_id.startswith(prefix))
+        rows = self._select(table, lambda p: p.tier or p.load_id.startswith(prefix), True)
+        in_batch = F.lit(True) if number is None else F.col("load_batch") == number
+        return rows.where((F.col("load_feed") == feed) & in_batch).drop(*ORIGIN)
+
+    def read_last_append(self, table: Table) -> DataFrame | None:
+        """The rows of the table's newest load, if that was appended to older ones."""
+        partitions = self._published(table).partitions
+        if not partitions or partitions[-1].load_id == partitions[0].load_id:
+            return None
+        return self._select(table, lambda part: part.load_id == partitions[-1].load_id)
 
     def read_view(self, name: str) -> DataFrame:
         """A published view."""
@@ -128,13 +179,47 @@ class Warehouse:
         def is_replaced(part: Partition) -> bool:
             return months is None or part.load_month in months
 
-        self._change(changes, is_replaced, batch, includes)
+        rewritten = [_ALL_MONTHS] if months is None else months
+        self._change(changes, is_replaced, batch, includes, rewritten)
 
     def append(self, changes: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
         """Like `replace`, but keep all stored rows."""
-        self._change(changes, lambda part: False, batch)
-        if batch and batch.number and batch.number % COMPACT_EVERY == 0:
-            self._compact(changes, before=batch)
+        rewritten = [] if batch else [_ALL_MONTHS]
+        states = self._change(changes, lambda part: False, batch, (), rewritten, label="tier.0-")
+        for table, state in states.items():
+            self._compact(table, state)
+
+    def clear(self, table: Table, mark: Batch | None = None) -> None:
+        """Publish a table without rows, which has taken no batch but `mark`."""
+        self._create(table)
+        feeds = {mark.feed: mark} if mark else {}
+        self._publish(table, _Published([], feeds, {_ALL_MONTHS: _new_load_id()}))
+
+    def forget_feeds(self, table: Table) -> None:
+        """Let a table take every batch again; its rows stay."""
+        self._publish(table, self._published(table)._replace(feeds={}))
+
+    def follow(
+        self,
+        derived: Table,
+        source: Table,
+        update: Callable[[DataFrame, list[int] | None], DataFrame],
+    ) -> None:
+        """Replace `derived` with `update(rows, rewritten)` if `source` changed since the last time.
+
+        `rewritten` lists the source's months that were replaced, or is None for all. `rows` are
+        those months and the batches appended to the others, with their origin.
+        """
+        now, then = self._published(source), self._published(derived)
+        if (now.feeds, now.rewrites) == (then.feeds, then.rewrites):
+            return self._publish(derived, then)
+        changed = [month for month, load in now.rewrites.items() if then.rewrites.get(month) != load]
+        rewritten = None if _ALL_MONTHS in changed else list(map(int, changed))
+        rows = self.read(source, rewritten, with_origin=True)
+        if rewritten is not None:
+            rows = rows.union(self._appended_since(source, then.feeds, rewritten))
+        written = self._write(derived, _with_origin(update(rows, rewritten)), _new_load_id())
+        self._publish(derived, now._replace(partitions=written))
 
     def journal(self, table: Table, batch: Batch, decide: Callable[[], DataFrame]) -> DataFrame:
         """Store a batch's decisions once and return them as stored.
@@ -153,48 +238,131 @@ class Warehouse:
         self.spark.sql(f"{verb} VIEW {view} AS {query}")
 
     def stale_partitions(self, table: Table) -> list[Partition]:
-        """The partitions that were replaced or never published.
+        """The partitions that were replaced or never published."""
+        return sorted(set(self._list(table)) - set(self._published(table).partitions))
 
-        They can be dropped from `<name>_loads` once no running job reads or writes them.
+    def reclaim(self) -> dict[str, int]:
+        """Drop every table's stale partitions that this run wrote; return the bytes freed by name.
+
+        Call it while no job writes, and when no DataFrame that was read earlier is needed any
+        more. Files of other runs are never deleted here; `drop_statements` lists what they left.
         """
-        return sorted(set(self._list(table)) - set(self._published(table).partitions))
+        freed = {}
+        for table in self._tables():
+            own = [p for p in self._unread_partitions(table) if p.load_id.endswith(_THIS_RUN)]
+            freed[table.name] = 0
+            if own:
+                folder = self._folder(table)
+                before = folder_bytes(self.spark, folder)
+                self.spark.sql(self._drop_statement(table, own))
+                freed[table.name] = before - folder_bytes(self.spark, folder)
+        return freed
+
+    def drop_statements(self) -> list[str]:
+        """SQL that frees all stale partitions, for whoever knows that nothing reads them."""
+        stale = {table: self._unread_partitions(table) for table in self._tables()}
+        return [self._drop_statement(table, parts) for table, parts in stale.items() if parts]
+
+    def rows_in_files(self, table: Table) -> int:
+        """The rows in all files under the table's folder, whether or not readers see them."""
+        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
+        return reader.parquet(self._folder(table)).count()
 
     def _change(
         self,
         changes: Mapping[Table, DataFrame],
         retire: Callable[[Partition], bool],
-        batch: Batch | None,
+        batch: Batch | None = None,
         includes: Collection[Batch] = (),
+        rewritten: Collection[int | str] = (),
         label: str = "",
-    ) -> None:
-        load_id = (f"{batch.feed}-{batch.number}-" if batch else label) + uuid4().hex[:12]
+    ) -> dict[Table, _Published]:
+        load_id = _new_load_id(f"{batch.feed}-{batch.number}-" if batch else label)
         states = {table: self._published(table) for table in changes}
         due = {table: rows for table, rows in changes.items() if not states[table].has_taken(batch)}
-        written = side_by_side(lambda table, rows: self._write(table, rows, load_id), due)
-
+        written = side_by_side(
+            lambda table, rows: self._write(table, _with_origin(rows, batch), load_id), due
+        )
         for table, state in states.items():
             if self._published(table) != state:
                 raise ConcurrentChange(f"{self.namespace}.{table.name} was changed by another job.")
             if table in written:
-                kept = [part for part in state.partitions if not retire(part)]
-                taken = {each.feed: each.number for each in (*includes, batch) if each}
-                state = _Published(kept + written[table], state.feeds | taken)
-            self._publish(table, state)
+                states[table] = _Published(
+                    [part for part in state.partitions if not retire(part)] + written[table],
+                    state.feeds | {each.feed: each for each in (*includes, batch) if each},
+                    state.rewrites | dict.fromkeys(map(str, rewritten), load_id),
+                )
+            self._publish(table, states[table])
             outcome = f"took load {load_id}" if table in written else f"had {batch} already"
             logger.info("%s.%s %s", self.namespace, table.name, outcome)
-
-    def _compact(self, tables: Iterable[Table], before: Batch) -> None:
-        def is_earlier(part: Partition) -> bool:
-            number = re.match(rf"{before.feed}-(\d+)-", part.load_id)
-            return number is not None and int(number[1]) < before.number
-
-        merged = {table: self._select(table, is_earlier) for table in tables}
-        self._change(merged, is_earlier, batch=None, label=f"{before.feed}-merged-")
+        return states
+
+    def _compact(self, table: Table, state: _Published) -> None:
+        """Merge a full tier, so that the number of loads grows only with the log of the batches."""
+        loads = defaultdict(set)
+        for part in state.partitions:
+            loads[part.tier].add(part.load_id)
+        full = [t for t, ids in loads.items() if t is not None and len(ids) >= COMPACT_EVERY]
+        if not full:
+            return
+
+        def is_merged(part: Partition) -> bool:
+            return part.tier == full[0]
+
+        rows = self._select(table, is_merged, with_origin=True)
+        rows = cluster_by_month(rows, table) if table.month_of else rows
+        merged = self._change({table: rows}, is_merged, label=f"tier.{full[0] + 1}-")
+        self._compact(table, merged[table])
+
+    def _appended_since(
+        self, table: Table, seen: Mapping[str, Batch], except_months: Collection[int]
+    ) -> DataFrame:
+        newer = self.latest_batches(table) - set(seen.values())
+        after = {batch.feed: seen[batch.feed].number if batch.feed in seen else -1 for batch in newer}
+
+        def may_hold_some(part: Partition) -> bool:
+            named = part.tier or part.load_id.split("-")[0] in after
+            return named and part.load_month not in except_months
+
+        unseen = (f"load_feed = '{feed}' AND load_batch > {last}" for feed, last in after.items())
+        return self._select(table, may_hold_some, True).where(" OR ".join(unseen) or "false")
 
     def _storage(self, table: Table) -> str:
         return self.qualified(f"{table.name}_loads")
 
-    def _select(self, table: Table, wanted: Callable[[Partition], bool]) -> DataFrame:
+    def _folder(self, table: Table) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._storage(table)}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
+
+    def _tables(self) -> list[Table]:
+        """The tables of the namespace that a warehouse has written, with their stored columns."""
+        listed = self.spark.sql(f"SHOW TABLES IN `{self.namespace}` LIKE '*_loads'").collect()
+        tables = []
+        for name in (row.tableName for row in listed if not row.isTemporary):
+            if _PROPERTY in self._properties(self.qualified(name)):
+                rows = self.spark.table(self.qualified(name)).drop(*ORIGIN, *Partition._fields)
+                tables.append(Table(name.removesuffix("_loads"), rows.schema.toDDL()))
+        return tables
+
+    def _unread_partitions(self, table: Table) -> list[Partition]:
+        """The stale partitions, after catching up a view that a stop has left pointing at them."""
+        stale, state = self.stale_partitions(table), self._published(table)
+        if stale and any(state):
+            self._publish(table, state)
+        return stale
+
+    def _drop_statement(self, table: Table, partitions: list[Partition]) -> str:
+        specs = ", ".join(
+            f"PARTITION (load_id = {_sql_text(load_id)}, load_month = {month})"
+            for load_id, month in partitions
+        )
+        return f"ALTER TABLE {self._storage(table)} DROP IF EXISTS {specs}"
+
+    def _select(
+        self, table: Table, wanted: Callable[[Partition], bool], with_origin: bool = False
+    ) -> DataFrame:
+        if with_origin:
+            table = _stored_form(table)
         partitions = list(filter(wanted, self._published(table).partitions))
         if partitions:
             return self.spark.sql(self._query(table, partitions))
@@ -215,22 +383,25 @@ class Warehouse:
     def _create(self, table: Table) -> None:
         # Large whole numbers seldom repeat, so trying a dictionary on them only slows the write.
         options = ", ".join(
-            f"'parquet.enable.dictionary#{field.name}' = '{field.dataType != LongType()}'"
-            for field in table.schema
+            f"'parquet.enable.dictionary#{column.name}' = '{column.dataType != LongType()}'"
+            for column in table.schema
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._storage(table)} "
-            f"({table.ddl}, load_id STRING, load_month INT) "
-            f"USING parquet OPTIONS ({options}) PARTITIONED BY (load_id, load_month)"
+            f"({_stored_form(table).ddl}, load_id STRING, load_month INT) "
+            f"USING parquet OPTIONS ({options}) PARTITIONED BY (load_id, load_month) "
+            f"TBLPROPERTIES ('{_PROPERTY}' = '{_NOTHING_PUBLISHED}')"
         )
 
     def _write(self, table: Table, rows: DataFrame, load_id: str) -> list[Partition]:
         self._create(table)
         load = f"load_id = {_sql_text(load_id)}"
         # Spark sorts the rows by every partition column that is not given a fixed value.
-        rows, month = table.conform(rows), f"load_month = {NO_MONTH}"
+        rows, month = _stored_form(table).conform(rows), f"load_month = {NO_MONTH}"
         if table.month_of:
             rows, month = rows.withColumn("month", month_number_of(table.month_of)), "load_month"
+        elif table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
         insert = f"INSERT INTO {self._storage(table)} PARTITION ({load}, {month})"
         rows.sparkSession.sql(insert + " SELECT * FROM {rows}", rows=rows)
         return self._list(table, f"PARTITION ({load})")
@@ -240,15 +411,20 @@ class Warehouse:
         parts = (re.fullmatch(r"load_id=(.+)/load_month=(.+)", row.partition) for row in listed)
         return [Partition(part[1], int(part[2])) for part in parts]
 
+    def _properties(self, storage: str) -> dict[str, str]:
+        if not self.spark.catalog.tableExists(storage):
+            return {}
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {storage}").collect())
+
     def _published(self, table: Table) -> _Published:
-        storage, properties = self._storage(table), {}
-        if self.spark.catalog.tableExists(storage):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {storage}").collect())
-        partitions, feeds = json.loads(properties.get(_PROPERTY, "[[], {}]"))
-        return _Published([Partition(*part) for part in partitions], feeds)
+        stored = self._properties(self._storage(table)).get(_PROPERTY, _NOTHING_PUBLISHED)
+        partitions, batches, rewrites = json.loads(stored)
+        feeds = {batch[0]: Batch(*batch) for batch in batches}
+        return _Published([Partition(*part) for part in partitions], feeds, rewrites)
 
     def _publish(self, table: Table, state: _Published) -> None:
-        storage, value = self._storage(table), _sql_text(json.dumps(state))
+        stored = [state.partitions, list(map(astuple, state.feeds.values())), state.rewrites]
+        storage, value = self._storage(table), _sql_text(json.dumps(stored))
         self.spark.sql(f"ALTER TABLE {storage} SET TBLPROPERTIES ('{_PROPERTY}' = {value})")
         self.publish_view(table.name, self._query(table, state.partitions))
 
@@ -267,6 +443,23 @@ def publish_session_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def _new_load_id(label: str = "") -> str:
+    return f"{label}{uuid4().hex[:8]}{_THIS_RUN}"
+
+
+@cache
+def _stored_form(table: Table) -> Table:
+    return Table(table.name, f"{table.ddl}, load_feed STRING, load_batch BIGINT")
+
+
+def _with_origin(rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Rows with their batch as origin, unless they are stored rows that have one."""
+    if "load_feed" in rows.columns:
+        return rows
+    origin = (batch.feed, batch.number) if batch else (None, None)
+    return rows.withColumns(dict(zip(ORIGIN, map(F.lit, origin))))
+
+
 def _require_identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} must consist of letters, digits and underscores.")

@@ -11,6 +11,17 @@ from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.warehouse import Batch
 
 
+class ReplayCheckpoint(str):
+    """A throwaway checkpoint folder for a replay, whose batches the replayed `content` names."""
+
+    content: str
+
+    def __new__(cls, folder: str, content: str):
+        checkpoint = super().__new__(cls, folder)
+        checkpoint.content = content
+        return checkpoint
+
+
 def read_parquet_stream(spark: SparkSession, table: Table, folder: str, **options) -> DataFrame:
     """The rows of Parquet files as they land in a folder, with the table's declared schema."""
     return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
@@ -35,12 +46,15 @@ def for_each_batch(
 
     After a stop, Spark repeats the unfinished micro-batch under the same number, and the warehouse
     skips the tables that have it already. The feed name therefore belongs to the checkpoint: a
-    stream that starts on new data with a new checkpoint needs a new feed name.
+    stream with a new checkpoint needs a new feed name, and fails with `UsedBatch` under an old one.
     """
+    context = stream.sparkSession.sparkContext
+    replayed = checkpoint.content if isinstance(checkpoint, ReplayCheckpoint) else None
 
     def apply_and_tidy(rows: DataFrame, number: int) -> None:
+        identity = replayed or context.getLocalProperty("sql.streaming.queryId")
         with short_lived_scratch(stream.sparkSession):
-            apply(rows, Batch(feed, number))
+            apply(rows, Batch(feed, number, identity))
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_and_tidy)
 

@@ -6,32 +6,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.etl.loading import parse_delivery
 from tillhouse.functions.amounts import sum_or_zero
+from tillhouse.intake.records import EXPORT_QUARANTINE, LOAD_LOG, require_finished
 from tillhouse.operators.keys import DUPLICATE_KEY, NULL_KEY, mark_key_violations, named_by
-from tillhouse.schemas import ORDER_LINES, Table
+from tillhouse.schemas import ORDER_LINES
 from tillhouse.sources.deliveries import POSITION, number_lines
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.streaming.batches import for_each_batch
 
-LOAD_LOG = Table(
-    "load_log",
-    "file_name STRING, data_lines BIGINT, null_keys BIGINT, duplicate_keys BIGINT, "
-    "loaded_lines BIGINT, loaded_units BIGINT",
-    key=("file_name",),
-)
-EXPORT_QUARANTINE = Table(
-    "export_quarantine", "file_name STRING, line_no BIGINT, reason STRING, line_text STRING"
-)
+LINE_FILES = "line_files"
 
 
 def stream_load_line_files(
-    exports: DataFrame, warehouse: Warehouse, checkpoint: str, feed: str = "line_files"
+    exports: DataFrame, warehouse: Warehouse, checkpoint: str, feed: str = LINE_FILES
 ) -> DataStreamWriter:
     """Append the new keys of each file from `read_export_stream`; quarantine its other lines."""
 
     def load(located: DataFrame, batch: Batch) -> None:
-        parsed = parse_delivery(ORDER_LINES, number_lines(located))
-        stored = named_by(warehouse.read(ORDER_LINES), stage(parsed.select("line_id")), "line_id")
+        require_finished(warehouse)
+        parsed = stage(parse_delivery(ORDER_LINES, number_lines(located)))
+        stored = named_by(warehouse.read(ORDER_LINES), parsed, "line_id")
         marked = stage(mark_key_violations(parsed, "line_id", POSITION, stored=stored))
         # The lines are published last, so a repeated batch is never judged against its own rows.
         changes = {

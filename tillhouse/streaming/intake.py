@@ -1,5 +1,6 @@
 """Continuous intake of lines and requests, under the same rules as the batch jobs."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,11 @@ from tillhouse.streaming.batches import for_each_batch
 # While tills send ids of their own, the warehouse gives out ids from here on, far above theirs.
 LOWEST_ASSIGNED_ID = 10**15
 
+LINE_STREAM, REQUEST_STREAM, COMBINED = "line_stream", "request_stream", "combined"
+
 
 def stream_ingest(
-    lines: DataFrame, warehouse: Warehouse, checkpoint: str, feed: str = "line_stream"
+    lines: DataFrame, warehouse: Warehouse, checkpoint: str, feed: str = LINE_STREAM
 ) -> DataStreamWriter:
     """Insert lines as they come, keeping headers, lines, the fact and its mart views current.
 
@@ -28,7 +31,7 @@ def stream_ingest(
 
 
 def stream_add_orders(
-    requests: DataFrame, warehouse: Warehouse, checkpoint: str, feed: str = "request_stream"
+    requests: DataFrame, warehouse: Warehouse, checkpoint: str, feed: str = REQUEST_STREAM
 ) -> DataStreamWriter:
     """Turn requests into orders as they come, each once, numbering on across batches."""
     return for_each_batch(requests, feed, checkpoint, partial(add_orders, warehouse))
@@ -39,7 +42,7 @@ def stream_combined_intake(
     requests: DataFrame,
     warehouse: Warehouse,
     checkpoint: str,
-    feed: str = "combined",
+    feed: str = COMBINED,
     lowest_id: int = LOWEST_ASSIGNED_ID,
 ) -> DataStreamWriter:
     """Take in both feeds at once.
@@ -52,7 +55,13 @@ def stream_combined_intake(
     def take_in(rows: DataFrame, batch: Batch) -> None:
         new_lines = INCOMING_LINES.conform(rows.where(F.col("arrival_id").isNotNull()))
         new_requests = ORDER_REQUESTS.conform(rows.where(F.col("request_id").isNotNull()))
-        ingest_lines(warehouse, new_lines, Batch(f"{feed}_lines", batch.number))
-        add_orders(warehouse, new_requests, Batch(f"{feed}_requests", batch.number), lowest_id)
+        line_feed, request_feed = combined_feeds(feed)
+        ingest_lines(warehouse, new_lines, replace(batch, feed=line_feed))
+        add_orders(warehouse, new_requests, replace(batch, feed=request_feed), lowest_id)
 
     return for_each_batch(union_all([lines, requests]), feed, checkpoint, take_in)
+
+
+def combined_feeds(feed: str) -> tuple[str, str]:
+    """The names under which a combined feed stores its lines and its requests."""
+    return f"{feed}_lines", f"{feed}_requests"

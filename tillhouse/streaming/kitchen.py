@@ -14,11 +14,13 @@ KITCHEN_LINES = Table(
     "kitchen_lines",
     "line_id BIGINT, order_id BIGINT, quantity INT, entered_at TIMESTAMP_NTZ",
     key=("line_id",),
+    sorted_by="line_id",
 )
 KITCHEN_LEDGER = Table(
     "kitchen_ledger",
     "order_id BIGINT, round_start TIMESTAMP_NTZ, round_end TIMESTAMP_NTZ, "
     "line_count BIGINT, units BIGINT, withdrawn BOOLEAN",
+    sorted_by="order_id",
 )
 KITCHEN_ROUNDS = "kitchen_rounds"
 

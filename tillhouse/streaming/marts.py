@@ -40,8 +40,11 @@ _SLOT = "day_of_week INT, order_hour INT, time_period STRING"
 SLOT_TOTALS = Table(
     "slot_totals", f"{_SLOT}, order_count BIGINT", key=("day_of_week", "order_hour", "time_period")
 )
-ORDER_SLOTS = Table("order_slots", f"order_id BIGINT, {_SLOT}", key=("order_id",))
-WAITING_LINES = Table("waiting_lines", "order_id BIGINT, line_count BIGINT", key=("order_id",))
+ORDER_SLOTS = Table(
+    "order_slots", f"order_id BIGINT, {_SLOT}", key=("order_id",), sorted_by="order_id"
+)
+# Lines are entered when they start to wait for their header, and again negatively when it comes.
+WAITING_LINES = Table("waiting_lines", "order_id BIGINT, line_count BIGINT", sorted_by="order_id")
 
 
 def stream_monthly_mart(
@@ -102,22 +105,32 @@ def stream_busiest_times(
 
     def count_lines(rows: DataFrame, batch: Batch) -> None:
         is_line = F.col("line_count").isNotNull()
-        warehouse.append({ORDER_SLOTS: _time_slots(rows.where(~is_line))}, batch)
+        new_headers = rows.where(~is_line)
+        warehouse.append({ORDER_SLOTS: _time_slots(new_headers)}, batch)
         arrived = WAITING_LINES.conform(rows.where(is_line))
-        pending = add_up([warehouse.read(WAITING_LINES), arrived], WAITING_LINES.key)
+        waited = named_by(warehouse.read(WAITING_LINES), new_headers, "order_id")
+        pending = add_up([waited.withColumn("waited", F.col("line_count")), arrived], ["order_id"])
         slots = named_by(warehouse.read(ORDER_SLOTS), rows, "order_id")
         matched = stage(pending.join(slots, "order_id", "left"))
         has_header = F.col("time_period").isNotNull()
         counted = matched.where(has_header).withColumnRenamed("line_count", "order_count")
         # Lines stop waiting only once they are counted, so a stop in between loses none.
         add_to_summary(warehouse, SLOT_TOTALS, counted, batch)
-        warehouse.replace({WAITING_LINES: matched.where(~has_header)}, batch)
+        change = F.when(has_header, -F.col("waited")).otherwise(F.col("line_count"))
+        changes = matched.withColumn("line_count", change).dropna(subset="line_count")
+        warehouse.append({WAITING_LINES: changes}, batch)
 
     single_lines = lines.select("order_id", F.lit(1).alias("line_count")).dropna()
     return for_each_batch(union_all([headers, single_lines]), feed, checkpoint, count_lines)
 
 
+def waiting_orders(warehouse: Warehouse) -> DataFrame:
+    """The orders whose lines still wait for their header, with their `line_count`."""
+    return add_up([warehouse.read(WAITING_LINES)], ["order_id"]).where(F.col("line_count") > 0)
+
+
 def _as_fact(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    warehouse.require(ORDER_HEADERS, *CATALOG_TABLES)
     headers = named_by(warehouse.read(ORDER_HEADERS), lines, "order_id")
     return sales_fact(headers, lines, *map(warehouse.read, CATALOG_TABLES))
 

@@ -20,7 +20,9 @@ REQUEST_WINDOWS = Table(
     "accepted BIGINT, accepted_units BIGINT",
     key=("window_start",),
 )
-SEEN_REQUESTS = Table("seen_requests", ORDER_REQUESTS.ddl, ORDER_REQUESTS.key)
+SEEN_REQUESTS = Table(
+    "seen_requests", ORDER_REQUESTS.ddl, ORDER_REQUESTS.key, sorted_by="request_id"
+)
 UNKNOWN_CODES = Table(
     "unknown_codes",
     "product_id STRING, feed_lines BIGINT, units BIGINT, "
@@ -56,6 +58,7 @@ def stream_request_monitor(
     A copy may come after any time, so the requests that were seen are kept in a table. As stream
     state they would grow on the executors without end.
     """
+    warehouse.require(PRODUCTS)
 
     def count_new(rows: DataFrame, batch: Batch) -> None:
         def unseen() -> DataFrame:
@@ -76,6 +79,7 @@ def stream_unknown_products(
     Spark's state holds one row per unlisted code, and each micro-batch emits those that changed.
     Resent lines count again. The catalogue is read once, when the stream starts.
     """
+    warehouse.require(PRODUCTS)
 
     def store(changed: DataFrame, batch: Batch) -> None:
         merged = upsert(warehouse.read(UNKNOWN_CODES), stage(changed), UNKNOWN_CODES.key)

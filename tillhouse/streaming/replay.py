@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.reports import content_digest, union_all
 from tillhouse.schemas import Table
 from tillhouse.sources.deliveries import HEADER_LINE, POSITION
 from tillhouse.sources.scratch import scratch_path, stage
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import drain, read_export_stream, read_parquet_stream
+from tillhouse.streaming.batches import (
+    ReplayCheckpoint,
+    drain,
+    read_export_stream,
+    read_parquet_stream,
+)
 
 SLICES = 3
 KEYS_FOR_CUTS = 1000
@@ -40,7 +46,10 @@ def replay(
 ) -> None:
     """Run `job(*streams, warehouse, checkpoint)` with one micro-batch per slice of the feeds."""
     spark = warehouse.spark
-    checkpoint = scratch_path(spark, "checkpoint")
+    numbered = (enumerate(parts) for parts in feeds.values())
+    checkpoint = _checkpoint_for(
+        union_all(rows.withColumn("slice", F.lit(n)) for parts in numbered for n, rows in parts)
+    )
     folders = {table: scratch_path(spark, "landing") for table in feeds}
     for arrivals in zip(*feeds.values(), strict=True):
         for rows, folder in zip(arrivals, folders.values()):
@@ -55,7 +64,7 @@ def replay_exports(job: StreamingJob, delivery: DataFrame, warehouse: Warehouse)
     Files are written in pieces, so that a very large one does not pass through one task.
     """
     spark = warehouse.spark
-    checkpoint, folder = scratch_path(spark, "checkpoint"), scratch_path(spark, "landing")
+    checkpoint, folder = _checkpoint_for(delivery), scratch_path(spark, "landing")
     is_header = F.col("line_no") == HEADER_LINE
     header = F.max(F.when(is_header, F.col("line_text")).otherwise("")).alias("line_text")
     for landing in slices(stage(delivery.groupBy("file_name").agg(header)), "file_name"):
@@ -69,3 +78,7 @@ def replay_exports(job: StreamingJob, delivery: DataFrame, warehouse: Warehouse)
             .text(folder)
         )
         drain(job(read_export_stream(spark, folder, in_pieces=True), warehouse, checkpoint))
+
+
+def _checkpoint_for(rows: DataFrame) -> ReplayCheckpoint:
+    return ReplayCheckpoint(scratch_path(rows.sparkSession, "checkpoint"), content_digest(rows))
