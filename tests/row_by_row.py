@@ -59,7 +59,8 @@ class Restaurant:
             outcome = (False, None, None)
             if status == "accepted":
                 outcome = (order_id not in self.headers, *header)
-                self.headers[order_id], self.lines[line_id] = header, (order_id, product_id, quantity)
+                self.headers[order_id] = header
+                self.lines[line_id] = (order_id, product_id, quantity)
             verdicts.append((arrival, line_id, order_id, status, *outcome))
         return verdicts
 

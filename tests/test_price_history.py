@@ -35,7 +35,8 @@ def test_periods_do_not_depend_on_the_order_or_repeats_of_deliveries(spark, ware
         ]
         apply_releases(warehouse, frame(spark, RELEASE_DELIVERY, lines))
 
-    periods = [("a", 1, 1, 2), ("a", 2, 3, 4), ("a", 1, 5, None), ("b", None, 1, 4), ("b", 3, 5, None)]
+    periods = [("a", 1, 1, 2), ("a", 2, 3, 4), ("a", 1, 5, None)]
+    periods += [("b", None, 1, 4), ("b", 3, 5, None)]
     stored = warehouse.read(PRICE_PERIODS)
     assert_same_rows(stored, [(*price, day(first), day(last)) for *price, first, last in periods])
     assert warehouse.read(PRICE_RELEASES).count() == 7

@@ -141,7 +141,7 @@ def test_a_small_batch_is_judged_without_shuffling_the_stored_tables(spark, smal
 def test_a_batch_with_a_few_very_old_ids_reads_little_of_history(spark, warehouse, split_joins):
     size = 4_000_000
     history = spark.range(size - 1, -1, -1, numPartitions=16)
-    lines = history.selectExpr("id AS line_id", "1 AS order_id", "'p' AS product_id", "1 AS quantity")
+    lines = history.selectExpr("id", "1", "'p'", "1").toDF(*ORDER_LINES.columns)
     warehouse.replace({ORDER_LINES: lines})
     batch = spark.range(5, size, size // 3).union(spark.range(size - 500, size + 9)).toDF("line_id")
     found = named_by(warehouse.read(ORDER_LINES), batch, "line_id")
@@ -149,7 +149,7 @@ def test_a_batch_with_a_few_very_old_ids_reads_little_of_history(spark, warehous
     assert 0 < rows_scanned(found) < size / 20
 
 
-def test_large_inputs_are_parsed_once_and_scanned_thrice(spark, messy_folder, warehouse, split_joins):
+def test_a_delivery_is_read_once_and_a_feed_thrice(spark, messy_folder, warehouse, split_joins):
     data = Inputs(spark, messy_folder)
     with recorded_plans(spark) as plans:
         load_tables(warehouse, data.deliveries(ORDER_LINES))

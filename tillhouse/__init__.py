@@ -1,3 +1,3 @@
 """A restaurant sales warehouse on Spark: loading, order intake, marts, models and streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -196,7 +196,7 @@ def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     drifted = left.join(right, "line_id", "full").where(differs("kept", "rebuilt"))
     for side in ("kept", "rebuilt"):
         its_texts = numbers.toDF(f"{side}_texts", f"{side}_number")
-        drifted = drifted.join(its_texts, F.col(f"{side}.number") == F.col(f"{side}_number"), "left")
+        drifted = drifted.join(its_texts, F.expr(f"{side}.number = {side}_number"), "left")
 
     def changed(name: str) -> Column:
         part = "_texts" if name in _CATALOG_TEXTS else ""

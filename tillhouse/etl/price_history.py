@@ -39,12 +39,8 @@ def apply_releases(warehouse: Warehouse, delivery: DataFrame) -> None:
     loaded, rejected = enforce_primary_key(entries, "entry", POSITION)
     delivered = {RELEASE_REJECTS: describe_rejects(rejected, PRODUCTS), PRICE_RELEASES: loaded}
     dates = entries.select("valid_from").distinct()
-    warehouse.replace(
-        {
-            table: warehouse.read(table).join(dates, "valid_from", "anti").union(table.conform(rows))
-            for table, rows in delivered.items()
-        }
-    )
+    others = {table: warehouse.read(table).join(dates, "valid_from", "anti") for table in delivered}
+    warehouse.replace({t: others[t].unionByName(t.conform(rows)) for t, rows in delivered.items()})
     warehouse.replace({PRICE_PERIODS: price_periods(warehouse.read(PRICE_RELEASES))})
 
 

@@ -70,7 +70,7 @@ def refresh_summary(warehouse: Warehouse, summary: Table) -> None:
 
 
 def refresh_summaries(warehouse: Warehouse) -> None:
-    """Refresh the summaries that a warehouse has. Every job that changes the fact ends with this."""
+    """Refresh the warehouse's summaries. Every job that changes the fact ends with this."""
     for summary in filter(warehouse.holds, FACT_SUMMARIES):
         refresh_summary(warehouse, summary)
 

@@ -37,7 +37,7 @@ def ingest_lines(
 
 
 def retry_batch(warehouse: Warehouse) -> Batch:
-    """The batch for the next replay of the quarantine: new whenever products or feeds have changed."""
+    """The batch for a replay of the quarantine: new whenever products or feeds have changed."""
     feeds = sorted(
         (batch.feed, batch.number)
         for batch in warehouse.latest_batches(LINE_JOURNAL)

@@ -33,8 +33,8 @@ def record_verdicts(
     """Judge a batch once and return the stored verdicts.
 
     Before any table is written, this raises `MissingTable` if one that the batch depends on is
-    absent, and with `on_error="raise"`, `BatchRefused` for a single declined row. When a batch comes
-    again, the journal must hold all the `offered` rows, so that none can vanish unnoticed.
+    absent, and with `on_error="raise"`, `BatchRefused` for a single declined row. When a batch
+    comes again, the journal must hold all the `offered` rows, so that none can vanish unnoticed.
     """
 
     def decide() -> DataFrame:

@@ -38,7 +38,9 @@ def join_parent(
     return rows.where(~is_hot).join(parent, key, how).unionByName(in_place)
 
 
-def join_salted(rows: DataFrame, parent: DataFrame, key: str, hot: list, identity: str) -> DataFrame:
+def join_salted(
+    rows: DataFrame, parent: DataFrame, key: str, hot: list, identity: str
+) -> DataFrame:
     """A left join in which rows with a `hot` or null key are spread over tasks by `identity`."""
     if not hot:
         return rows.join(parent, key, "left")

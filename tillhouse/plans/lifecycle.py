@@ -62,7 +62,7 @@ def update_warehouse(
 def rebuild_after_intake(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild, take in both feeds, and do it again in the other order; return each stage's totals."""
+    """Rebuild, take in both feeds, and repeat in the other order; return each stage's totals."""
     warehouse = Inputs(spark, source).stock(warehouse)
     rebuild, feeds = warehousing.rebuild_warehouse, (ingestion.ingest_lines, ingestion.add_orders)
     stages = []

@@ -213,7 +213,7 @@ class Warehouse:
         now, then = self._published(source), self._published(derived)
         if (now.feeds, now.rewrites) == (then.feeds, then.rewrites):
             return self._publish(derived, then)
-        changed = [month for month, load in now.rewrites.items() if then.rewrites.get(month) != load]
+        changed = [month for month, _ in now.rewrites.items() - then.rewrites.items()]
         rewritten = None if _ALL_MONTHS in changed else list(map(int, changed))
         rows = self.read(source, rewritten, with_origin=True)
         if rewritten is not None:
@@ -318,7 +318,7 @@ class Warehouse:
         self, table: Table, seen: Mapping[str, Batch], except_months: Collection[int]
     ) -> DataFrame:
         newer = self.latest_batches(table) - set(seen.values())
-        after = {batch.feed: seen[batch.feed].number if batch.feed in seen else -1 for batch in newer}
+        after = {new.feed: seen[new.feed].number if new.feed in seen else -1 for new in newer}
 
         def may_hold_some(part: Partition) -> bool:
             named = part.tier or part.load_id.split("-")[0] in after
