@@ -98,11 +98,11 @@ def test_every_problem_is_named_and_no_message_is_lost(spark, split_joins):
 
 
 def test_random_dependencies_are_ordered_unless_they_form_a_cycle(spark):
-    rng, graphs, logs = Random(1), {}, {}
+    rng, names, graphs, logs = Random(1), "abcde", {}, {}
     for conv_id in range(150):
-        graphs[conv_id] = {n: [d for d in "abcde" if d != n and rng.random() < 0.2] for n in "abcde"}
+        graphs[conv_id] = {n: [d for d in names if d != n and rng.random() < 0.2] for n in names}
         calls = [call(rng.randrange(4), n, *needs) for n, needs in graphs[conv_id].items()]
-        logs[conv_id] = calls + [result(rng.randrange(4), name) for name in "abcde"]
+        logs[conv_id] = calls + [result(rng.randrange(4), name) for name in names]
     for record in formatted(spark, logs):
         graph, runnable = graphs[record.conv_id], set()
         for _ in graph:

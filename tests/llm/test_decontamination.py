@@ -80,7 +80,8 @@ def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     docs = documents(spark, rows)
     cleaned = decontaminate(docs, frame(spark, ITEMS, [(1, item)]))
     assert cleaned.columns == docs.columns
-    assert_same_rows(cleaned.select("doc_id", "text"), [(2, f"{before} () {after} more"), *clean * 2])
+    trimmed = (2, f"{before} () {after} more")
+    assert_same_rows(cleaned.select("doc_id", "text"), [trimmed, *clean * 2])
 
 
 def test_empty_tables(spark):

@@ -19,7 +19,8 @@ from tillhouse.llm.wrapper import main_texts
 LAYOUTS = {
     "semantic": """<header><h1>{fixed}</h1></header><nav>{menu}</nav>{maybe}<main><article>
         <header><h1>{title}</h1>{other}</header>{first}<aside>{other}</aside>{rest}</article>
-        <section id=comments><article><p>{long}</article></section></main><footer>{other}</footer>""",
+        <section id=comments><article><p>{long}</article></section></main>
+        <footer>{other}</footer>""",
     "named": """<form><div class="page has-sidebar"><div id="topMenu">{menu}</div>{maybe}
         <div class=post><h1>{title}</h1>{first}<div class='ad-box'>{other}</div>{rest}</div>
         <div class=sidebar>{long}</div><div style="display: none">{other}</div></div></form>""",

@@ -48,7 +48,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe(), size: Column | None = N
     )
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), size: Column | None = None) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, recipe: Recipe = Recipe(), size: Column | None = None
+) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as `plan_mix` says."""
     sized = docs.select(*_sized(size), whole_row())
     planned = _with_copies(sized, source_rates(sized, recipe), recipe)
@@ -62,7 +64,7 @@ def source_rates(sized: DataFrame, recipe: Recipe) -> DataFrame:
     cap = F.col("source_size") * float(recipe.max_repeats)
     target = F.least(cap, F.col("weight") * _size_per_weight(sources, cap, recipe.share))
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    return stage(sources.select("source", "source_size", target.alias("target"), rate.alias("rate")))
+    return stage(sources.select(*totals.columns, target.alias("target"), rate.alias("rate")))
 
 
 def _sized(size: Column | None) -> list[Column]:

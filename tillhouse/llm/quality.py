@@ -169,6 +169,6 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda run, at: F.struct(run.alias("window"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))

@@ -46,7 +46,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, max_pieces: int = MAX_PIECES_PER_KEY
 ) -> DataFrame:
-    """One row per occurrence of a repeat: `repeat_id`, `n_bytes`, `n_occurrences`, `doc_id`, `start`.
+    """Each occurrence of a repeat: `repeat_id`, `n_bytes`, `n_occurrences`, `doc_id`, `start`.
 
     `repeat_id` is the SHA-256 of its bytes. Repeats are maximal within their pieces, which are
     under twice `min_bytes` long, so a longer passage comes as a chain of overlapping groups.

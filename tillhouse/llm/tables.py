@@ -10,6 +10,6 @@ COLUMNS = {
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`. The columns of other tables, like `benchmark`, are inferred."""
+    """Read `<folder>/<name>.parquet`. Undeclared columns, as of `benchmark`, are inferred."""
     reader = spark.read.schema(COLUMNS[name]) if name in COLUMNS else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")

@@ -74,7 +74,7 @@ def _moved_calls(edges: DataFrame) -> DataFrame:
 
 
 def _pushed(edges: DataFrame) -> DataFrame:
-    """Where the dependencies that are not before a call put it. A path through itself is a cycle."""
+    """Where its later dependencies put each call. A path through itself is a cycle."""
     cyclic = F.col("behind_cycle") | F.arrays_overlap("needed_at", "logged")
     state = F.struct(cyclic.alias("cyclic"), F.concat("needed_at", "logged").alias("position"))
     late = edges.where(F.col("behind_cycle") | (F.col("needed_at") >= F.col("logged")))
