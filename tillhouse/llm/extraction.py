@@ -1,7 +1,7 @@
 """The main text of web pages, by wrappers induced from the pages of each host.
 
 Every page takes part in the induction. A host with many pages is hashed into cohorts, each of which
-induces its own wrapper, so pages are shuffled once and no task holds more than one cohort.
+induces its own wrapper, so that a task holds only one cohort at a time.
 """
 
 from collections.abc import Iterator

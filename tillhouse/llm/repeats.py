@@ -48,18 +48,16 @@ def repeat_groups(
 ) -> DataFrame:
     """Each occurrence of a repeat: `repeat_id`, `n_bytes`, `n_occurrences`, `doc_id`, `start`.
 
-    `repeat_id` is the SHA-256 of its bytes. Repeats are maximal within their pieces, which are
-    under twice `min_bytes` long, so a longer passage comes as a chain of overlapping groups.
+    A passage is one group however long it is, as long as all of it occurs in the same places. Where
+    further places share only a part, it comes as several overlapping groups; listing every longer
+    combination would grow with the square of a family of near copies. Odd rows count as they do in
+    `remove_repeats`.
     """
     with _shuffles_freed_early(docs.sparkSession):
         pieces = _candidate_pieces(_texts(docs), min_bytes, max_pieces)
-        repeats = stage(_repeats_in(pieces, min_bytes))
-    start = (F.col("start") + F.col("offset")).alias("start")
-    return (
-        _places(pieces)
-        .join(repeats, "piece")
-        .select("repeat_id", "n_bytes", "n_occurrences", "doc_id", start)
-    )
+        found = _places(pieces).join(stage(_repeats_in(pieces, min_bytes)), "piece")
+        found = stage(found.withColumn("start", F.expr("start + offset")).drop("piece", "offset"))
+    return _chained(found, min_bytes)
 
 
 def remove_repeats(
@@ -196,6 +194,31 @@ def _scan(batch: pa.RecordBatch, min_bytes: int) -> Iterator[tuple]:
         yield from ((*group, names[piece], offset) for piece, offset in places)
 
 
+def _chained(found: DataFrame, min_bytes: int) -> DataFrame:
+    """Rejoin the repeats that piece ends have cut: those that follow each other everywhere."""
+    alike = ["text", "n_occurrences"]
+    found = found.withColumns(
+        {"text": F.struct("doc_id", "digest"), "end": F.col("start") + F.col("n_bytes")}
+    )
+    next_window = (F.col("end") - min_bytes + 1).alias("start")
+    joints = stage(
+        found.select(*alike, next_window, F.col("repeat_id").alias("before"))
+        .join(found, [*alike, "start"])
+        .groupBy("before", F.col("repeat_id").alias("after"), "n_occurrences")
+        .count()
+        .where(F.col("count") == F.col("n_occurrences"))
+    )
+    # Chains that occur equally often cannot nest, so in a text they end in the order they begin.
+    order = F.row_number().over(Window.partitionBy(*alike).orderBy("start", "end"))
+    firsts, lasts = (
+        found.join(joints, F.col("repeat_id") == F.col(side), "anti").withColumn("order", order)
+        for side in ("after", "before")
+    )
+    chains = firsts.drop("end").join(lasts.select(*alike, "order", "end"), [*alike, "order"])
+    n_bytes = (F.col("end") - F.col("start")).alias("n_bytes")
+    return chains.select("repeat_id", n_bytes, "n_occurrences", "doc_id", "start")
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Each text's `spans` in order, with those that overlap or touch joined."""
     in_order = Window.partitionBy("doc_id", "digest").orderBy("start", "end")
