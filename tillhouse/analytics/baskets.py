@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import cooccurrence_counts
+from tillhouse.operators.cooccurrence import cooccurrence_counts, pair_counts
 from tillhouse.operators.graphs import page_rank
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.sources.scratch import stage
@@ -28,9 +28,9 @@ def recipe_pair_affinity(baskets: DataFrame, min_orders: int = 5) -> DataFrame:
     """Confidence and lift of each pair of recipes that shares at least `min_orders` baskets."""
     baskets = stage(baskets.select("recipes"))
     counts = stage(
-        cooccurrence_counts(baskets, "recipes")
+        pair_counts(baskets, "recipes")
         .toDF("type_a", "type_b", "pair_orders")
-        .where((F.col("type_a") <= F.col("type_b")) & (F.col("pair_orders") >= min_orders))
+        .where(F.col("pair_orders") >= min_orders)
     )
     alone = counts.where(F.col("type_a") == F.col("type_b")).drop("type_b")
     all_baskets = baskets.agg(F.count("*")).scalar()

@@ -36,15 +36,11 @@ _KEYWORD_SHARE = f"""
     ORDER BY order_year NULLS FIRST, order_month NULLS FIRST
 """
 
-_ORDERS_IN_FACT = """
-    (SELECT order_id, order_date, order_time, count(*) AS line_count FROM {fact} GROUP BY ALL)
-"""
-
 _BUSIEST_TIMES = f"""
     WITH slots AS (
         SELECT dayofweek(order_date) AS day_of_week, int(left(order_time, 2)) AS order_hour,
-               sum(line_count) AS order_count, count(*) AS distinct_orders
-        FROM {{orders}}
+               {{lines}} AS order_count, {{orders}} AS distinct_orders
+        FROM {{rows}}
         GROUP BY ALL
     )
     SELECT day_of_week, order_hour,
@@ -96,7 +92,9 @@ _PRICE_QUANTITY = """
 
 VIEWS = {
     "keyword_share_by_month": _KEYWORD_SHARE,
-    "busiest_times": _BUSIEST_TIMES.format(orders=_ORDERS_IN_FACT),
+    "busiest_times": _BUSIEST_TIMES.format(
+        rows="{fact}", lines="count(*)", orders="count(DISTINCT order_id)"
+    ),
     "seasonal_top_products": _SEASONAL_TOP_PRODUCTS,
     "price_quantity": _PRICE_QUANTITY,
 }
@@ -123,7 +121,8 @@ def keyword_share_by_month(fact: DataFrame) -> DataFrame:
 def busiest_times(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Sold lines (`order_count`) and their orders by weekday, hour and meal period."""
     orders = summarise_orders(normalize_order_times(headers), lines)
-    return orders.sparkSession.sql(_BUSIEST_TIMES, orders=orders)
+    query = _BUSIEST_TIMES.format(rows="{orders}", lines="sum(line_count)", orders="count(*)")
+    return orders.sparkSession.sql(query, orders=orders)
 
 
 def ranked_seasons(fact: DataFrame, k: int = BEST_SELLERS) -> DataFrame:

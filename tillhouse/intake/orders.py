@@ -1,5 +1,7 @@
 """Turning requests for a product into one-line orders with the next free ids."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +45,9 @@ def judge_requests(
 
     Order ids and line ids go on from their own table's largest, but start at `lowest_id` or above.
     """
-    is_accepted = F.col("status") == ACCEPTED
-    screened = screen_requests(requests, products)
-    numbered = number_rows(screened, [~is_accepted, "request_id"], "number")
-    order = {
-        "order_id": nth_free_id(F.col("number"), headers, "order_id", lowest_id),
-        "line_id": nth_free_id(F.col("number"), lines, "line_id", lowest_id),
-        **{name: F.col(name) for name in ORDER_ATTRIBUTES},
-    }
-    return REQUEST_JOURNAL.conform(
-        numbered.withColumns({name: F.when(is_accepted, value) for name, value in order.items()})
-    )
+    accepted_first = [F.col("status") != ACCEPTED, "request_id"]
+    numbered = number_rows(screen_requests(requests, products), accepted_first, "number")
+    return _with_ids(numbered, headers, lines, lowest_id)
 
 
 def add_orders(
@@ -76,12 +70,7 @@ def add_orders(
         headers, lines = (_highest_ids(warehouse, table) for table in ORDER_TABLES)
         return judge_requests(fresh, headers, lines, warehouse.read(PRODUCTS), lowest_id)
 
-    # A request that is stamped with the present has another time when it is repeated.
-    offered = requests.select("request_id", "product_id", "quantity")
-    verdicts = record_verdicts(warehouse, REQUEST_JOURNAL, batch, offered, judge, on_error)
-    orders = verdicts.withColumn("created_header", F.lit(True))
-    post(warehouse, orders, batch, also={REQUEST_QUARANTINE: declined(verdicts)})
-    return verdicts
+    return _take_requests(warehouse, requests, batch, judge, on_error)
 
 
 def place_order(
@@ -123,8 +112,44 @@ def generate_orders(
 
     `feed` names this set of orders: calling again with the same name adds nothing.
     """
-    requests = random_requests(warehouse.read(PRODUCTS), n, seed, now)
-    return add_orders(warehouse, requests, Batch(feed))
+    products = warehouse.read(PRODUCTS)
+    requests = random_requests(products, n, seed, now)
+
+    def judge() -> DataFrame:
+        # These requests are numbered from 1 already, and all get the same verdict.
+        numbered = screen_requests(requests, products).withColumn("number", F.col("request_id"))
+        return _with_ids(numbered, *(_highest_ids(warehouse, table) for table in ORDER_TABLES))
+
+    return _take_requests(warehouse, requests, Batch(feed), judge)
+
+
+def _take_requests(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    batch: Batch,
+    judge: Callable[[], DataFrame],
+    on_error: checks.OnError = "quarantine",
+) -> DataFrame:
+    # A request that is stamped with the present has another time when it is repeated.
+    offered = requests.select("request_id", "product_id", "quantity")
+    verdicts = record_verdicts(warehouse, REQUEST_JOURNAL, batch, offered, judge, on_error)
+    orders = verdicts.withColumn("created_header", F.lit(True))
+    post(warehouse, orders, batch, also={REQUEST_QUARANTINE: declined(verdicts)})
+    return verdicts
+
+
+def _with_ids(
+    numbered: DataFrame, headers: DataFrame, lines: DataFrame, lowest_id: int | None = None
+) -> DataFrame:
+    is_accepted = F.col("status") == ACCEPTED
+    order = {
+        "order_id": nth_free_id(F.col("number"), headers, "order_id", lowest_id),
+        "line_id": nth_free_id(F.col("number"), lines, "line_id", lowest_id),
+        **{name: F.col(name) for name in ORDER_ATTRIBUTES},
+    }
+    return REQUEST_JOURNAL.conform(
+        numbered.withColumns({name: F.when(is_accepted, value) for name, value in order.items()})
+    )
 
 
 def _highest_ids(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +13,18 @@ BLOCK_BYTES = 32 * 1024 * 1024
 
 
 def cooccurrence_counts(sets: DataFrame, column: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`pair_counts` with each pair in both orders, mirrored only after it has been summed."""
+    pairs = pair_counts(sets, column, block_bytes)
+    mirrored = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
+    both = F.array_distinct(F.array(F.struct("item", "partner"), mirrored))
+    return pairs.select(F.inline(both), "together")
+
+
+def pair_counts(sets: DataFrame, column: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exactly count the rows whose array of distinct strings holds both `item` and `partner`.
 
-    The result has each pair in both orders, and each item paired with itself to give its own
-    count, in the column `together`.
+    The result has each pair once, with the smaller one as `item`, and each item paired with itself
+    to give its own count, in the column `together`.
 
     This is the product of the sparse set-by-item matrix with its transpose. Tasks multiply out
     their own blocks of sets, one item at a time, and Spark adds up the blocks. So the shuffle
@@ -24,15 +33,15 @@ def cooccurrence_counts(sets: DataFrame, column: str, block_bytes: int = BLOCK_B
 
     # Self-contained, so that executors need not have this package installed.
     def count_block(block: pa.Array) -> Iterator[pa.RecordBatch]:
-        entries = block.flatten().dictionary_encode()
-        names, codes = entries.dictionary, entries.indices.to_numpy()
+        names = block.flatten().unique().sort()
+        codes = pc.index_in(block.flatten(), names).to_numpy()
         sizes = block.value_lengths().to_numpy()
         coded_sets = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), codes)
         holders_by_item = np.repeat(np.arange(len(block)), sizes)[np.argsort(codes, kind="stable")]
         item_ends = np.cumsum(np.bincount(codes))
         for code, holders in enumerate(np.split(holders_by_item, item_ends[:-1])):
             met = coded_sets.take(holders).flatten().to_numpy()
-            partners, counts = np.unique(met, return_counts=True)
+            partners, counts = np.unique(met[met >= code], return_counts=True)
             columns = [names.take(np.full(len(partners), code)), names.take(partners), counts]
             yield pa.record_batch(columns, ["item", "partner", "together"])
 

@@ -7,7 +7,7 @@ the data. Here a task holds only counts, and a best seller's sets stay spread ov
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import cooccurrence_counts
+from tillhouse.operators.cooccurrence import pair_counts
 from tillhouse.operators.reports import union_all
 from tillhouse.sources.scratch import release, restage, stage
 
@@ -18,8 +18,8 @@ def frequent_itemsets(sets: DataFrame, column: str, min_count: int) -> DataFrame
     `column` holds arrays of distinct strings. It is read twice, so stage costly input first.
     """
     counts = stage(
-        cooccurrence_counts(sets, column)
-        .where((F.col("together") >= min_count) & (F.col("item") <= F.col("partner")))
+        pair_counts(sets, column)
+        .where(F.col("together") >= min_count)
         .select(F.array("item").alias("prefix"), F.col("partner").alias("last"), "together")
     )
     is_single = F.col("prefix")[0] == F.col("last")
