@@ -12,7 +12,7 @@ from tillhouse.functions.amounts import keyword_units, line_revenue
 from tillhouse.intake import lines, orders
 from tillhouse.intake.posting import accepted
 from tillhouse.intake.records import LINE_QUARANTINE, REQUEST_QUARANTINE
-from tillhouse.operators.reports import money_as_double, union_all
+from tillhouse.operators.reports import content_digest, money_as_double, union_all
 from tillhouse.plans import ingestion, streams, warehousing
 from tillhouse.plans.inputs import Inputs, Source
 from tillhouse.schemas import (
@@ -33,16 +33,16 @@ def update_warehouse(
     """Take in exports, lines, a catalogue release and requests; return the summary by source.
 
     After each job, every line with a header has one fact row and the summary matches the fact.
-    A run that stopped goes on under the same `feed`; new deliveries need a new name.
+    A run that stopped goes on under the same `feed`; new lines or requests need a new name.
     """
     data = Inputs(spark, source)
     exports, release = data.deliveries(*ORDER_TABLES), data.deliveries(*CATALOG_TABLES)
     incoming, requests = data.incoming_lines, data.requests
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
     refresh_summary(warehouse, SOURCE_MONTHS)
-    merge, take_lines, take_requests = (
-        Batch(f"{job}{SOURCE_MARK}{feed}") for job in ("exports", "lines", "requests")
-    )
+    take_lines, take_requests = (Batch(job + SOURCE_MARK + feed) for job in ("lines", "requests"))
+    # Merging keeps no journal, so its batch is named after the exports themselves.
+    merge = Batch("_".join([f"exports{SOURCE_MARK}{feed}", *map(content_digest, exports.values())]))
 
     def adopt_orphans(new_headers: DataFrame, batch: Batch) -> None:
         corrections.adopt_orphan_lines(warehouse, new_headers, Batch(f"{batch.feed}_orphans"))
