@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -25,7 +26,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark.sparkContext.addPyFile(scratch_file(spark, f"{package.name}.zip", archive.getvalue()))
+    name = f"{package.name}-{uuid4().hex}.zip"
+    spark.sparkContext.addPyFile(scratch_file(spark, name, archive.getvalue()))
     _supplied.add(spark.sparkContext)
 
 
