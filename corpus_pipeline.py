@@ -3,8 +3,8 @@
 Each stage takes all documents that the one before it kept. Their results are written to the shared
 scratch folder and read again, so a lost executor repeats part of one stage at most.
 
-Null and empty texts fail the quality rules, and of repeated rows one stays. Nulls in other columns
-and further columns are passed on, and an empty table gives no shards.
+Null and empty texts fail the quality rules, and of repeated rows one stays. Stages pass on further
+columns and the nulls in them, and an empty table gives no shards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
