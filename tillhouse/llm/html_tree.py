@@ -119,7 +119,9 @@ class _TreeBuilder:
         # An inline element is a node only if it is set aside, or nested in one of its kind that is.
         if tag in _BLOCKS or is_aside or tag == self.path[-1].tag:
             self.end_text()
-            while tag in _BLOCKS and self.path[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+            if tag in _BLOCKS:
+                self._close("p")
+            while self.path[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self.path.pop()
             del self.path[MAX_DEPTH:]
             node = Node(tag, name, is_aside or tag in _ASIDE_TAGS)
@@ -129,13 +131,16 @@ class _TreeBuilder:
     def end(self, tag: str) -> None:
         if tag == "a" or tag in _BLOCKS:
             self._in_link = False
+        if tag == "p":
+            self.end_text()
+        self._close(tag)
+
+    def _close(self, tag: str) -> None:
         for depth in range(len(self.path) - 1, 0, -1):
             if self.path[depth].tag == tag:
                 self.end_text()
                 del self.path[depth:]
                 return
-        if tag == "p":
-            self.end_text()
 
 
 @lru_cache(maxsize=1024)
