@@ -3,13 +3,14 @@
 import re
 from html import escape, unescape
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.building import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, sample_rows, with_clashing_columns
-from tillhouse.llm import queries
+from tillhouse.llm import queries, wrapper
 from tillhouse.llm.extraction import extract_main_text
 from tillhouse.llm.html_tree import parse
 from tillhouse.llm.tables import COLUMNS
@@ -36,11 +37,11 @@ LAYOUTS = {
 }
 
 
-def site(layout, count, seed=0):
+def site(layout, pages, seed=0):
     """Pages and their articles."""
     rng = Random(seed)
     fixed, notice = prose(rng, 30), f"<div><p>{prose(rng, 200)}</p></div>"
-    for number in range(count):
+    for number in range(pages):
         title, *paragraphs = (prose(rng, n) + " <&>" for n in [5, *[40] * rng.randint(2, 6)])
         first, *rest = (f"<p>{escape(text)}</p>" for text in paragraphs)
         html = LAYOUTS[layout].format(
@@ -80,6 +81,16 @@ def test_copies_of_an_article_are_not_taken_for_template():
     assert extract(html, html.replace(word, "new")) == [article, article.replace(word, "new")]
 
 
+def test_a_deep_page_is_aligned_without_comparing_all_its_nodes(monkeypatch):
+    def nested(depth):
+        return f"<div>{nested(depth - 1)}</div>" * 2 if depth else "always the same"
+
+    score = Mock(wraps=wrapper._score)
+    monkeypatch.setattr(wrapper, "_score", score)
+    assert extract(f"{nested(8)}<p>one", f"{nested(8)}<p>two") == ["one", "two"]
+    assert score.call_count < 100 * 2**9
+
+
 # The broken markup is made up for the test.
 @pytest.mark.parametrize(
     "html, text",
@@ -90,13 +101,14 @@ def test_copies_of_an_article_are_not_taken_for_template():
         ("<p title='1 > 0' x=y'z>1 < 2 <3</p><p", "1 < 2 <3"),
         ("<p>see <a href=x>this</a> and that<p><a href=y>end</a>", "see this and that end"),
         ("<p>a <span class=ad>b <span>c</span> d</span> e<svg/> f", "a e f"),
+        ("<p>a <span class=ad>never closed<p>b", "a b"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<h2>a</h2><p>b</p>" * 5000, " ".join("ab" * 5000)),
         ("<p>a" + "<x y='" * 20_000, "a"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert extract(html) == [text]

@@ -14,6 +14,8 @@ from tillhouse.llm.html_tree import Node
 
 # A slot aligns at most this many children. Further ones get private slots and count as varying.
 MAX_CHILDREN = 64
+# Siblings are told apart by this many levels below them, which keeps deep pages cheap to align.
+LOOKAHEAD = 3
 
 # A slot is constant if at most this share of its pages have a text of their own in it.
 CONSTANT_SHARE = 0.2
@@ -153,7 +155,7 @@ def _align(slots: list[Slot], nodes: list[Node]) -> list[Slot | None]:
     """The slot of each node in a best matching that keeps the order of both."""
     if len(slots) == len(nodes) == 1:
         return [slots[0] if slots[0].tag == nodes[0].tag else None]
-    best, matched = _matchings(slots, nodes), [None] * len(nodes)
+    best, matched = _matchings(slots, nodes, LOOKAHEAD), [None] * len(nodes)
     i, j = len(slots), len(nodes)
     while i and j:
         if best[i][j] == best[i - 1][j]:
@@ -166,22 +168,25 @@ def _align(slots: list[Slot], nodes: list[Node]) -> list[Slot | None]:
     return matched
 
 
-def _matchings(slots: list[Slot], nodes: list[Node]) -> list[list[int]]:
+def _matchings(slots: list[Slot], nodes: list[Node], levels: int) -> list[list[int]]:
     """At [i][j], the best score of matching the first i slots with the first j nodes."""
     best = [[0] * (len(nodes) + 1)]
     for slot in slots:
         above, row = best[-1], [0]
         for j, node in enumerate(nodes):
-            paired = above[j] + _score(slot, node) if slot.tag == node.tag else 0
+            paired = above[j] + _score(slot, node, levels) if slot.tag == node.tag else 0
             row.append(max(row[j], above[j + 1], paired))
         best.append(row)
     return best
 
 
-def _score(slot: Slot, node: Node) -> int:
-    """The nodes that two trees with equal root tags share; an equal class or id counts thrice."""
-    below = _matchings(slot.children, [run[0] for run in _runs(node)])[-1][-1]
-    return below + (3 if slot.name == node.name else 1)
+def _score(slot: Slot, node: Node, levels: int) -> int:
+    """How well two trees with equal root tags match; barely, if their class or id differs."""
+    if slot.name != node.name:
+        return 1
+    if not (levels and slot.children and node.children):
+        return 3
+    return 3 + _matchings(slot.children, [run[0] for run in _runs(node)], levels - 1)[-1][-1]
 
 
 def _article_numbers(pages: Sequence[Node]) -> list[int]:
