@@ -9,7 +9,7 @@ it is, in as many passes as the longest misordered chain has calls.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import restage, stage
+from tillhouse.sources.scratch import release, restage, stage
 
 _LAST_TURN = 2**63 - 1
 
@@ -67,7 +67,9 @@ def _moved_calls(edges: DataFrame) -> DataFrame:
         pushed = _pushed(edges.drop("needed_at").join(causes, "needed"))
         known = pushed.join(moved.select("key", state.alias("known")), "key", "left")
         is_news = F.isnull("known") | (~F.col("known.cyclic") & (state > F.col("known")))
-        changed = stage(known.where(is_news).drop("known"))
+        earlier, changed = changed, stage(known.where(is_news).drop("known"))
+        if earlier is not moved:
+            release(earlier)
         if not changed.isEmpty():
             moved = restage(moved.join(changed, "key", "anti").union(changed), moved)
     return moved
