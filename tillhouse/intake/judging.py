@@ -14,7 +14,7 @@ from tillhouse.intake.checks import ACCEPTED, OUTSIDE_HOURS, UNKNOWN_PRODUCT, st
 from tillhouse.intake.records import LINE_JOURNAL
 from tillhouse.operators.keys import DUPLICATE_KEY, NULL_KEY, BatchKeys, mark_existence
 from tillhouse.schemas import INCOMING_LINES
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import release, stage
 
 
 def judge_lines(
@@ -97,6 +97,7 @@ def _settle_openers(
         earlier, openers = openers, stage(first_of(candidates.join(displaced, "line_id", "anti")))
         if earlier.union(openers).groupBy(*openers.columns).count().where("count = 1").isEmpty():
             return openers
+        release(earlier)
 
 
 def _following(lines: DataFrame, openers: DataFrame, orders: BatchKeys) -> DataFrame:
