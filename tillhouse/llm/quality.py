@@ -20,6 +20,9 @@ INSULTS = """
     asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers
     moron morons pathetic scum scumbag stupid trash worthless
 """.split()
+# Testing the first letter first spares most positions the whole list.
+_INITIALS = "".join(sorted({word[0] for word in INSULTS}))
+_INSULT = rf"(?i)(?=[{_INITIALS}])(?<!\p{{L}})(?:{'|'.join(INSULTS)})(?!\p{{L}})"
 
 # When a document fails each rule, given its measurements. A rule's place here is its bit in stored
 # ledgers: add new rules at the end, and give a changed threshold a new name.
@@ -117,41 +120,32 @@ def _ledger_entry() -> Column:
         return measured.withField("failure_bits", reduce(Column.bitwiseOR, bits).cast("long"))
 
     text = text_or_empty()
-    measured = let(words_of(text), lambda words: let(_lines(text), _measure(text, words)))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    parts = F.struct(words_of(text).alias("words"), lines.alias("lines"))
+    measured = let(parts, lambda split: _measure(text, split.words, split.lines))
     # Filters are not pushed through a generator, so none of them measures the text a second time.
     return F.inline(F.transform(F.array(measured), with_bits))
 
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-
-def _measure(text: Column, words: Column) -> Callable[[Column], Column]:
-    def is_insult(word: Column) -> Column:
-        return F.lower(F.btrim(word, F.lit(".,;:!?\"'()"))).isin(INSULTS)
-
-    def measurements(lines: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
-            "n_lines": F.size(lines),
-            "n_letter_words": F.size(F.filter(words, lambda word: word.rlike(r"\p{L}"))),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_insults": F.size(F.filter(words, is_insult)),
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
-    return measurements
+def _measure(text: Column, words: Column, lines: Column) -> Column:
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": let(_windows(words), _words_in_repeats),
+        "n_lines": F.size(lines),
+        "n_letter_words": F.size(F.filter(words, lambda word: word.rlike(r"\p{L}"))),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_insults": F.regexp_count(text, F.lit(_INSULT)),
+    }
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    return F.transform(
-        firsts, lambda _, at: F.concat_ws(" ", *(words[at + k] for k in range(WINDOW_WORDS)))
-    )
+    """Every run of `WINDOW_WORDS` words, captured by looking ahead from each word."""
+    word, spaced = " [^ ]++", F.concat_ws(" ", F.lit(""), words)
+    return F.regexp_extract_all(spaced, F.lit(f"(?=({word * WINDOW_WORDS})){word}"), 1)
 
 
 def _words_in_repeats(windows: Column) -> Column:
