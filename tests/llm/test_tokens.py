@@ -40,8 +40,9 @@ def test_encoding_equals_the_tokenizers_whatever_the_white_space(file):
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
     parts = [*spaces, *" \n" * 12, *"aé1.\0😀᠎​﻿", "the", "'s", "'", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
-    for text in [*filter(None, ODD_TEXTS), *texts]:
-        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    for some in ([], [""], [*filter(None, ODD_TEXTS), *texts], texts):
+        found = [ids.tolist() for ids in encoder.encode(pa.array(some, pa.binary()))]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
 
 
 def test_every_row_is_counted_whole(spark, rows, plain_ids):

@@ -3,21 +3,24 @@
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker remembers the ids of this many words of up to this many characters.
+# A worker remembers the ids of this many words of up to this many bytes.
 REMEMBERED_WORDS = 1_000_000
-REMEMBERED_LENGTH = 32
+REMEMBERED_BYTES = 24
 
-# A word with the white space before it. Unlike Unicode, Python counts 1C to 1F as white space.
-_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+_BYTES_AT_ONCE = 4 * 2**20
+_WORDS_PER_CALL = 1000
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -30,7 +33,7 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode` without special tokens, truncation or padding.
 
     No token of a byte-level BPE reaches from a word into the white space after it. With such a
-    vocabulary a text is encoded word by word, and a word seen before costs only a lookup.
+    vocabulary a text is encoded word by word, and each distinct word only once.
     """
 
     def __init__(self, vocabulary: str):
@@ -39,20 +42,41 @@ class Encoder:
         self._tokenizer.no_padding()
         largest = max(self._tokenizer.get_vocab().values())
         self.id_type = np.dtype(np.uint16 if largest < 2**16 else np.uint32)
-        self._split = _SPACED_WORD.findall if self._keeps_words_apart() else lambda text: [text]
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text."""
-        known, learn = self._known.get, self._learn
-        packed = b"".join([known(word) or learn(word) for word in self._split(text)])
-        return np.frombuffer(packed, self.id_type)
-
-    def _learn(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = array(self.id_type.char, ids).tobytes()
-        if len(word) <= REMEMBERED_LENGTH and len(self._known) < REMEMBERED_WORDS:
-            self._known[word] = packed
+        self._by_word = self._keeps_words_apart()
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each whole text of a binary array without nulls."""
+        sizes = pc.binary_length(texts).to_numpy()
+        firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_ONCE, prepend=-1))
+        for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
+            data = b"".join(texts[first:stop].to_pylist())
+            yield from self._encode_joined(data, np.cumsum([0, *sizes[first:stop]]))
+
+    def _encode_joined(self, data: bytes, text_bounds: np.ndarray) -> list[np.ndarray]:
+        is_bound = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        spelt = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = spelt.dictionary_encode()
+        distinct = pa.array(self._packed_ids(words.dictionary), pa.large_binary())
+        _, offsets, packed = distinct.take(words.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, text_bounds[1:])]
+        return np.split(np.frombuffer(packed, self.id_type), ends // self.id_type.itemsize)[:-1]
+
+    def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, words))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[start : start + _WORDS_PER_CALL]
+            texts = [words[place].decode(errors="replace") for place in places]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            for place, encoding in zip(places, encodings):
+                packed[place] = array(self.id_type.char, encoding.ids).tobytes()
+                if len(words[place]) <= REMEMBERED_BYTES and len(self._known) < REMEMBERED_WORDS:
+                    self._known[words[place]] = packed[place]
         return packed
 
     def _keeps_words_apart(self) -> bool:
@@ -70,4 +94,17 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: str) -> Encoder:
     """The worker's encoder, which keeps what it has learned from task to task."""
+    # Spark runs a worker per core, so the tokenizer should not start threads for all of them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)
+
+
+def _word_ends(data: bytes) -> np.ndarray:
+    """Whether each offset has a space or line feed after a character that is surely no white space.
+
+    Those are the visible ASCII characters and the two-byte characters from U+00C0 on.
+    """
+    padded = np.frombuffer(b"\0\0" + data + b"\0", np.uint8)
+    two_back, one_back, here = padded[:-2], padded[1:-1], padded[2:]
+    after_word = ((one_back > 0x20) & (one_back < 0x7F)) | ((two_back >= 0xC3) & (two_back <= 0xDF))
+    return after_word & ((here == 0x20) | (here == 0x0A))

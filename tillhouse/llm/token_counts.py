@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import text_or_empty
+from tillhouse.llm.columns import text_bytes
 from tillhouse.llm.encoding import encoder_for, read_vocabulary
 from tillhouse.llm.workers import ship_library
 from tillhouse.operators.numbering import with_sums_before
@@ -24,10 +24,9 @@ def token_lengths(docs: DataFrame, vocabulary_path: str | None = None) -> DataFr
 
     @F.arrow_udf("long")
     def lengths(texts: pa.Array) -> pa.Array:
-        encoder = encoder_for(vocabulary)
-        return pa.array([len(encoder.encode(text.as_py())) for text in texts], pa.int64())
+        return pa.array(map(len, encoder_for(vocabulary).encode(texts)), pa.int64())
 
-    return docs.select("doc_id", lengths(text_or_empty()).alias("n_tokens"))
+    return docs.select("doc_id", lengths(text_bytes()).alias("n_tokens"))
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:

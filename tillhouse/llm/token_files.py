@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import text_digest, text_or_empty
+from tillhouse.llm.columns import text_bytes
 from tillhouse.llm.encoding import encoder_for, read_vocabulary
 from tillhouse.llm.token_format import Document, count_tokens, pack, unpack
 from tillhouse.llm.workers import ship_library
@@ -55,9 +55,9 @@ def write_token_files(
             content = pack(_up_to(file_tokens, chain([first], documents)), sequence_length)
             yield pa.RecordBatch.from_pylist([_write_file(folder, part, content)])
 
-    order = ["doc_id", text_digest()]
+    order = ["doc_id", F.xxhash64("text")]
     written = stage(
-        docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_range, "place array<long>, file string, n_tokens long, n_sequences long")
@@ -90,8 +90,8 @@ def _encode(vocabulary: str, end_id: int, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         encoder = encoder_for(vocabulary)
         end = np.array([end_id], encoder.id_type)
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            yield doc_id, np.concatenate([encoder.encode(text.as_py()), end])
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            yield doc_id, np.concatenate([ids, end])
 
 
 def _up_to(tokens: int, documents: Iterator[Document]) -> Iterator[Document]:
