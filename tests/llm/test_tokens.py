@@ -9,7 +9,6 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.building import frame
@@ -103,7 +102,7 @@ def test_files_hold_all_ids_in_order_and_are_read_without_a_copy(
         assert all(len(ids) == len(mask) == 16 for ids, mask in sequences)
         streamed += [i for ids, mask in sequences for i, real in zip(ids, mask.to_pylist()) if real]
     assert streamed == [token for _, ids in decoded for token in ids]
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_token_files(docs.limit(1), folder, end_id=7)
 
 

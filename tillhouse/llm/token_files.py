@@ -13,7 +13,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,9 @@ def write_token_files(
     id alone. Repeated rows are all written; null ids come first, and a hash of the text orders
     equal ids. No documents give no files. Returns the manifest; a folder that has one is refused.
     """
+    file_system, path = _locate(folder)
+    if file_system.get_file_info(f"{path}/manifest").type != FileType.NotFound:
+        raise FileExistsError(f"{folder} holds token files already.")
     spark = docs.sparkSession
     ship_library(spark)
     encode = partial(_encode, read_vocabulary(vocabulary_path), end_id)
