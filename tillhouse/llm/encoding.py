@@ -16,10 +16,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # A worker remembers the ids of this many words of up to this many bytes.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_BYTES = 24
 
-_BYTES_AT_ONCE = 4 * 2**20
+_BYTES_AT_ONCE = 2**20
 _WORDS_PER_CALL = 1000
 
 
