@@ -1,5 +1,6 @@
 """SimHash groups against a comparison of all pairs."""
 
+import re
 from functools import cache
 from itertools import combinations
 from random import Random
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     with_odd_rows,
     words_in,
 )
+from tests.plans import plan_of
 from tillhouse.llm import queries
 from tillhouse.llm.covering import covering_masks, spanning_links
 from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -100,6 +102,12 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark, rows):
     assert len(kept) == len(set(groups.values()))
 
 
+def test_dropping_shuffles_the_texts_and_the_winners_once_each(spark, sample_folder, split_joins):
+    docs = spark.read.parquet(f"{sample_folder}/documents.parquet")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(drop_near_duplicates(docs)))
+    assert len(shuffled) == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

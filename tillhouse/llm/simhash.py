@@ -53,13 +53,19 @@ def drop_near_duplicates(
     Null ids come last, and a hash of the text decides between equal ids. Of rows that are equal in
     both id and text, any one stays.
     """
-    name = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_digest().alias("digest"))
+    name = F.struct(
+        F.isnull("doc_id").alias("unnamed"),
+        F.zeroifnull("doc_id").alias("id"),
+        text_digest().alias("digest"),
+    )
     prints = _fingerprints(docs, name, shingle_words)
     classes = _linked_classes(prints, max_distance)
-    winners = stage(classes.groupBy("component").agg(F.min("first").alias("name")).select("name"))
+    winners = stage(classes.groupBy("component").agg(F.min("first").alias("name")).select("name.*"))
     release(prints)
-    distinct = docs.select(name.alias("name"), whole_row()).dropDuplicates(["name"])
-    return distinct.join(winners, "name", "semi").select("row.*")
+    # On plain columns without nulls, the join reuses the shuffle that has removed repeated rows.
+    named = docs.select(name.alias("name"), whole_row()).select("name.*", "row")
+    distinct = named.dropDuplicates(winners.columns)
+    return distinct.join(winners, winners.columns, "semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
