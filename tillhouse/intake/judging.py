@@ -1,8 +1,8 @@
 """Judging a batch of lines as if they were inserted one by one, in arrival order.
 
 The outcome follows from two group summaries: the line that opens each new order, and the first
-acceptable line of each line id. The feed is read once and staged with what the stored tables say
-about each line, and hot ids and orders are salted in every join.
+acceptable line of each id that is sent more than once. The feed is staged with what the stored
+tables say about each line, and hot ids and orders are salted in every join.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,17 @@ from tillhouse.etl.fact import ORDER_ATTRIBUTES, normalize_order_times
 from tillhouse.functions.clock import in_working_hours
 from tillhouse.intake.checks import ACCEPTED, OUTSIDE_HOURS, UNKNOWN_PRODUCT, stamp_now
 from tillhouse.intake.records import LINE_JOURNAL
-from tillhouse.operators.keys import DUPLICATE_KEY, NULL_KEY, BatchKeys, mark_existence
+from tillhouse.operators.keys import (
+    DUPLICATE_KEY,
+    NULL_KEY,
+    BatchKeys,
+    first_per_key,
+    mark_existence,
+)
 from tillhouse.schemas import INCOMING_LINES
-from tillhouse.sources.scratch import release, stage
+from tillhouse.sources.scratch import release, restage, stage
+
+_CLAIM = ("line_id", "arrival_id", "place", "order_id", "header", "is_new", "in_hours")
 
 
 def judge_lines(
@@ -29,21 +37,23 @@ def judge_lines(
     """
     ids, orders = (BatchKeys(incoming, key, "arrival_id") for key in ("line_id", "order_id"))
     listed = mark_existence(incoming, products, "product_id", "listed")
-    taken = ids.look_up(lines).select("line_id", F.lit(True).alias("taken"))
     stored = normalize_order_times(orders.look_up(headers)).select(
         "order_id", F.struct(*ORDER_ATTRIBUTES).alias("stored")
     )
-    screened = stage(_screen(orders.attach(ids.attach(listed, taken), stored)))
+    screened = stage(_screen(orders.attach(ids.attach(listed, _contested_ids(ids, lines)), stored)))
 
     pending = screened.where(F.isnull("status"))
-    claims = stage(_first_claims(pending))
-    # Keyed in after hours, these lines pass only if an earlier line has opened their order.
-    doubtful = pending.where("is_new AND NOT in_hours")
-    openers = _settle_openers(claims, doubtful, ids, orders)
-    acceptable = claims.where("n_lines > 1").select("line_id", "place")
-    acceptable = acceptable.union(_following(doubtful, openers, orders).select("line_id", "place"))
-    winners = acceptable.groupBy("line_id").agg(F.min("place").alias("winner"))
-    return LINE_JOURNAL.conform(_verdicts(orders.attach(ids.attach(screened, winners), openers)))
+    resent, single = (pending.where(F.col("contested") == x).select(*_CLAIM) for x in (True, False))
+    winners = _settle_winners(resent, single, orders)
+    claimed = ids.attach(screened, winners.select("line_id", F.col("place").alias("winner")))
+    return LINE_JOURNAL.conform(_verdicts(orders.attach(claimed, _openers(single, winners))))
+
+
+def _contested_ids(ids: BatchKeys, lines: DataFrame) -> DataFrame:
+    """The batch's ids that it repeats or that a stored line has `taken`."""
+    stored = ids.look_up(lines).select("line_id", F.lit(True).alias("taken"))
+    repeated = ids.repeated().withColumn("taken", F.lit(False))
+    return stored.union(repeated).groupBy("line_id").agg(F.bool_or("taken").alias("taken"))
 
 
 def _screen(lines: DataFrame) -> DataFrame:
@@ -58,50 +68,42 @@ def _screen(lines: DataFrame) -> DataFrame:
         *INCOMING_LINES.columns,
         status.alias("status"),
         F.struct("arrival_id", F.monotonically_increasing_id().alias("tie")).alias("place"),
+        F.isnotnull("taken").alias("contested"),
         header.alias("header"),
         F.isnull("stored").alias("is_new"),
         in_working_hours(header["order_time"]).alias("in_hours"),
     )
 
 
-def _first_claims(pending: DataFrame) -> DataFrame:
-    """Each line id's `n_lines`, and the first of them that is in working hours by itself."""
-    claim = F.when(F.col("in_hours"), F.struct("place", "order_id", "is_new", "header"))
-    claims = pending.groupBy("line_id").agg(F.count("*").alias("n_lines"), F.min(claim).alias("c"))
-    return claims.select("line_id", "n_lines", "c.*")
+def _openers(single: DataFrame, winners: DataFrame) -> DataFrame:
+    """The `opener` of each new order: its first line in working hours that gets its id."""
+    able = single.unionByName(winners).where("is_new AND in_hours")
+    return able.groupBy("order_id").agg(F.min(F.struct("place", "header")).alias("opener"))
 
 
-def _settle_openers(
-    claims: DataFrame, doubtful: DataFrame, ids: BatchKeys, orders: BatchKeys
-) -> DataFrame:
-    """The `opener` of each new order.
+def _settle_winners(resent: DataFrame, single: DataFrame, orders: BatchKeys) -> DataFrame:
+    """The first acceptable line of each resent id.
 
-    A doubtful line can take its id away from a later line that would have opened another order.
-    Each verdict depends only on earlier ones, so recomputing them until they stand still is exact.
-    Without such resends across orders, which are rare, the first answer stands.
+    A line that was keyed in after hours is doubtful: it passes only if an earlier one has opened
+    its order. It can then take its id away from a later line that would have opened another order.
+    Each verdict depends only on earlier ones, so recomputing the openers of the doubtful lines'
+    orders until they stand still is exact. That seldom takes a second pass.
     """
+    sound, doubtful = resent.where("in_hours"), resent.where("is_new AND NOT in_hours")
+    winners = first_per_key(sound, "line_id", ["place"])
+    if doubtful.isEmpty():
+        return stage(winners)
 
-    def first_of(candidates: DataFrame) -> DataFrame:
-        opening = F.struct("place", "header")
-        return candidates.groupBy("order_id").agg(F.min(opening).alias("opener"))
-
-    candidates = claims.where("is_new")
-    rivals = candidates.where("n_lines > 1").select("line_id", F.struct("*").alias("rival"))
-    threats = ids.attach(doubtful, rivals).where("place < rival.place")
-    threats = threats.where("order_id != rival.order_id")
-    if threats.isEmpty():
-        return first_of(candidates)
-    threats, openers = stage(threats), stage(first_of(candidates))
+    openers = stage(_openers(single, winners).join(doubtful, "order_id", "semi"))
     while True:
-        displaced = _following(threats, openers, orders)
-        earlier, openers = openers, stage(first_of(candidates.join(displaced, "line_id", "anti")))
-        if earlier.union(openers).groupBy(*openers.columns).count().where("count = 1").isEmpty():
-            return openers
-        release(earlier)
-
-
-def _following(lines: DataFrame, openers: DataFrame, orders: BatchKeys) -> DataFrame:
-    return orders.attach(lines, openers).where("place > opener.place")
+        following = orders.attach(doubtful, openers).where("place > opener.place").drop("opener")
+        acceptable = sound.unionByName(following)
+        winners = restage(first_per_key(acceptable, "line_id", ["place"]), winners)
+        revised = _openers(single, winners).join(doubtful, "order_id", "semi")
+        if openers.union(revised).groupBy(*openers.columns).count().where("count = 1").isEmpty():
+            release(openers)
+            return winners
+        openers = restage(revised, openers)
 
 
 def _verdicts(lines: DataFrame) -> DataFrame:

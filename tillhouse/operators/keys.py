@@ -24,10 +24,14 @@ class BatchKeys:
 
     def __init__(self, batch: DataFrame, key: str, identity: str):
         self._key, self._identity = key, identity
-        self._values, self._hot = batch, []
+        self._values, self._counts, self._hot = batch, batch.groupBy(key).count(), []
         if not fits_broadcast(batch):
-            self._values = stage(batch.groupBy(key).count())
-            self._hot = hottest(self._values, key)
+            self._values = self._counts = stage(self._counts)
+            self._hot = hottest(self._counts, key)
+
+    def repeated(self) -> DataFrame:
+        """The keys that several rows of the batch have."""
+        return self._counts.where(F.col("count") > 1).select(self._key)
 
     def look_up(self, stored: DataFrame) -> DataFrame:
         """The rows of a large table whose key occurs in the batch."""
@@ -113,7 +117,8 @@ def named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     was read or staged: after a join, Spark no longer knows that it is small.
     """
     nearby = stored if fits_broadcast(stored) else in_key_ranges(stored, batch, key)
-    return nearby.join(batch.select(key).distinct(), key, "semi")
+    keys = batch.select(key)
+    return nearby.join(keys if fits_broadcast(batch) else keys.distinct(), key, "semi")
 
 
 def in_key_ranges(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
