@@ -150,6 +150,9 @@ def test_segments_are_tighter_than_main_categories(spark, folder, warehouse):
     assert set(found) == set(range(8))
     assert len(profiles.assign(segment=found).drop_duplicates()) == len(profiles.drop_duplicates())
     assert cost(np.array(found)) <= cost(main.where(main.isin(biggest), "the rest"))
+    centres = profiles.groupby(np.array(found)).mean().to_numpy()
+    to_nearest = ((profiles.to_numpy()[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+    assert cost(np.array(found)) == pytest.approx(to_nearest.sum()), "a further step would gain"
     for segment, size, centre in warehouse.read(segments.TASTE_SEGMENTS).collect():
         members = profiles[np.array(found) == segment]
         assert size == len(members)
