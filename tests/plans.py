@@ -23,6 +23,13 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+def last_executed_plan(spark: SparkSession) -> str:
+    """The tree of the session's latest query or write, as adaptive execution left it."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    return latest.physicalPlanDescription().split("== Initial Plan ==")[0]
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the file scans of a collected DataFrame have read."""
     pending, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
