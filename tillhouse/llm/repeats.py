@@ -7,7 +7,8 @@ No machine could hold one suffix array of the corpus, so it is split by content:
 3. The remaining pieces are reduced to distinct ones and dealt out by key. Those of a crowded key
    are cut again with a longer anchor; at the full window length, a key has a single piece.
 4. Tasks build a `suffix_array` over a few thousand pieces at a time and scan it for maximal
-   repeats, which are joined back to every place where their pieces occur.
+   repeats, which are joined back to every place where their pieces occur. The places of a very
+   frequent piece are not shuffled for that.
 
 Hashes only choose what meets in a task. Whether two passages are equal is decided on their bytes.
 """
@@ -23,10 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import text_bytes, text_digest
+from tillhouse.llm.passages import whole_repeats
 from tillhouse.llm.pieces import MIN_ANCHOR, cut_pieces
 from tillhouse.llm.suffix_array import maximal_repeats
 from tillhouse.llm.workers import ship_library, whole_groups
-from tillhouse.sources.scratch import restage, stage
+from tillhouse.operators.keys import split_by_existence
+from tillhouse.operators.skew import join_parent
+from tillhouse.sources.scratch import release, restage, stage
 
 MIN_BYTES = 200
 MAX_PIECES_PER_KEY = 4096
@@ -48,16 +52,20 @@ def repeat_groups(
 ) -> DataFrame:
     """Each occurrence of a repeat: `repeat_id`, `n_bytes`, `n_occurrences`, `doc_id`, `start`.
 
-    A passage is one group however long it is, as long as all of it occurs in the same places. Where
-    further places share only a part, it comes as several overlapping groups; listing every longer
-    combination would grow with the square of a family of near copies. Odd rows count as they do in
-    `remove_repeats`.
+    Every group is a maximal repeat with all its occurrences: one more byte on either side would
+    lose some. Each repeated string of `min_bytes` lies in the group that has exactly its places.
+    Repeats that only arise where several such groups overlap may be left out, as their number
+    grows with the square of a family of near copies. Odd rows count as in `remove_repeats`.
     """
+    texts = _texts(docs)
     with _shuffles_freed_early(docs.sparkSession):
-        pieces = _candidate_pieces(_texts(docs), min_bytes, max_pieces)
-        found = _places(pieces).join(stage(_repeats_in(pieces, min_bytes)), "piece")
-        found = stage(found.withColumn("start", F.expr("start + offset")).drop("piece", "offset"))
-    return _chained(found, min_bytes)
+        pieces = _candidate_pieces(texts, min_bytes, max_pieces)
+        found = join_parent(_places(pieces), stage(_repeats_by_piece(pieces, min_bytes)), "piece")
+        found = found.select("doc_id", "digest", "start", F.inline("repeats"))
+        fragments = stage(found.withColumn("start", F.expr("start + offset")).drop("offset"))
+        groups = whole_repeats(fragments, texts, min_bytes)
+    release(fragments)
+    return groups
 
 
 def remove_repeats(
@@ -79,7 +87,8 @@ def remove_repeats(
             .agg(F.min("offset").alias("from"), F.max(F.expr("offset + n_bytes")).alias("to"))
         )
         ends = {"start": F.col("start") + F.col("from"), "end": F.col("start") + F.col("to")}
-        spans = restage(_merged(_places(pieces).join(covered, "piece").withColumns(ends)), covered)
+        runs = join_parent(_places(pieces), covered, "piece").withColumns(ends)
+        spans = restage(_merged(runs), covered)
 
     remainder = F.arrow_udf(_remainders, "binary")
     affected = F.when(F.isnotnull("spans"), F.col("bytes"))
@@ -140,9 +149,9 @@ def _candidate_pieces(texts: DataFrame, window: int, max_pieces: int) -> DataFra
         crowded = stage(sizes.where(F.col("size") > max_pieces))
         if crowded.isEmpty():
             break
-        settled.append(pieces.join(crowded, "key", "anti"))
-        again = pieces.join(crowded, "key", "semi").withColumn("ranges", _all_windows())
-        pieces = stage(cut_pieces(again, window, anchor))
+        again, uncrowded = split_by_existence(pieces, crowded, "key")
+        settled.append(uncrowded)
+        pieces = stage(cut_pieces(again.withColumn("ranges", _all_windows()), window, anchor))
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
@@ -180,6 +189,13 @@ def _repeats_in(pieces: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
+def _repeats_by_piece(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """The `repeats` of each distinct `piece`, whose length bounds their number."""
+    repeat = F.struct("repeat_id", "n_bytes", "n_occurrences", "offset")
+    by_piece = _repeats_in(pieces, min_bytes).groupBy("piece")
+    return by_piece.agg(F.collect_list(repeat).alias("repeats"))
+
+
 def _scan_batches(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in whole_groups(batches, "key") for row in _scan(batch, min_bytes))
     while some := list(islice(rows, _ROWS_PER_BATCH)):
@@ -194,31 +210,6 @@ def _scan(batch: pa.RecordBatch, min_bytes: int) -> Iterator[tuple]:
         yield from ((*group, names[piece], offset) for piece, offset in places)
 
 
-def _chained(found: DataFrame, min_bytes: int) -> DataFrame:
-    """Rejoin the repeats that piece ends have cut: those that follow each other everywhere."""
-    alike = ["text", "n_occurrences"]
-    found = found.withColumns(
-        {"text": F.struct("doc_id", "digest"), "end": F.col("start") + F.col("n_bytes")}
-    )
-    next_window = (F.col("end") - min_bytes + 1).alias("start")
-    joints = stage(
-        found.select(*alike, next_window, F.col("repeat_id").alias("before"))
-        .join(found, [*alike, "start"])
-        .groupBy("before", F.col("repeat_id").alias("after"), "n_occurrences")
-        .count()
-        .where(F.col("count") == F.col("n_occurrences"))
-    )
-    # Chains that occur equally often cannot nest, so in a text they end in the order they begin.
-    order = F.row_number().over(Window.partitionBy(*alike).orderBy("start", "end"))
-    firsts, lasts = (
-        found.join(joints, F.col("repeat_id") == F.col(side), "anti").withColumn("order", order)
-        for side in ("after", "before")
-    )
-    chains = firsts.drop("end").join(lasts.select(*alike, "order", "end"), [*alike, "order"])
-    n_bytes = (F.col("end") - F.col("start")).alias("n_bytes")
-    return chains.select("repeat_id", n_bytes, "n_occurrences", "doc_id", "start")
-
-
 def _merged(spans: DataFrame) -> DataFrame:
     """Each text's `spans` in order, with those that overlap or touch joined."""
     in_order = Window.partitionBy("doc_id", "digest").orderBy("start", "end")

@@ -29,7 +29,7 @@ def maximal_repeats(
         for text, offset in _possible_starts(texts, min_length)
         for _ in range(min(copies[text], 2))
     )
-    common = [_common_prefix(a[0], b[0]) for a, b in pairwise(suffixes)]
+    common = [common_prefix(a[0], b[0]) for a, b in pairwise(suffixes)]
     before = [texts[text][offset - 1] if offset else _DIVERSE for _, text, offset in suffixes]
     for length, first, stop in _left_diverse_intervals(common, before, min_length):
         yield suffixes[first][0][:length], list({entry[1:] for entry in suffixes[first:stop]})
@@ -76,7 +76,8 @@ def _possible_starts(texts: Sequence[bytes], min_length: int) -> Iterator[tuple[
     return zip(text[kept].tolist(), offset[kept].tolist())
 
 
-def _common_prefix(a: bytes, b: bytes) -> int:
+def common_prefix(a: bytes, b: bytes) -> int:
+    """How many bytes two strings share at their start."""
     length = min(len(a), len(b))
     differing = int.from_bytes(a[:length], "big") ^ int.from_bytes(b[:length], "big")
     return length - (differing.bit_length() + 7) // 8
