@@ -44,7 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, whatever it holds, its `shard_id` and that shard's `shard_bytes`."""
+    """Give every row, whatever it holds, its `shard_id`, `shard_bytes` and `shard_slot`."""
     return assign_shards(docs)
 
 

@@ -27,6 +27,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     row name key size hash digest found start rate copies kept bytes ranges slot shards host cohort
     fingerprint failure_bits n_words n_bytes shard_id position entry part count _range _salt a.b c`d
+    before after places shard_slot
 """.split()
 
 

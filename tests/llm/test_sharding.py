@@ -1,5 +1,6 @@
 """Shards against splitting buckets one at a time."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, prose, sample_rows, with_odd_rows
+from tests.plans import last_executed_plan
 from tillhouse.llm import queries, sharding
 from tillhouse.llm.sharding import assign_shards, write_shards
 
@@ -42,7 +44,7 @@ def test_only_oversized_buckets_split(spark, rows, monkeypatch, limit, levels):
 def test_a_row_repeated_beyond_the_limit_is_spread(spark, rows, tmp_path, split_joins):
     docs = documents(spark, rows[:50] + [(1, "é" * 50)] * 200)
     stored = write_shards(assign_shards(docs, 3000), str(tmp_path / "shards"))
-    assert_same_rows(stored.drop("shard_id", "shard_bytes"), docs.drop("shard_id"))
+    assert_same_rows(stored.drop("shard_id", "shard_bytes"), docs.drop("shard_id", "shard_slot"))
     sizes = Counter()
     for row in stored.collect():
         sizes[row.shard_id] += size_of(row.text)
@@ -51,6 +53,16 @@ def test_a_row_repeated_beyond_the_limit_is_spread(spark, rows, tmp_path, split_
     assert len(stored.inputFiles()) == len(sizes)
 
 
+@pytest.mark.parametrize("large_directory", [False, True])
+def test_lookup_and_write_share_one_shuffle(spark, rows, tmp_path, settings, large_directory):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1" if large_directory else "10m"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = write_shards(assign_shards(documents(spark, rows), 4000), str(tmp_path / "shards"))
+    shuffles = re.findall(r"[+:]- Exchange", last_executed_plan(spark))
+    assert len(shuffles) == (2 if large_directory else 1), "one for the rows, one for the directory"
+    assert len(stored.inputFiles()) == stored.select("shard_id").distinct().count() > 8
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert write_shards(assign_shards(documents(spark, [])), str(tmp_path / "shards")).isEmpty()
 

@@ -3,6 +3,9 @@
 A bucket holds the rows whose hash starts with its prefix. Only a bucket over the limit splits, on
 one more bit, so added documents leave all other shards as they were. A shard's id is its prefix
 behind a leading 1: shard 1 is the whole corpus, and shard n splits into 2n and 2n + 1.
+
+The directory is indexed by as many bits as the shallowest shard has. A slot thus lists a few whole
+shards, and one shuffle of the rows by slot serves both to look up and to write them.
 """
 
 from functools import reduce
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import text_or_empty, whole_row
 from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.skew import fits_broadcast
 from tillhouse.sources.scratch import release, restage, stage
 
 MAX_SHARD_BYTES = 16 * 2**20
@@ -22,7 +26,7 @@ _LEVELS_PER_PASS = 12
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Add `shard_id` and that shard's `shard_bytes`, replacing columns of these names.
+    """Add `shard_id`, its `shard_bytes` and its `shard_slot`, replacing columns of these names.
 
     A row weighs the UTF-8 bytes of its text, 0 if null, and is hashed by `doc_id` and text. Every
     row is kept. Repeated rows share a shard unless they would overflow it, and are then numbered
@@ -39,18 +43,23 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
         rows = _spread_copies(rows, jammed.select(F.col("lowest").alias("hash")))
         shards = _split_until_fit(rows, max_bytes)
 
-    depth = shards.count().bit_length() + 1
-    slotted = rows.withColumn("slot", _bucket_at(F.lit(depth), F.col("hash")))
+    depth = F.lit(shards.agg(F.min("depth")).first()[0] or 0)
+    slotted = rows.withColumn("slot", _bucket_at(depth, F.col("hash")))
     own = F.filter("shards", lambda s: s.bucket == _bucket_at(s.depth, F.col("hash")))[0]
     placed = F.col("row").withField("shard_id", own.bucket).withField("shard_bytes", own.n_bytes)
     found = slotted.join(_directory(shards, depth), "slot")
-    return found.select(placed.alias("row")).select("row.*")
+    found = found.select(placed.dropFields("shard_slot").alias("row"), "slot")
+    return found.select("row.*", F.col("slot").alias("shard_slot"))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
-    """Write each shard as one Parquet file under `<folder>/shard_id=<id>`, and read all back."""
-    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(folder)
-    return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)
+    """Write each shard as one Parquet file under `<folder>/shard_id=<id>`, and read all back.
+
+    `shard_slot` is not stored. Spark skips the shuffle by it where the lookup has made it already.
+    """
+    rows = assigned.repartition("shard_slot").drop("shard_slot")
+    rows.write.partitionBy("shard_id").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _hash(*values: Column) -> Column:
@@ -101,16 +110,12 @@ def _buckets(rows: DataFrame, first: int, last: int) -> DataFrame:
     )
 
 
-def _directory(shards: DataFrame, depth: int) -> DataFrame:
-    """The `shards` of each `slot`, a prefix of `depth` bits. Only few shards are deeper."""
-    own_depth = F.least("depth", F.lit(depth))
-    shallow, spare_bits = _bucket_at(own_depth, F.col("bucket"), F.col("depth")), depth - own_depth
-    first, after = (F.call_function("shiftleft", shallow + step, spare_bits) for step in (0, 1))
-    return stage(
-        shards.withColumn("slot", F.explode(F.sequence(first, after - 1)))
-        .groupBy("slot")
-        .agg(F.collect_list(F.struct("bucket", "depth", "n_bytes")).alias("shards"))
-    )
+def _directory(shards: DataFrame, depth: Column) -> DataFrame:
+    """The `shards` of each `slot`. It is joined by hashing, so that the rows need no sort."""
+    slot = _bucket_at(depth, F.col("bucket"), F.col("depth")).alias("slot")
+    listed = F.collect_list(F.struct("bucket", "depth", "n_bytes")).alias("shards")
+    directory = stage(shards.groupBy(slot).agg(listed))
+    return directory if fits_broadcast(directory) else directory.hint("shuffle_hash")
 
 
 def _spread_copies(rows: DataFrame, hashes: DataFrame) -> DataFrame:
