@@ -4,13 +4,14 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.building import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ascii_lower, documents, prose, sample_rows, with_odd_rows
-from tillhouse.llm import queries
+from tillhouse.llm import decontamination, queries
 from tillhouse.llm.automaton import SuffixAutomaton
 from tillhouse.llm.decontamination import decontaminate, find_contamination
 
@@ -72,6 +73,17 @@ def test_findings_do_not_depend_on_the_blocks(spark, block_words):
     assert_same_rows(found.drop("spans"), plain_findings(rows, items))
 
 
+def test_an_item_longer_than_a_block_is_split_and_keeps_every_window(spark, monkeypatch):
+    words = prose(Random(4), 70).split()
+    rows = [(n, " ".join(words[n : n + size])) for n in range(70) for size in (12, 13, 70)]
+    items, build = [(1, " ".join(words))], Mock(wraps=SuffixAutomaton)
+    monkeypatch.setattr(decontamination, "SuffixAutomaton", build)
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items), block_words=40)
+    assert_same_rows(found.drop("spans"), plain_findings(rows, items))
+    blocks = [call.args[0] for call in build.call_args_list]
+    assert [sum(len(part) for _, part in block) for block in blocks] == [40, 40, 14]
+
+
 def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     rng = Random(3)
     item, before, after = prose(rng, 13), prose(rng, 200), prose(rng, 47)

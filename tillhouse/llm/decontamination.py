@@ -97,7 +97,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, block_words: int)
     broadcast = docs.sparkSession.sparkContext.broadcast
     docs = docs.withColumn("digest", F.sha2(text_bytes(), 256))
     no_spans = F.array().cast(from_arrow_type(_SPANS))
-    blocks, hits = _blocks(benchmark, block_words), []
+    blocks, hits = _blocks(benchmark, window, block_words), []
     automaton = broadcast(SuffixAutomaton(next(blocks), window))
     for block in blocks:
         found = docs.select("digest", _finding(automaton, no_spans).alias("found"))
@@ -118,21 +118,27 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, block_words: int)
     )
 
 
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list]:
-    """At least one list of items; each has at most `block_words` words, or is a single item."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), text_bytes())
+def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[list]:
+    """At least one list of items; each has at most `block_words` words, or a single window."""
     block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        words = bytes(text).translate(_NORMALISED).split()
+    for item_id, words in _item_parts(benchmark, window, max(block_words, window)):
         if block and size + len(words) > block_words:
             yield block
             block, size = [], 0
-        if words:
-            block.append((item_id, words))
-            size += len(words)
+        block.append((item_id, words))
+        size += len(words)
     yield block
 
 
+def _item_parts(benchmark: DataFrame, window: int, longest: int) -> Iterator[tuple[str, list]]:
+    """Each item's words. A long one comes in overlapping parts, which hold all its windows."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), text_bytes())
+    for item_id, text in items.toLocalIterator():
+        if words := bytes(text).translate(_NORMALISED).split():
+            for start in range(0, max(len(words) - window, 0) + 1, longest - window + 1):
+                yield item_id, words[start : start + longest]
+
+
 def _finding(automaton: Broadcast, known_spans: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDING))
     def find(texts: pa.Array, spans: pa.Array) -> pa.Array:
