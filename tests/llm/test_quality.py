@@ -62,6 +62,13 @@ def test_each_rule_sets_its_own_bit_and_policies_choose_among_them(spark, cases)
         assert judged.collect() == [(not rule, rule, policy.version) for rule in failed]
 
 
+def test_insults_of_other_languages_count_once_they_are_listed(spark):
+    # The insults are made up for the test.
+    docs = documents(spark, [(1, "Élork, élorks und ÉLORK! g*rk gork grk ^zop idiot")])
+    lists = (quality.INSULTS, ["élork", "g*rk", "^zop", ""], [])
+    assert [quality.build_ledger(docs, words).first().n_insults for words in lists] == [1, 4, 0]
+
+
 def test_filtering_measures_once_in_place_and_changes_no_row(spark, cases, tmp_path):
     docs = documents(spark, [*enumerate(cases.values()), (0, cases[""]), (None, None)])
     docs.write.parquet(str(tmp_path / "docs"))

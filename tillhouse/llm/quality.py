@@ -4,7 +4,8 @@ Every text is measured once, and every rule sets one bit. A policy is a named se
 changing it, or asking what each rule removes, reads the small ledger and not the corpus.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,9 +21,6 @@ INSULTS = """
     asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers
     moron morons pathetic scum scumbag stupid trash worthless
 """.split()
-# Testing the first letter first spares most positions the whole list.
-_INITIALS = "".join(sorted({word[0] for word in INSULTS}))
-_INSULT = rf"(?i)(?=[{_INITIALS}])(?<!\p{{L}})(?:{'|'.join(INSULTS)})(?!\p{{L}})"
 
 # When a document fails each rule, given its measurements. A rule's place here is its bit in stored
 # ledgers: add new rules at the end, and give a changed threshold a new name.
@@ -64,13 +62,14 @@ WELL_FORMED = Policy(
 CURRENT = Policy("v3", (*WELL_FORMED.rules, "abusive"))
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+def build_ledger(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
     """Each row's `doc_id`, the measurements of its whole text, and its `failure_bits`.
 
     A null or blank text measures zero throughout and has too few words. Rows are judged one by one,
-    so null ids and repeated rows are kept as they come.
+    so null ids and repeated rows are kept as they come. The default `insults` are English; abuse in
+    other languages is counted only if their words are passed as well.
     """
-    return docs.select("doc_id", _ledger_entry())
+    return docs.select("doc_id", _ledger_entry(insults))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
@@ -85,9 +84,12 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     )
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CURRENT) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, policy: Policy = CURRENT, insults: Collection[str] = INSULTS
+) -> DataFrame:
     """The rows that a policy keeps, unchanged. They are judged where they lie, with no shuffle."""
-    return docs.select(whole_row(), _ledger_entry()).where(policy.failures() == 0).select("row.*")
+    judged = docs.select(whole_row(), _ledger_entry(insults))
+    return judged.where(policy.failures() == 0).select("row.*")
 
 
 def ablations(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
@@ -114,7 +116,7 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     )
 
 
-def _ledger_entry() -> Column:
+def _ledger_entry(insults: Collection[str]) -> Column:
     def with_bits(measured: Column) -> Column:
         bits = (F.when(fails(measured), BITS[name]).otherwise(0) for name, fails in RULES.items())
         return measured.withField("failure_bits", reduce(Column.bitwiseOR, bits).cast("long"))
@@ -122,12 +124,12 @@ def _ledger_entry() -> Column:
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     parts = F.struct(words_of(text).alias("words"), lines.alias("lines"))
-    measured = let(parts, lambda split: _measure(text, split.words, split.lines))
+    measured = let(parts, lambda split: _measure(text, split.words, split.lines, insults))
     # Filters are not pushed through a generator, so none of them measures the text a second time.
     return F.inline(F.transform(F.array(measured), with_bits))
 
 
-def _measure(text: Column, words: Column, lines: Column) -> Column:
+def _measure(text: Column, words: Column, lines: Column, insults: Collection[str]) -> Column:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -137,11 +139,23 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
         "n_lines": F.size(lines),
         "n_letter_words": F.size(F.filter(words, lambda word: word.rlike(r"\p{L}"))),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_insults": F.regexp_count(text, F.lit(_INSULT)),
+        "n_insults": F.regexp_count(text, F.lit(_any_of(insults))),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
+def _any_of(listed: Collection[str]) -> str:
+    """A pattern for the listed words, whole and in any case."""
+    words = sorted(set(listed) - {""})
+    if not words:
+        return "(?!)"
+    flags = "i" if all(map(str.isascii, words)) else "iu"
+    # Testing the first letter first spares most positions the whole list.
+    initials = re.escape("".join(sorted({word[0] for word in words})))
+    choices = "|".join(map(re.escape, words))
+    return rf"(?{flags})(?=[{initials}])(?<!\p{{L}})(?:{choices})(?!\p{{L}})"
+
+
 def _windows(words: Column) -> Column:
     """Every run of `WINDOW_WORDS` words, captured by looking ahead from each word."""
     word, spaced = " [^ ]++", F.concat_ws(" ", F.lit(""), words)
