@@ -5,6 +5,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparison import assert_same_rows
@@ -43,7 +44,10 @@ def cases():
     }
 
 
-def test_measurements_equal_plain_counts(spark):
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_measurements_equal_plain_counts(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda word: F.lit(-1).cast("long"))
     rng = Random(8)
     parts = ["a ", "a ", "b ", "é😀\t", "a\n", "#|\r\n", "\n"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(300)]
@@ -53,6 +57,13 @@ def test_measurements_equal_plain_counts(spark):
     assert_same_rows(ledger.select(BASE_MEASURES), [plain_measures(*row) for row in rows])
 
 
+def test_a_word_has_letters_if_any_of_its_characters_is_one(spark):
+    rows = with_odd_rows(["1 a 22 3b c4 -é- 😀 𝒜 漢 ?!", "12", "1\n2\tx\r3"])
+    counts = [(n, sum(any(map(str.isalpha, word)) for word in words_in(text))) for n, text in rows]
+    ledger = quality.build_ledger(documents(spark, rows))
+    assert_same_rows(ledger.select("doc_id", "n_letter_words"), counts)
+
+
 def test_each_rule_sets_its_own_bit_and_policies_choose_among_them(spark, cases):
     ledger = quality.build_ledger(documents(spark, enumerate(cases.values()))).orderBy("doc_id")
     assert [row.failure_bits for row in ledger.collect()] == [0, *(1 << n for n in range(8))]

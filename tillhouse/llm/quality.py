@@ -16,6 +16,9 @@ from tillhouse.llm.columns import WORD, let, text_or_empty, whole_row, words_of
 
 WINDOW_WORDS = 5
 
+# These bits of a long can hold any place in an array.
+_PLACE_BITS = 2**31 - 1
+
 # Common English insults, in lower case.
 INSULTS = """
     asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers
@@ -135,9 +138,9 @@ def _measure(text: Column, words: Column, lines: Column, insults: Collection[str
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(_windows(words), _words_in_repeats),
+        "n_repeat_words": _words_in_repeats(words),
         "n_lines": F.size(lines),
-        "n_letter_words": F.size(F.filter(words, lambda word: word.rlike(r"\p{L}"))),
+        "n_letter_words": F.size(words) - _letterless_words(words),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_insults": F.regexp_count(text, F.lit(_any_of(insults))),
     }
@@ -156,27 +159,56 @@ def _any_of(listed: Collection[str]) -> str:
     return rf"(?{flags})(?=[{initials}])(?<!\p{{L}})(?:{choices})(?!\p{{L}})"
 
 
-def _windows(words: Column) -> Column:
-    """Every run of `WINDOW_WORDS` words, captured by looking ahead from each word."""
-    word, spaced = " [^ ]++", F.concat_ws(" ", F.lit(""), words)
-    return F.regexp_extract_all(spaced, F.lit(f"(?=({word * WINDOW_WORDS})){word}"), 1)
+def _letterless_words(words: Column) -> Column:
+    spaced = F.concat_ws(" ", F.lit(""), words)
+    return F.regexp_count(spaced, F.lit(r" [^ \p{L}]++(?![^ ])"))
+
+
+def _words_in_repeats(words: Column) -> Column:
+    """How many words lie in a window that occurs twice. Hashes only pick the windows to compare."""
+
+    def spelt_out(start: Column) -> Column:
+        window = F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    def count(hashes: Column) -> Column:
+        repeats = _twins(F.transform(_suspect_starts(hashes), spelt_out), lambda at: at.window)
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeats.start), _words_covered))
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes), count)
+
 
+def _window_hashes(word_hashes: Column) -> Column:
+    """A hash of every run of `WINDOW_WORDS` words, folded from those of its words."""
+    n_windows = F.greatest(F.size(word_hashes) - WINDOW_WORDS + 1, F.lit(0))
+    folded, *later = (F.slice(word_hashes, skip + 1, n_windows) for skip in range(WINDOW_WORDS))
+    for hashes in later:
+        folded = F.zip_with(folded, hashes, lambda run, word: F.shiftleft(run, 1).bitwiseXOR(word))
+    return folded
 
-def _words_in_repeats(windows: Column) -> Column:
-    """The words that lie in a window which occurs twice. Sorting puts equal windows together."""
 
-    def repeated_starts(ordered: Column) -> Column:
+def _suspect_starts(hashes: Column) -> Column:
+    """The places of hashes that may occur twice. Each place is sorted in its hash's low bits."""
+    keys = F.transform(hashes, lambda value, at: value.bitwiseAND(~_PLACE_BITS).bitwiseOR(at))
+    suspects = _twins(keys, lambda key: key.bitwiseAND(~_PLACE_BITS))
+    return F.transform(suspects, lambda key: key.bitwiseAND(_PLACE_BITS).cast("int"))
+
+
+def _twins(entries: Column, lead: Callable[[Column], Column]) -> Column:
+    """The entries that share their `lead`, the part that they sort by first, with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry.window.isin(F.get(ordered, at - 1).window, F.get(ordered, at + 1).window)
+            return lead(entry).isin(lead(F.get(ordered, at - 1)), lead(F.get(ordered, at + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_a_twin)
 
-    def covered(starts: Column) -> Column:
-        new_words = F.transform(
-            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS))
-        )
-        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    placed = F.transform(windows, lambda run, at: F.struct(run.alias("window"), at.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+def _words_covered(starts: Column) -> Column:
+    new_words = F.transform(
+        starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS))
+    )
+    return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
