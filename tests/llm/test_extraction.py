@@ -61,6 +61,22 @@ def extract(*htmls):
     return main_texts([parse(html) for html in htmls])
 
 
+def near_copies(layout, copies):
+    """Pages with one article, to which each adds a line of its own."""
+    html, article = next(site(layout, 1))
+    for number in range(copies):
+        line = f"Ref {number}"
+        head, title_end, body = html.rpartition("</h1>")
+        page = head + title_end + body.replace("<p>", f"<p>{line}</p><p>", 1)
+        yield page, article.replace("<&>", f"<&> {line}", 1)
+
+
+def assert_host_is_extracted(spark, pages, **options):
+    rows = [(number, "//host.example", *page) for number, page in enumerate(pages)]
+    found = extract_main_text(frame(spark, COLUMNS["pages"], [row[:3] for row in rows]), **options)
+    assert_same_rows(found, [(number, url, text) for number, url, _, text in rows])
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
     htmls, articles = zip(*site(layout, 12))
@@ -81,6 +97,32 @@ def test_copies_of_an_article_are_not_taken_for_template():
     assert extract(html, html.replace(word, "new")) == [article, article.replace(word, "new")]
 
 
+@pytest.mark.parametrize("layout", ["semantic", "named"])
+@pytest.mark.parametrize("copies", [3, 48])
+def test_copies_with_a_line_of_their_own_keep_the_article(layout, copies):
+    htmls, articles = zip(*near_copies(layout, copies))
+    assert extract(*htmls) == list(articles)
+
+
+def test_short_articles_in_a_long_template_are_not_copies():
+    rng = Random(2)
+    notice, articles = prose(rng, 900), [(prose(rng, 4), prose(rng, 25)) for _ in range(6)]
+    htmls = [f"<h1>{title}</h1><p>{text}<p>{notice}" for title, text in articles]
+    assert extract(*htmls) == list(map(" ".join, articles))
+
+
+def test_a_hot_host_of_one_family_of_near_copies(spark):
+    assert_host_is_extracted(spark, near_copies("semantic", 200))
+
+
+def test_the_host_overrules_cohorts_in_which_all_pages_quote_one_article(spark, split_joins):
+    rng = Random(3)
+    quote = prose(rng, 40)
+    blocks = [[prose(rng, 60), quote if n % 10 else prose(rng, 40)] for n in range(200)]
+    pages = [("<article><p>" + "<p>".join(texts), " ".join(texts)) for texts in blocks]
+    assert_host_is_extracted(spark, pages, cohort_pages=12)
+
+
 def test_a_deep_page_is_aligned_without_comparing_all_its_nodes(monkeypatch):
     def nested(depth):
         return f"<div>{nested(depth - 1)}</div>" * 2 if depth else "always the same"

@@ -1,11 +1,14 @@
 """The main text of web pages, by wrappers induced from the pages of each host.
 
 Every page takes part in the induction. A host with many pages is hashed into cohorts, each of which
-induces its own wrapper, so that a task holds only one cohort at a time.
+induces its own wrapper, so that a task holds only one cohort at a time. Their findings are added up
+over the whole host before any text is dropped, so the pages are read twice.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,10 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.columns import text_or_empty
 from tillhouse.llm.html_tree import parse
+from tillhouse.llm.repeats import _shuffles_freed_early
 from tillhouse.llm.workers import ship_library
-from tillhouse.llm.wrapper import main_texts
+from tillhouse.llm.wrapper import main_texts, template_votes
 from tillhouse.operators.skew import join_parent
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import release, stage
 
 COHORT_PAGES = 48
 
@@ -25,6 +29,15 @@ COHORT_PAGES = 48
 COHORT_CHARS = 8 * 2**20
 
 _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_VOTES = pa.schema(
+    {
+        "cohort": pa.int64(),
+        "host": pa.string(),
+        "block": pa.int64(),
+        "is_template": pa.bool_(),
+        "n_pages": pa.int64(),
+    }
+)
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -32,7 +45,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Null or empty `html`, and a page without an article, give the empty text. A page whose `url`
     has no host is judged by its markup alone. Repeated rows are all returned, and copies of an
-    article count once as evidence. The result does not depend on how the input is partitioned.
+    article count once as evidence. A block is template if it is found so on most of the host's
+    pages that have it. The result does not depend on how the input is partitioned.
     """
     ship_library(pages.sparkSession)
     page_id, html = F.col("page_id").cast("long"), text_or_empty("html").alias("html")
@@ -42,38 +56,69 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
         .agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
         .where(F.col("n_cohorts") > 1)
     )
-    digest = F.xxhash64("page_id", "url", "html")
-    number = F.pmod(digest, F.coalesce("n_cohorts", F.lit(1)))
-    return (
-        join_parent(hosted, large_hosts, "host", "left")
-        .withColumn("cohort", F.when(F.isnull("host"), digest).otherwise(number))
-        .repartition("host", "cohort")
-        .sortWithinPartitions("host", "cohort", digest)
-        .select("host", "cohort", "page_id", "url", "html")
-        .mapInArrow(partial(_extract, 2 * cohort_pages), from_arrow_schema(_EXTRACTED))
-    )
+    number = F.pmod(_digest(), F.coalesce("n_cohorts", F.lit(1)))
+    cohort = F.xxhash64("host", F.when(F.isnull("host"), _digest()).otherwise(number))
+    drawn = join_parent(hosted, large_hosts, "host", "left").withColumn("cohort", cohort)
+    max_pages = 2 * cohort_pages
+    with _shuffles_freed_early(pages.sparkSession):
+        voters = _by_cohort(drawn.where(F.isnotnull("host")))
+        votes = stage(voters.mapInArrow(partial(_vote, max_pages), from_arrow_schema(_VOTES)))
+        verdicts = _host_verdicts(votes)
+    release(votes)
+    judged = _by_cohort(drawn.join(verdicts, "cohort", "left"))
+    return judged.mapInArrow(partial(_extract, max_pages), from_arrow_schema(_EXTRACTED))
 
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", r"//(?:[^/?#]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def _digest() -> Column:
+    return F.xxhash64("page_id", "url", "html")
+
+
+def _by_cohort(pages: DataFrame) -> DataFrame:
+    return pages.repartition("cohort").sortWithinPartitions("cohort", "host", _digest())
+
+
+def _host_verdicts(votes: DataFrame) -> DataFrame:
+    """For each `cohort`, its host's `verdicts` on the blocks that it has judged otherwise."""
+    votes = votes.withColumn("key", F.xxhash64("host", "block"))
+    lead = F.sum(F.when(F.col("is_template"), F.col("n_pages")).otherwise(-F.col("n_pages")))
+    template = stage(votes.groupBy("key").agg(lead.alias("lead")).where(F.col("lead") > 0))
+    verdict = F.isnotnull("lead")
+    verdicts = stage(
+        join_parent(votes, template, "key", "left")
+        .where(F.col("is_template") != verdict)
+        .groupBy("cohort")
+        .agg(F.map_from_entries(F.collect_set(F.struct("block", verdict))).alias("verdicts"))
+    )
+    release(template)
+    return verdicts
+
+
+def _vote(max_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in _cohorts(batches, max_pages):
+        votes = template_votes([parse(page["html"]) for page in pages])
+        if rows := [(pages[0]["cohort"], pages[0]["host"], *vote, n) for vote, n in votes.items()]:
+            yield pa.record_batch(list(zip(*rows)), schema=_VOTES)
+
+
 def _extract(max_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cohort in _cohorts(batches, max_pages):
-        page_ids, urls, htmls = zip(*cohort)
-        texts = main_texts([parse(html) for html in htmls])
+    for pages in _cohorts(batches, max_pages):
+        page_ids, urls, htmls = zip(*map(itemgetter("page_id", "url", "html"), pages))
+        texts = main_texts([parse(html) for html in htmls], dict(pages[0]["verdicts"] or ()))
         yield pa.record_batch([page_ids, urls, texts], schema=_EXTRACTED)
 
 
-def _cohorts(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[list[tuple]]:
-    pages, chars, current = [], 0, None
-    for batch in batches:
-        for row in zip(*batch.columns):
-            *cohort, page_id, url, html = (value.as_py() for value in row)
-            if pages and (cohort != current or len(pages) == max_pages or chars > COHORT_CHARS):
+def _cohorts(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[list[dict]]:
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for _, cohort in groupby(rows, itemgetter("cohort", "host")):
+        pages, chars = [], 0
+        for page in cohort:
+            if len(pages) == max_pages or chars > COHORT_CHARS:
                 yield pages
                 pages, chars = [], 0
-            pages.append((page_id, url, html))
-            chars, current = chars + len(html), cohort
-    if pages:
+            pages.append(page)
+            chars += len(page["html"])
         yield pages

@@ -7,8 +7,11 @@ The article is the part of the tree in which the remaining text is concentrated.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
+from itertools import pairwise
+
+from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.html_tree import Node
 
@@ -23,6 +26,8 @@ CONSTANT_SHARE = 0.2
 MIN_ARTICLES = 5
 # The share of their words in which the texts of two copies agree.
 COPY_SHARE = 0.8
+# A block of fewer words is a mere line, such as a date or a reference, and makes no article.
+PARAGRAPH_WORDS = 20
 # The share of the varying text that a child must hold to be the article, with the headline or not.
 SHARE_WITH_HEADLINE, SHARE_WITHOUT = 0.25, 0.66
 
@@ -30,14 +35,23 @@ _REPEATING = frozenset(["p", "li", "tr"])
 _LAYOUT = frozenset("article body center div form main section table tbody td tr".split())
 
 
-def main_texts(pages: Sequence[Node]) -> list[str]:
-    """The article of each page of one site. A single page is judged by its markup alone."""
-    for page in pages:
-        _restore_frames(page)
+def main_texts(pages: Sequence[Node], verdicts: Mapping[int, bool] | None = None) -> list[str]:
+    """The article of each page of one site. A single page is judged by its markup alone.
+
+    `verdicts` say whether blocks are template on the whole site, and overrule these pages.
+    """
     wrapper = Wrapper(pages)
+    for page in pages:
+        wrapper.weigh(page, verdicts or {})
     return [" ".join(wrapper.article(page)) for page in pages]
 
 
+def template_votes(pages: Sequence[Node]) -> Counter[tuple[int, bool]]:
+    """For each block, on how many of the pages it is found to be template, and on how many not."""
+    wrapper = Wrapper(pages)
+    return Counter((block, bool(found)) for page in pages for block, found in wrapper.judge(page))
+
+
 class Slot:
     """A place in the layout, with what the pages have in it."""
 
@@ -61,12 +75,26 @@ class Wrapper:
     def __init__(self, pages: Sequence[Node]):
         self._slots: dict[Node, Slot] = {}
         self._content: dict[Node, int] = {}
+        for page in pages:
+            _restore_frames(page)
         root, articles = Slot(Node("body")), _article_numbers(pages)
         self._n_articles = len(set(articles))
+        self._nodes = {page: _nodes_by_block(page) for page in pages}
         for page, article in zip(pages, articles):
             self._absorb(root, page, article)
-        for page in pages:
-            self._weigh(page)
+
+    def judge(self, page: Node) -> Iterator[tuple[int, list[Node]]]:
+        """Each block of a page, with those of its nodes that are template."""
+        for block, nodes in self._nodes[page].items():
+            yield block, list(filter(self._is_template, nodes))
+
+    def weigh(self, page: Node, verdicts: Mapping[int, bool]) -> None:
+        """Find the content of a page. All pages are weighed before any article is read."""
+        template = set()
+        for block, found in self.judge(page):
+            if verdicts.get(block, bool(found)):
+                template.update(found or self._nodes[page][block])
+        self._weigh(page, template)
 
     def article(self, node: Node) -> list[str]:
         """The blocks of the article within a node."""
@@ -102,19 +130,21 @@ class Wrapper:
             for member in run:
                 self._absorb(child, member, article)
 
-    def _weigh(self, node: Node) -> int:
+    def _weigh(self, node: Node, template: set[Node]) -> int:
         """Count the characters of content below each node, and add them to its slot."""
-        if node.is_aside or (node.text and self._is_template(node)):
+        slot = self._slots[node]
+        if node.is_aside or node in template or 3 * slot.link_chars > 2 * slot.chars:
             return 0
-        self._content[node] = len(node.text) + sum(map(self._weigh, node.children))
-        self._slots[node].content_chars += self._content[node]
+        below = sum(self._weigh(child, template) for child in node.children)
+        self._content[node] = len(node.text) + below
+        slot.content_chars += self._content[node]
         return self._content[node]
 
     def _is_template(self, node: Node) -> bool:
         slot = self._slots[node]
         seen = len(slot.articles_by_text[node.text])
         everywhere = seen == self._n_articles >= MIN_ARTICLES
-        return everywhere or (seen > 1 and slot.is_constant) or 3 * slot.link_chars > 2 * slot.chars
+        return everywhere or (seen > 1 and slot.is_constant)
 
     def _body(self, node: Node, children: list[Node]) -> Node | None:
         """The child to which the article narrows, judged by what its slot usually holds."""
@@ -189,23 +219,81 @@ def _score(slot: Slot, node: Node, levels: int) -> int:
     return 3 + _matchings(slot.children, [run[0] for run in _runs(node)], levels - 1)[-1][-1]
 
 
+def _nodes_by_block(page: Node) -> dict[int, list[Node]]:
+    """The text nodes by a hash of their text and of the elements around it, alike on any page."""
+    nodes, pending = defaultdict(list), [(page, 0)]
+    while pending:
+        node, around = pending.pop()
+        block = xxh3_64_intdigest(f"{node.tag} {node.name} {node.text}".encode(), around) >> 1
+        if node.text:
+            nodes[block].append(node)
+        pending += [(child, block) for child in node.children if not child.is_aside]
+    return nodes
+
+
+class _Candidate:
+    """All text of a page that may be its article: that in `<article>`, or else all of its prose."""
+
+    def __init__(self, page: Node, uncommon: list[str]):
+        texts = _prose(page)
+        for node in page.walk(with_asides=False):
+            if node.tag == "article":
+                inside = _prose(node)
+                if _headlines(node) or 2 * sum(map(len, inside)) > sum(map(len, texts)):
+                    page, texts = node, inside
+                    break
+        self.pairs, self.headline = _word_pairs(texts), _word_pairs(_headlines(page))
+        self.longest = max(uncommon, key=lambda text: (len(text), text), default="")
+        self.words = set(self.longest.split())
+
+    def copies(self, other: "_Candidate") -> bool:
+        """Whether the other has nearly all of this text, or the same longest uncommon block.
+
+        A headline and a paragraph of its own make an article, however much template is around them.
+        """
+        if _lies_in(self.words, other.words) and _lies_in(other.words, self.words):
+            return True
+        return _lies_in(self.pairs, other.pairs) and (
+            len(self.longest.split()) < PARAGRAPH_WORDS
+            or _lies_in(self.headline, other.headline)
+            or _lies_in(_word_pairs([self.longest]), other.pairs)
+        )
+
+
+def _prose(node: Node) -> list[str]:
+    return [n.text for n in node.walk(with_asides=False) if 3 * n.link_chars < 2 * len(n.text)]
+
+
+def _headlines(node: Node) -> list[str]:
+    return [text for n in node.walk(with_asides=False) if n.tag == "h1" for text in _prose(n)]
+
+
+def _word_pairs(texts: list[str]) -> set[tuple[str, str]]:
+    return set().union(*(pairwise(["", *text.split()]) for text in texts))
+
+
+def _lies_in(part: set, whole: set) -> bool:
+    return len(part & whole) >= COPY_SHARE * len(part) > 0
+
+
 def _article_numbers(pages: Sequence[Node]) -> list[int]:
     """Number copies of an article alike, lest their agreement pass for template.
 
-    Pages are copies if their longest uncommon texts have nearly the same words. A page without
-    any uncommon text adds no evidence and is counted with the first article.
+    Pages are compared with the longer ones. A page without any uncommon text adds no evidence,
+    and unless it is a copy it is counted with the first article.
     """
     texts = [frozenset(node.text for node in page.walk(with_asides=False)) for page in pages]
     distinct = set(texts)
     seen, rare = Counter(text for page in distinct for text in page), max(len(distinct) / 2, 1)
-    articles, numbers = [], []
-    for page in texts:
-        _, longest = max(((len(t), t) for t in page if seen[t] <= rare), default=(0, ""))
-        words = set(longest.split())
-        alike = [len(words & w) >= COPY_SHARE * max(len(words), len(w)) for w in articles]
-        if words and not any(alike):
-            articles.append(words)
-        numbers.append([*alike, True].index(True) if words else 0)
+    uncommon = ([text for text in page if seen[text] <= rare] for page in texts)
+    candidates = enumerate(map(_Candidate, pages, uncommon))
+    articles, numbers = [], [0] * len(pages)
+    for place, page in sorted(candidates, key=lambda each: -len(each[1].pairs)):
+        number = next((n for n, article in enumerate(articles) if page.copies(article)), None)
+        if number is None and page.words:
+            number = len(articles)
+            articles.append(page)
+        numbers[place] = number or 0
     return numbers
 
 
