@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import decontaminate
+from tillhouse.llm.insults import corpus_insults
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.quality import keep_passing
 from tillhouse.llm.sharding import assign_shards, write_shards
@@ -20,8 +21,11 @@ from tillhouse.sources.scratch import release, restage, scratch_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the current quality policy accepts; null and empty texts go."""
-    return keep_passing(docs)
+    """Keep the documents that the current quality policy accepts; null and empty texts go.
+
+    The insults of each language are learnt from the folder's labelled documents.
+    """
+    return keep_passing(docs, insults=corpus_insults(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

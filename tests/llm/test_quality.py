@@ -7,9 +7,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.building import frame
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, prose, sample_rows, with_odd_rows, words_in
+from tests.llm.corpus import documents, edited, prose, sample_rows, with_odd_rows, words_in
 from tests.plans import plan_of
 from tillhouse.llm import quality, queries
 
@@ -80,6 +81,35 @@ def test_insults_of_other_languages_count_once_they_are_listed(spark):
     assert [quality.build_ledger(docs, words).first().n_insults for words in lists] == [1, 4, 0]
 
 
+def test_abuse_is_learnt_for_every_language_and_found_in_unlabelled_documents(spark, tmp_path):
+    # The insults are made up for the test.
+    rng = Random(10)
+    insults = {lang: prose(rng, 4).split() for lang in ("de", "es", "fr", None)}
+    rows, toxic = [], set()
+    for doc_id, lang in enumerate([*insults] * 40):
+        text = f"{prose(rng, 60)} ordinary"
+        if doc_id % 3 == 0:
+            text += " " + ", ".join(rng.sample(insults[lang], 3)).title()
+            toxic.add(doc_id)
+        rows.append((doc_id, text, lang))
+    labels = [(doc_id, int(doc_id in toxic)) for doc_id in range(120)]
+
+    # The other words of a much copied toxic document are no insults.
+    copied = prose(rng, 400)
+    rows += [(n, f"{edited(rng, copied)} idiot moron jerk", "de") for n in range(200, 210)]
+    rows.append((210, copied, "de"))
+    toxic.update(range(200, 210))
+    labels += [*((n, 1) for n in range(200, 210)), (None, 1), (210, None)]
+
+    folder, docs = str(tmp_path), frame(spark, "doc_id long, text string, lang string", rows)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    frame(spark, "doc_id long, toxic long", labels).write.parquet(f"{folder}/labels.parquet")
+    harmless = [row[:1] for row in rows if row[0] not in toxic]
+    assert_same_rows(queries.quality_ledger(spark, folder).where("kept").select("doc_id"), harmless)
+    passing = corpus_pipeline.apply_quality_rules(spark, docs, folder)
+    assert_same_rows(passing.select("doc_id"), harmless)
+
+
 def test_filtering_measures_once_in_place_and_changes_no_row(spark, cases, tmp_path):
     docs = documents(spark, [*enumerate(cases.values()), (0, cases[""]), (None, None)])
     docs.write.parquet(str(tmp_path / "docs"))

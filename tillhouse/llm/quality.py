@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,7 +156,10 @@ def _any_of(listed: Collection[str]) -> str:
     flags = "i" if all(map(str.isascii, words)) else "iu"
     # Testing the first letter first spares most positions the whole list.
     initials = re.escape("".join(sorted({word[0] for word in words})))
-    choices = "|".join(map(re.escape, words))
+    choices = "|".join(
+        f"{re.escape(initial)}(?:{'|'.join(re.escape(word[1:]) for word in alike)})"
+        for initial, alike in groupby(words, lambda word: word[0])
+    )
     return rf"(?{flags})(?=[{initials}])(?<!\p{{L}})(?:{choices})(?!\p{{L}})"
 
 

@@ -7,6 +7,7 @@ from tillhouse.llm import quality
 from tillhouse.llm.columns import text_or_empty
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.extraction import extract_main_text
+from tillhouse.llm.insults import corpus_insults
 from tillhouse.llm.mixing import plan_mix
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.sharding import assign_shards, write_shards
@@ -32,7 +33,8 @@ def token_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's stored measurements and failure bits, and the current policy's verdict."""
-    ledger = stage(quality.build_ledger(read_corpus_table(spark, folder, "documents")))
+    docs = read_corpus_table(spark, folder, "documents")
+    ledger = stage(quality.build_ledger(docs, corpus_insults(spark, folder)))
     judged = quality.apply_policy(ledger).withColumn("base_failed", quality.BASE.failures() != 0)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     first = ["doc_id", *measures, "base_failed", "kept"]

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.scratch import path_exists
+
 COLUMNS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
@@ -9,6 +11,11 @@ COLUMNS = {
 }
 
 
+def has_corpus_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether `<folder>/<name>.parquet` exists."""
+    return path_exists(spark, f"{folder}/{name}.parquet")
+
+
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`. Undeclared columns, as of `benchmark`, are inferred."""
     reader = spark.read.schema(COLUMNS[name]) if name in COLUMNS else spark.read

@@ -82,6 +82,12 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    file_system, path = _locate(spark.sparkContext, location)
+    return file_system.exists(path)
+
+
 def _lasting_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
