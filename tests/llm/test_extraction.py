@@ -123,6 +123,26 @@ def test_the_host_overrules_cohorts_in_which_all_pages_quote_one_article(spark,
     assert_host_is_extracted(spark, pages, cohort_pages=12)
 
 
+@pytest.mark.parametrize(
+    "tag, lengths",
+    [
+        ("div", [32] * 6),
+        ("div", [40, 90]),
+        ("div", [40, 2, 3, 4, 5, 6]),
+        ("p", [40, 2, 33, 70, 31, 100]),
+    ],
+)
+def test_an_unmarked_notice_goes_after_any_number_of_sections(tag, lengths):
+    rng = Random(4)
+    notice, htmls, articles = prose(rng, 30), [], []
+    for length in lengths:
+        title, sections = prose(rng, 5), [(prose(rng, 3), prose(rng, 25)) for _ in range(length)]
+        body = "".join(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in sections)
+        htmls.append(f"<div><h1>{title}</h1>{body}<{tag}>{notice}</{tag}></div>")
+        articles.append(" ".join([title, *map(" ".join, sections)]))
+    assert extract(*htmls) == articles
+
+
 def test_a_deep_page_is_aligned_without_comparing_all_its_nodes(monkeypatch):
     def nested(depth):
         return f"<div>{nested(depth - 1)}</div>" * 2 if depth else "always the same"

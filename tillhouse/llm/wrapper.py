@@ -15,7 +15,8 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.html_tree import Node
 
-# A slot aligns at most this many children. Further ones get private slots and count as varying.
+# A slot aligns this many children by tree matching, at a cost that grows with their square.
+# Further ones are matched by their tag, their name and their place from the end.
 MAX_CHILDREN = 64
 # Siblings are told apart by this many levels below them, which keeps deep pages cheap to align.
 LOOKAHEAD = 3
@@ -58,6 +59,7 @@ class Slot:
     def __init__(self, node: Node):
         self.tag, self.name = node.tag, node.name
         self.children: list[Slot] = []
+        self.further: dict[tuple[str, str, int], Slot] = {}
         self.articles: set[int] = set()
         self.articles_by_text: dict[str, set[int]] = defaultdict(set)
         self.chars = self.link_chars = self.content_chars = 0
@@ -80,13 +82,18 @@ class Wrapper:
         root, articles = Slot(Node("body")), _article_numbers(pages)
         self._n_articles = len(set(articles))
         self._nodes = {page: _nodes_by_block(page) for page in pages}
+        self._articles_by_block: dict[int, set[int]] = defaultdict(set)
         for page, article in zip(pages, articles):
             self._absorb(root, page, article)
+            for block in self._nodes[page]:
+                self._articles_by_block[block].add(article)
 
     def judge(self, page: Node) -> Iterator[tuple[int, list[Node]]]:
         """Each block of a page, with those of its nodes that are template."""
         for block, nodes in self._nodes[page].items():
-            yield block, list(filter(self._is_template, nodes))
+            # After articles of unequal length, one block may come to lie in several slots.
+            everywhere = len(self._articles_by_block[block]) == self._n_articles >= MIN_ARTICLES
+            yield block, list(filter(self._is_template, nodes)) or (nodes if everywhere else [])
 
     def weigh(self, page: Node, verdicts: Mapping[int, bool]) -> None:
         """Find the content of a page. All pages are weighed before any article is read."""
@@ -119,14 +126,18 @@ class Wrapper:
             slot.link_chars += node.link_chars
             return
         runs, place = _runs(node), 0
+        to_come = Counter((run[0].tag, run[0].name) for run in runs)
         for run, child in zip(runs, _align(slot.children, [run[0] for run in runs])):
+            kind = run[0].tag, run[0].name
+            to_come[kind] -= 1
             if child:
                 place = slot.children.index(child) + 1
-            else:
+            elif len(slot.children) < MAX_CHILDREN:
                 child = Slot(run[0])
-                if len(slot.children) < MAX_CHILDREN:
-                    slot.children.insert(place, child)
-                    place += 1
+                slot.children.insert(place, child)
+                place += 1
+            else:
+                child = slot.further.setdefault((*kind, to_come[kind]), Slot(run[0]))
             for member in run:
                 self._absorb(child, member, article)
 
