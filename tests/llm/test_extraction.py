@@ -11,7 +11,7 @@ from tests.building import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, sample_rows, with_clashing_columns
 from tillhouse.llm import queries, wrapper
-from tillhouse.llm.extraction import extract_main_text
+from tillhouse.llm.extraction import COHORT_CHARS, extract_main_text
 from tillhouse.llm.html_tree import parse
 from tillhouse.llm.tables import COLUMNS
 from tillhouse.llm.wrapper import main_texts
@@ -143,6 +143,13 @@ def test_an_unmarked_notice_goes_after_any_number_of_sections(tag, lengths):
     assert extract(*htmls) == articles
 
 
+@pytest.mark.parametrize("n_pages", [7, 13])
+def test_the_last_pages_of_a_heavy_cohort_lose_the_template_too(spark, n_pages):
+    padding = f"<!--{'x' * (COHORT_CHARS // 6)}-->"
+    pages = [(html + padding, article) for html, article in site("nameless", n_pages)]
+    assert_host_is_extracted(spark, pages)
+
+
 def test_a_deep_page_is_aligned_without_comparing_all_its_nodes(monkeypatch):
     def nested(depth):
         return f"<div>{nested(depth - 1)}</div>" * 2 if depth else "always the same"

@@ -19,13 +19,14 @@ from tillhouse.llm.columns import text_or_empty
 from tillhouse.llm.html_tree import parse
 from tillhouse.llm.repeats import _shuffles_freed_early
 from tillhouse.llm.workers import ship_library
-from tillhouse.llm.wrapper import main_texts, template_votes
+from tillhouse.llm.wrapper import MIN_ARTICLES, main_texts, template_votes
 from tillhouse.operators.skew import join_parent
 from tillhouse.sources.scratch import release, stage
 
 COHORT_PAGES = 48
 
 # A cohort with more HTML than this, or with over twice its share of pages, is worked in parts.
+# No part has fewer than `MIN_ARTICLES` pages, and the host's verdicts hold for all of them.
 COHORT_CHARS = 8 * 2**20
 
 _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
@@ -116,9 +117,12 @@ def _cohorts(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[list
     for _, cohort in groupby(rows, itemgetter("cohort", "host")):
         pages, chars = [], 0
         for page in cohort:
-            if len(pages) == max_pages or chars > COHORT_CHARS:
-                yield pages
-                pages, chars = [], 0
             pages.append(page)
-            chars += len(page["html"])
+            # The latest pages are held back, so that enough of them remain for a last part.
+            ready = len(pages) - MIN_ARTICLES
+            if ready > 0:
+                chars += len(pages[ready - 1]["html"])
+            if ready >= MIN_ARTICLES and (ready >= max_pages or chars > COHORT_CHARS):
+                yield pages[:ready]
+                pages, chars = pages[ready:], 0
         yield pages

@@ -9,7 +9,7 @@ The article is the part of the tree in which the remaining text is concentrated.
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 
 from xxhash import xxh3_64_intdigest
 
@@ -254,21 +254,26 @@ class _Candidate:
                     page, texts = node, inside
                     break
         self.pairs, self.headline = _word_pairs(texts), _word_pairs(_headlines(page))
-        self.longest = max(uncommon, key=lambda text: (len(text), text), default="")
-        self.words = set(self.longest.split())
+        longest = max(uncommon, key=lambda text: (len(text), text), default="")
+        words = longest.split()
+        self.words, self.has_paragraph = set(words), len(words) >= PARAGRAPH_WORDS
+        self.paragraph = _word_pairs([longest])
 
     def copies(self, other: "_Candidate") -> bool:
         """Whether the other has nearly all of this text, or the same longest uncommon block.
 
         A headline and a paragraph of its own make an article, however much template is around them.
         """
-        if _lies_in(self.words, other.words) and _lies_in(other.words, self.words):
+        more, fewer = self.words, other.words
+        if len(more) < len(fewer):
+            more, fewer = fewer, more
+        if _lies_in(more, fewer):
             return True
-        return _lies_in(self.pairs, other.pairs) and (
-            len(self.longest.split()) < PARAGRAPH_WORDS
+        return (
+            not self.has_paragraph
             or _lies_in(self.headline, other.headline)
-            or _lies_in(_word_pairs([self.longest]), other.pairs)
-        )
+            or _lies_in(self.paragraph, other.pairs)
+        ) and _lies_in(self.pairs, other.pairs)
 
 
 def _prose(node: Node) -> list[str]:
@@ -279,12 +284,18 @@ def _headlines(node: Node) -> list[str]:
     return [text for n in node.walk(with_asides=False) if n.tag == "h1" for text in _prose(n)]
 
 
-def _word_pairs(texts: list[str]) -> set[tuple[str, str]]:
-    return set().union(*(pairwise(["", *text.split()]) for text in texts))
+def _word_pairs(texts: list[str]) -> set[int]:
+    return set().union(*(map(hash, pairwise(["", *text.split()])) for text in texts))
 
 
 def _lies_in(part: set, whole: set) -> bool:
-    return len(part & whole) >= COPY_SHARE * len(part) > 0
+    """Whether nearly all of `part` is in `whole`. Mostly a third of it already rules that out."""
+    needed, first = COPY_SHARE * len(part), len(part) // 3
+    return (
+        0 < needed <= len(whole)
+        and len(whole.intersection(islice(part, first))) + len(part) - first >= needed
+        and len(part & whole) >= needed
+    )
 
 
 def _article_numbers(pages: Sequence[Node]) -> list[int]:
