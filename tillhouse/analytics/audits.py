@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.etl.fact import normalize_order_times, timed_headers
+from tillhouse.etl.fact import PRODUCT_ATTRIBUTES, normalize_order_times, timed_headers
 from tillhouse.functions.amounts import line_amount, percent, sum_or_zero
 from tillhouse.functions.clock import in_working_hours, second_of_day
 from tillhouse.functions.conditions import conditional_value, differs, differs_from
@@ -14,6 +14,7 @@ from tillhouse.functions.text import fold
 from tillhouse.operators.joins import join_order_lines, join_products, summarise_orders
 from tillhouse.operators.keys import mark_existence
 from tillhouse.operators.numbering import with_highest_before, with_previous
+from tillhouse.operators.ranges import join_in_ranges
 from tillhouse.operators.reports import union_all
 from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import INCOMING_LINES, ORDER_REQUESTS, SALES_FACT
@@ -23,7 +24,7 @@ from tillhouse.sources.scratch import stage
 # The longest lag of each band, in whole seconds.
 LATENESS_BANDS = {"none": 0, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
 
-_CATALOG_TEXTS = ("product_type_id", "size", "name", "category", "ingredients")
+_FROM_CATALOG = (*PRODUCT_ATTRIBUTES, "has_keyword")
 
 
 def integrity_audit(
@@ -183,23 +184,26 @@ def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
     The catalogue's texts can outweigh all else on a line, but have few distinct combinations. These
     are numbered, cross the shuffle as numbers, and are looked up again only for differing lines.
+    The rebuilt fact is computed once, and the two meet in ranges of line ids.
     """
+    rebuilt = stage(rebuilt)
     compared = sorted(set(SALES_FACT.values) - {"arrival_id"})
-    texts = F.struct(*_CATALOG_TEXTS).alias("texts")
+    texts = F.struct(*_FROM_CATALOG).alias("texts")
     distinct = kept.select(texts).union(rebuilt.select(texts)).distinct()
     numbers = stage(distinct.withColumn("number", F.monotonically_increasing_id()))
-    slim = F.struct("number", *(name for name in compared if name not in _CATALOG_TEXTS))
+    slim = F.struct("number", *(name for name in compared if name not in _FROM_CATALOG))
     left, right = (
         fact.select("*", texts).join(numbers, "texts").select("line_id", slim.alias(side))
         for side, fact in (("kept", kept), ("rebuilt", rebuilt))
     )
-    drifted = left.join(right, "line_id", "full").where(differs("kept", "rebuilt"))
+    paired = join_in_ranges(left, right, "line_id", "full", (kept, rebuilt))
+    drifted = paired.where(differs("kept", "rebuilt"))
     for side in ("kept", "rebuilt"):
         its_texts = numbers.toDF(f"{side}_texts", f"{side}_number")
         drifted = drifted.join(its_texts, F.expr(f"{side}.number = {side}_number"), "left")
 
     def changed(name: str) -> Column:
-        part = "_texts" if name in _CATALOG_TEXTS else ""
+        part = "_texts" if name in _FROM_CATALOG else ""
         return F.when(differs(f"kept{part}.{name}", f"rebuilt{part}.{name}"), name)
 
     on_both_sides = F.col("kept").isNotNull() & F.col("rebuilt").isNotNull()
@@ -209,8 +213,8 @@ def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
         F.coalesce("rebuilt.order_id", "kept.order_id").alias("order_id"),
         conditional_value(on_both_sides, "changed", one_sided).alias("drift"),
         F.when(on_both_sides, F.concat_ws(",", *map(changed, compared))).alias("changed_columns"),
-        F.col("kept.price").alias("kept_price"),
-        F.col("rebuilt.price").alias("rebuilt_price"),
+        F.col("kept_texts.price").alias("kept_price"),
+        F.col("rebuilt_texts.price").alias("rebuilt_price"),
     )
 
 

@@ -12,7 +12,7 @@ from tillhouse.functions.conditions import differs
 from tillhouse.functions.dates import YEAR_MONTH, month_number, month_number_of, year_month
 from tillhouse.intake.records import require_finished
 from tillhouse.operators.joins import join_order_lines
-from tillhouse.operators.keys import in_key_ranges, named_by, not_yet_stored
+from tillhouse.operators.keys import missing_from, named_by, not_yet_stored, possibly_named_by
 from tillhouse.operators.reports import add_up, money_as_double
 from tillhouse.schemas import (
     CATALOG_TABLES,
@@ -84,7 +84,7 @@ def adopt_orphan_lines(warehouse: Warehouse, new_headers: DataFrame, batch: Batc
     Intake posts only the lines of its own batch, so these would otherwise wait for a rebuild.
     """
     headers = stage(normalize_order_times(ORDER_HEADERS.conform(new_headers)))
-    nearby = in_key_ranges(warehouse.read(ORDER_LINES), headers, "order_id")
+    nearby = possibly_named_by(warehouse.read(ORDER_LINES), headers, "order_id")
     theirs = stage(join_order_lines(headers, nearby))
     months = headers.select(month_number_of("order_date")).distinct().collect()
     posted = warehouse.read(SALES_FACT, [month for (month,) in months])
@@ -95,7 +95,7 @@ def adopt_orphan_lines(warehouse: Warehouse, new_headers: DataFrame, batch: Batc
 def complete_fact(warehouse: Warehouse, batch: Batch) -> None:
     """Add to the fact every stored line that has a header but no fact row, as after a merge."""
     posted = warehouse.read(SALES_FACT).select("line_id")
-    missing = stage(warehouse.read(ORDER_LINES).join(posted, "line_id", "anti"))
+    missing = stage(missing_from(warehouse.read(ORDER_LINES), posted, "line_id"))
     headers = normalize_order_times(named_by(warehouse.read(ORDER_HEADERS), missing, "order_id"))
     _append_to_fact(warehouse, join_order_lines(headers, missing), batch)
 

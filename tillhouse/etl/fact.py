@@ -14,7 +14,7 @@ from tillhouse.functions.text import KEYWORD, keyword_flag
 from tillhouse.operators.joins import join_order_lines, join_product_types, join_products
 from tillhouse.operators.keys import in_key_ranges, named_by
 from tillhouse.operators.reports import filter_month
-from tillhouse.operators.skew import join_parent
+from tillhouse.operators.skew import fits_broadcast, join_parent
 from tillhouse.schemas import (
     CATALOG_TABLES,
     OPERATIONAL_TABLES,
@@ -22,7 +22,7 @@ from tillhouse.schemas import (
     ORDER_TABLES,
     SALES_FACT,
 )
-from tillhouse.sources.warehouse import Warehouse, cluster_by_month
+from tillhouse.sources.warehouse import Warehouse, cluster_by_month, sort_by_month
 
 ORDER_ATTRIBUTES = ("order_date", "order_time")
 PRODUCT_ATTRIBUTES = ("product_type_id", "size", "price", "name", "category", "ingredients")
@@ -68,9 +68,14 @@ def sales_fact(
 def fact_to_store(
     headers: DataFrame, lines: DataFrame, products: DataFrame, product_types: DataFrame
 ) -> DataFrame:
-    """The same rows, clustered for writing before the catalogue's long texts are joined on."""
-    dated = join_order_lines(normalize_order_times(headers), lines)
-    return fact_rows(cluster_by_month(dated, SALES_FACT), products, product_types)
+    """The same rows, clustered for writing before the catalogue's long texts are joined on.
+
+    Lines are shuffled once: by date if the headers come to them, else by ranges of orders. Such a
+    range is written as one file for each month that its orders fall in.
+    """
+    headers = normalize_order_times(headers)
+    arrange = cluster_by_month if fits_broadcast(headers) else sort_by_month
+    return fact_rows(arrange(join_order_lines(headers, lines), SALES_FACT), products, product_types)
 
 
 def fact_rows(dated_lines: DataFrame, products: DataFrame, product_types: DataFrame) -> DataFrame:

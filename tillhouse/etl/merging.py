@@ -12,7 +12,7 @@ from tillhouse.etl.loading import Deliveries, rejects_of, sift_deliveries
 from tillhouse.functions.conditions import differs_from
 from tillhouse.intake.records import conflicts_of, require_finished
 from tillhouse.operators.joins import join_product_types
-from tillhouse.operators.keys import INSERTED, UNCHANGED, UPDATED, named_by, upsert
+from tillhouse.operators.keys import INSERTED, UNCHANGED, UPDATED, join_batch, named_by, upsert
 from tillhouse.operators.skew import join_parent
 from tillhouse.schemas import ORDER_HEADERS, ORDER_LINES, PRODUCT_TYPES, PRODUCTS, Table
 from tillhouse.session import side_by_side
@@ -49,9 +49,10 @@ def merge_order_exports(warehouse: Warehouse, exports: Deliveries) -> dict[Table
 def merged_line_report(warehouse: Warehouse, line_outcomes: DataFrame) -> DataFrame:
     """Every stored line with what a merge did about it and the header that it has now."""
     headers = warehouse.read(ORDER_HEADERS).drop("order_time").withColumn("has_header", F.lit(True))
+    lines = warehouse.read(ORDER_LINES)
+    merged = join_batch(lines, line_outcomes.select("line_id", "outcome"), "line_id")
     return (
-        join_parent(warehouse.read(ORDER_LINES), headers, "order_id", "left")
-        .join(line_outcomes.select("line_id", "outcome"), "line_id", "left")
+        join_parent(merged, headers, "order_id", "left", probe=lines, in_ranges=True)
         .fillna({"outcome": STORED, "has_header": False})
         .select(*ORDER_LINES.columns, "outcome", "has_header", "order_date")
     )

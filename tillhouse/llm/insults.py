@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import let, text_or_empty
 from tillhouse.llm.quality import INSULTS, WINDOW_WORDS
 from tillhouse.llm.tables import has_corpus_table, read_corpus_table
+from tillhouse.operators.keys import named_by
 from tillhouse.sources.scratch import short_lived_scratch, stage
 
 # An insult is in at least this many, and this share, of the toxic documents of some language.
@@ -27,14 +28,16 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> list[str]:
 
     Every labelled document is read in full, and a null `lang` is a language of its own. Null ids
     and labels are ignored; of conflicting labels, toxic wins. Copies of a document do not make its
-    words frequent. `MIN_SHARE` keeps the list from growing with the corpus.
+    words frequent. `MIN_SHARE` keeps the list from growing with the corpus. The labelled ids are
+    sent to the texts as bitmaps, so the corpus is not shuffled to meet them.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)
     vocabulary = F.array_distinct(words)
 
     def labelled(verdict: Column) -> DataFrame:
-        return docs.join(stage(verdicts.where(verdict)), "doc_id", "left_semi")
+        texts = docs.select("doc_id", "lang", "text")
+        return named_by(texts, stage(verdicts.where(verdict)), "doc_id")
 
     with short_lived_scratch(docs.sparkSession):
         toxic = stage(

@@ -19,7 +19,7 @@ def join_order_lines(
 
     If `lines` has other tables joined on, `bare_lines` spares the search for huge orders that work.
     """
-    joined = join_parent(lines, headers, "order_id", probe=bare_lines)
+    joined = join_parent(lines, headers, "order_id", probe=bare_lines, in_ranges=True)
     return joined.select(*headers.columns, *(name for name in lines.columns if name != "order_id"))
 
 

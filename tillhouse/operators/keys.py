@@ -4,7 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tillhouse.operators.bitmaps import bitmap_of, bitmap_without, in_bitmap, sieve
+from tillhouse.operators.ranges import join_in_ranges
 from tillhouse.operators.skew import fits_broadcast, hottest, join_parent, join_salted
 from tillhouse.sources.scratch import stage
 
@@ -25,7 +28,8 @@ class BatchKeys:
     def __init__(self, batch: DataFrame, key: str, identity: str):
         self._key, self._identity = key, identity
         self._values, self._counts, self._hot = batch, batch.groupBy(key).count(), []
-        if not fits_broadcast(batch):
+        self._is_large = not fits_broadcast(batch)
+        if self._is_large:
             self._values = self._counts = stage(self._counts)
             self._hot = hottest(self._counts, key)
 
@@ -37,6 +41,10 @@ class BatchKeys:
         """The rows of a large table whose key occurs in the batch."""
         return named_by(stored, self._values, self._key)
 
+    def measured(self, parent: DataFrame) -> DataFrame:
+        """A parent that is staged for a large batch, which a small parent then need not shuffle."""
+        return stage(parent) if self._is_large else parent
+
     def attach(self, rows: DataFrame, parent: DataFrame) -> DataFrame:
         """Rows of the batch with the columns of their `parent`, null where there is none."""
         return join_salted(rows, parent, self._key, self._hot, self._identity)
@@ -115,10 +123,39 @@ def named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Spark cannot broadcast the batch in an outer or anti join from the batch to the table, but it
     can here, so a small batch costs a scan of its key ranges and no shuffle. Pass the batch as it
     was read or staged: after a join, Spark no longer knows that it is small.
+
+    A larger batch is broadcast as a bitmap. If its keys are too scattered for that, only the rows
+    that pass its `sieve` are shuffled.
+    """
+    candidates, are_exact = _candidates(stored, batch, key)
+    return candidates if are_exact else candidates.join(batch.select(key).distinct(), key, "semi")
+
+
+def possibly_named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """All rows that `named_by` gives and perhaps some more, never at the cost of a shuffle."""
+    return _candidates(stored, batch, key)[0]
+
+
+def join_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A left join of a large table to a batch by a whole-number key.
+
+    While the batch's bitmap can be broadcast, the rows without a match are not shuffled.
     """
-    nearby = stored if fits_broadcast(stored) else in_key_ranges(stored, batch, key)
-    keys = batch.select(key)
-    return nearby.join(keys if fits_broadcast(batch) else keys.distinct(), key, "semi")
+    bitmap = stage(bitmap_of(batch, key))
+    if not fits_broadcast(bitmap):
+        return join_in_ranges(stored, batch, key, "left")
+    named, others = (stored.join(bitmap, in_bitmap(key), how) for how in ("semi", "anti"))
+    return named.join(batch, key).unionByName(others, allowMissingColumns=True)
+
+
+def missing_from(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose whole-number key is null or not in another large table.
+
+    The tables are compared as bitmaps, so no row is shuffled while the difference is small.
+    """
+    missing = stage(bitmap_without(bitmap_of(rows, key), bitmap_of(other, key)))
+    marked = rows.join(missing, in_bitmap(key), "left")
+    return marked.where(F.isnull(key) | F.isnotnull("_word")).select(*rows.columns)
 
 
 def in_key_ranges(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -143,6 +180,22 @@ def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFra
     return untouched.unionByName(changed)
 
 
+def _candidates(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """The stored rows that cannot be ruled out where they lie, and whether all of them match."""
+    is_whole = all(isinstance(rows.schema[key].dataType, IntegralType) for rows in (stored, batch))
+    narrowed = is_whole and not fits_broadcast(stored)
+    nearby = in_key_ranges(stored, batch, key) if narrowed else stored
+    if fits_broadcast(batch):
+        return nearby.join(batch.select(key), key, "semi"), True
+    if not narrowed:
+        return nearby, False
+    bitmap = stage(bitmap_of(batch, key))
+    if fits_broadcast(bitmap):
+        others = [name for name in stored.columns if name != key]
+        return nearby.join(bitmap, in_bitmap(key), "semi").select(key, *others), True
+    return sieve(nearby, batch, key), False
+
+
 def _covering_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
     """Ranges that hold every value of a whole-number key and leave out the widest gaps."""
     keys = batch.select(F.col(key).cast("bigint")).dropna()

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranges import join_in_ranges
+
 SALTS = 1024
 
 # A key with about this many rows is hot. At most `MAX_HOT_KEYS` parent rows are broadcast for them.
@@ -21,21 +23,35 @@ PROBED_SHARE = 0.002
 
 
 def join_parent(
-    rows: DataFrame, parent: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+    rows: DataFrame,
+    parent: DataFrame,
+    key: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """An `inner` or `left` join of rows to a `parent` whose `key` is unique.
 
     A small parent is left to Spark to broadcast. Otherwise rows with a hot or null key stay in the
     tasks that read them and meet their few parents by broadcast, and only the rest are shuffled.
     `probe` may be a DataFrame with the same keys as `rows` that is cheaper to search for hot ones.
+    With `in_ranges`, the shuffle is that of `join_in_ranges`, which also reads the parent's keys.
     """
-    hot = [] if fits_broadcast(parent) else _hot_keys(probe or rows, key)
-    if not hot:
+    if fits_broadcast(parent):
         return rows.join(parent, key, how)
+
+    def shuffled(part: DataFrame) -> DataFrame:
+        if in_ranges:
+            return join_in_ranges(part, parent, key, how, (probe or rows, parent))
+        return part.join(parent, key, how)
+
+    hot = _hot_keys(probe or rows, key)
+    if not hot:
+        return shuffled(rows)
     listed = F.col(key).isin([value for value in hot if value is not None])
     is_hot = F.col(key).isNull() | listed
     in_place = rows.where(is_hot).join(F.broadcast(parent.where(listed)), key, how)
-    return rows.where(~is_hot).join(parent, key, how).unionByName(in_place)
+    return shuffled(rows.where(~is_hot)).unionByName(in_place)
 
 
 def join_salted(

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillhouse.functions.dates import NO_MONTH, month_number_of
+from tillhouse.operators.ranges import in_key_order
+from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schemas import Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import folder_bytes, scratch_path
@@ -400,8 +402,10 @@ class Warehouse:
         rows, month = _stored_form(table).conform(rows), f"load_month = {NO_MONTH}"
         if table.month_of:
             rows, month = rows.withColumn("month", month_number_of(table.month_of)), "load_month"
-        elif table.sorted_by:
+        elif table.sorted_by and fits_broadcast(rows):
             rows = rows.sortWithinPartitions(table.sorted_by)
+        elif table.sorted_by:
+            rows = in_key_order(rows, table.sorted_by)
         insert = f"INSERT INTO {self._storage(table)} PARTITION ({load}, {month})"
         rows.sparkSession.sql(insert + " SELECT * FROM {rows}", rows=rows)
         return self._list(table, f"PARTITION ({load})")
@@ -434,7 +438,16 @@ def cluster_by_month(rows: DataFrame, table: Table) -> DataFrame:
 
     A month is thereby written as few files, and a very busy day still by many tasks.
     """
-    return rows.repartitionByRange(*dict.fromkeys([table.month_of, *table.key]))
+    ranged = rows.repartitionByRange(*dict.fromkeys([table.month_of, *table.key]))
+    return sort_by_month(ranged, table)
+
+
+def sort_by_month(rows: DataFrame, table: Table) -> DataFrame:
+    """Put each task's rows in the order of their month's files, and then of the table's key.
+
+    Columns that are joined on by broadcast afterwards need not pass through the writer's sort.
+    """
+    return rows.sortWithinPartitions(month_number_of(table.month_of), *table.key)
 
 
 def publish_session_view(rows: DataFrame, name: str) -> DataFrame:
