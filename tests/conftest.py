@@ -9,7 +9,7 @@ from tests.building import write_folder
 from tests.messy_data import messy_restaurant
 from tests.small_data import SMALL_RESTAURANT
 from tillhouse.analytics.marts import publish_marts
-from tillhouse.operators import skew
+from tillhouse.operators import ranges, skew
 from tillhouse.plans.inputs import Inputs
 from tillhouse.schemas import OPERATIONAL_TABLES, SALES_FACT
 from tillhouse.session import build_session
@@ -61,6 +61,13 @@ def split_joins(settings, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Count a thousand rows as all that a task can sort, and return that number."""
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 1000)
+    return ranges.ROWS_PER_TASK
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

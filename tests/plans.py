@@ -32,13 +32,27 @@ def last_executed_plan(spark: SparkSession) -> str:
 
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the file scans of a collected DataFrame have read."""
+    return _sum_of_metric(rows, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows the shuffles of a collected DataFrame have written."""
+    return _sum_of_metric(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def bytes_shuffled(rows: DataFrame) -> int:
+    """The size of those rows before compression."""
+    return _sum_of_metric(rows, "Exchange", "dataSize")
+
+
+def _sum_of_metric(rows: DataFrame, step: str, metric: str) -> int:
     pending, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
     while pending:
         node = pending.pop()
         if node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
-        elif node.nodeName().startswith("Scan parquet"):
-            total += node.metrics().apply("numOutputRows").value()
+        elif node.nodeName().startswith(step):
+            total += node.metrics().apply(metric).value()
         pending += [node.children().apply(n) for n in range(node.children().size())]
     return total
 

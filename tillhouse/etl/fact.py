@@ -22,7 +22,7 @@ from tillhouse.schemas import (
     ORDER_TABLES,
     SALES_FACT,
 )
-from tillhouse.sources.warehouse import Warehouse, cluster_by_month, sort_by_month
+from tillhouse.sources.warehouse import Warehouse, cluster_by_month
 
 ORDER_ATTRIBUTES = ("order_date", "order_time")
 PRODUCT_ATTRIBUTES = ("product_type_id", "size", "price", "name", "category", "ingredients")
@@ -74,8 +74,10 @@ def fact_to_store(
     range is written as one file for each month that its orders fall in.
     """
     headers = normalize_order_times(headers)
-    arrange = cluster_by_month if fits_broadcast(headers) else sort_by_month
-    return fact_rows(arrange(join_order_lines(headers, lines), SALES_FACT), products, product_types)
+    dated = join_order_lines(headers, lines)
+    if fits_broadcast(headers):
+        dated = cluster_by_month(dated, SALES_FACT, probe=lines)
+    return fact_rows(dated, products, product_types)
 
 
 def fact_rows(dated_lines: DataFrame, products: DataFrame, product_types: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
 
-# About this many keys are drawn for each range to place the cuts. They decide routes, never results.
+# About this many keys are drawn per range to place the cuts. They decide routes, never results.
 KEYS_PER_RANGE = 2000
 
 # Rows count as ordered if this share of their runs, each `2**RUN_BITS` long, have a rising key.
@@ -57,7 +57,14 @@ def in_key_order(rows: DataFrame, key: str) -> DataFrame:
         return rows.sortWithinPartitions(key)
     if rising >= RISING_SHARE * total:
         return rows
-    return rows.repartitionByRange(_task_count(rows, total), key).sortWithinPartitions(key)
+    return cut_into_ranges(rows, [key], total).sortWithinPartitions(key)
+
+
+def cut_into_ranges(rows: DataFrame, order: Sequence[str], total: int) -> DataFrame:
+    """Shuffle about `total` rows into ranges of an order that are small enough to sort."""
+    if total <= ROWS_PER_TASK:
+        return rows.repartitionByRange(*order)
+    return rows.repartitionByRange(_task_count(rows, total), *order)
 
 
 def _task_count(rows: DataFrame, total: int) -> int:
@@ -78,11 +85,10 @@ def _cuts(keys: DataFrame, key: str) -> list:
 
 def _deal(rows: DataFrame, key: str, cuts: list) -> DataFrame:
     """Send each row to the task of its `_range`, which a binary search of the cuts finds."""
-    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-    ends = F.lit(cuts)
-    found = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(ends, at + step - 1) < F.col(key), at + step).otherwise(at),
-    )
-    return rows.withColumn("_range", F.zeroifnull(found)).repartitionById(len(cuts) + 1, "_range")
+    ends, at = F.lit(cuts), F.col("_range")
+    rows = rows.withColumn("_range", F.lit(0))
+    # One column per step: Spark would copy a single expression into the filters of the join.
+    for step in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        lies_beyond = F.get(ends, at + step - 1) < F.col(key)
+        rows = rows.withColumn("_range", at + F.when(lies_beyond, step).otherwise(0))
+    return rows.repartitionById(len(cuts) + 1, "_range")

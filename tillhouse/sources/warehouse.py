@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillhouse.functions.dates import NO_MONTH, month_number_of
-from tillhouse.operators.ranges import in_key_order
+from tillhouse.operators.ranges import cut_into_ranges, in_key_order
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schemas import Table
 from tillhouse.session import side_by_side
@@ -391,7 +391,8 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._storage(table)} "
             f"({_stored_form(table).ddl}, load_id STRING, load_month INT) "
-            f"USING parquet OPTIONS ({options}) PARTITIONED BY (load_id, load_month) "
+            f"USING parquet OPTIONS ('compression' = 'zstd', {options}) "
+            "PARTITIONED BY (load_id, load_month) "
             f"TBLPROPERTIES ('{_PROPERTY}' = '{_NOTHING_PUBLISHED}')"
         )
 
@@ -433,21 +434,16 @@ class Warehouse:
         self.publish_view(table.name, self._query(table, state.partitions))
 
 
-def cluster_by_month(rows: DataFrame, table: Table) -> DataFrame:
+def cluster_by_month(rows: DataFrame, table: Table, probe: DataFrame | None = None) -> DataFrame:
     """Shuffle a table's rows into equal ranges of its date and then of its key.
 
     A month is thereby written as few files, and a very busy day still by many tasks.
-    """
-    ranged = rows.repartitionByRange(*dict.fromkeys([table.month_of, *table.key]))
-    return sort_by_month(ranged, table)
-
-
-def sort_by_month(rows: DataFrame, table: Table) -> DataFrame:
-    """Put each task's rows in the order of their month's files, and then of the table's key.
 
-    Columns that are joined on by broadcast afterwards need not pass through the writer's sort.
+    The writer sorts each range with all columns that are joined on later. For such rows pass a
+    `probe`, about as many rows that are cheap to count, and that sort will fit in memory.
     """
-    return rows.sortWithinPartitions(month_number_of(table.month_of), *table.key)
+    total = probe.count() if probe and not fits_broadcast(probe) else 0
+    return cut_into_ranges(rows, list(dict.fromkeys([table.month_of, *table.key])), total)
 
 
 def publish_session_view(rows: DataFrame, name: str) -> DataFrame:
