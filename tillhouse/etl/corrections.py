@@ -88,7 +88,7 @@ def adopt_orphan_lines(warehouse: Warehouse, new_headers: DataFrame, batch: Batc
     theirs = stage(join_order_lines(headers, nearby))
     months = headers.select(month_number_of("order_date")).distinct().collect()
     posted = warehouse.read(SALES_FACT, [month for (month,) in months])
-    _append_to_fact(warehouse, not_yet_stored(theirs, posted, "line_id"), batch)
+    _append_to_fact(warehouse, not_yet_stored(theirs, posted, "line_id"), batch, probe=theirs)
     return warehouse.read_feed(SALES_FACT, batch.feed, batch.number)
 
 
@@ -97,14 +97,16 @@ def complete_fact(warehouse: Warehouse, batch: Batch) -> None:
     posted = warehouse.read(SALES_FACT).select("line_id")
     missing = stage(missing_from(warehouse.read(ORDER_LINES), posted, "line_id"))
     headers = normalize_order_times(named_by(warehouse.read(ORDER_HEADERS), missing, "order_id"))
-    _append_to_fact(warehouse, join_order_lines(headers, missing), batch)
+    _append_to_fact(warehouse, join_order_lines(headers, missing), batch, probe=missing)
 
 
-def _append_to_fact(warehouse: Warehouse, dated_lines: DataFrame, batch: Batch) -> None:
+def _append_to_fact(
+    warehouse: Warehouse, dated_lines: DataFrame, batch: Batch, probe: DataFrame
+) -> None:
     warehouse.require(*OPERATIONAL_TABLES)
     if not warehouse.has_taken(SALES_FACT, batch):
         require_finished(warehouse)
-    lines = cluster_by_month(dated_lines, SALES_FACT)
+    lines = cluster_by_month(dated_lines, SALES_FACT, probe)
     warehouse.append({SALES_FACT: fact_rows(lines, *map(warehouse.read, CATALOG_TABLES))}, batch)
     refresh_summaries(warehouse)
 
