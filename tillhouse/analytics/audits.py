@@ -176,7 +176,7 @@ def feed_lateness(incoming: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+def fact_drift(kept: DataFrame, rebuilt: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """The lines on which an incrementally kept fact differs from a rebuilt one.
 
     `drift` is `missing` if only the rebuilt fact has the line, `surplus` if only the kept one has,
@@ -184,27 +184,37 @@ def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
     The catalogue's texts can outweigh all else on a line, but have few distinct combinations. These
     are numbered, cross the shuffle as numbers, and are looked up again only for differing lines.
-    The rebuilt fact is computed once, and the two meet in ranges of line ids.
+    The two facts meet in ranges of line ids, and the rebuilt one is computed once. It need not be
+    staged for that if a cheaper `probe` has at least its lines, with their catalogue columns.
     """
-    rebuilt = stage(rebuilt)
+    if probe is None:
+        probe = rebuilt = stage(rebuilt)
     compared = sorted(set(SALES_FACT.values) - {"arrival_id"})
-    texts = F.struct(*_FROM_CATALOG).alias("texts")
-    distinct = kept.select(texts).union(rebuilt.select(texts)).distinct()
+    # Codes that the catalogue lacks are countless, so they stay on their lines.
+    is_listed = F.greatest(*map(F.isnotnull, PRODUCT_ATTRIBUTES))
+    listed, unlisted = (F.when(it, F.col("product_id")) for it in (is_listed, ~is_listed))
+    texts = F.struct(listed.alias("product_id"), *_FROM_CATALOG).alias("texts")
+    distinct = kept.select(texts).union(probe.select(texts)).distinct()
     numbers = stage(distinct.withColumn("number", F.monotonically_increasing_id()))
-    slim = F.struct("number", *(name for name in compared if name not in _FROM_CATALOG))
+    own = (name for name in compared if name not in ("product_id", *_FROM_CATALOG))
+    slim = F.struct("number", *own, unlisted.alias("product_id"))
     left, right = (
         fact.select("*", texts).join(numbers, "texts").select("line_id", slim.alias(side))
         for side, fact in (("kept", kept), ("rebuilt", rebuilt))
     )
-    paired = join_in_ranges(left, right, "line_id", "full", (kept, rebuilt))
+    paired = join_in_ranges(left, right, "line_id", "full", (kept, probe))
     drifted = paired.where(differs("kept", "rebuilt"))
     for side in ("kept", "rebuilt"):
         its_texts = numbers.toDF(f"{side}_texts", f"{side}_number")
         drifted = drifted.join(its_texts, F.expr(f"{side}.number = {side}_number"), "left")
 
+    def value(side: str, name: str) -> Column:
+        if name == "product_id":
+            return F.coalesce(f"{side}_texts.{name}", f"{side}.{name}")
+        return F.col(f"{side}_texts.{name}" if name in _FROM_CATALOG else f"{side}.{name}")
+
     def changed(name: str) -> Column:
-        part = "_texts" if name in _FROM_CATALOG else ""
-        return F.when(differs(f"kept{part}.{name}", f"rebuilt{part}.{name}"), name)
+        return F.when(differs(value("kept", name), value("rebuilt", name)), name)
 
     on_both_sides = F.col("kept").isNotNull() & F.col("rebuilt").isNotNull()
     one_sided = conditional_value(F.col("kept").isNull(), "missing", "surplus")

@@ -9,7 +9,7 @@ from tillhouse.intake import resends
 from tillhouse.intake.lines import ingest_lines
 from tillhouse.plans.ingestion import LINE_FEED
 from tillhouse.plans.inputs import Inputs, Source
-from tillhouse.schemas import CATALOG_TABLES, OPERATIONAL_TABLES, SALES_FACT
+from tillhouse.schemas import CATALOG_TABLES, OPERATIONAL_TABLES, ORDER_LINES, SALES_FACT
 from tillhouse.sources.warehouse import Batch, Warehouse
 
 
@@ -75,4 +75,5 @@ def fact_drift_audit(
     warehouse = data.stock(warehouse, *OPERATIONAL_TABLES, SALES_FACT)
     ingest_lines(warehouse, data.incoming_lines, Batch(feed))
     upsert_catalog(warehouse, data.deliveries(*CATALOG_TABLES))
-    return audits.fact_drift(warehouse.read(SALES_FACT), fact.fresh_fact(warehouse))
+    described = fact.described_lines(*map(warehouse.read, (ORDER_LINES, *CATALOG_TABLES)))
+    return audits.fact_drift(warehouse.read(SALES_FACT), fact.fresh_fact(warehouse), described)
