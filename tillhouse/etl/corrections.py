@@ -57,11 +57,14 @@ def restate_fact_prices(warehouse: Warehouse, price_list: DataFrame, since: dt.d
     Returns, for every month, how many lines changed and the revenue before and after.
     """
     prices = stage(price_list.select("product_id", F.col("price").alias("listed_price")))
+
+    def restate(rows: DataFrame) -> DataFrame:
+        return _with_new_price(rows, prices, since).withColumn("price", F.col("new_price"))
+
     before = warehouse.read(SALES_FACT)
     first_month = month_number(since.month, since.year)
     months = [month for month in warehouse.months(SALES_FACT) if month >= first_month]
-    restated = _with_new_price(warehouse.read(SALES_FACT, months, with_origin=True), prices, since)
-    warehouse.replace({SALES_FACT: restated.withColumn("price", F.col("new_price"))}, months=months)
+    warehouse.rewrite(SALES_FACT, months, restate)
     refresh_summaries(warehouse)
 
     old = (

@@ -184,6 +184,26 @@ class Warehouse:
         rewritten = [_ALL_MONTHS] if months is None else months
         self._change(changes, is_replaced, batch, includes, rewritten)
 
+    def rewrite(
+        self, table: Table, months: Collection[int], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of some stored months with `change(rows)`, which must keep their dates.
+
+        Each month is written straight into its partition, so no row is sorted or shuffled for it.
+        All are published together.
+        """
+        state, load_id = self._published(table), _new_load_id()
+        self._create(table)
+        for month in months:
+            rows = _stored_form(table).conform(change(self.read(table, [month], with_origin=True)))
+            self._insert(table, rows, f"load_id = {_sql_text(load_id)}, load_month = {month}")
+        self._require_unchanged(table, state)
+        kept = [part for part in state.partitions if part.load_month not in months]
+        written = [Partition(load_id, month) for month in months]
+        rewrites = state.rewrites | dict.fromkeys(map(str, months), load_id)
+        self._publish(table, _Published(kept + written, state.feeds, rewrites))
+        logger.info("%s.%s took load %s", self.namespace, table.name, load_id)
+
     def append(self, changes: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
         """Like `replace`, but keep all stored rows."""
         rewritten = [] if batch else [_ALL_MONTHS]
@@ -286,8 +306,7 @@ class Warehouse:
             lambda table, rows: self._write(table, _with_origin(rows, batch), load_id), due
         )
         for table, state in states.items():
-            if self._published(table) != state:
-                raise ConcurrentChange(f"{self.namespace}.{table.name} was changed by another job.")
+            self._require_unchanged(table, state)
             if table in written:
                 states[table] = _Published(
                     [part for part in state.partitions if not retire(part)] + written[table],
@@ -299,6 +318,10 @@ class Warehouse:
             logger.info("%s.%s %s", self.namespace, table.name, outcome)
         return states
 
+    def _require_unchanged(self, table: Table, state: _Published) -> None:
+        if self._published(table) != state:
+            raise ConcurrentChange(f"{self.namespace}.{table.name} was changed by another job.")
+
     def _compact(self, table: Table, state: _Published) -> None:
         """Merge a full tier, so that the number of loads grows only with the log of the batches."""
         loads = defaultdict(set)
@@ -407,10 +430,13 @@ class Warehouse:
             rows = rows.sortWithinPartitions(table.sorted_by)
         elif table.sorted_by:
             rows = in_key_order(rows, table.sorted_by)
-        insert = f"INSERT INTO {self._storage(table)} PARTITION ({load}, {month})"
-        rows.sparkSession.sql(insert + " SELECT * FROM {rows}", rows=rows)
+        self._insert(table, rows, f"{load}, {month}")
         return self._list(table, f"PARTITION ({load})")
 
+    def _insert(self, table: Table, rows: DataFrame, partition: str) -> None:
+        insert = f"INSERT INTO {self._storage(table)} PARTITION ({partition})"
+        rows.sparkSession.sql(insert + " SELECT * FROM {rows}", rows=rows)
+
     def _list(self, table: Table, spec: str = "") -> list[Partition]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self._storage(table)} {spec}").collect()
         parts = (re.fullmatch(r"load_id=(.+)/load_month=(.+)", row.partition) for row in listed)
