@@ -78,6 +78,6 @@ def post(
     changes = {**also, ORDER_HEADERS: lines.where("created_header"), ORDER_LINES: lines}
     if warehouse.holds(SALES_FACT):
         catalog = map(warehouse.read, CATALOG_TABLES)
-        changes[SALES_FACT] = fact_rows(cluster_by_month(lines, SALES_FACT), *catalog)
+        changes[SALES_FACT] = fact_rows(cluster_by_month(lines, SALES_FACT, probe=lines), *catalog)
     warehouse.append(changes, batch)
     refresh_summaries(warehouse)
