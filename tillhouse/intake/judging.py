@@ -46,7 +46,10 @@ def judge_lines(
     pending = screened.where(F.isnull("status"))
     resent, single = (pending.where(F.col("contested") == x).select(*_CLAIM) for x in (True, False))
     winners = _settle_winners(resent, single, orders)
-    claimed = ids.attach(screened, winners.select("line_id", F.col("place").alias("winner")))
+    places = winners.select("line_id", F.col("place").alias("winner"))
+    claimed = ids.attach(screened.where("contested"), places).unionByName(
+        screened.where("NOT contested"), allowMissingColumns=True
+    )
     return LINE_JOURNAL.conform(_verdicts(orders.attach(claimed, _openers(single, winners))))
 
 
