@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bytes of sets that a task holds at a time. Larger blocks combine more before the shuffle.
-BLOCK_BYTES = 32 * 1024 * 1024
+# Bytes of sets that a task multiplies out at a time, in several times as much memory. Spark adds
+# up a task's blocks before the shuffle, so their size changes neither that nor the result.
+BLOCK_BYTES = 4 * 1024 * 1024
 
 
 def cooccurrence_counts(sets: DataFrame, column: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -28,7 +29,7 @@ def pair_counts(sets: DataFrame, column: str, block_bytes: int = BLOCK_BYTES) ->
 
     This is the product of the sparse set-by-item matrix with its transpose. Tasks multiply out
     their own blocks of sets, one item at a time, and Spark adds up the blocks. So the shuffle
-    carries one count per distinct pair and block, however many sets there are and however large.
+    carries one count per distinct pair and task, however many sets there are and however large.
     """
 
     # Self-contained, so that executors need not have this package installed.
@@ -45,11 +46,16 @@ def pair_counts(sets: DataFrame, column: str, block_bytes: int = BLOCK_BYTES) ->
             columns = [names.take(np.full(len(partners), code)), names.take(partners), counts]
             yield pa.record_batch(columns, ["item", "partner", "together"])
 
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+        for batch in batches:
+            step = max(1, len(batch) * block_bytes // max(1, batch.nbytes))
+            yield from (batch.column(0).slice(at, step) for at in range(0, len(batch), step))
+
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_bytes = [], 0
-        for batch in batches:
-            pending.append(batch.column(0))
-            pending_bytes += batch.nbytes
+        for piece in in_pieces(batches):
+            pending.append(piece)
+            pending_bytes += piece.nbytes
             if pending_bytes >= block_bytes:
                 yield from count_block(pa.concat_arrays(pending))
                 pending, pending_bytes = [], 0
