@@ -1,9 +1,10 @@
 """Looking at the physical plans that a job runs."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,21 @@ def bytes_shuffled(rows: DataFrame) -> int:
     return _sum_of_metric(rows, "Exchange", "dataSize")
 
 
+def rows_shuffled_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all the shuffles of a job have written."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for run in runs for stage in run.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def _sum_of_metric(rows: DataFrame, step: str, metric: str) -> int:
     pending, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
     while pending:

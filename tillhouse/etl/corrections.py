@@ -12,7 +12,7 @@ from tillhouse.functions.conditions import differs
 from tillhouse.functions.dates import YEAR_MONTH, month_number, month_number_of, year_month
 from tillhouse.intake.records import require_finished
 from tillhouse.operators.joins import join_order_lines
-from tillhouse.operators.keys import missing_from, named_by, not_yet_stored, possibly_named_by
+from tillhouse.operators.keys import missing_from, named_by, possibly_named_by
 from tillhouse.operators.reports import add_up, money_as_double
 from tillhouse.schemas import (
     CATALOG_TABLES,
@@ -88,10 +88,11 @@ def adopt_orphan_lines(warehouse: Warehouse, new_headers: DataFrame, batch: Batc
     """
     headers = stage(normalize_order_times(ORDER_HEADERS.conform(new_headers)))
     nearby = possibly_named_by(warehouse.read(ORDER_LINES), headers, "order_id")
-    theirs = stage(join_order_lines(headers, nearby))
     months = headers.select(month_number_of("order_date")).distinct().collect()
     posted = warehouse.read(SALES_FACT, [month for (month,) in months])
-    _append_to_fact(warehouse, not_yet_stored(theirs, posted, "line_id"), batch, probe=theirs)
+    unposted = stage(missing_from(nearby, posted, "line_id"))
+    orphans = stage(join_order_lines(headers, unposted))
+    _append_to_fact(warehouse, orphans, batch, probe=orphans)
     return warehouse.read_feed(SALES_FACT, batch.feed, batch.number)
 
 
