@@ -22,6 +22,7 @@ from tillhouse.schemas import (
     ORDER_TABLES,
     SALES_FACT,
 )
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse, cluster_by_month
 
 ORDER_ATTRIBUTES = ("order_date", "order_time")
@@ -74,9 +75,12 @@ def fact_to_store(
     range is written as one file for each month that its orders fall in.
     """
     headers = normalize_order_times(headers)
-    dated = join_order_lines(headers, lines)
     if fits_broadcast(headers):
-        dated = cluster_by_month(dated, SALES_FACT, probe=lines)
+        dated = cluster_by_month(join_order_lines(headers, lines), SALES_FACT, probe=lines)
+    elif fits_broadcast(products):
+        dated = _join_with_numbered_products(headers, lines, products)
+    else:
+        dated = join_order_lines(headers, lines)
     return fact_rows(dated, products, product_types)
 
 
@@ -137,6 +141,22 @@ def rebuild_fact(warehouse: Warehouse) -> None:
     refresh_summaries(warehouse)
 
 
+def _join_with_numbered_products(
+    headers: DataFrame, lines: DataFrame, products: DataFrame
+) -> DataFrame:
+    """`join_order_lines`, with each code of a small catalogue shuffled as a number, not as text."""
+    codes = products.select("product_id").distinct()
+    listed = F.broadcast(stage(codes.withColumn("_number", F.monotonically_increasing_id())))
+    unlisted = F.when(F.isnull("_number"), F.col("product_id"))
+    numbered = lines.join(listed, "product_id", "left").withColumn("product_id", unlisted)
+    return (
+        join_order_lines(headers, numbered, lines)
+        .join(listed.toDF("_code", "_number"), "_number", "left")
+        .withColumn("product_id", F.coalesce("_code", "product_id"))
+        .drop("_code", "_number")
+    )
+
+
 def _finish(joined: DataFrame) -> DataFrame:
     if "arrival_id" not in joined.columns:
         joined = joined.withColumn("arrival_id", F.lit(None).cast("bigint"))
