@@ -19,6 +19,11 @@ def bitmap_of(rows: DataFrame, key: ColumnOrName) -> DataFrame:
     return by_word.agg(F.bit_or(_bit(key)).alias("_bits"))
 
 
+def is_compact(bitmap: DataFrame) -> bool:
+    """Whether a staged bitmap is no larger than a `sieve` may be, and so as safe to broadcast."""
+    return bitmap.count() <= SIEVE_BITS // 64
+
+
 def bitmap_without(bitmap: DataFrame, other: DataFrame) -> DataFrame:
     """The bitmap of the keys that the first has and the other lacks."""
     remaining = F.col("_bits").bitwiseAND(F.bitwise_not(F.zeroifnull("_other")))
@@ -31,10 +36,13 @@ def in_bitmap(key: ColumnOrName) -> Column:
     return (_word(key) == F.col("_word")) & (F.col("_bits").bitwiseAND(_bit(key)) != 0)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows that have a wanted key and some others, by a broadcast of bounded size."""
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """All rows that have a wanted key and some others, by a broadcast of bounded size.
+
+    With `how="anti"`, the remaining rows.
+    """
     slot = F.pmod(F.xxhash64(F.col(key).cast("bigint")), SIEVE_BITS)
-    return rows.join(F.broadcast(bitmap_of(wanted, slot)), in_bitmap(slot), "semi")
+    return rows.join(F.broadcast(bitmap_of(wanted, slot)), in_bitmap(slot), how)
 
 
 def _word(key: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillhouse.operators.bitmaps import bitmap_of, bitmap_without, in_bitmap, sieve
+from tillhouse.operators.bitmaps import bitmap_of, bitmap_without, in_bitmap, is_compact, sieve
 from tillhouse.operators.ranges import join_in_ranges
 from tillhouse.operators.skew import fits_broadcast, hottest, join_parent, join_salted
 from tillhouse.sources.scratch import stage
@@ -139,13 +139,17 @@ def possibly_named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFram
 def join_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A left join of a large table to a batch by a whole-number key.
 
-    While the batch's bitmap can be broadcast, the rows without a match are not shuffled.
+    While the batch's bitmap can be broadcast, the rows without a match are not shuffled. Beyond
+    that, only those that pass its `sieve` are.
     """
-    bitmap = stage(bitmap_of(batch, key))
-    if not fits_broadcast(bitmap):
-        return join_in_ranges(stored, batch, key, "left")
-    named, others = (stored.join(bitmap, in_bitmap(key), how) for how in ("semi", "anti"))
-    return named.join(batch, key).unionByName(others, allowMissingColumns=True)
+    bitmap, sides = stage(bitmap_of(batch, key)), ("semi", "anti")
+    if fits_broadcast(bitmap) or is_compact(bitmap):
+        named, others = (stored.join(F.broadcast(bitmap), in_bitmap(key), how) for how in sides)
+        joined = named.join(batch, key)
+    else:
+        likely, others = (sieve(stored, batch, key, how) for how in sides)
+        joined = join_in_ranges(likely, batch, key, "left")
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def missing_from(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -190,9 +194,9 @@ def _candidates(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFram
     if not narrowed:
         return nearby, False
     bitmap = stage(bitmap_of(batch, key))
-    if fits_broadcast(bitmap):
+    if fits_broadcast(bitmap) or is_compact(bitmap):
         others = [name for name in stored.columns if name != key]
-        return nearby.join(bitmap, in_bitmap(key), "semi").select(key, *others), True
+        return nearby.join(F.broadcast(bitmap), in_bitmap(key), "semi").select(key, *others), True
     return sieve(nearby, batch, key), False
 
 
