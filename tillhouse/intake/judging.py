@@ -40,7 +40,7 @@ def judge_lines(
     stored = normalize_order_times(orders.look_up(headers)).select(
         "order_id", F.struct(*ORDER_ATTRIBUTES).alias("stored")
     )
-    contested = ids.attach(listed, ids.measured(_contested_ids(ids, lines)))
+    contested = ids.attach_flag(listed, _contested_ids(ids, lines), "taken")
     screened = stage(_screen(orders.attach(contested, orders.measured(stored))))
 
     pending = screened.where(F.isnull("status"))

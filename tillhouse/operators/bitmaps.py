@@ -13,9 +13,9 @@ from tillhouse.functions.conditions import ColumnOrName, as_column
 SIEVE_BITS = 2**26
 
 
-def bitmap_of(rows: DataFrame, key: ColumnOrName) -> DataFrame:
-    """The bitmap of the rows' non-null keys."""
-    by_word = rows.where(as_column(key).isNotNull()).groupBy(_word(key).alias("_word"))
+def bitmap_of(rows: DataFrame, key: ColumnOrName, *by: str) -> DataFrame:
+    """The bitmap of the rows' non-null keys, or one for each value of the columns `by`."""
+    by_word = rows.where(as_column(key).isNotNull()).groupBy(*by, _word(key).alias("_word"))
     return by_word.agg(F.bit_or(_bit(key)).alias("_bits"))
 
 

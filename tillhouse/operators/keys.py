@@ -49,6 +49,19 @@ class BatchKeys:
         """Rows of the batch with the columns of their `parent`, null where there is none."""
         return join_salted(rows, parent, self._key, self._hot, self._identity)
 
+    def attach_flag(self, rows: DataFrame, parent: DataFrame, flag: str) -> DataFrame:
+        """Like `attach`, for a parent that has one boolean for each whole-number key.
+
+        If it is too large to broadcast, it is sent as a bitmap per value while these are compact.
+        """
+        parent = self.measured(parent)
+        if self._is_large and not fits_broadcast(parent):
+            bitmaps = stage(bitmap_of(parent, self._key, flag))
+            if is_compact(bitmaps):
+                flagged = rows.join(F.broadcast(bitmaps), in_bitmap(self._key), "left")
+                return flagged.select(*rows.columns, flag)
+        return self.attach(rows, parent)
+
 
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The first row of each non-null key. `order_by` must tell the rows of a key apart.
