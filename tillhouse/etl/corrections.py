@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.etl.fact import fact_rows, fact_to_store, narrow_to_month, normalize_order_times
+from tillhouse.etl.fact import fact_rows, fact_to_store, normalize_order_times
 from tillhouse.etl.summaries import refresh_summaries
 from tillhouse.functions.amounts import line_revenue
 from tillhouse.functions.conditions import differs
@@ -13,7 +13,7 @@ from tillhouse.functions.dates import YEAR_MONTH, month_number, month_number_of,
 from tillhouse.intake.records import require_finished
 from tillhouse.operators.joins import join_order_lines
 from tillhouse.operators.keys import missing_from, named_by, possibly_named_by
-from tillhouse.operators.reports import add_up, money_as_double
+from tillhouse.operators.reports import add_up, filter_month, money_as_double
 from tillhouse.schemas import (
     CATALOG_TABLES,
     OPERATIONAL_TABLES,
@@ -36,8 +36,9 @@ def rebuild_fact_month(warehouse: Warehouse, month: int, year: int) -> DataFrame
     warehouse.require(*OPERATIONAL_TABLES)
     require_finished(warehouse)
     before = warehouse.read(SALES_FACT)
-    orders = narrow_to_month(*map(warehouse.read, ORDER_TABLES), month, year)
-    rebuilt = fact_to_store(*orders, *map(warehouse.read, CATALOG_TABLES))
+    headers = stage(filter_month(warehouse.read(ORDER_HEADERS), month, year))
+    lines = possibly_named_by(warehouse.read(ORDER_LINES), headers, "order_id")
+    rebuilt = fact_to_store(headers, lines, *map(warehouse.read, CATALOG_TABLES))
     warehouse.replace({SALES_FACT: rebuilt}, months=[month_number(month, year)])
     refresh_summaries(warehouse)
 

@@ -92,6 +92,7 @@ def mark_key_violations(
 
     Only contested keys are staged and joined back. They are usually few enough to broadcast, and
     then the rows themselves are not shuffled and keep the order in which they were delivered.
+    Beyond that, a whole-number key shuffles only the rows that pass their `sieve`.
     """
     own = F.struct(*order_by, *carry)
     claims = rows.groupBy(key).agg(F.min(own).alias("kept"), F.count("*").alias("_rows"))
@@ -103,7 +104,7 @@ def mark_key_violations(
 
     beaten = F.col("kept") != own
     reason = F.when(F.col(key).isNull(), NULL_KEY).when(F.col("_taken") | beaten, DUPLICATE_KEY)
-    return join_parent(rows, contested, key, "left").select(
+    return _join_few(rows, contested, key).select(
         *rows.columns, reason.alias("reason"), F.when(beaten, F.col("kept")).alias("kept")
     )
 
@@ -197,6 +198,15 @@ def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFra
     return untouched.unionByName(changed)
 
 
+def _join_few(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """A left join to a staged parent that has the keys of only a small share of the rows."""
+    if fits_broadcast(parent) or not isinstance(rows.schema[key].dataType, IntegralType):
+        return join_parent(rows, parent, key, "left")
+    likely, others = (sieve(rows, parent, key, how) for how in ("semi", "anti"))
+    joined = join_parent(likely, parent, key, "left", probe=rows)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def _candidates(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, bool]:
     """The stored rows that cannot be ruled out where they lie, and whether all of them match."""
     is_whole = all(isinstance(rows.schema[key].dataType, IntegralType) for rows in (stored, batch))
